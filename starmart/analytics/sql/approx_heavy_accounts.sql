@@ -1,0 +1,4 @@
+SELECT account_id, count(*) AS estimated_txns,
+    (SELECT count(account_id) FROM raw_transactions) AS total_txns
+FROM raw_transactions WHERE account_id IS NOT NULL
+GROUP BY account_id HAVING count(*) * 500 >= (SELECT count(account_id) FROM raw_transactions)
