@@ -6,6 +6,7 @@ A job is a public function whose first two parameters are ``spark`` and ``source
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from functools import cache
 from importlib import resources
@@ -33,12 +34,16 @@ def jobs() -> dict[str, Job]:
 def sql_of(job: Job) -> str | None:
     """DuckDB SQL over the raw tables that gives the job's result; None where SQL can't state it.
 
-    It lies in ``sql/<job>.sql`` beside the job's module, and may use the common table expressions
-    of ``plans/sql/shared_views.sql``.
+    It lies in ``sql/<job>.sql`` beside the job's module. It may use the common table expressions
+    of ``plans/sql/shared_views.sql``, and a neighbouring statement as ``${name}``.
     """
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
+    folder = resources.files(job.__module__.rpartition(".")[0]) / "sql"
+    if not (folder / f"{job.__name__}.sql").is_file():
         return None
+
+    def statement(name: str) -> str:
+        text = (folder / f"{name}.sql").read_text("utf-8")
+        return "(\n" + re.sub(r"\$\{(\w+)\}", lambda used: statement(used[1]), text) + ")"
+
     shared = resources.files("starmart.plans") / "sql" / "shared_views.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM {statement(job.__name__)}"

@@ -1,7 +1,8 @@
 """The quality log of a warehouse build. A failed check is recorded and stops nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +20,48 @@ from starmart.scratch import scratch_path
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.raw import RawSources
 
+ALL_CHECKS = range(1, 12)
 DEFAULT_TOLERANCE = Decimal("0.01")
 
 
-def audit_log(raw: RawSources, built: Mapping[str, DataFrame], routed: DataFrame) -> DataFrame:
-    """The eleven checks, in order.
+def audit_log(
+    raw: RawSources,
+    built: Mapping[str, DataFrame],
+    routed: DataFrame,
+    numbers: Collection[int] = ALL_CHECKS,
+) -> DataFrame:
+    """The eleven checks in order, or those with the given numbers.
 
     ``built`` holds the customer, account and date dimensions and both facts. ``routed`` holds all
     transactions after the account lookup, with a ``booked`` flag.
     """
-    customers = built["dim_customer"]
-    log = union_all(
-        [
-            _cleaning_checks(raw.customers),
-            _history_checks(customers),
-            _owner_check(5, "account", "dim_account", built["dim_account"], customers),
-            _calendar_check(built["dim_date"]),
-            _routing_checks(raw.transactions, routed),
-            _size_check(9, "fact_transactions_build", "fact_transactions", built),
-            _owner_check(10, "loan", "fact_loan_applications", raw.loans, customers),
-            _size_check(11, "fact_loans_build", "fact_loan_applications", built),
-        ]
-    )
-    return log.repartition(1).sortWithinPartitions("check_no")
+    customers, accounts = built["dim_customer"], built["dim_account"]
+    sections = {
+        (1, 2): partial(_cleaning_checks, raw.customers),
+        (3, 4): partial(_history_checks, customers),
+        (5,): partial(_owner_check, 5, "account", "dim_account", accounts, customers),
+        (6,): partial(_calendar_check, built["dim_date"]),
+        (7, 8): partial(_routing_checks, raw.transactions, routed),
+        (9,): partial(_size_check, 9, "fact_transactions_build", "fact_transactions", built),
+        (10,): partial(_owner_check, 10, "loan", "fact_loan_applications", raw.loans, customers),
+        (11,): partial(_size_check, 11, "fact_loans_build", "fact_loan_applications", built),
+    }
+    log = union_all(run() for covered, run in sections.items() if set(covered) & set(numbers))
+    return log.where(F.col("check_no").isin(*numbers)).repartition(1).sortWithinPartitions("check_no")
+
+
+def audit_sources(raw: RawSources, numbers: Collection[int] = ALL_CHECKS) -> DataFrame:
+    """The log that a build would write. No check reads a surrogate key, so none are given."""
+    records = entities.sorted_records(raw.customers.select("customer_id", *entities.RECORD_ORDER))
+    routed = route_transactions(raw)
+    built = {
+        "dim_customer": to_versions(records, "record_date", number_as="customer_sk"),
+        "dim_account": entities.accounts(raw),
+        "dim_date": date_dimension(raw),
+        "fact_transactions": routed.where("booked"),
+        "fact_loan_applications": raw.loans,
+    }
+    return audit_log(raw, built, routed, numbers)
 
 
 def _cleaning_checks(records: DataFrame) -> DataFrame:
@@ -127,25 +147,42 @@ def reconcile(
 
 
 def dq_audit_log(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Run a build's eleven quality checks without storing the warehouse, and write the log.
-
-    The checks don't look at surrogate keys, so the tables are built without them.
-    """
-    raw = RawSources.from_parquet(spark, source_dir)
-    records = entities.sorted_records(raw.customers.select("customer_id", *entities.RECORD_ORDER))
-    routed = route_transactions(raw)
-    built = {
-        "dim_customer": to_versions(records, "record_date", "customer_sk"),
-        "dim_account": entities.accounts(raw),
-        "dim_date": date_dimension(raw),
-        "fact_transactions": routed.where("booked"),
-        "fact_loan_applications": raw.loans,
-    }
+    """Run a build's eleven quality checks without storing the warehouse, and write the log."""
     target_dir = target_dir or scratch_path(spark, "quality-log")
-    write_csv(audit_log(raw, built, routed), target_dir)
+    write_csv(audit_sources(RawSources.from_parquet(spark, source_dir)), target_dir)
     return read_csv(spark, target_dir, QUALITY_LOG)
 
 
+def dq_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report how many customer rows are exact re-sends."""
+    return audit_sources(RawSources.from_parquet(spark, source_dir), [1])
+
+
+def dq_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report how many distinct customer rows lack a city."""
+    return audit_sources(RawSources.from_parquet(spark, source_dir), [2])
+
+
+def dq_one_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that there are as many current versions as customers."""
+    return audit_sources(RawSources.from_parquet(spark, source_dir), [4])
+
+
+def dq_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count accounts and loans without a known customer, and transactions without an account."""
+    return audit_sources(RawSources.from_parquet(spark, source_dir), [5, 7, 10])
+
+
+def dq_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that clean and quarantined transactions add up to the raw ones."""
+    return audit_sources(RawSources.from_parquet(spark, source_dir), [8])
+
+
+def dq_build_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report the sizes of the customer history, the calendar and both facts."""
+    return audit_sources(RawSources.from_parquet(spark, source_dir), [3, 6, 9, 11])
+
+
 def dq_reconcile_tolerance(
     spark: SparkSession, source_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE
 ) -> DataFrame:

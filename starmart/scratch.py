@@ -13,6 +13,7 @@ from starmart.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"starmart-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 _setup = threading.Lock()
 
 
@@ -37,7 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return files.join(shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex[:12]}")
+    run_folder = files.join(shared_folder(spark), _RUN_FOLDER)
+    _run_folders.add(run_folder)
+    return files.join(run_folder, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made for its scratch paths, and nothing else.
+
+    Results that have not been written elsewhere are gone after that.
+    """
+    while _run_folders:
+        files.remove_tree(spark, _run_folders.pop())
 
 
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:

@@ -64,3 +64,9 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     system, target = _resolve(spark, path)
     if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def remove_tree(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process made, with all that is in it."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
