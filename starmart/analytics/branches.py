@@ -55,20 +55,33 @@ def revenue_cube(raw: RawSources) -> DataFrame:
     axes = ["province", "product_category", "year"]
     rows = lookup(raw.transactions, raw.branches.distinct(), "branch_id", "province")
     rows = lookup(rows, raw.products.distinct(), "product_id", "product_category")
-    # The cube repeats its input eight times, so that is first cut to one row per account and cell.
+    totals = [F.sum("txns").alias("txns"), F.sum("amount").alias("amount")]
     cells = (
-        rows.withColumn("year", F.year("txn_date"))
+        rows.withColumns({"year": F.year("txn_date"), "txns": F.lit(1)})
         .groupBy("account_id", *axes)
-        .agg(F.count("*").alias("txns"), F.sum("amount").alias("amount"))
-        .join(raw.accounts.select("account_id").distinct(), "account_id", "left_semi")
+        .agg(*totals)
+        .repartition("account_id")
+        .join(entities.account_ids(raw), "account_id")
     )
-    cube = cells.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("txns").alias("txn_count"),
-        F.count_distinct("account_id").alias("accounts"),
-        total_or_zero("amount").alias("total_amount"),
+    # A cube with a distinct count would shuffle every cell eight times. With an account's few
+    # cells side by side, its subtotals need no shuffle, and each then counts it once.
+    rolled_up = F.col("rolled_up")
+    kept = {
+        axis: F.when(F.bit_get(rolled_up, F.lit(bit)) == 0, F.col(axis))
+        for bit, axis in enumerate(reversed(axes))
+    }
+    return (
+        cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(axes))))))
+        .withColumns(kept)
+        .groupBy("account_id", "rolled_up", *axes)
+        .agg(*totals)
+        .groupBy("rolled_up", *axes)
+        .agg(
+            F.sum("txns").alias("txn_count"),
+            F.count("*").alias("accounts"),
+            total_or_zero("amount").alias("total_amount"),
+        )
     )
-    return cube.select("rolled_up", *axes, "txn_count", "accounts", "total_amount")
 
 
 def restatements(raw: RawSources) -> DataFrame:

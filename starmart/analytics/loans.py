@@ -43,14 +43,19 @@ def prior_activity(raw: RawSources, days: int = LOOKBACK_DAYS) -> DataFrame:
     """
     customer_day = ["customer_id", "day"]
     amount = F.col("amount")
-    owned = entities.accounts(raw).select("account_id", "customer_id")
-    applicants_accounts = keep_known(owned, raw.loans, "customer_id")
-    transactions = balanced_join(raw.transactions, applicants_accounts, "account_id").select(
-        "customer_id", F.unix_date("txn_date").alias("day"), "is_fraud_flag", amount
-    )
     applications = raw.loans.select(
         "application_id", "customer_id", F.unix_date("app_date").alias("day")
     )
+    periods = applications.groupBy("customer_id").agg(
+        (F.min("day") - days).alias("first_day"), (F.max("day") - 1).alias("last_day")
+    )
+    owned = entities.accounts(raw).select("account_id", "customer_id")
+    transactions = (
+        balanced_join(raw.transactions, balanced_join(owned, periods, "customer_id"), "account_id")
+        .withColumn("day", F.unix_date("txn_date"))
+        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+        .select(*customer_day, "is_fraud_flag", amount)
+    )
     daily = (
         union_all([transactions, applications.dropna(subset="customer_id")], fill_columns=True)
         .groupBy(*customer_day)

@@ -22,7 +22,7 @@ def baskets(uses: DataFrame, raw: RawSources) -> DataFrame:
         keep_known(uses, raw.products, "product_id")
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
-        .join(raw.customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        .join(entities.customer_ids(raw), "customer_id")
     )
 
 

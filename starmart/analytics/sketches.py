@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import entities
 from starmart.schemas import MONEY
-from starmart.scratch import scratch_path
+from starmart.scratch import materialize, scratch_path
 from starmart.sources.raw import RawSources
 
 # 2^14 registers: at most 16 kB a summary, with a standard error of 0.8 percent.
@@ -66,11 +66,9 @@ def heavy_accounts(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataF
     ids = transactions.select(account).dropna()
     candidates = ids.freqItems(["account_id"], share / 2).first()[0]
     counts = ids.groupBy(F.when(account.isin(candidates), account).alias("account_id")).count()
-    return (
-        counts.withColumnRenamed("count", "estimated_txns")
-        .withColumn("total_txns", F.lit(ids.count()).cast("bigint"))
-        .where(account.isNotNull() & (F.col("estimated_txns") / F.col("total_txns") >= share))
-    )
+    counts = materialize(counts.withColumnRenamed("count", "estimated_txns"), "candidates")
+    totalled = counts.withColumn("total_txns", counts.agg(F.sum("estimated_txns")).scalar())
+    return totalled.dropna().where(F.col("estimated_txns") / F.col("total_txns") >= share)
 
 
 def approx_active_customers(

@@ -34,8 +34,8 @@ def jobs() -> dict[str, Job]:
 def sql_of(job: Job) -> str | None:
     """DuckDB SQL over the raw tables that gives the job's result; None where SQL can't state it.
 
-    It lies in ``sql/<job>.sql`` beside the job's module. It may use the common table expressions
-    of ``plans/sql/shared_views.sql``, and a neighbouring statement as ``${name}``.
+    It lies in ``sql/<job>.sql`` beside the job's module. It may use the ``shared_views``, and a
+    neighbouring statement as ``${name}``.
     """
     folder = resources.files(job.__module__.rpartition(".")[0]) / "sql"
     if not (folder / f"{job.__name__}.sql").is_file():
@@ -45,5 +45,9 @@ def sql_of(job: Job) -> str | None:
         text = (folder / f"{name}.sql").read_text("utf-8")
         return "(\n" + re.sub(r"\$\{(\w+)\}", lambda used: statement(used[1]), text) + ")"
 
-    shared = resources.files("starmart.plans") / "sql" / "shared_views.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM {statement(job.__name__)}"
+    return f"{shared_views()}SELECT * FROM {statement(job.__name__)}"
+
+
+def shared_views() -> str:
+    """The ``WITH`` clause that states the shared business rules."""
+    return (resources.files("starmart.plans") / "sql" / "shared_views.sql").read_text("utf-8")

@@ -49,7 +49,7 @@ def transacting_account_count(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every customer id once."""
-    return RawSources.from_parquet(spark, source_dir).customers.select("customer_id").distinct()
+    return entities.customer_ids(RawSources.from_parquet(spark, source_dir))
 
 
 def exceptions_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from starmart.functions.measures import total
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import lookup
+from starmart.operators.tables import count_as
 from starmart.plans import entities
 from starmart.quality.checks import require_balance
 from starmart.schemas import POSTED_AT, RAW_TABLES
@@ -18,106 +18,108 @@ from starmart.scratch import materialize, scratch_path
 from starmart.session import run_together
 from starmart.sources import files
 from starmart.sources.raw import RawSources
-from starmart.sources.stored import StoredTable, by_month, by_year
+from starmart.sources.stored import Partitioning, StoredTable, by_month
 
 EXTRACT_OVERLAP_DAYS = 7
 
-_RECEIVED = {**RAW_TABLES["raw_transactions"], "load_no": "int"}
 _ID = "transaction_id"
+_MONTHS = by_month("txn_date")
+_QUARANTINE = "quarantine"
 
 
 class TransactionStore:
-    """Booked transactions by month, and those of unknown accounts beside them.
+    """Booked transactions in a folder per month, and those of unknown accounts in one beside them.
 
-    ``load_no`` is the first load that held a transaction. A re-sent row keeps its date, so only
-    the months of an extract are searched for it, and stored files are never rewritten.
+    Both change in one commit, so a transaction is never in both or in neither. ``load_no`` is the
+    first load that held it. A re-sent row keeps its date, so it is looked for only in the months of
+    its extract, and the files of a month are never rewritten.
     """
 
+    COLUMNS = {
+        **RAW_TABLES["raw_transactions"],
+        "customer_id": "string",
+        "booked": "boolean",
+        "load_no": "int",
+        "released_load": "int",
+    }
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.booked = StoredTable(
-            spark,
-            files.join(folder, "fact_transactions"),
-            {**_RECEIVED, "customer_id": "string"},
-            by_month("txn_date"),
-        )
-        self.quarantine = StoredTable(
-            spark,
-            files.join(folder, "quarantine_transactions"),
-            {**_RECEIVED, "released_load": "int"},
-            by_year("txn_date"),
+        shelf = f"if(booked, string({_MONTHS.expression}), '{_QUARANTINE}')"
+        path = files.join(folder, "fact_transactions")
+        self.table = StoredTable(spark, path, self.COLUMNS, Partitioning("shelf", shelf))
+
+    def merge(
+        self, extract: DataFrame, owners: DataFrame, load_no: int, retry: bool = False
+    ) -> None:
+        """Book or quarantine an extract's new transactions; with ``retry``, the held ones too.
+
+        ``owners`` has one row for each known ``account_id``, with its ``customer_id``.
+        """
+        if self.table.has_load(load_no):
+            return
+        rows = self.unseen(extract).withColumn("load_no", F.lit(load_no))
+        if retry:
+            rows = rows.unionByName(self.held().select(*rows.columns))
+        known = owners.withColumn("known", F.lit(True))
+        is_booked = F.col("known").isNotNull()
+        released_load = F.when(is_booked & (F.col("load_no") < load_no), load_no)
+        routed = lookup(rows, known, "account_id", "customer_id", "known").withColumns(
+            {"booked": is_booked, "released_load": released_load}
         )
+        self.table.replace(routed, load_no, [_QUARANTINE] if retry else [])
 
-    def merge(self, extract: DataFrame, owners: DataFrame, load_no: int) -> None:
-        """Book or quarantine an extract's new transactions, by one row per known account."""
-        if self.booked.has_load(load_no) and self.quarantine.has_load(load_no):
-            return
-        known, orphans = self._route(self._unseen(extract, load_no), owners)
-        appends = {
-            "booked": partial(self.booked.append, known, load_no),
-            "held": partial(self.quarantine.append, _released_in(orphans, None), load_no),
-        }
-        run_together(self.spark, appends)
+    def unseen(self, extract: DataFrame) -> DataFrame:
+        """The extract's distinct rows that are neither booked nor held."""
+        shelves = {*_MONTHS.of(extract), _QUARANTINE} if self.table.folders() else ()
+        return extract.distinct().join(self.table.read(shelves), _ID, "left_anti")
+
+    def booked(self) -> DataFrame:
+        """The fact."""
+        return self.table.read(self.table.folders().keys() - {_QUARANTINE})
 
     def held(self) -> DataFrame:
         """The transactions that are in quarantine now."""
-        return self.quarantine.read().where(F.col("released_load").isNull()).drop("released_load")
-
-    def _unseen(self, extract: DataFrame, load_no: int) -> DataFrame:
-        stored = self.booked.read_near(extract).select(_ID)
-        stored = stored.union(self.quarantine.read_near(extract).select(_ID))
-        fresh = extract.distinct().join(stored, _ID, "left_anti")
-        return fresh.withColumn("load_no", F.lit(load_no))
+        return self.table.read([_QUARANTINE])
 
-    @staticmethod
-    def _route(rows: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = owners.withColumn("known", F.lit(True))
-        routed = materialize(lookup(rows, marked, "account_id", "customer_id", "known"), "routed")
-        return routed.where("known"), routed.where(F.col("known").isNull())
 
-
-class RetryingStore(TransactionStore):
-    """A store that gets its accounts by loads too, and retries the quarantine at each.
+class QuarantineReplay:
+    """Loads accounts and transactions together, and retries the quarantine each time.
 
     Each step of a load reads only what earlier steps have committed or later ones have yet to
     change, so a load that stopped half-way is simply run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        arrived = {"account_id": "string", "customer_id": "string"}
-        self.accounts = StoredTable(spark, files.join(folder, "accounts"), arrived)
+        self.spark = spark
+        owners = {"account_id": "string", "customer_id": "string"}
+        self.accounts = StoredTable(spark, files.join(folder, "accounts"), owners)
         self.receipts = StoredTable(spark, files.join(folder, "receipts"), {"rows": "bigint"})
+        self.store = TransactionStore(spark, folder)
 
     def load(self, account_rows: DataFrame, extract: DataFrame, load_no: int) -> None:
         """Take in the accounts, then book the new and the held transactions that now have one."""
-        if self.quarantine.has_load(load_no):
-            return
         owners = first_per_key(account_rows, ["account_id"], [POSTED_AT])
         self.accounts.insert_new(owners.select(*self.accounts.columns), "account_id", load_no)
-
-        waiting = self._unseen(extract, load_no).unionByName(self.held())
-        known, orphans = self._route(waiting, self.accounts.read())
-        is_new = F.col("load_no") == load_no
-        new_ids = self._unseen(extract.select(_ID, "txn_date"), load_no)
-        self.receipts.append(new_ids.agg(F.count("*").alias("rows")), load_no)
-        self.booked.append(known, load_no)
-        released, held = known.where(~is_new), orphans.where(is_new)
-        changes = _released_in(released, load_no).unionByName(_released_in(held, None))
-        self.quarantine.upsert(changes, [_ID], load_no)
+        received = self.store.unseen(extract.select(_ID, "txn_date"))
+        self.receipts.append(count_as(received, "rows"), load_no)
+        self.store.merge(extract, self.accounts.read(), load_no, retry=True)
 
     def reconcile(self) -> None:
-        """Fail unless every transaction received so far is either booked or held."""
+        """Fail unless the booked and the held transactions add up to all received so far."""
         counts = {
             "received": lambda: self.receipts.read().agg(F.sum("rows")).first()[0] or 0,
-            "booked": self.booked.read().count,
-            "held": self.held().count,
+            "booked": self.store.booked().count,
+            "held": self.store.held().count,
         }
         require_balance("transactions", **run_together(self.spark, counts))
 
-
-def _released_in(rows: DataFrame, load_no: int | None) -> DataFrame:
-    return rows.withColumn("released_load", F.lit(load_no).cast("int"))
+    def history(self) -> DataFrame:
+        """Every transaction that was ever held, with the loads that held and released it."""
+        released = self.store.booked().where(F.col("released_load").isNotNull())
+        quarantined_load = F.col("load_no").alias("quarantined_load")
+        return released.unionByName(self.store.held()).select(
+            _ID, "account_id", "txn_date", "amount", quarantined_load, "released_load"
+        )
 
 
 def fact_incremental_merge(
@@ -127,14 +129,14 @@ def fact_incremental_merge(
     cutoffs: Sequence[date] = QUARTER_STARTS,
     overlap_days: int = EXTRACT_OVERLAP_DAYS,
 ) -> DataFrame:
-    """Merge overlapping extracts into a stored fact, and show what each load added to each month."""
+    """Merge overlapping extracts into a stored fact, and show what each load added to a month."""
     raw = RawSources.from_parquet(spark, source_dir)
     owners = materialize(entities.accounts(raw).select("account_id", "customer_id"), "owners")
     store = TransactionStore(spark, target_dir or scratch_path(spark, "transactions"))
     for load in loads_between(cutoffs, overlap_days):
         store.merge(load.of(raw.transactions), owners, load.number)
     return (
-        store.booked.read()
+        store.booked()
         .groupBy(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"), "load_no")
         .agg(F.count("*").alias("txn_count"), total("amount").alias("total_amount"))
     )
@@ -148,11 +150,8 @@ def quarantine_replay(
 ) -> DataFrame:
     """Retry the quarantine at each load, and show when each transaction was held and released."""
     raw = RawSources.from_parquet(spark, source_dir)
-    store = RetryingStore(spark, target_dir or scratch_path(spark, "transactions"))
+    replay = QuarantineReplay(spark, target_dir or scratch_path(spark, "transactions"))
     for load in loads_between(cutoffs):
-        store.load(load.of(raw.accounts), load.of(raw.transactions), load.number)
-        store.reconcile()
-    quarantined_load = F.col("load_no").alias("quarantined_load")
-    return store.quarantine.read().select(
-        _ID, "account_id", "txn_date", "amount", quarantined_load, "released_load"
-    )
+        replay.load(load.of(raw.accounts), load.of(raw.transactions), load.number)
+        replay.reconcile()
+    return replay.history()

@@ -36,7 +36,7 @@ def histories(raw: RawSources, cutoffs: dict[str, date]) -> DataFrame:
         .join(entities.accounts(raw), "account_id")
         .groupBy("customer_id")
         .agg(*(combine(name).alias(name) for name, (_, combine) in figures.items()))
-        .join(raw.customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        .join(entities.customer_ids(raw), "customer_id")
     )
 
 
@@ -64,7 +64,7 @@ def churn_scores(raw: RawSources, idle_days: int = CHURN_DAYS) -> DataFrame:
     The model learns from a rehearsal one period earlier, whose outcomes are all known by the
     cut-off. Nothing dated from the cut-off on can reach a score.
     """
-    last_day = entities.latest_booked_date(raw) or date.today()
+    last_day = entities.latest_booked_date(raw) or date.max
     cutoff = last_day - timedelta(days=idle_days)
     rehearsal = cutoff - timedelta(days=idle_days + 1)
     customers = materialize(histories(raw, {"then": rehearsal, "now": cutoff}), "histories")

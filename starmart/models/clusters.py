@@ -30,7 +30,7 @@ def channel_shares(raw: RawSources) -> DataFrame:
         .join(entities.accounts(raw), "account_id")
         .groupBy("customer_id")
         .agg(*((F.sum(name) / F.sum("txns")).alias(share) for name, share in zip(counts, SHARES)))
-        .join(raw.customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        .join(entities.customer_ids(raw), "customer_id")
     )
 
 

@@ -13,6 +13,8 @@ from starmart.sources.raw import RawSources
 
 LEARN_BEFORE = date(2025, 1, 1)
 PLACES = 3
+# Every task gets the model, which has an entry for each two products with a common user.
+MAX_CATALOGUE = 2_000
 
 
 def catalogue_model(basket_counts: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,6 +43,8 @@ def recommend(raw: RawSources, learn_before: date = LEARN_BEFORE, places: int =
 
     The model has the size of the catalogue, and each distinct basket is scored only once.
     """
+    if raw.products.select("product_id").distinct().count() > MAX_CATALOGUE:
+        raise ValueError(f"The model is made for a catalogue of at most {MAX_CATALOGUE} products")
     uses = transacted_products(raw, only=F.col("txn_date") < learn_before)
     customers = materialize(baskets(uses, raw), "baskets")
     basket_counts = customers.groupBy("basket").count()

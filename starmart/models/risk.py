@@ -20,7 +20,7 @@ NEW_ACCOUNT_DAYS = 180
 
 def fraud_features() -> Features:
     """What a transaction and its account tell about fraud. No flag is among them."""
-    amount = F.col("amount")
+    amount = F.col("amount").cast("double")
     return {
         "size": magnitude(amount),
         "outgoing": amount < 0,

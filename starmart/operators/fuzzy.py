@@ -12,30 +12,23 @@ def one_edit_pairs(df: DataFrame, id_column: str, block: str, text: str) -> Data
 
     This is the deletion-neighbourhood method of Bocek, Hunt and Stiller (2007). Two texts differ
     by a replacement if they agree once the same position is deleted from both, and by an
-    insertion if a deletion from one gives the other. So rows meet only if they do match, however
-    large the block, and no join key has more rows than the alphabet has letters.
+    insertion if a deletion from one gives the other. So two rows meet only if they do match,
+    however large their block is.
     """
-    rows = df.select(F.col(id_column).alias("id"), F.col(block).alias("block"), F.col(text))
-    rows = rows.withColumnRenamed(text, "text")
+    rows = df.select(id_column, block, text).toDF("id", "block", "text")
     shortened = (
         rows.where(F.length("text") > 0)
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .withColumn("rest", F.overlay("text", F.lit(""), "gap", F.lit(1)))
         .select("id", "gap", F.xxhash64("block", "rest").alias("signature"))
     )
-    # A whole text stands in for each position at which a character could have been deleted.
-    whole = rows.select(
-        "id",
-        F.explode(F.sequence(F.lit(1), F.length("text") + 1)).alias("gap"),
-        F.xxhash64("block", "text").alias("signature"),
-    )
-    candidates = (
-        shortened.withColumnRenamed("id", "a")
-        .join(shortened.unionByName(whole).withColumnRenamed("id", "b"), ["signature", "gap"])
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    whole = rows.select(F.col("id").alias("b"), F.xxhash64("block", "text").alias("signature"))
+    # Spark's size estimate ignores the explosion, and could mistake these rows for a small table.
+    first = shortened.withColumnRenamed("id", "a").hint("merge")
+    second = shortened.withColumnRenamed("id", "b")
+    replacements = first.join(second, ["signature", "gap"]).where(F.col("a") < F.col("b"))
+    insertions = first.join(whole, "signature")
+    candidates = replacements.select("a", "b").union(insertions.select("a", "b")).distinct()
     # Signatures are hashes, so the texts themselves have the last word.
     return (
         candidates.join(rows.toDF("a", "block_a", "text_a"), "a")

@@ -53,11 +53,12 @@ def cut_points(
         .count()
     )
     ascending = Window.partitionBy(*keys, "cut").orderBy(F.asc_nulls_first(value))
+    reached = F.col("_reached")
+    found = F.min_by(value, F.when(reached >= F.col("_position"), reached))
     return (
         histogram.withColumn("_reached", F.sum("count").over(ascending))
-        .where(F.col("_reached") >= F.col("_position"))
         .groupBy(*keys, "cut")
-        .agg(F.min(value).alias(value))
+        .agg(F.coalesce(found, F.raise_error("A cut point lies outside its bracket")).alias(value))
     )
 
 

@@ -54,6 +54,16 @@ def accounts(raw: RawSources) -> DataFrame:
     return first_per_key(raw.accounts, ["account_id"], [POSTED_AT])
 
 
+def account_ids(raw: RawSources) -> DataFrame:
+    """The known account ids, once each."""
+    return raw.accounts.select("account_id").distinct()
+
+
+def customer_ids(raw: RawSources) -> DataFrame:
+    """The known customer ids, once each."""
+    return raw.customers.select("customer_id").distinct()
+
+
 def account_owners(raw: RawSources) -> DataFrame:
     """Every ``account_id`` with its owner's ``customer_id``, or null if the owner is unknown."""
     owned = accounts(raw).select("account_id", "customer_id")

@@ -55,7 +55,11 @@ class Star:
 
     def store(self, folder: str) -> Star:
         """Write the tables as Parquet, in place of an earlier run's, and return them as stored."""
-        return Star(**store_tables(self.dim_date.sparkSession, self.tables(), folder))
+        return Star(**{name: arrange(name, df) for name, df in self.tables().items()}).export(folder)
+
+    def export(self, folder: str) -> Star:
+        """Copy tables that already have their stored layout, without sorting them again."""
+        return Star(**write_tables(self.dim_date.sparkSession, self.tables(), folder))
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name."""
@@ -189,13 +193,13 @@ def arrange(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def store_tables(
+def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Write some warehouse tables side by side, and return them as stored."""
+    """Write some arranged warehouse tables side by side, and return them as stored."""
 
     def store(name: str) -> DataFrame:
-        writer = arrange(name, tables[name]).write.option("partitionOverwriteMode", "static")
+        writer = tables[name].write.option("partitionOverwriteMode", "static")
         partitions = [MONTH] if name in FACTS else None
         writer.parquet(files.join(folder, name), mode="overwrite", partitionBy=partitions)
         return read_table(spark, folder, name)
@@ -211,8 +215,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def fact_layout(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store both facts for fast access by date and branch, and list what lies where."""
     star = Star.build(spark, RawSources.from_parquet(spark, source_dir))
-    both = {name: star.tables()[name] for name in FACTS}
-    stored = store_tables(spark, both, target_dir or scratch_path(spark, "facts"))
+    both = {name: arrange(name, star.tables()[name]) for name in FACTS}
+    stored = write_tables(spark, both, target_dir or scratch_path(spark, "facts"))
     contents = {
         name: fact.groupBy(MONTH, "branch_sk").agg(
             F.count("*").alias("row_count"),

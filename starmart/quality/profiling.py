@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.measures import or_zero
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import following, least_after, previous
-from starmart.operators.tables import side_by_side, union_all, union_labelled
+from starmart.operators.tables import union_all, union_labelled
 from starmart.plans import entities
 from starmart.plans.dimensions import TRACKED_ATTRIBUTES
 from starmart.schemas import POSTED_AT
@@ -17,29 +18,24 @@ from starmart.sources.raw import RawSources
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column: its rows, nulls, exact distinct values, and range as text."""
-    places = range(len(df.columns))
-    values = df.toDF(*(f"value_{at}" for at in places))
-    ranges = values.agg(
-        F.count("*").alias("rows"),
-        *(F.count(f"value_{at}").alias(f"filled_{at}") for at in places),
-        *(F.min(f"value_{at}").cast("string").alias(f"min_{at}") for at in places),
-        *(F.max(f"value_{at}").cast("string").alias(f"max_{at}") for at in places),
-    )
-    # Kept apart from the ranges, whose text buffers would force a sort of every value.
-    distinct = values.agg(*(F.count_distinct(f"value_{at}").alias(f"distinct_{at}") for at in places))
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("rows").alias("row_count"),
-            (F.col("rows") - F.col(f"filled_{at}")).alias("null_count"),
-            F.col(f"distinct_{at}").alias("distinct_count"),
-            F.col(f"min_{at}").alias("min_value"),
-            F.col(f"max_{at}").alias("max_value"),
+    """One row per column: its rows, nulls, exact distinct values, and range as text.
+
+    Parquet is read column by column anyway, so giving each its own scan reads nothing twice, and
+    lets a column of few values shrink to almost nothing before the shuffle.
+    """
+
+    def profile(name: str) -> DataFrame:
+        value, rows = F.col("value"), F.col("count")
+        values = df.groupBy(F.col(name).alias("value")).count()
+        return values.agg(
+            or_zero(F.sum(rows)).alias("row_count"),
+            or_zero(F.sum(F.when(value.isNull(), rows))).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).cast("string").alias("min_value"),
+            F.max(value).cast("string").alias("max_value"),
         )
-        for at, name in enumerate(df.columns)
-    ]
-    return side_by_side(ranges, distinct).select(F.inline(F.array(*profiles)))
+
+    return union_labelled({name: profile(name) for name in df.columns}, "column_name")
 
 
 class Rule(NamedTuple):

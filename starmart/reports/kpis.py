@@ -21,7 +21,7 @@ def with_year_and_month(fact: DataFrame) -> DataFrame:
     return fact.withColumns({"year": key_year("date_id"), "month": key_month("date_id")})
 
 
-def monthly_revenue(star: AnyStar) -> DataFrame:
+def revenue_by_month(star: AnyStar) -> DataFrame:
     """Transactions and revenue per branch name, product name and month. Equal names merge."""
     return (
         with_year_and_month(star.fact_transactions)
@@ -31,10 +31,14 @@ def monthly_revenue(star: AnyStar) -> DataFrame:
         .join(star.dim_product, "product_sk")
         .groupBy("branch_name", "product_name", "year", "month")
         .agg(F.sum("txn_count").alias("txn_count"), total("amount").alias("total_amount"))
-        .orderBy("year", "month", F.desc_nulls_last("total_amount"))
     )
 
 
+def monthly_revenue(star: AnyStar) -> DataFrame:
+    """``revenue_by_month`` in order of time, and each month's best first."""
+    return revenue_by_month(star).orderBy("year", "month", F.desc_nulls_last("total_amount"))
+
+
 def churn_rate(star: AnyStar, idle_days: int = CHURN_DAYS) -> DataFrame:
     """The percentage of transacting customers who have been idle for more than ``idle_days``.
 

@@ -62,13 +62,14 @@ def compare_kpis(spark: SparkSession, source: Star, copies: Mapping[str, Star])
 
 def as_posted_before(star: Star, raw: RawSources, day: date) -> Star:
     """The warehouse without the facts that their source released on or after ``day``."""
-    is_later = F.col(POSTED_AT) >= start_of(day)
-    transactions, loans = raw.transactions.where(is_later), raw.loans.where(is_later)
-    return replace(
-        star,
-        fact_transactions=keep_unknown(star.fact_transactions, transactions, "transaction_id"),
-        fact_loan_applications=keep_unknown(star.fact_loan_applications, loans, "application_id"),
-    )
+
+    def without_later(fact: DataFrame, source: DataFrame, key: str) -> DataFrame:
+        later = source.where(F.col(POSTED_AT) >= start_of(day)).select(key)
+        return keep_unknown(fact, materialize(later, "later-ids"), key)
+
+    transactions = without_later(star.fact_transactions, raw.transactions, "transaction_id")
+    loans = without_later(star.fact_loan_applications, raw.loans, "application_id")
+    return replace(star, fact_transactions=transactions, fact_loan_applications=loans)
 
 
 def publish_kpi_report(
@@ -94,6 +95,6 @@ def verify_warehouse_copy(
     """
     raw = RawSources.from_parquet(spark, source_dir)
     source = Star.build(spark, raw).store(scratch_path(spark, "warehouse"))
-    export = source.store(target_dir or scratch_path(spark, "lake"))
+    export = source.export(target_dir or scratch_path(spark, "lake"))
     copies = {"full": export, "stale": as_posted_before(export, raw, stale_since)}
     return compare_kpis(spark, source, copies)

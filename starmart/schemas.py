@@ -141,6 +141,11 @@ TRANSACTION_TYPES = ("deposit", "withdrawal", "transfer", "payment")
 CHANNELS = ("branch", "atm", "online", "mobile")
 
 
+def subset(columns: Columns, *names: str) -> Columns:
+    """Some of a table's columns, with their types."""
+    return {name: columns[name] for name in names}
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for readers and ``CREATE TABLE``."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

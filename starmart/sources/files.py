@@ -59,11 +59,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a new file appear whole or not at all. Fails if it is already there."""
-    draft, path = join(folder, f".draft-{uuid.uuid4().hex}"), join(folder, name)
+    draft = join(folder, f".draft-{uuid.uuid4().hex}")
     write_text(spark, draft, text)
-    system, target = _resolve(spark, path)
-    if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
-        raise FileExistsError(f"{path} was written by another job")
+    move(spark, draft, join(folder, name))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and its parents, unless it exists."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there is nothing yet."""
+    system, location = _resolve(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def remove_tree(spark: SparkSession, folder: str) -> None:

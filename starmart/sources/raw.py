@@ -16,9 +16,14 @@ from starmart.sources import files
 from starmart.sources.csv import read_csv, read_header, read_table_csv, write_csv
 
 
+def parquet_path(folder: str, name: str) -> str:
+    """Where a source table lies, as a file or as a folder of files."""
+    return files.join(folder, f"{name}.parquet")
+
+
 def read_parquet(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(columns)).parquet(files.join(folder, f"{name}.parquet"))
+    """Read a source table with its declared schema."""
+    return spark.read.schema(ddl(columns)).parquet(parquet_path(folder, name))
 
 
 class RawSources:

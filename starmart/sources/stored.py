@@ -8,10 +8,11 @@ committed load does nothing. No file is ever altered or removed. A table has one
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ class Partitioning:
     def value(self) -> Column:
         return F.expr(self.expression).cast("string")
 
+    def of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong in."""
+        return {str(row[0]) for row in rows.selectExpr(self.expression).distinct().collect()}
+
 
 UNPARTITIONED = Partitioning("part", "0")
 
@@ -60,6 +65,7 @@ class _Commit:
     number: int = 0
     last_load: int | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    last_load_folders: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -92,24 +98,17 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as committed now; later loads don't change it."""
-        paths = [
-            path
-            for partition, folders in self.folders().items()
-            if partitions is None or partition in partitions
-            for path in folders
-        ]
-        if paths:
-            return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong in."""
-        return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}
+        live = self._latest().folders
+        chosen = live if partitions is None else live.keys() & set(partitions)
+        return self._open([folder for partition in sorted(chosen) for folder in live[partition]])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
-        return self.read(self.partitions_of(rows) if self.folders() else ())
+        """The stored rows of the partitions that ``rows`` belong in, and possibly others."""
+        return self.read(self.partitioning.of(rows) if len(self.folders()) > 1 else None)
+
+    def read_last_load(self) -> DataFrame:
+        """The rows that the latest load wrote."""
+        return self._open(self._latest().last_load_folders)
 
     def append(self, rows: DataFrame, load_no: int) -> None:
         """Add rows, leaving all stored files as they are."""
@@ -118,11 +117,7 @@ class StoredTable:
     def insert_new(self, rows: DataFrame, key: str, load_no: int) -> None:
         """Add the rows whose key is not stored yet. Rows with one key must be copies."""
         if not self.has_load(load_no):
-            self.append(self.unseen(rows.distinct(), key, like=rows), load_no)
-
-    def unseen(self, rows: DataFrame, key: str, like: DataFrame) -> DataFrame:
-        """The rows whose key is not stored, looking only in the partitions of ``like``."""
-        return rows.join(self.read_near(like).select(key), key, "left_anti")
+            self.append(rows.distinct().join(self.read_near(rows), key, "left_anti"), load_no)
 
     def upsert(
         self,
@@ -142,7 +137,7 @@ class StoredTable:
             return
         rows = materialize(conform(rows, self.columns), "upsert")
         outdated = rows if remove is None else rows.unionByName(remove)
-        touched = self.partitions_of(outdated)
+        touched = self.partitioning.of(outdated)
         kept = self.read(touched).join(outdated, list(keys), "left_anti")
         self.replace(kept.unionByName(rows), load_no, touched)
 
@@ -159,13 +154,15 @@ class StoredTable:
         placed.hint("rebalance", name).write.partitionBy(name).parquet(target)
 
         folders = {key: used for key, used in before.folders.items() if key not in partitions}
-        for written in files.list_names(self.spark, target):
-            partition = written.removeprefix(f"{name}=")
-            folders[partition] = [*folders.get(partition, []), f"{change}/{written}"]
-        last_load = before.last_load if load_no is None else load_no
-        after = _Commit(before.layout, before.number + 1, last_load, folders)
-        commit_name = f"{after.number:012d}.json"
-        files.publish_text(self.spark, self._commits, commit_name, json.dumps(asdict(after)))
+        added = [f"{change}/{folder}" for folder in files.list_names(self.spark, target)]
+        for folder in added:
+            partition = folder.rpartition("=")[2]
+            folders[partition] = [*folders.get(partition, []), folder]
+        after = dataclasses.replace(before, number=before.number + 1, folders=folders)
+        if load_no is not None:
+            after = dataclasses.replace(after, last_load=load_no, last_load_folders=added)
+        text = json.dumps(dataclasses.asdict(after))
+        files.publish_text(self.spark, self._commits, f"{after.number:012d}.json", text)
 
     def compact(self, max_folders: int = 16) -> None:
         """Rewrite the partitions that appends have scattered over too many folders."""
@@ -173,6 +170,13 @@ class StoredTable:
         if scattered:
             self.replace(self.read(scattered), None, scattered)
 
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            paths = [files.join(self.path, folder) for folder in folders]
+            return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
+        return self.spark.range(0).select(*nulls).where(F.lit(False))
+
     def _latest(self) -> _Commit:
         layout = self.partitioning.expression
         names = files.list_names(self.spark, self._commits)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.incremental.transactions import TransactionStore
 from starmart.operators.joins import keep_known
-from starmart.operators.tables import union_all
 from starmart.plans import entities
-from starmart.schemas import CUSTOMER, POSTED_AT
+from starmart.schemas import CUSTOMER, POSTED_AT, RAW_TABLES
 from starmart.scratch import materialize, scratch_path
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import DEFAULT_BUCKETS, StoredTable, by_hash
@@ -18,6 +17,8 @@ from starmart.streaming.job import StreamJob
 class TransactionIngest(StreamJob):
     """Books each transaction once under its customer, or quarantines it for its account."""
 
+    SOURCES = {"raw_transactions": RAW_TABLES["raw_transactions"]}
+
     def __init__(self, spark: SparkSession, folder: str, masters: RawSources):
         super().__init__(spark, folder)
         self.owners = materialize(entities.account_owners(masters), "owners")
@@ -27,19 +28,17 @@ class TransactionIngest(StreamJob):
         self.store.merge(batch, self.owners, batch_no)
 
     def result(self) -> DataFrame:
-        outputs = [
-            self.store.booked.read().withColumn("outcome", F.lit("booked")),
-            self.store.held().withColumn("outcome", F.lit("quarantined")),
-        ]
+        outcome = F.when(F.col("booked"), "booked").otherwise("quarantined").alias("outcome")
         date_id = date_key("txn_date").alias("date_id")
-        return union_all(outputs, fill_columns=True).select(
-            "transaction_id", "outcome", "account_id", "customer_id", date_id, "amount"
+        return self.store.table.read().select(
+            "transaction_id", outcome, "account_id", "customer_id", date_id, "amount"
         )
 
 
 class CurrentCustomers(StreamJob):
     """Keeps each customer's current record. A back-dated or re-sent one never replaces it."""
 
+    SOURCES = {"raw_customers": RAW_TABLES["raw_customers"]}
     COLUMNS = {**CUSTOMER, "record_date": "date", POSTED_AT: "timestamp_ntz"}
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
@@ -63,7 +62,8 @@ def stream_ingest_transactions(
     """Ingest the transactions as a stream, exactly once, and tell where each one ended up."""
     raw = RawSources.from_parquet(spark, source_dir)
     job = TransactionIngest(spark, target_dir or scratch_path(spark, "ingest"), raw)
-    return job.backfill(raw.transactions)
+    job.backfill(source_dir)
+    return job.result()
 
 
 def stream_current_customers(
@@ -71,4 +71,5 @@ def stream_current_customers(
 ) -> DataFrame:
     """Keep a table of current customers from a stream of records that come in any order."""
     job = CurrentCustomers(spark, target_dir or scratch_path(spark, "current-customers"))
-    return job.backfill(RawSources.from_parquet(spark, source_dir).customers)
+    job.backfill(source_dir)
+    return job.result()

@@ -1,22 +1,25 @@
-"""What the streaming jobs share: a file inbox, a checkpoint and exactly-once batches.
+"""What the streaming jobs share: file sources, a checkpoint and exactly-once batches.
 
 Rows can be months late and none may be dropped, so a watermark has nothing it could evict. The
-jobs therefore keep their state in their stored output tables, where it needs no executor memory
-and a batch reads only the partitions that it touches. Each batch is committed under its number,
-which makes the replay of a batch after a failure harmless.
+jobs therefore keep their state in stored tables, where it needs no executor memory and a batch
+reads only the partitions that it touches. Each batch is committed under its number, which makes
+the replay of a batch after a failure harmless.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.tables import union_all
-from starmart.schemas import POSTED_AT, Columns, ddl
+from starmart.schemas import POSTED_AT, RAW_TABLES, Columns, ddl, subset
+from starmart.session import run_together
 from starmart.sources import files
+from starmart.sources.raw import parquet_path, read_parquet
 
 BACKFILL_BATCHES = 3
 
@@ -24,24 +27,33 @@ BACKFILL_BATCHES = 3
 def read_inbox(
     spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(columns))
+    """The Parquet files that arrive in or below a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def transactions_with(*columns: str) -> Mapping[str, Columns]:
+    """The ``SOURCES`` of a job that needs just these transaction columns and the posting time."""
+    return {"raw_transactions": subset(RAW_TABLES["raw_transactions"], *columns, POSTED_AT)}
+
+
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables all lie under ``folder``."""
 
+    # The tables that the job takes as streams, in order, with the columns that it needs of each.
+    SOURCES: Mapping[str, Columns]
+    # A SQL expression for a whole number that rises as rows arrive.
+    ARRIVAL = f"unix_date(date({POSTED_AT}))"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming transformations that come before the batches."""
-        (stream,) = streams
-        return stream
+        return union_all(streams, fill_columns=True)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -56,7 +68,6 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(self.process)
-            .outputMode("update")
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -66,38 +77,61 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def backfill(
-        self, *tables: DataFrame, order: str = POSTED_AT, batches: int = BACKFILL_BATCHES
-    ) -> DataFrame:
-        """Stream stored tables through a new job in equal spans of ``order``, and give the result.
+    def backfill(self, source_dir: str, batches: int = BACKFILL_BATCHES) -> None:
+        """Stream the stored raw tables through the job, in about so many batches.
 
-        Each span is delivered to the job's inboxes, and the job resumes from its checkpoint.
+        Tables of many files are streamed where they lie. A stream can't cut up a file, so the
+        others are first split in order of arrival, and delivered part by part.
         """
-        inboxes = [self.path(f"inbox-{number}") for number in range(len(tables))]
-        if files.exists(self.spark, inboxes[0]):
-            raise FileExistsError(f"{self.folder} has been backfilled before")
-        for span in _spans(tables, order, batches):
-            for table, inbox in zip(tables, inboxes):
-                table.where(span).write.mode("append").parquet(inbox)
-            streams = [read_inbox(self.spark, i, dict(t.dtypes)) for t, i in zip(tables, inboxes)]
+        tables = {
+            name: read_parquet(self.spark, source_dir, name, columns)
+            for name, columns in self.SOURCES.items()
+        }
+        file_counts = {name: len(table.inputFiles()) for name, table in tables.items()}
+        if min(file_counts.values()) < batches:
+            self._deliver_in_parts(tables, batches)
+            return
+        streams = [
+            read_inbox(
+                self.spark,
+                parquet_path(source_dir, name),
+                columns,
+                files_per_batch=math.ceil(file_counts[name] / batches),
+            )
+            for name, columns in self.SOURCES.items()
+        ]
+        self.catch_up(*streams)
+
+    def _deliver_in_parts(self, tables: Mapping[str, DataFrame], parts: int) -> None:
+        """Move parts from an outbox to an inbox, which a rerun picks up wherever this stopped."""
+        spark, outbox, inbox = self.spark, self.path("outbox"), self.path("inbox")
+        if not files.exists(spark, inbox):
+            _write_parts(spark, tables, self.ARRIVAL, parts, outbox)
+        for name in tables:
+            files.make_folder(spark, files.join(inbox, name))
+        streams = [read_inbox(spark, files.join(inbox, n), self.SOURCES[n]) for n in tables]
+        for part in range(parts):
+            for delivery in (f"{name}/part={part}" for name in tables):
+                if files.exists(spark, files.join(outbox, delivery)):
+                    files.move(spark, files.join(outbox, delivery), files.join(inbox, delivery))
             self.catch_up(*streams)
-        return self.result()
 
     def path(self, name: str) -> str:
         """A path in the job's folder."""
         return files.join(self.folder, name)
 
 
-def _spans(tables: Sequence[DataFrame], order: str, count: int) -> list:
-    """Conditions that cut the range of a whole-number or timestamp column into ``count`` parts."""
-    is_time = dict(tables[0].dtypes)[order] == "timestamp_ntz"
-    step = F.unix_date(F.col(order).cast("date")) if is_time else F.col(order)
-    steps = union_all(table.select(step.alias("step")) for table in tables)
-    low, high = steps.agg(F.min("step"), F.max("step")).first()
-    if low is None:
-        return [F.lit(True)]
-    width = math.ceil((high - low + 1) / count)
-    edges = [F.lit(low + width * part) for part in range(count + 1)]
-    if is_time:
-        edges = [F.date_from_unix_date(edge).cast("timestamp_ntz") for edge in edges]
-    return [(F.col(order) >= start) & (F.col(order) < end) for start, end in zip(edges, edges[1:])]
+def _write_parts(
+    spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, parts: int, folder: str
+) -> None:
+    """Write each table split into the same equal spans of arrival."""
+    arrivals = union_all(table.selectExpr(f"{arrival} AS arrival") for table in tables.values())
+    first, last = (end or 0 for end in arrivals.agg(F.min("arrival"), F.max("arrival")).first())
+    share = (F.expr(arrival).cast("double") - first) / float(last - first + 1)
+    part = F.least(F.floor(share * parts), F.lit(parts - 1))
+
+    def write(name: str) -> None:
+        writer = tables[name].withColumn("part", part).write
+        writer.parquet(files.join(folder, name), mode="overwrite", partitionBy="part")
+
+    run_together(spark, {name: partial(write, name) for name in tables})

@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import first_per_key
-from starmart.operators.joins import keep_known, lookup, mark_known
-from starmart.operators.tables import union_all
-from starmart.schemas import POSTED_AT, RAW_TABLES
-from starmart.scratch import materialize, scratch_path
-from starmart.sources.raw import RawSources
+from starmart.operators.joins import is_small, keep_known, lookup, mark_known
+from starmart.schemas import POSTED_AT, RAW_TABLES, subset
+from starmart.scratch import scratch_path
 from starmart.sources.stored import Partitioning, StoredTable
 from starmart.streaming.job import StreamJob
 
 PATIENCE = timedelta(hours=168)
 WAITING, MATCHED, EXPIRED = "waiting", "matched", "expired"
 
+_ID = "transaction_id"
 _TRANSACTION = RAW_TABLES["raw_transactions"]
-_ARRIVAL = {"account_id": "string", "customer_id": "string", POSTED_AT: "timestamp_ntz"}
+_ARRIVAL = subset(RAW_TABLES["raw_accounts"], "account_id", "customer_id", POSTED_AT)
 
 
 class LateAccountMatch(StreamJob):
@@ -32,6 +31,8 @@ class LateAccountMatch(StreamJob):
     account's early transactions are judged again.
     """
 
+    SOURCES = {"raw_transactions": _TRANSACTION, "raw_accounts": _ARRIVAL}
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE):
         super().__init__(spark, folder)
         self.patience = F.make_dt_interval(secs=F.lit(int(patience.total_seconds())))
@@ -43,25 +44,23 @@ class LateAccountMatch(StreamJob):
             Partitioning("shelf", f"concat(outcome, '-', year({POSTED_AT}))"),
         )
 
-    def prepare(self, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-        return union_all([transactions, accounts.select(*_ARRIVAL)], fill_columns=True)
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        is_account = F.col("transaction_id").isNull()
-        account_rows = batch.where(is_account).select(*_ARRIVAL)
-        self.arrivals.append(_first_rows(account_rows), batch_no)
+        is_account = F.col(_ID).isNull()
+        self.arrivals.append(_first_rows(batch.where(is_account).select(*_ARRIVAL)), batch_no)
 
-        stored = mark_known(self.early.read(), account_rows, "account_id", "has_news")
-        reopened = stored.where(F.col("has_news") | (F.col("outcome") == WAITING)).drop("has_news")
-        reopened = materialize(reopened, "reopened")
-        pending = union_all(rows.select(*_TRANSACTION) for rows in (reopened, batch.where(~is_account)))
-        now = batch.agg(F.max(POSTED_AT)).scalar()
-        self.early.upsert(self._judge(pending, now), ["transaction_id"], batch_no, remove=reopened)
+        stored = mark_known(self.early.read(), self.arrivals.read_last_load(), "account_id", "news")
+        is_open = F.col("news") | (F.col("outcome") == WAITING)
+        reopened, settled = stored.where(is_open).drop("news"), stored.where(~is_open)
+        pending = reopened.select(*_TRANSACTION).union(batch.where(~is_account).select(*_TRANSACTION))
+        judged = self._judge(pending, now=batch.agg(F.max(POSTED_AT)).scalar())
+        self.early.upsert(judged.join(settled, _ID, "left_anti"), [_ID], batch_no, remove=reopened)
 
     def _judge(self, transactions: DataFrame, now: Column) -> DataFrame:
         """The transactions that were early, each once and with its outcome."""
-        arrivals = _first_rows(keep_known(self.arrivals.read(), transactions, "account_id"))
-        arrivals = arrivals.withColumnRenamed(POSTED_AT, "arrived")
+        arrivals = self.arrivals.read()
+        if is_small(transactions):
+            arrivals = keep_known(arrivals, transactions, "account_id")
+        arrivals = _first_rows(arrivals).withColumnRenamed(POSTED_AT, "arrived")
         posted, arrived = F.col(POSTED_AT), F.col("arrived")
         deadline = posted + self.patience
         is_matched = arrived <= deadline
@@ -107,8 +106,7 @@ def stream_late_account_match(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Hold transactions that precede their account, and match them if it follows within a week."""
-    raw = RawSources.from_parquet(spark, source_dir)
     job = LateAccountMatch(spark, target_dir or scratch_path(spark, "late-accounts"))
-    job.backfill(raw.transactions, raw.accounts)
+    job.backfill(source_dir)
     job.expire_waiting()
     return job.result()

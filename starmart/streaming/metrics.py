@@ -10,13 +10,13 @@ from starmart.operators.joins import balanced_join, keep_known
 from starmart.plans import entities
 from starmart.plans.entities import CHURN_DAYS
 from starmart.plans.star import LiveStar
-from starmart.reports.kpis import monthly_revenue
+from starmart.reports.kpis import revenue_by_month
 from starmart.schemas import MONEY_TOTAL, POSTED_AT, RAW_TABLES
 from starmart.scratch import materialize, scratch_path
 from starmart.session import run_together
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, by_hash, by_year
-from starmart.streaming.job import StreamJob
+from starmart.streaming.job import StreamJob, transactions_with
 from starmart.streaming.state import RunningTotals, SeenTransactions
 
 FRAUD_WINDOW_DAYS = 7
@@ -26,6 +26,8 @@ MAX_LATE_DAYS = 30
 class MonthlyRevenue(StreamJob):
     """Adds each batch's share of the monthly revenue KPI to the stored totals."""
 
+    SOURCES = transactions_with("account_id", "branch_id", "product_id", "txn_date", "amount")
+
     def __init__(self, spark: SparkSession, folder: str, masters: RawSources):
         super().__init__(spark, folder)
         self.masters = masters
@@ -37,12 +39,9 @@ class MonthlyRevenue(StreamJob):
             partitioning=Partitioning("calendar_year", "year"),
         )
 
-    def prepare(self, transactions: DataFrame) -> DataFrame:
-        return transactions.select("account_id", "branch_id", "product_id", "txn_date", "amount")
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
         star = LiveStar(self.masters.replacing(raw_transactions=batch))
-        self.totals.add(monthly_revenue(star), batch_no)
+        self.totals.add(revenue_by_month(star), batch_no)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -55,6 +54,8 @@ class FraudWindows(StreamJob):
     That depends on the row alone, unlike a watermark, so batching can't change it.
     """
 
+    SOURCES = {"raw_transactions": RAW_TABLES["raw_transactions"]}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -65,8 +66,8 @@ class FraudWindows(StreamJob):
         super().__init__(spark, folder)
         self.window_days = window_days
         self.max_late_days = max_late_days
-        details = {"txn_date": "date", "channel": "string", "is_fraud_flag": "boolean"}
-        self.seen = SeenTransactions(spark, self.path("seen"), details)
+        details = ["txn_date", "channel", "is_fraud_flag"]
+        self.seen = SeenTransactions(spark, self.path("seen"), *details)
         raw_columns = RAW_TABLES["raw_transactions"]
         self.too_late = StoredTable(spark, self.path("too_late"), raw_columns, by_year(POSTED_AT))
         self.totals = RunningTotals(
@@ -103,6 +104,7 @@ class FraudWindows(StreamJob):
 class ActivitySpells(StreamJob):
     """Keeps each customer's spells of activity. A late row may extend a spell or join two."""
 
+    SOURCES = transactions_with("account_id", "txn_date", "amount")
     COLUMNS = {
         "customer_id": "string",
         "first_date": "date",
@@ -125,9 +127,6 @@ class ActivitySpells(StreamJob):
         layout = by_hash("customer_id", buckets)
         self.table = StoredTable(spark, self.path("spells"), self.COLUMNS, layout)
 
-    def prepare(self, transactions: DataFrame) -> DataFrame:
-        return transactions.select("account_id", "txn_date", "amount")
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # No gap inside a stretch of this many days is too long, so each is one piece of a spell.
         stretch = F.floor(F.unix_date("txn_date") / (self.max_gap_days + 1)).alias("stretch")
@@ -171,7 +170,8 @@ def stream_monthly_revenue(
     """Keep monthly revenue by branch and product up to date from the transaction stream."""
     raw = RawSources.from_parquet(spark, source_dir)
     job = MonthlyRevenue(spark, target_dir or scratch_path(spark, "monthly-revenue"), raw)
-    return job.backfill(raw.transactions)
+    job.backfill(source_dir)
+    return job.result()
 
 
 def stream_fraud_windows(
@@ -179,7 +179,8 @@ def stream_fraud_windows(
 ) -> DataFrame:
     """Track each channel's fraud rate over sliding seven-day windows of the transaction stream."""
     job = FraudWindows(spark, target_dir or scratch_path(spark, "fraud-windows"))
-    return job.backfill(RawSources.from_parquet(spark, source_dir).transactions)
+    job.backfill(source_dir)
+    return job.result()
 
 
 def stream_activity_spells(
@@ -188,4 +189,5 @@ def stream_activity_spells(
     """Follow each customer's spells of activity in the stream, to signal churn and returns."""
     raw = RawSources.from_parquet(spark, source_dir)
     job = ActivitySpells(spark, target_dir or scratch_path(spark, "activity-spells"), raw)
-    return job.backfill(raw.transactions)
+    job.backfill(source_dir)
+    return job.result()

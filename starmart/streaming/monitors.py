@@ -7,12 +7,12 @@ from starmart.functions.csv_fields import field_count
 from starmart.functions.text import is_missing
 from starmart.operators.joins import mark_known
 from starmart.operators.tables import union_all
-from starmart.schemas import FEEDS, POSTED_AT
+from starmart.schemas import FEEDS, LANDING_LINE, POSTED_AT
 from starmart.scratch import scratch_path
-from starmart.sources.landing import HEADER_LINE, read_landing_lines
+from starmart.sources.landing import HEADER_LINE
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import DEFAULT_BUCKETS, by_hash, by_year
-from starmart.streaming.job import StreamJob
+from starmart.streaming.job import StreamJob, transactions_with
 from starmart.streaming.state import RunningTotals, SeenTransactions
 
 ORPHAN_ALERT_PERCENT = 1
@@ -21,6 +21,7 @@ ORPHAN_ALERT_PERCENT = 1
 class QualityAlerts(StreamJob):
     """Counts the defects of each posting day, and raises an alert when orphans surge."""
 
+    SOURCES = transactions_with("transaction_id", "account_id", "txn_date", "amount")
     MEASURES = ("received", "repeats", "orphans", "late_rows", "missing_amounts")
 
     def __init__(
@@ -42,9 +43,6 @@ class QualityAlerts(StreamJob):
             partitioning=by_year("posting_day"),
         )
 
-    def prepare(self, transactions: DataFrame) -> DataFrame:
-        return transactions.select("transaction_id", "account_id", "txn_date", "amount", POSTED_AT)
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
         posting_day = F.col(POSTED_AT).cast("date")
         # Every row counts as a repeat, and each first sighting takes one back.
@@ -71,6 +69,8 @@ class QualityAlerts(StreamJob):
 class FileRegister(StreamJob):
     """Keeps a register of delivered files: whether the header is right, and which lines are not."""
 
+    SOURCES = {"landing_lines": LANDING_LINE}
+    ARRIVAL = "line_id"
     LINE_COUNTS = ("data_lines", "blank_lines", "ragged_lines")
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
@@ -116,7 +116,8 @@ def stream_quality_alerts(
     """Monitor the transaction stream's quality per posting day, and alert on surges of orphans."""
     raw = RawSources.from_parquet(spark, source_dir)
     job = QualityAlerts(spark, target_dir or scratch_path(spark, "quality-alerts"), raw)
-    return job.backfill(raw.transactions)
+    job.backfill(source_dir)
+    return job.result()
 
 
 def stream_landing_files(
@@ -124,4 +125,5 @@ def stream_landing_files(
 ) -> DataFrame:
     """Watch delivered files as their lines arrive, for changed headers and malformed lines."""
     job = FileRegister(spark, target_dir or scratch_path(spark, "file-register"))
-    return job.backfill(read_landing_lines(spark, source_dir), order="line_id")
+    job.backfill(source_dir)
+    return job.result()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import POSTED_AT, Columns, conform
+from starmart.schemas import POSTED_AT, RAW_TABLES, Columns, conform, subset
 from starmart.scratch import materialize
 from starmart.sources.stored import Partitioning, StoredTable, by_month
 
@@ -28,7 +28,7 @@ class RunningTotals:
         if self.table.has_load(batch_no):
             return
         increments = materialize(conform(increments, self.table.columns), "increments")
-        touched = self.table.partitions_of(increments)
+        touched = self.table.partitioning.of(increments)
         totals = self.table.read(touched).unionByName(increments).groupBy(*self.keys)
         sums = [F.sum(name).alias(name) for name in self.measures]
         self.table.replace(totals.agg(*sums), batch_no, touched)
@@ -44,16 +44,14 @@ class SeenTransactions:
     A re-send keeps its posting time, so a batch is checked against its own posting months only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, details: Columns | None = None):
-        self.columns = {"transaction_id": "string", POSTED_AT: "timestamp_ntz", **(details or {})}
-        stored = {**self.columns, "batch_no": "bigint"}
-        self.table = StoredTable(spark, path, stored, by_month(POSTED_AT))
+    def __init__(self, spark: SparkSession, path: str, *details: str):
+        columns = subset(RAW_TABLES["raw_transactions"], "transaction_id", POSTED_AT, *details)
+        self.table = StoredTable(spark, path, columns, by_month(POSTED_AT))
 
     def admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Record a batch, and give the transactions that it is the first to hold, once each.
 
         They are read back from the table, so a replayed batch gives the same ones.
         """
-        numbered = batch.select(*self.columns, F.lit(batch_no).alias("batch_no"))
-        self.table.insert_new(numbered, "transaction_id", batch_no)
-        return self.table.read_near(batch).where(F.col("batch_no") == batch_no)
+        self.table.insert_new(batch.select(*self.table.columns), "transaction_id", batch_no)
+        return self.table.read_last_load()

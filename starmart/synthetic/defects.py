@@ -13,8 +13,7 @@ from starmart.operators.tables import count_as, side_by_side, union_labelled
 from starmart.schemas import POSTED_AT
 from starmart.scratch import materialize, scratch_path
 from starmart.session import run_together
-from starmart.sources import files
-from starmart.sources.raw import RawSources
+from starmart.sources.raw import RawSources, parquet_path
 
 _RECORD_KEY = ["customer_id", POSTED_AT]
 
@@ -39,11 +38,9 @@ class Damage:
 
 def damage(raw: RawSources, rates: DefectRates = DefectRates(), seed: int = 42) -> Damage:
     """Damage the distinct customer and transaction rows. A row's key alone decides its fate."""
-    steps = {
-        "customers": lambda: materialize(_damage_customers(raw.customers.distinct(), rates, seed)),
-        "transactions": lambda: materialize(_damage_transactions(raw, rates, seed)),
-    }
-    marked_customers, transactions = run_together(raw.customers.sparkSession, steps).values()
+    marked_customers = materialize(_damage_customers(raw.customers.distinct(), rates, seed))
+    transactions = _damage_transactions(raw, rates, seed)
+    fates = transactions.select("transaction_id", "orphan_account").distinct()
     customers = marked_customers.select(*raw.customers.columns)
     resent = exact_sample(customers, _RECORD_KEY, rates.resent_row, seed)
 
@@ -53,12 +50,12 @@ def damage(raw: RawSources, rates: DefectRates = DefectRates(), seed: int = 42)
     tallies = {
         "name_case": tally(marked_customers, "name_case"),
         "missing_city": tally(marked_customers, "missing_city"),
-        "orphan_account": tally(transactions, "orphan_account"),
+        "orphan_account": tally(fates, "orphan_account"),
         "resent_row": side_by_side(count_as(customers, "eligible_rows"), count_as(resent, "changed_rows")),
     }
     damaged = raw.replacing(
         raw_customers=customers.unionByName(resent),
-        raw_transactions=transactions.select(*raw.transactions.columns),
+        raw_transactions=transactions.select(*raw.transactions.columns).distinct(),
     )
     return Damage(damaged, union_labelled(tallies, "defect"))
 
@@ -83,7 +80,7 @@ def _damage_customers(records: DataFrame, rates: DefectRates, seed: int) -> Data
 
 
 def _damage_transactions(raw: RawSources, rates: DefectRates, seed: int) -> DataFrame:
-    rows = mark_known(raw.transactions, raw.accounts, "account_id", "known").distinct()
+    rows = mark_known(raw.transactions, raw.accounts, "account_id", "known")
     chosen = draws.uniform(seed, "orphan_account", "transaction_id") < rates.orphan_account
     # An id that sorts after every real one can't be known.
     greatest = raw.accounts.agg(F.max("account_id")).scalar()
@@ -100,8 +97,7 @@ def inject_defects(
     target_dir = target_dir or scratch_path(spark, "damaged")
 
     def write(name: str) -> None:
-        path = files.join(target_dir, f"{name}.parquet")
-        damaged.sources.table(name).write.mode("overwrite").parquet(path)
+        damaged.sources.table(name).write.mode("overwrite").parquet(parquet_path(target_dir, name))
 
     run_together(spark, {name: partial(write, name) for name in ("raw_customers", "raw_transactions")})
     return damaged.report
