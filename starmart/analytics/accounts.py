@@ -57,7 +57,8 @@ def bursts(raw: RawSources, days: int = BURST_DAYS, min_flags: int = BURST_FLAGS
     only on the days that some burst covers.
     """
     account_day = ["account_id", "txn_date"]
-    window = Window.partitionBy("account_id").orderBy(F.unix_date("txn_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("account_id").orderBy(F.unix_date("txn_date"))
+    window = by_day.rangeBetween(1 - days, 0)
     flagged_days = (
         entities.booked(raw, only=F.col("is_fraud_flag"))
         .select("transaction_id", *account_day, "amount")

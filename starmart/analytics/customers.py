@@ -111,7 +111,8 @@ def top_customers(raw: RawSources, places: int = TOP_CUSTOMERS) -> DataFrame:
         .groupBy("branch_id", F.year("txn_date").alias("year"), "customer_id")
         .agg(F.count("*").alias("txn_count"), total_or_zero("amount").alias("net_amount"))
     )
-    best_first = Window.partitionBy("branch_id", "year").orderBy(F.desc("net_amount"), "customer_id")
+    branch_year = Window.partitionBy("branch_id", "year")
+    best_first = branch_year.orderBy(F.desc("net_amount"), "customer_id")
     place = F.row_number().over(best_first).alias("place")
     ranked = totals.select("branch_id", "year", place, "customer_id", "txn_count", "net_amount")
     return ranked.where(F.col("place") <= places)

@@ -24,7 +24,8 @@ TILE_SIZE = 1000
 def match_keys(records: DataFrame) -> DataFrame:
     """Every customer with the ``dob`` and ``match_name`` of their current record."""
     name = F.nullif(letters_only("name"), F.lit("")).alias("match_name")
-    return materialize(entities.current_records(records).select("customer_id", "dob", name), "people")
+    people = entities.current_records(records).select("customer_id", "dob", name)
+    return materialize(people, "people")
 
 
 def spellings_of(people: DataFrame) -> DataFrame:

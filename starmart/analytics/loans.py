@@ -91,6 +91,8 @@ def loan_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
     return vintages(RawSources.from_parquet(spark, source_dir))
 
 
-def loan_prior_activity(spark: SparkSession, source_dir: str, days: int = LOOKBACK_DAYS) -> DataFrame:
+def loan_prior_activity(
+    spark: SparkSession, source_dir: str, days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Give each loan application the applicant's recent banking activity, for credit review."""
     return prior_activity(RawSources.from_parquet(spark, source_dir), days)

@@ -90,9 +90,10 @@ def idle_states(raw: RawSources, cap: int) -> DataFrame:
     # A run is an active month and the idle months after it.
     runs = active_months(raw).withColumn("length", end - F.col("month"))
     length, returned = F.col("length"), F.col("next_month").isNotNull()
+    months_at_cap = F.sum(F.greatest(length - cap, F.lit(0)))
     counts = []
     for state in range(cap + 1):
-        months = F.count_if(length > state) if state < cap else F.sum(F.greatest(length, F.lit(cap)) - cap)
+        months = F.count_if(length > state) if state < cap else months_at_cap
         ends_here = F.least(length - 1, F.lit(cap)) == state
         counts += [
             months.alias(f"months_{state}"),
@@ -127,7 +128,7 @@ def projected_value(
         F.struct(
             F.lit(state).alias("idle_months"),
             F.col(f"months_{state}").alias("customer_months"),
-            (active_value * (F.col(f"worth_{state}") if state else 1) + 0.0).alias("projected_value"),
+            (active_value * (F.col(f"worth_{state}") if state else 1)).alias("projected_value"),
         )
         for state in range(cap + 1)
     ]

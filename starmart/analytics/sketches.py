@@ -1,11 +1,14 @@
 """Answers from small mergeable summaries, where exact ones would shuffle every row."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import entities
 from starmart.schemas import MONEY
-from starmart.scratch import materialize, scratch_path
+from starmart.scratch import scratch_path
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 
 # 2^14 registers: at most 16 kB a summary, with a standard error of 0.8 percent.
@@ -14,6 +17,8 @@ DISTINCT_PRECISION = 14
 QUANTILE_SKETCH_SIZE = 8192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_SHARE = 0.002
+# Large sketches are merged in so many teams first, so that no task receives those of all others.
+MERGE_TEAMS = 256
 
 
 def customer_summaries(raw: RawSources) -> DataFrame:
@@ -42,6 +47,7 @@ def amount_quantiles(raw: RawSources) -> DataFrame:
     """
     cents = (F.col("amount") * 100).cast("bigint")
     sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
     estimates = [
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)") / 100)
         .cast(MONEY)
@@ -50,8 +56,11 @@ def amount_quantiles(raw: RawSources) -> DataFrame:
     ]
     return (
         entities.customer_transactions(raw, only=F.col("amount").isNotNull())
-        .groupBy("segment", "channel")
+        .transform(_with_team)
+        .groupBy("segment", "channel", "team")
         .agg(F.count("*").alias("txn_count"), sketch.alias("sketch"))
+        .groupBy("segment", "channel")
+        .agg(F.sum("txn_count").alias("txn_count"), merged.alias("sketch"))
         .select("segment", "channel", "txn_count", *estimates)
     )
 
@@ -59,16 +68,31 @@ def amount_quantiles(raw: RawSources) -> DataFrame:
 def heavy_accounts(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The accounts, known or not, with at least ``share`` of the transactions that name one.
 
-    A first pass with ``2 / share`` counters per task finds candidates and misses none; a second
-    counts just those. Neither shuffles the long tail of accounts.
+    One pass with a frequent-items sketch, so the long tail of accounts is never shuffled. Its
+    estimates are never too low, and too high by at most a quarter of the share.
     """
-    account = F.col("account_id")
-    ids = transactions.select(account).dropna()
-    candidates = ids.freqItems(["account_id"], share / 2).first()[0]
-    counts = ids.groupBy(F.when(account.isin(candidates), account).alias("account_id")).count()
-    counts = materialize(counts.withColumnRenamed("count", "estimated_txns"), "candidates")
-    totalled = counts.withColumn("total_txns", counts.agg(F.sum("estimated_txns")).scalar())
-    return totalled.dropna().where(F.col("estimated_txns") / F.col("total_txns") >= share)
+    tracked = math.ceil(16 / share)
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
+    return (
+        _with_team(transactions.select("account_id").dropna())
+        .groupBy("team")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(account_id, {tracked})").alias("sketch"),
+            F.count("*").alias("txns"),
+        )
+        # Grouped by a constant, because without any rows there is no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("txns").alias("total_txns"),
+        )
+        .select(F.inline(estimates).alias("account_id", "estimated_txns"), "total_txns")
+        .where(F.col("estimated_txns") / F.col("total_txns") >= share)
+    )
+
+
+def _with_team(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("team", F.spark_partition_id() % MERGE_TEAMS)
 
 
 def approx_active_customers(
@@ -77,8 +101,7 @@ def approx_active_customers(
     """Store a customer sketch per branch and month, and answer all totals from those alone."""
     summaries = customer_summaries(RawSources.from_parquet(spark, source_dir))
     target_dir = target_dir or scratch_path(spark, "customer-summaries")
-    summaries.write.mode("overwrite").parquet(target_dir)
-    return active_customers(spark.read.schema(summaries.schema).parquet(target_dir))
+    return active_customers(write_parquet(summaries, target_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def jobs() -> dict[str, Job]:
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_public = function.__module__ == entry.name and not name.startswith("_")
-            if is_public and [*inspect.signature(function).parameters][:2] == ["spark", "source_dir"]:
+            parameters = list(inspect.signature(function).parameters)
+            if is_public and parameters[:2] == ["spark", "source_dir"]:
                 found[name] = function
     return found
 

@@ -14,7 +14,7 @@ from starmart.plans.staging import Staging
 from starmart.plans.star import Star
 from starmart.plans.warehouse import Warehouse
 from starmart.reports import dashboard, publishing
-from starmart.scratch import release_scratch
+from starmart.scratch import scratch_scope
 from starmart.session import build_session
 from starmart.sources.raw import RawSources
 from starmart.synthetic.defects import damage
@@ -150,12 +150,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(jobs().items()):
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
-    with build_session(args.master, dict(args.conf)) as spark:
-        try:
-            result = args.handler(spark, args)
-            if args.output:
-                result.write.parquet(args.output)
-            else:
-                result.show(args.show, truncate=False)
-        finally:
-            release_scratch(spark)
+    with build_session(args.master, dict(args.conf)) as spark, scratch_scope(spark):
+        result = args.handler(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)

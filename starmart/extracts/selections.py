@@ -1,10 +1,11 @@
-"""Extracts that pick, deduplicate, sort or append rows."""
+"""Extracts that pick, sample, deduplicate, sort or append rows."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.sampling import exact_sample
 from starmart.operators.tables import union_labelled
 from starmart.plans import entities
 from starmart.sources.raw import RawSources
@@ -63,3 +64,12 @@ def business_events(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     columns = ["event_id", "event_date", "amount"]
     return union_labelled({kind: rows.toDF(*columns) for kind, rows in events.items()}, "kind")
+
+
+def sample_exact(
+    spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 1
+) -> DataFrame:
+    """Draw a repeatable sample of the distinct transactions, of an exact size."""
+    transactions = RawSources.from_parquet(spark, source_dir).transactions
+    rows = transactions.select("transaction_id", "account_id", "txn_date", "amount", "channel")
+    return exact_sample(rows, ["transaction_id"], fraction, seed)

@@ -1,7 +1,6 @@
 """Keeping stored facts pointed at their customers' current versions."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,16 @@ from starmart.operators.tables import union_labelled
 from starmart.plans import entities
 from starmart.schemas import LOAN_APPLICATION, TRANSACTION, Columns
 from starmart.scratch import materialize, scratch_path
-from starmart.session import run_together
+from starmart.session import run_each
 from starmart.sources import files
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import StoredTable, by_month
 
+_FACTS = {
+    "fact_transactions": (TRANSACTION, "txn_date"),
+    "fact_loan_applications": (LOAN_APPLICATION, "app_date"),
+}
+
 
 class CustomerFact:
     """A stored fact with a ``customer_sk``, and a journal of the changes made to that key."""
@@ -72,7 +76,9 @@ class CustomerFact:
         for side in ("old", "new"):
             key, day = f"{side}_sk", f"{side}_effective_date"
             moves = lookup(moves, dated.toDF(key, day), key, day)
-        return moves.select("customer_id", "old_effective_date", "new_effective_date", "updated_rows")
+        return moves.select(
+            "customer_id", "old_effective_date", "new_effective_date", "updated_rows"
+        )
 
 
 def fact_customer_repoint(
@@ -81,33 +87,28 @@ def fact_customer_repoint(
     target_dir: str | None = None,
     cutoff: date = QUARTER_STARTS[-1],
 ) -> DataFrame:
-    """Store both facts as of a cut-off, then update their keys for the customer records after it."""
+    """Store both facts as of a cut-off, then update their keys for later customer records."""
     raw = RawSources.from_parquet(spark, source_dir)
     target_dir = target_dir or scratch_path(spark, "repointed")
     owners = entities.accounts(raw).select("account_id", "customer_id")
-    transactions = balanced_join(raw.transactions, owners, "account_id")
-    sources = {
-        "fact_transactions": (transactions, TRANSACTION, "txn_date"),
-        "fact_loan_applications": (raw.loans, LOAN_APPLICATION, "app_date"),
+    rows = {
+        "fact_transactions": balanced_join(raw.transactions, owners, "account_id"),
+        "fact_loan_applications": raw.loans,
     }
     facts = {
         name: CustomerFact(spark, files.join(target_dir, name), columns, date_column)
-        for name, (_, columns, date_column) in sources.items()
+        for name, (columns, date_column) in _FACTS.items()
     }
     dimension = CustomerDimension(spark, files.join(target_dir, "dim_customer"))
     initial, update = loads_between([cutoff])
 
     dimension.merge(initial.of(raw.customers), initial.number)
     current = dimension.read().where("is_current")
-    appends = {
-        name: partial(facts[name].append, rows, current, initial.number)
-        for name, (rows, _, _) in sources.items()
-    }
-    run_together(spark, appends)
+    run_each(spark, lambda name: facts[name].append(rows[name], current, initial.number), facts)
 
     dimension.merge(update.of(raw.customers), update.number)
     arrived = dimension.read().where(F.col("is_current") & (F.col("load_no") == update.number))
     arrived = materialize(arrived.select("customer_id", "customer_sk"), "new-versions")
-    run_together(spark, {n: partial(fact.repoint, arrived, update.number) for n, fact in facts.items()})
+    run_each(spark, lambda name: facts[name].repoint(arrived, update.number), facts)
     changes = {name: fact.changes(dimension.read()) for name, fact in facts.items()}
     return union_labelled(changes, "fact_name")

@@ -57,21 +57,23 @@ class TransactionStore:
         """
         if self.table.has_load(load_no):
             return
-        rows = self.unseen(extract).withColumn("load_no", F.lit(load_no))
-        if retry:
-            rows = rows.unionByName(self.held().select(*rows.columns))
         known = owners.withColumn("known", F.lit(True))
+
+        def route(rows: DataFrame) -> DataFrame:
+            return lookup(rows, known, "account_id", "customer_id", "known")
+
+        arrived = extract.withColumn("load_no", F.lit(load_no))
+        rows = route(arrived).distinct().join(self.received_near(extract), _ID, "left_anti")
+        if retry:
+            rows = rows.unionByName(route(self.held().select(*arrived.columns)))
         is_booked = F.col("known").isNotNull()
         released_load = F.when(is_booked & (F.col("load_no") < load_no), load_no)
-        routed = lookup(rows, known, "account_id", "customer_id", "known").withColumns(
-            {"booked": is_booked, "released_load": released_load}
-        )
-        self.table.replace(routed, load_no, [_QUARANTINE] if retry else [])
+        rows = rows.withColumns({"booked": is_booked, "released_load": released_load})
+        self.table.replace(rows, load_no, [_QUARANTINE] if retry else [])
 
-    def unseen(self, extract: DataFrame) -> DataFrame:
-        """The extract's distinct rows that are neither booked nor held."""
-        shelves = {*_MONTHS.of(extract), _QUARANTINE} if self.table.folders() else ()
-        return extract.distinct().join(self.table.read(shelves), _ID, "left_anti")
+    def received_near(self, extract: DataFrame) -> DataFrame:
+        """The stored transactions that an extract could hold again."""
+        return self.table.read({*_MONTHS.of(extract), _QUARANTINE} if self.table.folders() else ())
 
     def booked(self) -> DataFrame:
         """The fact."""
@@ -93,21 +95,25 @@ class QuarantineReplay:
         self.spark = spark
         owners = {"account_id": "string", "customer_id": "string"}
         self.accounts = StoredTable(spark, files.join(folder, "accounts"), owners)
-        self.receipts = StoredTable(spark, files.join(folder, "receipts"), {"rows": "bigint"})
+        receipts = {"load_no": "int", "rows": "bigint"}
+        self.receipts = StoredTable(spark, files.join(folder, "receipts"), receipts)
         self.store = TransactionStore(spark, folder)
 
     def load(self, account_rows: DataFrame, extract: DataFrame, load_no: int) -> None:
         """Take in the accounts, then book the new and the held transactions that now have one."""
         owners = first_per_key(account_rows, ["account_id"], [POSTED_AT])
         self.accounts.insert_new(owners.select(*self.accounts.columns), "account_id", load_no)
-        received = self.store.unseen(extract.select(_ID, "txn_date"))
-        self.receipts.append(count_as(received, "rows"), load_no)
+        new_ids = extract.select(_ID).distinct()
+        new_ids = new_ids.join(self.store.received_near(extract), _ID, "left_anti")
+        receipt = count_as(new_ids, "rows").withColumn("load_no", F.lit(load_no))
+        self.receipts.append(receipt, load_no)
         self.store.merge(extract, self.accounts.read(), load_no, retry=True)
 
     def reconcile(self) -> None:
-        """Fail unless the booked and the held transactions add up to all received so far."""
+        """Fail unless the booked and the held transactions add up to what their loads brought."""
+        receipts = self.receipts.read().where(F.col("load_no") <= self.store.table.last_load())
         counts = {
-            "received": lambda: self.receipts.read().agg(F.sum("rows")).first()[0] or 0,
+            "received": lambda: receipts.agg(F.sum("rows")).first()[0] or 0,
             "booked": self.store.booked().count,
             "held": self.store.held().count,
         }

@@ -47,8 +47,9 @@ def find_centres(points: DataFrame, axes: Sequence[str], clusters: int) -> list[
         .select(array_to_vector("mean").alias("features"), "weight")
     )
     cells = materialize(cells, "cells")
-    if cells.isEmpty():
-        return [[0.0] * len(axes)]
+    few = cells.take(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(cell.features.toArray().tolist() for cell in few) or [[0.0] * len(axes)]
     runs = {
         str(seed): partial(KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=50).fit, cells)
         for seed in SEEDS

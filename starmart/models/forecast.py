@@ -45,12 +45,14 @@ def branch_forecast(
     """
     origin = month_index(F.lit(first_month))
     ahead = F.col("ahead")
-    monthly = entities.booked(raw).groupBy("branch_id", (month_index("txn_date") - origin).alias("ahead"))
-    volumes = materialize(keep_known(monthly.count(), raw.branches, "branch_id"), "volumes")
+    dated = entities.booked(raw).withColumn("ahead", month_index("txn_date") - origin)
+    monthly = dated.groupBy("branch_id", "ahead").count()
+    volumes = materialize(keep_known(monthly, raw.branches, "branch_id"), "volumes")
     past = volumes.where(ahead < 0)
 
     bank = dict(past.groupBy("ahead").sum("count").collect())
-    expected = bank_forecast([bank.get(month, 0) for month in range(min(bank, default=0), 0)], horizon)
+    history = [bank.get(month, 0) for month in range(min(bank, default=0), 0)]
+    expected = bank_forecast(history, horizon)
     bank_weight = sum(volume * SHARE_MEMORY**-month for month, volume in sorted(bank.items()))
     weight = F.sum(F.col("count") * F.pow(F.lit(SHARE_MEMORY), -ahead))
     shares = past.groupBy("branch_id").agg(F.try_divide(weight, F.lit(bank_weight)).alias("share"))

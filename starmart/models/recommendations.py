@@ -38,7 +38,9 @@ def catalogue_model(basket_counts: DataFrame, products: DataFrame) -> DataFrame:
     return products.select("product_id").distinct().join(similar, "product_id", "left")
 
 
-def recommend(raw: RawSources, learn_before: date = LEARN_BEFORE, places: int = PLACES) -> DataFrame:
+def recommend(
+    raw: RawSources, learn_before: date = LEARN_BEFORE, places: int = PLACES
+) -> DataFrame:
     """For each customer, the unused products most similar to those used; ties go to the popular.
 
     The model has the size of the catalogue, and each distinct basket is scored only once.

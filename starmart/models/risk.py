@@ -71,7 +71,9 @@ def default_scores(raw: RawSources, score_from: date = SCORE_FROM) -> DataFrame:
     return loans.where(~is_past).select("application_id", "defaulted", score)
 
 
-def fraud_score_model(spark: SparkSession, source_dir: str, score_from: date = SCORE_FROM) -> DataFrame:
+def fraud_score_model(
+    spark: SparkSession, source_dir: str, score_from: date = SCORE_FROM
+) -> DataFrame:
     """Give each newer transaction a probability of being flagged as fraud."""
     return fraud_scores(RawSources.from_parquet(spark, source_dir), score_from)
 

@@ -25,6 +25,19 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return SortedRows.of(df, order).numbered(name)
 
 
+def cluster_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort a table for writing, into even tasks that each hold few values of the columns.
+
+    The input partition, as a last sort key, lets even identical rows be split among tasks.
+    """
+    return (
+        df.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*columns, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*columns)
+    )
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function over the rows of a key, in a form that can be computed slice by slice."""
@@ -92,6 +105,7 @@ class SortedRows:
 
     sliced: DataFrame
     key: str | None
+    slice_count: int
     # The keys at either end of each slice, the only ones that can span two; None for one slice.
     edge_keys: DataFrame | None
 
@@ -118,7 +132,8 @@ class SortedRows:
         if key and len(slices) > 1:
             ends = stored.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
             edge_keys = ends.select(F.explode("ends").alias(key))
-        return cls(stored.withColumn(_POSITION, F.col(_POSITION) + shift), key, edge_keys)
+        numbered = stored.withColumn(_POSITION, F.col(_POSITION) + shift)
+        return cls(numbered, key, len(shifts), edge_keys)
 
     def scan(self, **scans: Scan) -> SortedRows:
         """Add one column per scan, computed over all rows of each key. Keys must not be null."""
@@ -126,10 +141,10 @@ class SortedRows:
             raise ValueError("Scans need rows that were sorted with a key")
         piece = [self.key, _SLICE]
         near = {name: scan.apply(scan.value, piece, _POSITION) for name, scan in scans.items()}
-        if self.edge_keys is None:
-            rows, far = self.sliced, dict.fromkeys(scans, F.lit(None))
-        else:
-            rows = self.sliced.join(F.broadcast(self._carried(scans)), piece, "left")
+        rows = self.sliced.repartitionById(self.slice_count, _SLICE)
+        far = dict.fromkeys(scans, F.lit(None))
+        if self.edge_keys is not None:
+            rows = rows.join(F.broadcast(self._carried(scans)), piece, "left")
             far = {name: F.col(f"_far_{name}") for name in scans}
         added = [scan.combine(near[name], far[name]).alias(name) for name, scan in scans.items()]
         return replace(self, sliced=rows.select(*self.sliced.columns, *added))

@@ -5,7 +5,6 @@ or customer gives a null key and keeps the row; only an unknown account keeps a
 """
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from starmart.functions.dates import date_key
 from starmart.operators.joins import balanced_join, lookup
 from starmart.plans.dimensions import DIMENSION_BUILDERS
 from starmart.schemas import FACTS
-from starmart.session import run_together
+from starmart.session import run_each
 from starmart.sources.raw import RawSources
 
 Dimensions = Mapping[str, DataFrame]
@@ -25,7 +24,7 @@ TRANSACTION_DIMENSIONS = (*LOAN_DIMENSIONS, "dim_account")
 
 def build_dimensions(spark: SparkSession, raw: RawSources, names: Iterable[str]) -> Dimensions:
     """Build the named dimensions side by side."""
-    return run_together(spark, {name: partial(DIMENSION_BUILDERS[name], raw) for name in names})
+    return run_each(spark, lambda name: DIMENSION_BUILDERS[name](raw), names)
 
 
 def current_customer_keys(dim_customer: DataFrame) -> DataFrame:

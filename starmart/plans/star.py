@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, key_year_month
 from starmart.functions.measures import total
+from starmart.operators.ordering import cluster_by
 from starmart.operators.tables import union_labelled
 from starmart.plans import entities, facts
 from starmart.schemas import DIMENSIONS, FACTS, WAREHOUSE_TABLES, Columns, ddl
 from starmart.scratch import scratch_path
-from starmart.session import run_together
+from starmart.session import run_each
 from starmart.sources import files
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 
 # Stored facts are partitioned by this column, the number yyyyMM.
@@ -55,7 +57,8 @@ class Star:
 
     def store(self, folder: str) -> Star:
         """Write the tables as Parquet, in place of an earlier run's, and return them as stored."""
-        return Star(**{name: arrange(name, df) for name, df in self.tables().items()}).export(folder)
+        arranged = {name: arrange(name, table) for name, table in self.tables().items()}
+        return Star(**arranged).export(folder)
 
     def export(self, folder: str) -> Star:
         """Copy tables that already have their stored layout, without sorting them again."""
@@ -178,19 +181,13 @@ def arrange(name: str, table: DataFrame) -> DataFrame:
     """A table as it is stored. Facts lie in order of month, branch and day.
 
     The month folders let a date range skip other months, and the files' statistics let a branch
-    skip the rest of a month. Range partitioning sizes the files evenly; the input partition, as
-    the last sort key, lets it split even a single branch's day.
+    skip the rest of a month.
     """
     table = table.select(*WAREHOUSE_TABLES[name])
     if name not in FACTS:
         return table
-    order = [MONTH, "branch_sk", "date_id"]
-    return (
-        table.withColumns({MONTH: key_year_month("date_id"), "_origin": F.spark_partition_id()})
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    by_month = table.withColumn(MONTH, key_year_month("date_id"))
+    return cluster_by(by_month, [MONTH, "branch_sk", "date_id"])
 
 
 def write_tables(
@@ -199,12 +196,10 @@ def write_tables(
     """Write some arranged warehouse tables side by side, and return them as stored."""
 
     def store(name: str) -> DataFrame:
-        writer = tables[name].write.option("partitionOverwriteMode", "static")
-        partitions = [MONTH] if name in FACTS else None
-        writer.parquet(files.join(folder, name), mode="overwrite", partitionBy=partitions)
-        return read_table(spark, folder, name)
+        partition_by = MONTH if name in FACTS else None
+        return write_parquet(tables[name], files.join(folder, name), partition_by)
 
-    return run_together(spark, {name: partial(store, name) for name in tables})
+    return run_each(spark, store, tables)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The quality log of a warehouse build. A failed check is recorded and stops nothing."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from decimal import Decimal
-from functools import partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,43 +25,48 @@ DEFAULT_TOLERANCE = Decimal("0.01")
 
 
 def audit_log(
-    raw: RawSources,
-    built: Mapping[str, DataFrame],
-    routed: DataFrame,
-    numbers: Collection[int] = ALL_CHECKS,
+    raw: RawSources, built: Callable[[str], DataFrame], numbers: Collection[int] = ALL_CHECKS
 ) -> DataFrame:
     """The eleven checks in order, or those with the given numbers.
 
-    ``built`` holds the customer, account and date dimensions and both facts. ``routed`` holds all
-    transactions after the account lookup, with a ``booked`` flag.
+    ``built`` gives a warehouse table by its name. Under 'routed' it gives all transactions after
+    the account lookup, with a ``booked`` flag.
     """
-    customers, accounts = built["dim_customer"], built["dim_account"]
+
+    def owners(number: int, subject: str, table: str, rows: DataFrame) -> DataFrame:
+        return _owner_check(number, subject, table, rows, built("dim_customer"))
+
     sections = {
-        (1, 2): partial(_cleaning_checks, raw.customers),
-        (3, 4): partial(_history_checks, customers),
-        (5,): partial(_owner_check, 5, "account", "dim_account", accounts, customers),
-        (6,): partial(_calendar_check, built["dim_date"]),
-        (7, 8): partial(_routing_checks, raw.transactions, routed),
-        (9,): partial(_size_check, 9, "fact_transactions_build", "fact_transactions", built),
-        (10,): partial(_owner_check, 10, "loan", "fact_loan_applications", raw.loans, customers),
-        (11,): partial(_size_check, 11, "fact_loans_build", "fact_loan_applications", built),
+        (1, 2): lambda: _cleaning_checks(raw.customers),
+        (3, 4): lambda: _history_checks(built("dim_customer")),
+        (5,): lambda: owners(5, "account", "dim_account", built("dim_account")),
+        (6,): lambda: _calendar_check(built("dim_date")),
+        (7, 8): lambda: _routing_checks(raw.transactions, built("routed")),
+        (9,): lambda: _size_check(9, "fact_transactions_build", "fact_transactions", built),
+        (10,): lambda: owners(10, "loan", "fact_loan_applications", raw.loans),
+        (11,): lambda: _size_check(11, "fact_loans_build", "fact_loan_applications", built),
     }
     log = union_all(run() for covered, run in sections.items() if set(covered) & set(numbers))
-    return log.where(F.col("check_no").isin(*numbers)).repartition(1).sortWithinPartitions("check_no")
+    lines = log.where(F.col("check_no").isin(*numbers))
+    return lines.repartition(1).sortWithinPartitions("check_no")
 
 
 def audit_sources(raw: RawSources, numbers: Collection[int] = ALL_CHECKS) -> DataFrame:
-    """The log that a build would write. No check reads a surrogate key, so none are given."""
-    records = entities.sorted_records(raw.customers.select("customer_id", *entities.RECORD_ORDER))
-    routed = route_transactions(raw)
-    built = {
-        "dim_customer": to_versions(records, "record_date", number_as="customer_sk"),
-        "dim_account": entities.accounts(raw),
-        "dim_date": date_dimension(raw),
-        "fact_transactions": routed.where("booked"),
-        "fact_loan_applications": raw.loans,
+    """The log that a build would write. No check reads a surrogate key, so none is looked up."""
+
+    def history() -> DataFrame:
+        records = raw.customers.select("customer_id", *entities.RECORD_ORDER)
+        return to_versions(entities.sorted_records(records), "record_date", "customer_sk")
+
+    builders = {
+        "dim_customer": history,
+        "dim_account": lambda: entities.accounts(raw),
+        "dim_date": lambda: date_dimension(raw),
+        "routed": lambda: route_transactions(raw),
+        "fact_transactions": lambda: entities.booked(raw),
+        "fact_loan_applications": lambda: raw.loans,
     }
-    return audit_log(raw, built, routed, numbers)
+    return audit_log(raw, cache(lambda name: builders[name]()), numbers)
 
 
 def _cleaning_checks(records: DataFrame) -> DataFrame:
@@ -113,18 +118,18 @@ def _routing_checks(transactions: DataFrame, routed: DataFrame) -> DataFrame:
     share = percent(held, F.greatest(received, F.lit(1)), places=3).cast("string")
     orphans = F.format_string("Quarantined %d transactions (%s%%) for their account", held, share)
     balance = F.format_string("%d clean and %d quarantined of %d raw rows", clean, held, received)
-    table = "fact_transactions"
+    table, routed_rows = "fact_transactions", clean + held
     return log_rows(
         side_by_side(count_as(transactions, "raw_rows"), checks.measure_routing(routed)),
         Check(7, "fk_integrity_txn_account", table, held, orphans),
-        Check(8, "row_count_reconciliation", table, clean + held, balance, clean + held == received),
+        Check(8, "row_count_reconciliation", table, routed_rows, balance, routed_rows == received),
     )
 
 
-def _size_check(number: int, name: str, table: str, built: Mapping[str, DataFrame]) -> DataFrame:
+def _size_check(number: int, name: str, table: str, built: Callable[[str], DataFrame]) -> DataFrame:
     rows = F.col("rows")
     check = Check(number, name, table, rows, F.format_string("The fact has %d rows", rows))
-    return log_rows(count_as(built[table], "rows"), check)
+    return log_rows(count_as(built(table), "rows"), check)
 
 
 def reconcile(

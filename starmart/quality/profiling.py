@@ -76,11 +76,13 @@ def value_rules(raw: RawSources) -> DataFrame:
         "account_type": one_of("account_type", schemas.ACCOUNT_TYPES),
         "status": one_of("status", schemas.ACCOUNT_STATUSES),
     }
+    product_rules = {"product_category": one_of("product_category", schemas.PRODUCT_CATEGORIES)}
+    transactions = lookup(raw.transactions, entities.accounts(raw), "account_id", "open_date")
     tables_and_rules = [
         (raw.customers, {"segment": one_of("segment", schemas.SEGMENTS)}),
         (raw.accounts, account_rules),
-        (raw.products, {"product_category": one_of("product_category", schemas.PRODUCT_CATEGORIES)}),
-        (lookup(raw.transactions, entities.accounts(raw), "account_id", "open_date"), transaction_rules),
+        (raw.products, product_rules),
+        (transactions, transaction_rules),
         (raw.loans, {"default_needs_approval": Rule(F.col("defaulted"), F.col("approved"))}),
     ]
     return union_all(apply_rules(table, rules) for table, rules in tables_and_rules)

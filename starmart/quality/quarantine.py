@@ -12,8 +12,9 @@ from starmart.plans import entities
 from starmart.quality.checks import require_balance
 from starmart.schemas import TRANSACTION
 from starmart.scratch import materialize, scratch_path
-from starmart.session import run_together
+from starmart.session import run_each, run_together
 from starmart.sources import files
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 
 
@@ -35,9 +36,7 @@ def store_orphan_transactions(raw: RawSources, folder: str) -> DataFrame:
     # Booked rows are only counted, so nothing of them needs to be kept.
     orphan = F.when(~F.col("booked"), F.struct(*raw.transactions.columns))
     routed = materialize(route_transactions(raw).select("booked", orphan.alias("orphan")), "routed")
-    orphans = routed.where(~F.col("booked")).select("orphan.*")
-    orphans.write.mode("overwrite").parquet(folder)
-    stored = orphans.sparkSession.read.schema(orphans.schema).parquet(folder)
+    stored = write_parquet(routed.where(~F.col("booked")).select("orphan.*"), folder)
     _check_split("raw_transactions", raw.transactions, Split(routed.where("booked"), stored))
     return stored
 
@@ -76,10 +75,7 @@ def store_split(judged: DataFrame, folder: str) -> Split:
     One write serves both, so the joins run once.
     """
     route = F.when(F.col("failed_keys") == "", "clean").otherwise("quarantined")
-    routed = judged.withColumn("route", route)
-    writer = routed.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy="route")
-    stored = judged.sparkSession.read.schema(routed.schema).parquet(folder)
+    stored = write_parquet(judged.withColumn("route", route), folder, partition_by="route")
     return Split(
         clean=stored.where(F.col("route") == "clean").drop("route", "failed_keys"),
         quarantined=stored.where(F.col("route") == "quarantined").drop("route"),
@@ -87,8 +83,9 @@ def store_split(judged: DataFrame, folder: str) -> Split:
 
 
 def _check_split(subject: str, source: DataFrame, split: Split) -> None:
-    counts = {"clean": split.clean.count, "quarantined": split.quarantined.count}
-    require_balance(subject, **run_together(source.sparkSession, {"received": source.count, **counts}))
+    tables = {"received": source, "clean": split.clean, "quarantined": split.quarantined}
+    counts = run_each(source.sparkSession, lambda name: tables[name].count(), tables)
+    require_balance(subject, **counts)
 
 
 def quarantine_transactions(
@@ -103,19 +100,19 @@ def quarantine_transactions(
 def quarantine_all_keys(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Set aside every transaction and application with any failed foreign key, and name the keys."""
+    """Set aside every transaction and application with a failed foreign key, and name the keys."""
     raw = RawSources.from_parquet(spark, source_dir)
     target_dir = target_dir or scratch_path(spark, "quarantine")
 
-    def quarantine(name: str, source: DataFrame, judged: DataFrame, record_id: str) -> DataFrame:
+    def quarantine(name: str, source: DataFrame, judged: DataFrame) -> DataFrame:
         split = store_split(judged, files.join(target_dir, name))
         _check_split(name, source, split)
-        records = split.quarantined.groupBy(F.col(record_id).alias("record_id"), "failed_keys")
-        return records.agg(F.count("*").alias("copies"))
+        record_id = F.col(source.columns[0]).alias("record_id")
+        return split.quarantined.groupBy(record_id, "failed_keys").agg(F.count("*").alias("copies"))
 
     sources = {
-        "fact_transactions": (raw.transactions, with_failed_transaction_keys(raw), "transaction_id"),
-        "fact_loan_applications": (raw.loans, with_failed_loan_keys(raw), "application_id"),
+        "fact_transactions": (raw.transactions, with_failed_transaction_keys(raw)),
+        "fact_loan_applications": (raw.loans, with_failed_loan_keys(raw)),
     }
     steps = {name: partial(quarantine, name, *source) for name, source in sources.items()}
     return union_labelled(run_together(spark, steps), "fact_name")

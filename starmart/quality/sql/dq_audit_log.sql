@@ -16,7 +16,8 @@ WITH checks (check_no, check_name, table_name, observed) AS (VALUES
     (11, 'fact_loans_build', 'fact_loan_applications', (SELECT count(*) FROM raw_loan_applications))
 ),
 figures AS (SELECT *, (SELECT list(observed ORDER BY check_no) FROM checks) AS n FROM checks)
-SELECT check_no, check_name, table_name, check_no NOT IN (5, 10) OR observed = 0 AS passed, observed,
+SELECT check_no, check_name, table_name, check_no NOT IN (5, 10) OR observed = 0 AS passed,
+    observed,
     CASE check_no
         WHEN 1 THEN format('Removed {} re-sent rows and kept {}', n[1], n[3])
         WHEN 2 THEN format('Kept {} rows without a city as Unknown', n[2])

@@ -124,6 +124,8 @@ def defaults_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return defaults_chart(loan_totals(star, "product_sk"), star.dim_product)
 
 
-def dashboard_year_page(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def dashboard_year_page(
+    spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Give all cards and charts of the dashboard for one selected year."""
     return page(spark, LiveStar.from_parquet(spark, source_dir), year)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,9 @@ from starmart.reports.dashboard import FIGURE
 from starmart.reports.kpis import KPIS
 from starmart.schemas import POSTED_AT
 from starmart.scratch import materialize, scratch_path
-from starmart.session import run_together
+from starmart.session import run_each
 from starmart.sources import files
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 
 # The column of each KPI whose sum lets a reader check that they got the whole result.
@@ -38,13 +38,11 @@ def publish_kpis(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     """Write each KPI in its sort order, in place of the last report, and total what was written."""
 
     def publish(name: str) -> DataFrame:
-        result, path = KPIS[name](star), files.join(folder, name)
-        result.write.mode("overwrite").parquet(path)
+        written = write_parquet(KPIS[name](star), files.join(folder, name))
         control_total = F.sum(CONTROL_COLUMNS[name]).cast(FIGURE).alias("control_total")
-        written = spark.read.schema(result.schema).parquet(path)
         return written.agg(F.count("*").alias("row_count"), control_total)
 
-    return union_labelled(run_together(spark, {name: partial(publish, name) for name in KPIS}), "kpi")
+    return union_labelled(run_each(spark, publish, KPIS), "kpi")
 
 
 def compare_kpis(spark: SparkSession, source: Star, copies: Mapping[str, Star]) -> DataFrame:
@@ -55,7 +53,7 @@ def compare_kpis(spark: SparkSession, source: Star, copies: Mapping[str, Star])
         results = {copy_name: kpi(copy) for copy_name, copy in copies.items()}
         return materialize(compare_copies(kpi(source), results), name)
 
-    verdicts = run_together(spark, {name: partial(compare, name) for name in KPIS})
+    verdicts = run_each(spark, compare, KPIS)
     report = union_labelled(verdicts, "kpi")
     return report.select("copy_name", *report.drop("copy_name").columns)
 

@@ -5,6 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +15,7 @@ from starmart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"starmart-{uuid.uuid4().hex}"
-_run_folders: set[str] = set()
+_run_folder = ContextVar("run_folder", default=f"starmart-{uuid.uuid4().hex}")
 _setup = threading.Lock()
 
 
@@ -38,18 +40,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    run_folder = files.join(shared_folder(spark), _RUN_FOLDER)
-    _run_folders.add(run_folder)
-    return files.join(run_folder, f"{label}-{uuid.uuid4().hex[:12]}")
+    return files.join(shared_folder(spark), _run_folder.get(), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for its scratch paths, and nothing else.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch paths into a new folder, and remove that folder when it ends.
 
-    Results that have not been written elsewhere are gone after that.
+    Results that the block has not written elsewhere are gone after that.
     """
-    while _run_folders:
-        files.remove_tree(spark, _run_folders.pop())
+    name = f"starmart-{uuid.uuid4().hex}"
+    outer = _run_folder.set(name)
+    try:
+        yield
+    finally:
+        _run_folder.reset(outer)
+        files.remove_tree(spark, files.join(shared_folder(spark), name))
 
 
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:

@@ -1,7 +1,9 @@
 """Starting a Spark session and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,7 +38,12 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> d
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def run_each(spark: SparkSession, step: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """``run_together`` for one step that takes each of the names."""
+    return run_together(spark, {name: partial(step, name) for name in names})

@@ -9,10 +9,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import is_small
 from starmart.schemas import Columns, ddl
 
-# A file whose records may span lines is read by one task, so no file may grow without bound.
-MAX_RECORDS_PER_FILE = 1_000_000
+# A file whose records may span lines is read by one task. So no file may grow without bound, and
+# a small table is cut finer still, for several cores to share it.
+RECORDS_PER_FILE = 1_000_000
+RECORDS_PER_FILE_IF_SMALL = 80_000
 
 _DIALECT = {
     "header": True,
@@ -31,7 +34,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=MAX_RECORDS_PER_FILE,
+        maxRecordsPerFile=RECORDS_PER_FILE_IF_SMALL if is_small(df) else RECORDS_PER_FILE,
     ).csv(path)
 
 

@@ -7,7 +7,7 @@ from starmart.functions.csv_fields import matches, split_fields
 from starmart.functions.measures import or_zero
 from starmart.schemas import LANDING_LINE, TRANSACTION
 from starmart.scratch import materialize, scratch_path
-from starmart.sources.raw import read_parquet
+from starmart.sources.parquet import read_source, write_parquet
 
 HEADER_LINE = 1
 
@@ -15,12 +15,16 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _AMOUNT = r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"
 _FLAG = r"(?i:true|false)"
 # From narrowest to widest; a column that fits none is text.
-_INFERRED_TYPES = {"boolean": _FLAG, "bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]++(?:\.[0-9]++)?"}
+_INFERRED_TYPES = {
+    "boolean": _FLAG,
+    "bigint": r"-?[0-9]{1,18}",
+    "double": r"-?[0-9]++(?:\.[0-9]++)?",
+}
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines of all feeds."""
-    return read_parquet(spark, folder, "landing_lines", LANDING_LINE)
+    return read_source(spark, folder, "landing_lines", LANDING_LINE)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -87,7 +91,9 @@ def _narrowest_type(cell: Column) -> Column:
     return F.coalesce(*fits, F.lit("string"))
 
 
-def csv_scan_typed(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def csv_scan_typed(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Read delivered transaction files by their schema, and set aside the lines that don't fit.
 
     Bad lines are written to ``target_dir`` with their file, line number, text and problem.
@@ -96,7 +102,7 @@ def csv_scan_typed(spark: SparkSession, source_dir: str, target_dir: str | None
     is_bad = F.col("problem").isNotNull()
     parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
     rejects = parsed.where(is_bad).select("line_id", "file_name", "line_no", "line_text", "problem")
-    rejects.write.mode("overwrite").parquet(target_dir or scratch_path(spark, "quarantined-lines"))
+    write_parquet(rejects, target_dir or scratch_path(spark, "quarantined-lines"))
     return parsed.select("line_id", *TRANSACTION, "problem")
 
 

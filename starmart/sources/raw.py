@@ -9,21 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import number_rows
-from starmart.schemas import POSTED_AT, RAW_TABLES, Columns, ddl
+from starmart.schemas import POSTED_AT, RAW_TABLES
 from starmart.scratch import scratch_path
-from starmart.session import run_together
+from starmart.session import run_each
 from starmart.sources import files
 from starmart.sources.csv import read_csv, read_header, read_table_csv, write_csv
-
-
-def parquet_path(folder: str, name: str) -> str:
-    """Where a source table lies, as a file or as a folder of files."""
-    return files.join(folder, f"{name}.parquet")
-
-
-def read_parquet(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
-    """Read a source table with its declared schema."""
-    return spark.read.schema(ddl(columns)).parquet(parquet_path(folder, name))
+from starmart.sources.parquet import read_source
 
 
 class RawSources:
@@ -40,7 +31,7 @@ class RawSources:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> RawSources:
         """Sources stored as ``raw_accounts.parquet`` and so on."""
-        return cls(lambda name: read_parquet(spark, folder, name, RAW_TABLES[name]))
+        return cls(lambda name: read_source(spark, folder, name, RAW_TABLES[name]))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = True) -> RawSources:
@@ -61,9 +52,11 @@ class RawSources:
 
     def export_csv(self, folder: str) -> None:
         """Write all six tables in the layout that ``from_csv`` reads."""
-        tables = self.tables()
-        writes = {name: partial(write_csv, tables[name], files.join(folder, name)) for name in tables}
-        run_together(self.branches.sparkSession, writes)
+
+        def export(name: str) -> None:
+            write_csv(self.table(name), files.join(folder, name))
+
+        run_each(self.branches.sparkSession, export, RAW_TABLES)
 
     @property
     def branches(self) -> DataFrame:

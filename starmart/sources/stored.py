@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.ordering import cluster_by
 from starmart.schemas import Columns, conform, ddl
 from starmart.scratch import materialize
 from starmart.sources import files
@@ -34,11 +35,11 @@ class Partitioning:
 
     @property
     def value(self) -> Column:
-        return F.expr(self.expression).cast("string")
+        return F.expr(self.expression)
 
     def of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
-        return {str(row[0]) for row in rows.selectExpr(self.expression).distinct().collect()}
+        return {str(row[0]) for row in rows.select(self.value).distinct().collect()}
 
 
 UNPARTITIONED = Partitioning("part", "0")
@@ -83,10 +84,15 @@ class StoredTable:
         self.columns = columns
         self.partitioning = partitioning
         self._commits = files.join(path, "commits")
+        self._known: _Commit | None = None
+
+    def last_load(self) -> int | None:
+        """The number of the latest committed load, if there is one."""
+        return self._latest().last_load
 
     def has_load(self, load_no: int | None) -> bool:
         """Whether this load, or a later one, is committed. None stands for an unnumbered change."""
-        last_load = self._latest().last_load
+        last_load = self.last_load()
         return load_no is not None and last_load is not None and load_no <= last_load
 
     def folders(self) -> dict[str, list[str]]:
@@ -149,9 +155,10 @@ class StoredTable:
         name = self.partitioning.name
         change = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         target = files.join(self.path, change)
-        # Rebalancing merges small partitions and splits large ones, a hot month included.
         placed = conform(rows, self.columns).withColumn(name, self.partitioning.value)
-        placed.hint("rebalance", name).write.partitionBy(name).parquet(target)
+        if self.partitioning != UNPARTITIONED:
+            placed = cluster_by(placed, [name])
+        placed.write.partitionBy(name).parquet(target)
 
         folders = {key: used for key, used in before.folders.items() if key not in partitions}
         added = [f"{change}/{folder}" for folder in files.list_names(self.spark, target)]
@@ -162,7 +169,7 @@ class StoredTable:
         if load_no is not None:
             after = dataclasses.replace(after, last_load=load_no, last_load_folders=added)
         text = json.dumps(dataclasses.asdict(after))
-        files.publish_text(self.spark, self._commits, f"{after.number:012d}.json", text)
+        files.publish_text(self.spark, self._commits, _commit_name(after.number), text)
 
     def compact(self, max_folders: int = 16) -> None:
         """Rewrite the partitions that appends have scattered over too many folders."""
@@ -178,12 +185,24 @@ class StoredTable:
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
     def _latest(self) -> _Commit:
+        """The newest commit. All are listed only once; after that, just the next is looked for."""
+        if self._known is None:
+            names = files.list_names(self.spark, self._commits)
+            empty = _Commit(self.partitioning.expression)
+            self._known = self._read_commit(names[-1]) if names else empty
+        while True:
+            following = _commit_name(self._known.number + 1)
+            if not files.exists(self.spark, files.join(self._commits, following)):
+                return self._known
+            self._known = self._read_commit(following)
+
+    def _read_commit(self, name: str) -> _Commit:
+        commit = _Commit(**json.loads(files.read_text(self.spark, files.join(self._commits, name))))
         layout = self.partitioning.expression
-        names = files.list_names(self.spark, self._commits)
-        if not names:
-            return _Commit(layout)
-        text = files.read_text(self.spark, files.join(self._commits, names[-1]))
-        commit = _Commit(**json.loads(text))
         if commit.layout != layout:
             raise ValueError(f"{self.path} is partitioned by {commit.layout}, not by {layout}")
         return commit
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -9,7 +9,6 @@ the replay of a batch after a failure harmless.
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.tables import union_all
 from starmart.schemas import POSTED_AT, RAW_TABLES, Columns, ddl, subset
-from starmart.session import run_together
+from starmart.scratch import scratch_scope
+from starmart.session import run_each
 from starmart.sources import files
-from starmart.sources.raw import parquet_path, read_parquet
+from starmart.sources.parquet import read_source, source_path, write_parquet
 
 BACKFILL_BATCHES = 3
 
@@ -27,8 +27,8 @@ BACKFILL_BATCHES = 3
 def read_inbox(
     spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in or below a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(ddl(columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -67,12 +67,16 @@ class StreamJob(ABC):
         """Start or resume on any streaming sources, with options as for ``trigger``."""
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 
+    def _process_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_no)
+
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, and stop."""
         self.start(*streams, availableNow=True).awaitTermination()
@@ -84,7 +88,7 @@ class StreamJob(ABC):
         others are first split in order of arrival, and delivered part by part.
         """
         tables = {
-            name: read_parquet(self.spark, source_dir, name, columns)
+            name: read_source(self.spark, source_dir, name, columns)
             for name, columns in self.SOURCES.items()
         }
         file_counts = {name: len(table.inputFiles()) for name, table in tables.items()}
@@ -94,7 +98,7 @@ class StreamJob(ABC):
         streams = [
             read_inbox(
                 self.spark,
-                parquet_path(source_dir, name),
+                source_path(source_dir, name),
                 columns,
                 files_per_batch=math.ceil(file_counts[name] / batches),
             )
@@ -109,7 +113,7 @@ class StreamJob(ABC):
             _write_parts(spark, tables, self.ARRIVAL, parts, outbox)
         for name in tables:
             files.make_folder(spark, files.join(inbox, name))
-        streams = [read_inbox(spark, files.join(inbox, n), self.SOURCES[n]) for n in tables]
+        streams = [read_inbox(spark, files.join(inbox, n, "*"), self.SOURCES[n]) for n in tables]
         for part in range(parts):
             for delivery in (f"{name}/part={part}" for name in tables):
                 if files.exists(spark, files.join(outbox, delivery)):
@@ -131,7 +135,6 @@ def _write_parts(
     part = F.least(F.floor(share * parts), F.lit(parts - 1))
 
     def write(name: str) -> None:
-        writer = tables[name].withColumn("part", part).write
-        writer.parquet(files.join(folder, name), mode="overwrite", partitionBy="part")
+        write_parquet(tables[name].withColumn("part", part), files.join(folder, name), "part")
 
-    run_together(spark, {name: partial(write, name) for name in tables})
+    run_each(spark, write, tables)

@@ -17,6 +17,7 @@ WAITING, MATCHED, EXPIRED = "waiting", "matched", "expired"
 
 _ID = "transaction_id"
 _TRANSACTION = RAW_TABLES["raw_transactions"]
+_VERDICT = {"outcome": "string", "customer_id": "string", "wait_seconds": "bigint"}
 _ARRIVAL = subset(RAW_TABLES["raw_accounts"], "account_id", "customer_id", POSTED_AT)
 
 
@@ -40,7 +41,7 @@ class LateAccountMatch(StreamJob):
         self.early = StoredTable(
             spark,
             self.path("early_transactions"),
-            {**_TRANSACTION, "outcome": "string", "customer_id": "string", "wait_seconds": "bigint"},
+            {**_TRANSACTION, **_VERDICT},
             Partitioning("shelf", f"concat(outcome, '-', year({POSTED_AT}))"),
         )
 
@@ -51,7 +52,8 @@ class LateAccountMatch(StreamJob):
         stored = mark_known(self.early.read(), self.arrivals.read_last_load(), "account_id", "news")
         is_open = F.col("news") | (F.col("outcome") == WAITING)
         reopened, settled = stored.where(is_open).drop("news"), stored.where(~is_open)
-        pending = reopened.select(*_TRANSACTION).union(batch.where(~is_account).select(*_TRANSACTION))
+        transactions = batch.where(~is_account).select(*_TRANSACTION)
+        pending = transactions.union(reopened.select(*_TRANSACTION))
         judged = self._judge(pending, now=batch.agg(F.max(POSTED_AT)).scalar())
         self.early.upsert(judged.join(settled, _ID, "left_anti"), [_ID], batch_no, remove=reopened)
 
@@ -94,8 +96,7 @@ class LateAccountMatch(StreamJob):
         return [shelf for shelf in self.early.folders() if shelf.startswith(outcome)]
 
     def result(self) -> DataFrame:
-        columns = ["transaction_id", "account_id", "outcome", "customer_id", "wait_seconds"]
-        return self.early.read().select(*columns)
+        return self.early.read().select(_ID, "account_id", *_VERDICT)
 
 
 def _first_rows(account_rows: DataFrame) -> DataFrame:

@@ -80,20 +80,16 @@ class FraudWindows(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         late = F.datediff(F.col(POSTED_AT).cast("date"), "txn_date") > self.max_late_days
-        steps = {
-            "late": partial(self.too_late.insert_new, batch.where(late), "transaction_id", batch_no),
-            "timely": partial(self._count, batch.where(~late), batch_no),
-        }
-        run_together(self.spark, steps)
+        set_aside = partial(self.too_late.insert_new, batch.where(late), "transaction_id", batch_no)
+        count = partial(self._count, batch.where(~late), batch_no)
+        run_together(self.spark, {"late": set_aside, "timely": count})
 
     def _count(self, timely: DataFrame, batch_no: int) -> None:
         starts = F.sequence(F.date_sub("txn_date", self.window_days - 1), "txn_date")
         # Days are counted first, so it is their totals that are repeated for each window.
-        daily = (
-            self.seen.admit(timely, batch_no)
-            .groupBy("txn_date", "channel")
-            .agg(F.count("*").alias("total_txns"), F.count_if("is_fraud_flag").alias("flagged_txns"))
-        )
+        flagged = F.count_if("is_fraud_flag").alias("flagged_txns")
+        days = self.seen.admit(timely, batch_no).groupBy("txn_date", "channel")
+        daily = days.agg(F.count("*").alias("total_txns"), flagged)
         self.totals.add(daily.withColumn("window_start", F.explode(starts)), batch_no)
 
     def result(self) -> DataFrame:

@@ -87,11 +87,12 @@ class FileRegister(StreamJob):
         text, line_no = F.col("line_text"), F.col("line_no")
         header = _for_feed({feed: ",".join(fields) for feed, fields in FEEDS.items()})
         width = _for_feed({feed: len(fields) for feed, fields in FEEDS.items()})
+        is_good_header = (line_no == HEADER_LINE) & (F.replace(text, F.lit('"')) == header)
         is_data = (line_no > HEADER_LINE) & ~is_missing(text)
         return lines.where(F.col("feed").isin(*FEEDS)).select(
             "feed",
             "file_name",
-            ((line_no == HEADER_LINE) & (F.replace(text, F.lit('"')) == header)).alias("good_headers"),
+            is_good_header.alias("good_headers"),
             is_data.alias("data_lines"),
             ((line_no > HEADER_LINE) & is_missing(text)).alias("blank_lines"),
             (is_data & ~field_count(text).eqNullSafe(width)).alias("ragged_lines"),

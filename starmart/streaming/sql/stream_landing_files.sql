@@ -16,5 +16,6 @@ SELECT feed, file_name,
     count(*) FILTER (line_no > 1 AND line_text <> '') AS data_lines,
     count(*) FILTER (line_no > 1 AND coalesce(line_text, '') = '') AS blank_lines,
     count(*) FILTER (line_no > 1 AND line_text <> ''
-        AND (len(pieces) % 2 = 0 OR separators <> len(string_split(header, ',')) - 1)) AS ragged_lines
+        AND (len(pieces) % 2 = 0 OR separators <> len(string_split(header, ',')) - 1)
+    ) AS ragged_lines
 FROM measured GROUP BY feed, file_name

@@ -1,7 +1,6 @@
 """Damaging sources at known rates, to prove that cleaning and quality checks do their work."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,9 @@ from starmart.operators.sampling import exact_sample
 from starmart.operators.tables import count_as, side_by_side, union_labelled
 from starmart.schemas import POSTED_AT
 from starmart.scratch import materialize, scratch_path
-from starmart.session import run_together
-from starmart.sources.raw import RawSources, parquet_path
+from starmart.session import run_each
+from starmart.sources.parquet import source_path, write_parquet
+from starmart.sources.raw import RawSources
 
 _RECORD_KEY = ["customer_id", POSTED_AT]
 
@@ -45,13 +45,16 @@ def damage(raw: RawSources, rates: DefectRates = DefectRates(), seed: int = 42)
     resent = exact_sample(customers, _RECORD_KEY, rates.resent_row, seed)
 
     def tally(rows: DataFrame, defect: str) -> DataFrame:
-        return rows.agg(F.count(defect).alias("eligible_rows"), F.count_if(defect).alias("changed_rows"))
+        eligible, changed = F.count(defect), F.count_if(defect)
+        return rows.agg(eligible.alias("eligible_rows"), changed.alias("changed_rows"))
 
     tallies = {
         "name_case": tally(marked_customers, "name_case"),
         "missing_city": tally(marked_customers, "missing_city"),
         "orphan_account": tally(fates, "orphan_account"),
-        "resent_row": side_by_side(count_as(customers, "eligible_rows"), count_as(resent, "changed_rows")),
+        "resent_row": side_by_side(
+            count_as(customers, "eligible_rows"), count_as(resent, "changed_rows")
+        ),
     }
     damaged = raw.replacing(
         raw_customers=customers.unionByName(resent),
@@ -86,7 +89,8 @@ def _damage_transactions(raw: RawSources, rates: DefectRates, seed: int) -> Data
     greatest = raw.accounts.agg(F.max("account_id")).scalar()
     unknown = F.concat_ws("-", greatest, "transaction_id")
     account_id = F.when(F.col("orphan_account"), unknown).otherwise(F.col("account_id"))
-    return _mark(rows, "orphan_account", F.col("known"), chosen).withColumn("account_id", account_id)
+    marked = _mark(rows, "orphan_account", F.col("known"), chosen)
+    return marked.withColumn("account_id", account_id)
 
 
 def inject_defects(
@@ -97,16 +101,7 @@ def inject_defects(
     target_dir = target_dir or scratch_path(spark, "damaged")
 
     def write(name: str) -> None:
-        damaged.sources.table(name).write.mode("overwrite").parquet(parquet_path(target_dir, name))
+        write_parquet(damaged.sources.table(name), source_path(target_dir, name))
 
-    run_together(spark, {name: partial(write, name) for name in ("raw_customers", "raw_transactions")})
+    run_each(spark, write, ("raw_customers", "raw_transactions"))
     return damaged.report
-
-
-def sample_exact(
-    spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 1
-) -> DataFrame:
-    """Draw a repeatable sample of the distinct transactions, of an exact size."""
-    transactions = RawSources.from_parquet(spark, source_dir).transactions
-    rows = transactions.select("transaction_id", "account_id", "txn_date", "amount", "channel")
-    return exact_sample(rows, ["transaction_id"], fraction, seed)

@@ -180,7 +180,8 @@ def _landing_lines(rng: random.Random) -> list[dict]:
         return pick([",".join(fields)] * 12 + [None, "", ";".join(good), TRANSACTION_HEADER])
 
     quoted_header = ",".join(f'"{name}"' for name in TRANSACTION_HEADER.split(","))
-    headers = [TRANSACTION_HEADER, quoted_header, TRANSACTION_HEADER.upper(), None, "", 'a,"b', "a,,a"]
+    headers = [TRANSACTION_HEADER, quoted_header, TRANSACTION_HEADER.upper()]
+    headers += [None, "", 'a,"b', "a,,a"]
     lines = []
     for number in range(40):
         lines += delivered_file(

@@ -26,8 +26,17 @@ _ARROW_TYPES = {
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stop(Exception):
+    """Stands for the sudden end of the whole application."""
+
+
+def stop(*_):
+    raise Stop
+
+
 def branch(branch_id="B1", **values):
-    return {"branch_id": branch_id, "branch_name": "Quay", "city": "Aby", "province": "XA", **values}
+    place = {"city": "Aby", "province": "XA"}
+    return {"branch_id": branch_id, "branch_name": "Quay", **place, **values}
 
 
 def product(product_id="P1", **values):
@@ -49,8 +58,8 @@ def account(account_id="A1", customer_id="C1", **values):
 def transaction(transaction_id="T1", account_id="A1", txn_date="2024-06-01", **values):
     ids = {"transaction_id": transaction_id, "account_id": account_id}
     dates = {"txn_date": txn_date, "posted_at": txn_date}
-    details = {"amount": 10, "transaction_type": "payment", "channel": "atm", "is_fraud_flag": False}
-    return {**ids, "branch_id": "B1", "product_id": "P1", **dates, **details, **values}
+    kind = {"transaction_type": "payment", "channel": "atm", "is_fraud_flag": False}
+    return {**ids, "branch_id": "B1", "product_id": "P1", **dates, "amount": 10, **kind, **values}
 
 
 def loan(application_id="L1", customer_id="C1", app_date="2024-06-01", **values):
@@ -107,9 +116,9 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def with_shared_views(query: str) -> str:
-    """Let a query use the views of the shared business rules, such as ``booked``."""
-    return f"{shared_views()} SELECT * FROM ({query})"
+def exact(folder: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the views of the shared rules, such as ``booked``."""
+    return database(folder).sql(f"{shared_views()} SELECT * FROM ({query})").fetchall()
 
 
 def stated(job, folder: str) -> list[tuple]:
