@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_index
 from starmart.operators.dedup import last_per_key
 from starmart.operators.joins import balanced_join
 from starmart.operators.ordering import SortedRows, following, place_in_key, previous
 from starmart.scratch import materialize
 
+# As many records as can be in force in one month.
+SHORT_HISTORY = 32
+
 
 def keep_changes(records: SortedRows, tracked: Sequence[str]) -> SortedRows:
     """Keep each key's first record and those that differ from the one before in a tracked column.
@@ -43,26 +47,47 @@ def join_as_of(
     ``order`` starts with the date from which a record holds; its other columns settle ties. Both
     structs are null for an unknown key, and ``then`` is null before the key's first record.
 
-    A range join would compare each event with every version of its key. Here a key has one row,
-    its timeline of at most one record per day, which each event bisects.
+    A range join would compare each event with every version of its key. Here an event picks from
+    a short list: the key's whole history or, if that is long, the records in force in its month.
     """
     record_date = order[0]
+    lists = materialize(_record_lists(records, key, order), "record-lists")
+    is_monthly = F.col("month").isNotNull()
+    monthly = materialize(lists.where(is_monthly).toDF(key, "_month", "_monthly"), "monthly-lists")
+    general = lists.where(~is_monthly).drop("month").toDF(key, "_general")
+
+    dated = events.withColumn("_month", month_index(event_date))
+    joined = balanced_join(dated, monthly, [key, "_month"], "left")
+    candidates = F.coalesce("_monthly", "_general")
+    started = F.filter(candidates, lambda record: record[record_date] <= F.col(event_date))
+    return balanced_join(joined, general, key, "left").select(
+        *events.columns,
+        F.try_element_at(started, F.lit(-1)).alias("then"),
+        F.try_element_at("_general", F.lit(-1)).alias("now"),
+    )
+
+
+def _record_lists(records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each day's last record, gathered in sorted lists per key and ``month``.
+
+    The list without a month holds all of a short history, and just the last record of a long one.
+    """
+    day = order[0]
     attributes = [name for name in records.columns if name != key and name not in order]
-    timelines = materialize(
-        last_per_key(records, [key, record_date], order)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct(record_date, *attributes))).alias("_timeline")),
-        "timelines",
+    history = Window.partitionBy(key)
+    next_day = F.col("_next_day")
+    general = F.array(F.lit(None).cast("int"))
+    in_force = F.sequence(month_index(day), month_index(F.coalesce(next_day, day)))
+    months = (
+        F.when(F.col("_length") <= SHORT_HISTORY, general)
+        .when(next_day.isNull(), F.concat(in_force, general))
+        .otherwise(in_force)
     )
-    longest = timelines.agg(F.max(F.size("_timeline"))).first()[0] or 0
-
-    joined = balanced_join(events, timelines, key, "left").withColumn("_found", F.lit(-1))
-    for bit in reversed(range(longest.bit_length())):
-        probe = F.col("_found") + (1 << bit)
-        has_started = F.get("_timeline", probe)[record_date] <= F.col(event_date)
-        joined = joined.withColumn("_found", F.when(has_started, probe).otherwise(F.col("_found")))
-    return joined.select(
-        *events.columns,
-        F.get("_timeline", F.col("_found")).alias("then"),
-        F.try_element_at("_timeline", F.lit(-1)).alias("now"),
+    return (
+        last_per_key(records, [key, day], order)
+        .withColumn("_next_day", F.lead(day).over(history.orderBy(day)))
+        .withColumn("_length", F.count("*").over(history))
+        .select(key, F.explode(months).alias("month"), F.struct(day, *attributes).alias("record"))
+        .groupBy(key, "month")
+        .agg(F.sort_array(F.collect_list("record")).alias("records"))
     )

@@ -100,8 +100,9 @@ def test_scans_agree_with_plain_windows_though_a_key_spans_slices(skewed, kept):
 
 def test_as_of_join_finds_the_last_record_up_to_each_day(cluster_like):
     rng = random.Random(3)
-    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(120)]
-    records = [(rng.choice("hhhhhhab"), rng.choice(days[10:]), n, f"v{n}") for n in range(150)]
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(330)]
+    two_spells = days[45:100] + days[200:260]
+    records = [(rng.choice("hhhhhhab"), rng.choice(two_spells), n, f"v{n}") for n in range(150)]
     events = list(itertools.product(["h", "a", "b", "unknown", None], days))
     joined = join_as_of(
         cluster_like.createDataFrame(events, "k string, day date"),
@@ -118,6 +119,17 @@ def test_as_of_join_finds_the_last_record_up_to_each_day(cluster_like):
     assert bag(joined.select("k", "day", "then.v", "now.v")) == bag(expected)
 
 
+def test_as_of_join_copes_with_a_busy_key_that_has_a_long_history(spark):
+    def dated(rows, day):
+        day = F.date_from_unix_date(day.cast("int"))
+        return rows.select(F.lit("busy").alias("k"), day.alias("day"), "id")
+
+    records = dated(spark.range(10_000), F.col("id") * 2)
+    events = dated(spark.range(400_000), F.col("id") % 20_000)
+    joined = join_as_of(events, records, "k", "day", ["day"])
+    assert joined.where("then.id = id % 20000 DIV 2 AND now.id = 9999").count() == 400_000
+
+
 @pytest.mark.parametrize("parts, accuracy", [(2, 10), (5, 50), (5, 10_000)])
 def test_cut_points_are_exact_however_coarse_the_sketch(skewed, parts, accuracy):
     beyond_doubles = F.lit(Decimal("9000000000000000")) + F.col("value").cast("decimal(5,0)") / 100
