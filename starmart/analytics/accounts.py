@@ -1,32 +1,19 @@
-"""Account-level views: monthly balances, bursts of fraud flags and unusual amounts."""
+"""Account-level views: monthly balances and bursts of fraud flags."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_start
 from starmart.functions.measures import money_or_zero, or_zero, total_or_zero
 from starmart.operators.joins import balanced_join
-from starmart.operators.quantiles import lower_median
 from starmart.plans import entities
-from starmart.schemas import MONEY, MONEY_TOTAL, conform
+from starmart.schemas import MONEY_TOTAL
 from starmart.scratch import materialize
 from starmart.sources.raw import RawSources
 
 BURST_DAYS = 7
 BURST_FLAGS = 3
 
-# The most rows of one account that a single task is asked to sort.
-ROWS_PER_TASK = 100_000
-_OUTLIER = {
-    "transaction_id": "string",
-    "account_id": "string",
-    "amount": MONEY,
-    "median_amount": MONEY,
-    "median_deviation": "decimal(19,2)",
-}
-
 
 def month_balances(raw: RawSources) -> DataFrame:
     """Each account's flow and closing balance for every month from its first to its last."""
@@ -89,77 +76,6 @@ def bursts(raw: RawSources, days: int = BURST_DAYS, min_flags: int = BURST_FLAGS
     )
 
 
-@dataclass(frozen=True)
-class OutlierRule:
-    """An outlier is more than so many median ``deviations`` from its account's median amount."""
-
-    deviations: int = 10
-    min_amounts: int = 10
-
-    def rejects(self, amount: Column) -> Column:
-        """Whether the amount is one, on a row that has its account's figures."""
-        spread = F.col("median_deviation")
-        is_measurable = (F.col("amounts") >= self.min_amounts) & (spread > 0)
-        return is_measurable & (_distance(amount) > self.deviations * spread)
-
-
-def outliers(
-    raw: RawSources, rule: OutlierRule = OutlierRule(), rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """The booked transactions that the rule rejects, each once.
-
-    All medians are exact. An ordinary account is sorted in one task; the few with more than
-    ``rows_per_task`` rows get the same figures from a distributed selection.
-    """
-    amounts = raw.transactions.select("transaction_id", "account_id", "amount").dropna()
-    sizes = amounts.groupBy("account_id").count().where(F.col("count") >= rule.min_amounts)
-    sizes = materialize(sizes.join(entities.account_ids(raw), "account_id"), "account-sizes")
-    is_large = F.col("count") > rows_per_task
-
-    def amounts_of(accounts: DataFrame) -> DataFrame:
-        return balanced_join(amounts, accounts, "account_id", "left_semi")
-
-    found = _outliers_by_sorting(amounts_of(sizes.where(~is_large)), rule)
-    large_accounts = materialize(sizes.where(is_large), "large-accounts")
-    if not large_accounts.isEmpty():
-        found = found.unionByName(_outliers_by_selection(amounts_of(large_accounts), rule))
-    return found
-
-
-def _outliers_by_sorting(rows: DataFrame, rule: OutlierRule) -> DataFrame:
-    def median(values: Column) -> Column:
-        return F.get(F.sort_array(values), F.expr("CAST((amounts - 1) DIV 2 AS int)"))
-
-    amounts = F.col("rows.amount")
-    # One shuffle serves both the removal of re-sends and the grouping.
-    accounts = rows.repartition("account_id").distinct().groupBy("account_id")
-    found = (
-        accounts.agg(F.collect_list(F.struct("transaction_id", "amount")).alias("rows"))
-        .withColumn("amounts", F.size("rows"))
-        .withColumn("median_amount", median(amounts))
-        .withColumn("median_deviation", median(F.transform(amounts, _distance)))
-        .select("*", F.inline_outer(F.filter("rows", lambda row: rule.rejects(row["amount"]))))
-    )
-    return conform(found.dropna(subset="transaction_id"), _OUTLIER)
-
-
-def _outliers_by_selection(rows: DataFrame, rule: OutlierRule) -> DataFrame:
-    def attach(df: DataFrame, figures: DataFrame) -> DataFrame:
-        return balanced_join(df, materialize(figures, "account-figures"), "account_id")
-
-    key = ["account_id"]
-    rows = materialize(rows.distinct(), "large-amounts")
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("amounts"))
-    centred = attach(rows, lower_median(rows, key, "amount", "median_amount").join(sizes, key))
-    centred = centred.withColumn("distance", _distance(F.col("amount")))
-    measured = attach(centred, lower_median(centred, key, "distance", "median_deviation"))
-    return conform(measured.where(rule.rejects(F.col("amount"))), _OUTLIER)
-
-
-def _distance(amount: Column) -> Column:
-    return F.abs(amount - F.col("median_amount"))
-
-
 def account_month_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a monthly snapshot of each account's net flow and balance, idle months included."""
     return month_balances(RawSources.from_parquet(spark, source_dir))
@@ -168,8 +84,3 @@ def account_month_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 def fraud_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find accounts with three or more fraud flags within seven days."""
     return bursts(RawSources.from_parquet(spark, source_dir))
-
-
-def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find transactions whose amount is far from what is usual for their account."""
-    return outliers(RawSources.from_parquet(spark, source_dir))

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import from_cents, to_cents
 from starmart.plans import entities
 from starmart.schemas import MONEY
 from starmart.scratch import scratch_path
@@ -45,13 +46,10 @@ def amount_quantiles(raw: RawSources) -> DataFrame:
 
     The KLL sketch holds whole cents, since a double can't hold every amount.
     """
-    cents = (F.col("amount") * 100).cast("bigint")
-    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_bigint(to_cents("amount"), QUANTILE_SKETCH_SIZE)
     merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
     estimates = [
-        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)") / 100)
-        .cast(MONEY)
-        .alias(name)
+        from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))).cast(MONEY).alias(name)
         for name, share in QUANTILES.items()
     ]
     return (

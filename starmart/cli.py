@@ -13,6 +13,7 @@ from starmart.plans import batch
 from starmart.plans.staging import Staging
 from starmart.plans.star import Star
 from starmart.plans.warehouse import Warehouse
+from starmart.quality.constraints import check_star
 from starmart.reports import dashboard, publishing
 from starmart.scratch import scratch_scope
 from starmart.session import build_session
@@ -33,13 +34,13 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage raw CSV sources and load the warehouse."""
     return batch.refresh_warehouse(
-        spark, args.csv_dir, args.target_dir, args.database, multiline=not args.single_line
+        spark, args.csv_dir, args.target_dir, args.database, **_csv_options(args)
     )
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Only turn raw CSV sources into the staging outputs."""
-    raw = RawSources.from_csv(spark, args.csv_dir, multiline=not args.single_line)
+    raw = RawSources.from_csv(spark, args.csv_dir, **_csv_options(args))
     return batch.stage(raw, Staging(spark, args.staging_dir))
 
 
@@ -65,6 +66,11 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publishing.compare_kpis(spark, source, {"copy": copy})
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Test the primary and foreign keys of a stored warehouse."""
+    return check_star(spark, Star.read(spark, args.warehouse_dir))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL query over a stored warehouse."""
     return Warehouse(spark, args.warehouse_dir, args.database).sql(args.query)
@@ -77,6 +83,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.source_dir, **options)
 
 
+def _csv_options(args: argparse.Namespace) -> dict[str, object]:
+    return {"multiline": not args.single_line, "null_words": args.null_word}
+
+
 def _job_option(job: Job, name: str, text: str) -> object:
     """Read an option's value as the type of the job's default for it."""
     parameter = inspect.signature(job).parameters.get(name)
@@ -131,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_report, "warehouse_dir", "report_dir")
     command(_dashboard, "warehouse_dir").add_argument("year", type=int)
     command(_verify, "warehouse_dir", "copy_dir")
+    command(_check, "warehouse_dir")
     sql = command(_sql, "warehouse_dir", "query")
     run = command(_run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
@@ -138,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--set", help="an option of the job, such as year=2024", **pairs)
     for reader in (build, stage):
         reader.add_argument("--single-line", action="store_true", help="no value has a line break")
+        reader.add_argument("--null-word", action="append", default=[], help="text that means null")
     for catalog_user in (build, load, sql):
         catalog_user.add_argument("--database", help="the warehouse's name in the catalog")
     return parser

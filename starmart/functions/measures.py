@@ -26,6 +26,16 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def to_cents(amount: str) -> Column:
+    """An amount as a whole number, which is far cheaper to sort and subtract than a decimal."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """The amount that a number of cents stands for, as decimal(19,2)."""
+    return (cents.cast("decimal(19,0)") / 100).cast("decimal(19,2)")
+
+
 def ratio(numerator: Column, count: Column, places: int = 2) -> Column:
     """``numerator / count`` to ``places`` decimals, halves away from zero; null for a count of 0.
 

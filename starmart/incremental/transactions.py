@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import start_of
 from starmart.functions.measures import total
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.operators.dedup import first_per_key
-from starmart.operators.joins import lookup
+from starmart.operators.joins import keep_new, lookup
 from starmart.operators.tables import count_as
 from starmart.plans import entities
 from starmart.quality.checks import require_balance
@@ -63,7 +64,7 @@ class TransactionStore:
             return lookup(rows, known, "account_id", "customer_id", "known")
 
         arrived = extract.withColumn("load_no", F.lit(load_no))
-        rows = route(arrived).distinct().join(self.received_near(extract), _ID, "left_anti")
+        rows = keep_new(route(arrived), self.received_near(extract), _ID)
         if retry:
             rows = rows.unionByName(route(self.held().select(*arrived.columns)))
         is_booked = F.col("known").isNotNull()
@@ -72,8 +73,13 @@ class TransactionStore:
         self.table.replace(rows, load_no, [_QUARANTINE] if retry else [])
 
     def received_near(self, extract: DataFrame) -> DataFrame:
-        """The stored transactions that an extract could hold again."""
-        return self.table.read({*_MONTHS.of(extract), _QUARANTINE} if self.table.folders() else ())
+        """The stored transactions that an extract could hold again, by month and posting time."""
+        if not self.table.folders():
+            return self.table.read()
+        first_posted = F.min(POSTED_AT).cast("date")
+        months = dict(extract.groupBy(_MONTHS.value.cast("string")).agg(first_posted).collect())
+        since = start_of(min(months.values(), default=date.max))
+        return self.table.read([*months, _QUARANTINE]).where(F.col(POSTED_AT) >= since)
 
     def booked(self) -> DataFrame:
         """The fact."""
@@ -103,8 +109,7 @@ class QuarantineReplay:
         """Take in the accounts, then book the new and the held transactions that now have one."""
         owners = first_per_key(account_rows, ["account_id"], [POSTED_AT])
         self.accounts.insert_new(owners.select(*self.accounts.columns), "account_id", load_no)
-        new_ids = extract.select(_ID).distinct()
-        new_ids = new_ids.join(self.store.received_near(extract), _ID, "left_anti")
+        new_ids = keep_new(extract.select(_ID), self.store.received_near(extract), _ID)
         receipt = count_as(new_ids, "rows").withColumn("load_no", F.lit(load_no))
         self.receipts.append(receipt, load_no)
         self.store.merge(extract, self.accounts.read(), load_no, retry=True)

@@ -93,6 +93,18 @@ def keep_unknown(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     return unknown.select(*rows.columns)
 
 
+def keep_new(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose key is not in ``stored``, a table with unique keys.
+
+    An anti-join can't broadcast its left side. So a small batch first picks its own keys out of a
+    large table, which then needs no shuffle.
+    """
+    stored, keys = stored.select(key), rows.select(key)
+    if not is_small(stored) and is_small(keys):
+        stored = stored.join(keys, key, "left_semi")
+    return rows.distinct().join(stored, key, "left_anti").select(*rows.columns)
+
+
 def mark_known(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows, with a boolean ``flag`` that tells whether their key is in ``master``."""
     ids = master.select(key).distinct().withColumn(flag, F.lit(True))

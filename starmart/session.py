@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars, and a class loader per session slows the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -21,6 +21,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Its default is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,11 +46,14 @@ def read_csv(
     columns: Columns,
     keep_empty: Collection[str] = (),
     multiline: bool = True,
+    null_words: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV files with a declared schema.
 
     A header that names other columns, or a value that doesn't fit its type, fails the job instead
-    of turning into null. Empty fields are null, except quoted ones in the ``keep_empty`` columns.
+    of turning into null. Empty fields and the ``null_words``, such as 'NA', are null; in the
+    ``keep_empty`` columns only an unquoted empty field is.
+
     If no value holds a line break, ``multiline=False`` lets many tasks share one large file.
     """
     text = (
@@ -57,26 +62,22 @@ def read_csv(
         .options(mode="FAILFAST", enforceSchema=False)
         .csv(path)
     )
-    return text.select(
-        *(name if name in keep_empty else _typed(name, kind) for name, kind in columns.items())
-    )
 
+    def typed(name: str) -> Column:
+        field, kind = F.col(name), columns[name]
+        value = field
+        if kind != "string":
+            complaint = F.concat(F.lit(f"Column {name} holds a value that is no {kind}: "), field)
+            value = F.coalesce(field.try_cast(kind), F.raise_error(complaint))
+        return F.when(~field.isin("", *null_words), value).alias(name)
 
-def _typed(name: str, kind: str) -> Column:
-    text = F.col(name)
-    value = text
-    if kind != "string":
-        complaint = F.concat(F.lit(f"Column {name} holds a value that is no {kind}: "), text)
-        value = F.coalesce(text.try_cast(kind), F.raise_error(complaint))
-    return F.when(text != "", value).alias(name)
+    return text.select(*(name if name in keep_empty else typed(name) for name in columns))
 
 
-def read_table_csv(
-    spark: SparkSession, path: str, columns: Columns, multiline: bool = True
-) -> DataFrame:
+def read_table_csv(spark: SparkSession, path: str, columns: Columns, **options) -> DataFrame:
     """``read_csv`` for tables that get joined: an empty id stays an id."""
     ids = [name for name, kind in columns.items() if name.endswith("_id") and kind == "string"]
-    return read_csv(spark, path, columns, keep_empty=ids, multiline=multiline)
+    return read_csv(spark, path, columns, keep_empty=ids, **options)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

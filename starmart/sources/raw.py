@@ -34,13 +34,13 @@ class RawSources:
         return cls(lambda name: read_source(spark, folder, name, RAW_TABLES[name]))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = True) -> RawSources:
+    def from_csv(cls, spark: SparkSession, folder: str, **options) -> RawSources:
         """Sources stored as ``raw_accounts``, ``raw_accounts.csv`` or ``accounts.csv``.
 
         Each is a headed file or a folder of them. Without a ``posted_at`` column, rows count as
-        posted in file order.
+        posted in file order. The options are those of ``read_csv``.
         """
-        return cls(partial(_open_csv, spark, folder, multiline=multiline))
+        return cls(partial(_open_csv, spark, folder, **options))
 
     def replacing(self, **tables: DataFrame) -> RawSources:
         """These sources with some tables swapped, such as for one year or one batch."""
@@ -83,7 +83,7 @@ class RawSources:
         return self.table("raw_loan_applications")
 
 
-def _open_csv(spark: SparkSession, folder: str, name: str, multiline: bool) -> DataFrame:
+def _open_csv(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
     spellings = (name, f"{name}.csv", f"{name.removeprefix('raw_')}.csv")
     paths = (files.join(folder, spelling) for spelling in spellings)
     path = next((path for path in paths if files.exists(spark, path)), None)
@@ -91,9 +91,9 @@ def _open_csv(spark: SparkSession, folder: str, name: str, multiline: bool) -> D
         raise FileNotFoundError(f"{folder} holds none of {', '.join(spellings)}")
     columns = RAW_TABLES[name]
     if POSTED_AT not in columns or POSTED_AT in map(str.lower, read_header(spark, path)):
-        return read_table_csv(spark, path, columns, multiline)
+        return read_table_csv(spark, path, columns, **options)
     delivered = {column: kind for column, kind in columns.items() if column != POSTED_AT}
-    return _posted_in_file_order(read_table_csv(spark, path, delivered, multiline))
+    return _posted_in_file_order(read_table_csv(spark, path, delivered, **options))
 
 
 def _posted_in_file_order(rows: DataFrame) -> DataFrame:

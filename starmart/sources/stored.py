@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import keep_new
 from starmart.operators.ordering import cluster_by
 from starmart.schemas import Columns, conform, ddl
 from starmart.scratch import materialize
@@ -123,7 +124,7 @@ class StoredTable:
     def insert_new(self, rows: DataFrame, key: str, load_no: int) -> None:
         """Add the rows whose key is not stored yet. Rows with one key must be copies."""
         if not self.has_load(load_no):
-            self.append(rows.distinct().join(self.read_near(rows), key, "left_anti"), load_no)
+            self.append(keep_new(rows, self.read_near(rows), key), load_no)
 
     def upsert(
         self,

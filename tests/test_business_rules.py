@@ -1,12 +1,14 @@
 """Small cases whose answers were worked out by hand."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
-from starmart.analytics import accounts, identity, loans, retention
+from starmart.analytics import identity, loans, outliers, retention
 from starmart.plans import dimensions, facts
-from starmart.quality import audit, quarantine
+from starmart.plans.star import Star
+from starmart.quality import audit, constraints, quarantine
 from starmart.quality.checks import ReconciliationError, require_balance
 from starmart.reports import kpis
 from starmart.sources import landing
@@ -155,6 +157,27 @@ def test_a_failed_check_is_logged_and_stops_nothing(spark, source):
     assert "33.333%" in log[6].detail
 
 
+def test_sources_that_break_their_guarantees_are_found(spark, source):
+    rows = [transaction("T1"), transaction("T1"), transaction("T1", amount=2), transaction(None)]
+    folder = source(raw_transactions=rows, raw_loan_applications=[loan(), loan()])
+    verdicts = constraints.dq_source_constraints(spark, folder)
+    assert bag(verdicts) == bag(stated(constraints.dq_source_constraints, folder))
+    assert sorted(texts(verdicts.where("NOT passed"), "kind", "columns", "violations")) == [
+        ("not_null", "transaction_id", 1),
+        ("unique", "application_id", 1),
+        ("unique", "transaction_id", 1),
+    ]
+
+
+def test_a_star_with_a_lost_dimension_row_fails_its_foreign_key(spark, source):
+    folder = source(**MASTERS, raw_loan_applications=[loan("L1"), loan("L2", branch_id=None)])
+    star = Star.build(spark, RawSources.from_parquet(spark, folder))
+    verdicts = constraints.check_star(spark, replace(star, dim_branch=star.dim_branch.limit(0)))
+    assert texts(verdicts.where("NOT passed")) == [
+        ("fact_loan_applications", "foreign_key", "branch_sk", 1, False)
+    ]
+
+
 def test_lost_rows_stop_a_quarantine():
     require_balance("rows", 3, clean=2, quarantined=1)
     with pytest.raises(ReconciliationError, match="received 4 rows but stored 2 clean"):
@@ -208,8 +231,8 @@ def test_prior_activity_covers_one_to_ninety_days_before(spark, source):
 
 
 def test_large_accounts_have_the_same_outliers_as_small_ones(spark, awkward_dir):
-    found = accounts.outliers(RawSources.from_parquet(spark, awkward_dir), rows_per_task=12)
-    assert bag(found) == bag(stated(accounts.amount_outliers, awkward_dir))
+    found = outliers.find_outliers(RawSources.from_parquet(spark, awkward_dir), rows_per_task=12)
+    assert bag(found) == bag(stated(outliers.amount_outliers, awkward_dir))
 
 
 def test_tiling_a_shared_spelling_loses_no_pair(spark, source):

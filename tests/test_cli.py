@@ -31,6 +31,7 @@ def test_a_generated_bank_is_built_and_reported_on(run, tmp_path):
     assert report["kpi_monthly_revenue"].control_total == total[0] == booked.total_amount
     assert sum(row.visual == "fraud_by_month" for row in run("dashboard", warehouse, 2024)) == 12
     assert all(row.identical for row in run("verify", warehouse, warehouse))
+    assert all(row.passed for row in run("check", warehouse))
 
 
 def test_a_job_takes_typed_options(run, awkward_dir):

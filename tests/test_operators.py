@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from starmart.operators.components import connected_components
 from starmart.operators.dedup import first_per_key, last_per_key
 from starmart.operators.fuzzy import one_edit_pairs
 from starmart.operators.history import join_as_of
-from starmart.operators.joins import balanced_join
+from starmart.operators.joins import balanced_join, keep_new
 from starmart.operators.ordering import SortedRows, number_rows
 from starmart.operators.quantiles import cut_points
 from starmart.operators.sampling import exact_sample, sample_size
@@ -62,6 +63,13 @@ def test_joins_that_salting_would_falsify_are_refused(skewed):
         balanced_join(skewed, skewed, "key", "full")
 
 
+def test_a_small_batch_is_checked_without_shuffling_a_large_table(spark):
+    batch = spark.range(-2, 2).union(spark.range(-2, 2))
+    new = keep_new(batch, spark.range(5_000_000), "id")
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(new))
+    assert sorted(new.collect()) == [(-2,), (-1,)]
+
+
 def test_one_row_per_key_is_taken_whole(spark):
     first, last = ("k", 1, None, "a"), ("k", 2, "b", None)
     rows = spark.createDataFrame([last, first, last], "k string, at int, x string, y string")

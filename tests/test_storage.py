@@ -1,5 +1,6 @@
 """CSV files, stored tables and scratch space. Corrupted files here are made up for the tests."""
 
+import itertools
 from datetime import date
 from types import SimpleNamespace
 
@@ -29,6 +30,7 @@ def table(spark, tmp_path):
 
 def test_csv_carries_any_text_and_tells_empty_from_null(spark, rows, tmp_path):
     values = [None, "", " a ", "a\r\nb", "\r", "#", '"', '""', "\\", 'a\\"b', "NA", "é" * 9000]
+    values += ["".join(marks) for marks in itertools.product('\0",\\\n\r a#', repeat=3)]
     csv.write_csv(rows(*enumerate(values)), str(tmp_path))
     read = csv.read_csv(spark, str(tmp_path), PAIR, keep_empty=["v"])
     assert bag(read) == bag(enumerate(values))
@@ -41,6 +43,12 @@ def test_csv_with_every_field_quoted_is_read_typed(spark, tmp_path):
     assert csv.read_csv_inferred(spark, str(tmp_path)).dtypes == read.dtypes
 
 
+def test_words_mean_null_only_if_listed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("k,v\nn/a,NA\n1,n/a\n")
+    read = csv.read_csv(spark, str(tmp_path), PAIR, multiline=False, null_words=["n/a"])
+    assert read.collect() == [(None, "NA"), (1, None)]
+
+
 @pytest.mark.parametrize(
     "text, complaint",
     [("k,v\nx,a\n", "no int: x"), ("v,k\n1,1\n", "header"), ("k,v\n1,a,b\n", "MALFORMED")],
