@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.operators.history import to_versions
-from starmart.operators.joins import keep_known
 from starmart.operators.ordering import SortedRows, number_rows
 from starmart.operators.tables import union_all
 from starmart.plans import entities
 from starmart.schemas import ACCOUNT, CUSTOMER, POSTED_AT, VALIDITY
 from starmart.scratch import scratch_path
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.raw import RawSources
-from starmart.sources.stored import DEFAULT_BUCKETS, StoredTable, by_hash
-
-
-def _highest_key(table: StoredTable, key: str) -> int:
-    return (table.read().agg(F.max(key)).first()[0] if table.folders() else None) or 0
 
 
 class CustomerDimension:
@@ -35,15 +30,15 @@ class CustomerDimension:
         POSTED_AT: "timestamp_ntz",
     }
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, self.COLUMNS, by_hash("customer_id", buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, self.COLUMNS, "customer_id")
 
     def merge(self, records: DataFrame, load_no: int) -> None:
         """Add the records not yet stored. A back-dated one takes its place among the others."""
         if self.table.has_load(load_no):
             return
         kept = [*CUSTOMER, "effective_date", POSTED_AT]
-        stored = keep_known(self.table.read_near(records), records, "customer_id")
+        stored = self.table.read(keys_of=records)
         fresh = (
             entities.tidy_customers(records.distinct())
             .withColumnRenamed("record_date", "effective_date")
@@ -52,10 +47,10 @@ class CustomerDimension:
         )
         both = union_all([stored.select(*kept, "load_no", "customer_sk"), fresh], fill_columns=True)
         history = SortedRows.of(both, ["effective_date", POSTED_AT], key="customer_id")
-        new_key = F.col("place") + _highest_key(self.table, "customer_sk")
+        new_key = F.col("place") + self.table.highest("customer_sk")
         versions = to_versions(history, "effective_date", number_as="place")
         keyed = versions.withColumn("customer_sk", F.coalesce("customer_sk", new_key))
-        self.table.upsert(keyed, ["customer_sk"], load_no)
+        self.table.upsert(keyed, load_no)
 
     def read(self) -> DataFrame:
         """All versions, each with the load that brought it."""
@@ -73,15 +68,15 @@ class AccountDimension:
         POSTED_AT: "timestamp_ntz",
     }
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, self.COLUMNS, by_hash("account_id", buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, self.COLUMNS, "account_id")
 
     def merge(self, rows: DataFrame, load_no: int) -> None:
         """Give new accounts the next keys, and known ones the values of their latest row."""
         if self.table.has_load(load_no):
             return
         _, *attributes = [*ACCOUNT, POSTED_AT]
-        stored = keep_known(self.table.read_near(rows), rows, "account_id")
+        stored = self.table.read(keys_of=rows)
         merged = (
             union_all([stored, rows.withColumn("first_load", F.lit(load_no))], fill_columns=True)
             .groupBy("account_id")
@@ -94,11 +89,11 @@ class AccountDimension:
         )
         # Null keys sort first, so the new accounts take the places from 1.
         placed = number_rows(merged, ["account_sk", "arrived", "account_id"], "place")
-        new_key = F.col("place") + _highest_key(self.table, "account_sk")
+        new_key = F.col("place") + self.table.highest("account_sk")
         keyed = placed.withColumns(
             {"account_sk": F.coalesce("account_sk", new_key), "last_load": F.lit(load_no)}
         )
-        self.table.upsert(keyed, ["account_sk"], load_no)
+        self.table.upsert(keyed, load_no)
 
     def read(self) -> DataFrame:
         """All accounts, each with the first and last load that held a row of it."""

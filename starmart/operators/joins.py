@@ -43,11 +43,15 @@ def balanced_join(
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the table's size, which for stored files is their real size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def _pieces_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -23,9 +23,6 @@ from starmart.schemas import Columns, conform, ddl
 from starmart.scratch import materialize
 from starmart.sources import files
 
-# An upsert rewrites the buckets that it touches; aim for some hundred megabytes in each.
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -33,6 +30,8 @@ class Partitioning:
 
     name: str
     expression: str
+    # Whether one write can hold rows of several partitions, which are then sorted apart first.
+    mixed: bool = True
 
     @property
     def value(self) -> Column:
@@ -43,7 +42,7 @@ class Partitioning:
         return {str(row[0]) for row in rows.select(self.value).distinct().collect()}
 
 
-UNPARTITIONED = Partitioning("part", "0")
+UNPARTITIONED = Partitioning("part", "0", mixed=False)
 
 
 def by_month(column: str) -> Partitioning:
@@ -56,11 +55,6 @@ def by_year(column: str) -> Partitioning:
     return Partitioning("calendar_year", f"year({column})")
 
 
-def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
-    """A fixed number of partitions, with all rows of a key in one of them."""
-    return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})")
-
-
 @dataclass(frozen=True)
 class _Commit:
     layout: str
@@ -157,7 +151,7 @@ class StoredTable:
         change = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         target = files.join(self.path, change)
         placed = conform(rows, self.columns).withColumn(name, self.partitioning.value)
-        if self.partitioning != UNPARTITIONED:
+        if self.partitioning.mixed:
             placed = cluster_by(placed, [name])
         placed.write.partitionBy(name).parquet(target)
 

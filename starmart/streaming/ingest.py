@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.incremental.transactions import TransactionStore
-from starmart.operators.joins import keep_known
 from starmart.plans import entities
 from starmart.schemas import CUSTOMER, POSTED_AT, RAW_TABLES
 from starmart.scratch import materialize, scratch_path
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.raw import RawSources
-from starmart.sources.stored import DEFAULT_BUCKETS, StoredTable, by_hash
 from starmart.streaming.job import StreamJob
 
 
@@ -41,16 +40,15 @@ class CurrentCustomers(StreamJob):
     SOURCES = {"raw_customers": RAW_TABLES["raw_customers"]}
     COLUMNS = {**CUSTOMER, "record_date": "date", POSTED_AT: "timestamp_ntz"}
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        layout = by_hash("customer_id", buckets)
-        self.table = StoredTable(spark, self.path("current_customers"), self.COLUMNS, layout)
+        self.table = KeyedTable(spark, self.path("current_customers"), self.COLUMNS, "customer_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        stored = keep_known(self.table.read_near(batch), batch, "customer_id")
-        arrived = entities.tidy_customers(batch).select(*self.COLUMNS)
+        stored = self.table.read(keys_of=batch)
+        arrived = entities.tidy_customers(entities.current_records(batch)).select(*self.COLUMNS)
         current = entities.current_records(stored.unionByName(arrived))
-        self.table.upsert(current, ["customer_id"], batch_no)
+        self.table.upsert(current, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*CUSTOMER, F.col("record_date").alias("effective_date"))

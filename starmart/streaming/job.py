@@ -2,8 +2,8 @@
 
 Rows can be months late and none may be dropped, so a watermark has nothing it could evict. The
 jobs therefore keep their state in stored tables, where it needs no executor memory and a batch
-reads only the partitions that it touches. Each batch is committed under its number, which makes
-the replay of a batch after a failure harmless.
+writes only what it changes. Each batch is committed under its number, which makes its replay after
+a failure harmless.
 """
 
 import math

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_or_zero, percent
-from starmart.operators.joins import balanced_join, keep_known
+from starmart.operators.joins import balanced_join
 from starmart.plans import entities
 from starmart.plans.entities import CHURN_DAYS
 from starmart.plans.star import LiveStar
@@ -14,8 +14,9 @@ from starmart.reports.kpis import revenue_by_month
 from starmart.schemas import MONEY_TOTAL, POSTED_AT, RAW_TABLES
 from starmart.scratch import materialize, scratch_path
 from starmart.session import run_together
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.raw import RawSources
-from starmart.sources.stored import DEFAULT_BUCKETS, Partitioning, StoredTable, by_hash, by_year
+from starmart.sources.stored import Partitioning, StoredTable, by_year
 from starmart.streaming.job import StreamJob, transactions_with
 from starmart.streaming.state import RunningTotals, SeenTransactions
 
@@ -110,18 +111,12 @@ class ActivitySpells(StreamJob):
     }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        masters: RawSources,
-        max_gap_days: int = CHURN_DAYS,
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, folder: str, masters: RawSources, max_gap_days: int = CHURN_DAYS
     ):
         super().__init__(spark, folder)
         self.max_gap_days = max_gap_days
         self.owners = materialize(entities.customer_accounts(masters).drop("segment"), "owners")
-        layout = by_hash("customer_id", buckets)
-        self.table = StoredTable(spark, self.path("spells"), self.COLUMNS, layout)
+        self.table = KeyedTable(spark, self.path("spells"), self.COLUMNS, "customer_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # No gap inside a stretch of this many days is too long, so each is one piece of a spell.
@@ -137,9 +132,8 @@ class ActivitySpells(StreamJob):
             )
         )
         pieces = materialize(pieces.drop("stretch"), "pieces")
-        stored = keep_known(self.table.read_near(pieces), pieces, "customer_id")
-        spells = self._join_up(stored.unionByName(pieces))
-        self.table.upsert(spells, ["customer_id"], batch_no)
+        stored = self.table.read(keys_of=pieces)
+        self.table.upsert(self._join_up(stored.unionByName(pieces)), batch_no)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("customer_id").orderBy("first_date", "last_date")

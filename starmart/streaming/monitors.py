@@ -8,10 +8,11 @@ from starmart.functions.text import is_missing
 from starmart.operators.joins import mark_known
 from starmart.operators.tables import union_all
 from starmart.schemas import FEEDS, LANDING_LINE, POSTED_AT
-from starmart.scratch import scratch_path
+from starmart.scratch import materialize, scratch_path
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.landing import HEADER_LINE
 from starmart.sources.raw import RawSources
-from starmart.sources.stored import DEFAULT_BUCKETS, by_hash, by_year
+from starmart.sources.stored import by_year
 from starmart.streaming.job import StreamJob, transactions_with
 from starmart.streaming.state import RunningTotals, SeenTransactions
 
@@ -72,16 +73,12 @@ class FileRegister(StreamJob):
     SOURCES = {"landing_lines": LANDING_LINE}
     ARRIVAL = "line_id"
     LINE_COUNTS = ("data_lines", "blank_lines", "ragged_lines")
+    COUNTS = ("good_headers", *LINE_COUNTS)
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = RunningTotals(
-            spark,
-            self.path("file_register"),
-            keys={"feed": "string", "file_name": "string"},
-            measures=dict.fromkeys(("good_headers", *self.LINE_COUNTS), "bigint"),
-            partitioning=by_hash("file_name", buckets),
-        )
+        columns = {"feed": "string", "file_name": "string", **dict.fromkeys(self.COUNTS, "bigint")}
+        self.table = KeyedTable(spark, self.path("file_register"), columns, "file_name")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         text, line_no = F.col("line_text"), F.col("line_no")
@@ -99,12 +96,14 @@ class FileRegister(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        counts = [F.count_if(name).alias(name) for name in self.totals.measures]
-        self.totals.add(batch.groupBy(*self.totals.keys).agg(*counts), batch_no)
+        counts = [F.count_if(name).alias(name) for name in self.COUNTS]
+        arrived = materialize(batch.groupBy("feed", "file_name").agg(*counts), "line-counts")
+        files = self.table.read(keys_of=arrived).unionByName(arrived).groupBy("feed", "file_name")
+        self.table.upsert(files.agg(*(F.sum(name).alias(name) for name in self.COUNTS)), batch_no)
 
     def result(self) -> DataFrame:
         header_ok = (F.col("good_headers") > 0).alias("header_ok")
-        return self.totals.read().select("feed", "file_name", header_ok, *self.LINE_COUNTS)
+        return self.table.read().select("feed", "file_name", header_ok, *self.LINE_COUNTS)
 
 
 def _for_feed(values: dict[str, str | int]) -> Column:

@@ -10,6 +10,7 @@ from starmart import scratch
 from starmart.plans.dimensions import account_dimension
 from starmart.session import run_together
 from starmart.sources import csv, files
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import Partitioning, StoredTable
 from tests.support import Stop, bag, stop, texts
@@ -85,6 +86,23 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert sorted(snapshot.collect()) == [(1, "a"), (2, "b"), (11, "c"), (21, "d")]
 
 
+def test_a_keyed_table_leaves_its_base_alone_until_changes_pile_up(spark, rows, tmp_path):
+    def load(keys, load_no):
+        per_key = range(3 - load_no % 3)
+        pairs = [(key, f"{load_no}-{n}-{key**5}") for key in keys for n in per_key]
+        table.upsert(rows(*pairs).coalesce(1), load_no)
+        expected[:] = [pair for pair in expected if pair[0] not in keys] + pairs
+        assert bag(table.read()) == bag(expected)
+        return table.layers.folders()
+
+    table, expected = KeyedTable(spark, str(tmp_path), PAIR, "k"), []
+    base = load(range(2000), 0)["base"]
+    assert load([1, 2, 5000], 1)["base"] == load([2, 3], 2)["base"] == base
+    wanted = rows(*((key, None) for key in (0, 1, 2, 2)))
+    assert bag(table.read(keys_of=wanted)) == bag(pair for pair in expected if pair[0] <= 2)
+    assert load(range(500, 2500), 3).keys() == {"base"}
+
+
 def test_a_load_counts_once_and_only_if_committed(table, rows, monkeypatch):
     table.append(rows((1, "a")), load_no=1)
     with monkeypatch.context() as patch, pytest.raises(Stop):
