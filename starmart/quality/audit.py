@@ -14,9 +14,8 @@ from starmart.plans import entities
 from starmart.plans.dimensions import date_dimension
 from starmart.quality import checks
 from starmart.quality.checks import Check, log_rows
-from starmart.quality.quarantine import route_transactions
 from starmart.schemas import QUALITY_LOG
-from starmart.scratch import scratch_path
+from starmart.scratch import output_path
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.raw import RawSources
 
@@ -29,8 +28,8 @@ def audit_log(
 ) -> DataFrame:
     """The eleven checks in order, or those with the given numbers.
 
-    ``built`` gives a warehouse table by its name. Under 'routed' it gives all transactions after
-    the account lookup, with a ``booked`` flag.
+    ``built`` gives a warehouse table by its name. Under 'routing' it gives one row with the
+    transactions' ``clean_rows``, ``quarantined_rows`` and ``fact_rows``.
     """
 
     def owners(number: int, subject: str, table: str, rows: DataFrame) -> DataFrame:
@@ -41,10 +40,9 @@ def audit_log(
         (3, 4): lambda: _history_checks(built("dim_customer")),
         (5,): lambda: owners(5, "account", "dim_account", built("dim_account")),
         (6,): lambda: _calendar_check(built("dim_date")),
-        (7, 8): lambda: _routing_checks(raw.transactions, built("routed")),
-        (9,): lambda: _size_check(9, "fact_transactions_build", "fact_transactions", built),
+        (7, 8, 9): lambda: _routing_checks(raw.transactions, built("routing")),
         (10,): lambda: owners(10, "loan", "fact_loan_applications", raw.loans),
-        (11,): lambda: _size_check(11, "fact_loans_build", "fact_loan_applications", built),
+        (11,): lambda: _loan_fact_check(built("fact_loan_applications")),
     }
     log = union_all(run() for covered, run in sections.items() if set(covered) & set(numbers))
     lines = log.where(F.col("check_no").isin(*numbers))
@@ -58,12 +56,17 @@ def audit_sources(raw: RawSources, numbers: Collection[int] = ALL_CHECKS) -> Dat
         records = raw.customers.select("customer_id", *entities.RECORD_ORDER)
         return to_versions(entities.sorted_records(records), "record_date", "customer_sk")
 
+    def routing() -> DataFrame:
+        clean = F.col("checked_rows") - F.col("orphan_rows")
+        return checks.measure_orphans(raw.transactions, raw.accounts, "account_id").withColumns(
+            {"clean_rows": clean, "quarantined_rows": F.col("orphan_rows"), "fact_rows": clean}
+        )
+
     builders = {
         "dim_customer": history,
         "dim_account": lambda: entities.accounts(raw),
         "dim_date": lambda: date_dimension(raw),
-        "routed": lambda: route_transactions(raw),
-        "fact_transactions": lambda: entities.booked(raw),
+        "routing": routing,
         "fact_loan_applications": lambda: raw.loans,
     }
     return audit_log(raw, cache(lambda name: builders[name]()), numbers)
@@ -113,23 +116,28 @@ def _calendar_check(dim_date: DataFrame) -> DataFrame:
     )
 
 
-def _routing_checks(transactions: DataFrame, routed: DataFrame) -> DataFrame:
+def _routing_checks(transactions: DataFrame, routing: DataFrame) -> DataFrame:
     received, clean, held = F.col("raw_rows"), F.col("clean_rows"), F.col("quarantined_rows")
     share = percent(held, F.greatest(received, F.lit(1)), places=3).cast("string")
     orphans = F.format_string("Quarantined %d transactions (%s%%) for their account", held, share)
     balance = F.format_string("%d clean and %d quarantined of %d raw rows", clean, held, received)
     table, routed_rows = "fact_transactions", clean + held
     return log_rows(
-        side_by_side(count_as(transactions, "raw_rows"), checks.measure_routing(routed)),
+        side_by_side(count_as(transactions, "raw_rows"), routing),
         Check(7, "fk_integrity_txn_account", table, held, orphans),
         Check(8, "row_count_reconciliation", table, routed_rows, balance, routed_rows == received),
+        _size_check(9, "fact_transactions_build", table),
     )
 
 
-def _size_check(number: int, name: str, table: str, built: Callable[[str], DataFrame]) -> DataFrame:
-    rows = F.col("rows")
-    check = Check(number, name, table, rows, F.format_string("The fact has %d rows", rows))
-    return log_rows(count_as(built(table), "rows"), check)
+def _loan_fact_check(fact: DataFrame) -> DataFrame:
+    check = _size_check(11, "fact_loans_build", "fact_loan_applications")
+    return log_rows(count_as(fact, "fact_rows"), check)
+
+
+def _size_check(number: int, name: str, table: str) -> Check:
+    rows = F.col("fact_rows")
+    return Check(number, name, table, rows, F.format_string("The fact has %d rows", rows))
 
 
 def reconcile(
@@ -153,9 +161,9 @@ def reconcile(
 
 def dq_audit_log(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Run a build's eleven quality checks without storing the warehouse, and write the log."""
-    target_dir = target_dir or scratch_path(spark, "quality-log")
-    write_csv(audit_sources(RawSources.from_parquet(spark, source_dir)), target_dir)
-    return read_csv(spark, target_dir, QUALITY_LOG)
+    path = output_path(spark, target_dir, "data_quality_log")
+    write_csv(audit_sources(RawSources.from_parquet(spark, source_dir)), path)
+    return read_csv(spark, path, QUALITY_LOG)
 
 
 def dq_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,11 +87,3 @@ def measure_calendar(dim_date: DataFrame) -> DataFrame:
         F.min("full_date").alias("first_day"),
         F.max("full_date").alias("last_day"),
     )
-
-
-def measure_routing(routed: DataFrame) -> DataFrame:
-    """``clean_rows`` and ``quarantined_rows`` of transactions with a ``booked`` flag."""
-    booked = F.col("booked")
-    return routed.agg(
-        F.count_if(booked).alias("clean_rows"), F.count_if(~booked).alias("quarantined_rows")
-    )

@@ -11,7 +11,7 @@ from starmart.operators.tables import union_labelled
 from starmart.plans import entities
 from starmart.quality.checks import require_balance
 from starmart.schemas import TRANSACTION
-from starmart.scratch import materialize, scratch_path
+from starmart.scratch import materialize, output_path, scratch_path
 from starmart.session import run_each, run_together
 from starmart.sources import files
 from starmart.sources.parquet import write_parquet
@@ -93,8 +93,8 @@ def quarantine_transactions(
 ) -> DataFrame:
     """Set aside, unchanged, the transactions whose account doesn't exist."""
     raw = RawSources.from_parquet(spark, source_dir)
-    stored = store_orphan_transactions(raw, target_dir or scratch_path(spark, "quarantine"))
-    return stored.select(*TRANSACTION)
+    folder = output_path(spark, target_dir, "quarantine_transactions")
+    return store_orphan_transactions(raw, folder).select(*TRANSACTION)
 
 
 def quarantine_all_keys(

@@ -43,6 +43,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), _run_folder.get(), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def output_path(spark: SparkSession, target_dir: str | None, table: str) -> str:
+    """A table's own folder in ``target_dir``, or a scratch path if there is no target."""
+    return files.join(target_dir, table) if target_dir else scratch_path(spark, table)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put a block's scratch paths into a new folder, and remove that folder when it ends.

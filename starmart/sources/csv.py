@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import is_small
 from starmart.schemas import Columns, ddl
+from starmart.sources import files
 
 # A file whose records may span lines is read by one task. So no file may grow without bound, and
 # a small table is cut finer still, for several cores to share it.
@@ -33,6 +34,7 @@ _UNUSED_NULL = chr(0xFFFF)
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write the table as a folder of CSV files, in place of what an earlier run wrote there."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -1,9 +1,12 @@
 """Small control files, on whichever file system Spark reaches a path through."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_TABLE_PART = re.compile(r"part-\d+|\w+=")
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -37,6 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to write a table over anything but the part files of an earlier run."""
+    foreign = [name for name in list_names(spark, folder) if not _TABLE_PART.match(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not a table's folder: it holds {foreign[0]}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.csv_fields import matches, split_fields
 from starmart.functions.measures import or_zero
 from starmart.schemas import LANDING_LINE, TRANSACTION
-from starmart.scratch import materialize, scratch_path
+from starmart.scratch import materialize, output_path
 from starmart.sources.parquet import read_source, write_parquet
 
 HEADER_LINE = 1
@@ -96,13 +96,13 @@ def csv_scan_typed(
 ) -> DataFrame:
     """Read delivered transaction files by their schema, and set aside the lines that don't fit.
 
-    Bad lines are written to ``target_dir`` with their file, line number, text and problem.
+    Bad lines are written under ``target_dir`` with their file, line number, text and problem.
     """
     parsed = parse_transactions(read_landing_lines(spark, source_dir))
     is_bad = F.col("problem").isNotNull()
     parsed = materialize(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
     rejects = parsed.where(is_bad).select("line_id", "file_name", "line_no", "line_text", "problem")
-    write_parquet(rejects, target_dir or scratch_path(spark, "quarantined-lines"))
+    write_parquet(rejects, output_path(spark, target_dir, "quarantine_lines"))
     return parsed.select("line_id", *TRANSACTION, "problem")
 
 

@@ -18,6 +18,7 @@ def read_source(spark: SparkSession, folder: str, name: str, columns: Columns) -
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table in place of all that an earlier run wrote there, and return it as stored."""
+    files.require_replaceable(df.sparkSession, path)
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -205,10 +205,10 @@ def test_a_bad_line_gets_its_first_problem_and_is_set_aside(spark, source, tmp_p
         "T,A,B,P,2024-02-29,,pay,atm,yes": "flag",
     }
     folder = source(landing_lines=delivered_file("header", *problems, "", None))
-    rows = texts(landing.csv_scan_typed(spark, folder, str(tmp_path / "bad")).orderBy("line_id"))
+    rows = texts(landing.csv_scan_typed(spark, folder, str(tmp_path)).orderBy("line_id"))
     assert [row[-1] for row in rows] == list(problems.values())
     assert rows[0] == (2, 'T"1', "A", None, "P", "2024-02-29", "-1.50", "pay", None, True, None)
-    set_aside = spark.read.parquet(str(tmp_path / "bad")).orderBy("line_no")
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine_lines")).orderBy("line_no")
     assert texts(set_aside, "line_text", "problem") == list(problems.items())[1:]
 
 

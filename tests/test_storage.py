@@ -11,6 +11,7 @@ from starmart.plans.dimensions import account_dimension
 from starmart.session import run_together
 from starmart.sources import csv, files
 from starmart.sources.keyed import KeyedTable
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import Partitioning, StoredTable
 from tests.support import Stop, bag, stop, texts
@@ -60,6 +61,16 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text, complaint
         csv.read_csv(spark, str(tmp_path), PAIR).collect()
 
 
+@pytest.mark.parametrize("write", [csv.write_csv, write_parquet])
+def test_a_table_is_never_written_over_other_files(rows, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(rows((1, "a")), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_file_order_stands_in_for_a_missing_posting_time(spark, tmp_path):
     (tmp_path / "accounts.csv").write_text(
         "account_id,customer_id,branch_id,account_type,open_date,status\n"
