@@ -78,14 +78,17 @@ class Star:
         """Transaction totals per ``customer_sk``, with one row for those without a customer."""
         return self.fact_transactions.groupBy("customer_sk").agg(*_activity(F.max("date_id")))
 
-    def for_year(self, year: int) -> Star:
-        """Both facts cut down to one year. Of stored facts, only its months are read."""
+    def between(self, first: date, last: date) -> Star:
+        """Both facts cut down to a range of days. Of stored facts, only its months are read."""
+        low, high = date_key(F.lit(first)), date_key(F.lit(last))
+        months = [day.year * 100 + day.month for day in (first, last)]
 
-        def in_year(fact: DataFrame) -> DataFrame:
-            month = F.col(MONTH) if MONTH in fact.columns else key_year_month("date_id")
-            return fact.where(month.between(year * 100 + 1, year * 100 + 12))
+        def within(fact: DataFrame) -> DataFrame:
+            if MONTH in fact.columns:
+                fact = fact.where(F.col(MONTH).between(*months))
+            return fact.where(F.col("date_id").between(low, high))
 
-        return replace(self, **{name: in_year(getattr(self, name)) for name in FACTS})
+        return replace(self, **{name: within(getattr(self, name)) for name in FACTS})
 
 
 class LiveStar:
@@ -145,20 +148,22 @@ class LiveStar:
             )
         )
 
-    def for_year(self, year: int) -> LiveStar:
-        """Both facts cut down to one year, by a filter that reaches the scans."""
-        days = date(year, 1, 1), date(year, 12, 31)
-        return LiveStar(
-            self._raw.replacing(
-                raw_transactions=self._raw.transactions.where(F.col("txn_date").between(*days)),
-                raw_loan_applications=self._raw.loans.where(F.col("app_date").between(*days)),
-            )
-        )
+    def between(self, first: date, last: date) -> LiveStar:
+        """Both facts cut down to a range of days, by a filter that reaches the scans."""
+        raw = self._raw
+        transactions = raw.transactions.where(F.col("txn_date").between(first, last))
+        loans = raw.loans.where(F.col("app_date").between(first, last))
+        return LiveStar(raw.replacing(raw_transactions=transactions, raw_loan_applications=loans))
 
 
 AnyStar = Star | LiveStar
 
 
+def in_year(star: AnyStar, year: int) -> AnyStar:
+    """The star with only the facts of one calendar year."""
+    return star.between(date(year, 1, 1), date(year, 12, 31))
+
+
 def _ids_as_keys(rows: DataFrame, *subjects: str) -> DataFrame:
     return rows.withColumns({f"{subject}_sk": F.col(f"{subject}_id") for subject in subjects})
 

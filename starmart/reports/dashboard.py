@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, percent, total
 from starmart.operators.tables import side_by_side, union_labelled
-from starmart.plans.star import AnyStar, LiveStar
+from starmart.plans.star import AnyStar, LiveStar, in_year
 from starmart.reports.kpis import with_year_and_month
 from starmart.scratch import materialize
 from starmart.session import run_together
@@ -70,7 +70,7 @@ def defaults_chart(loans: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def page(spark: SparkSession, star: AnyStar, year: int) -> DataFrame:
     """Every figure of one year, by ``visual`` and ``label``, from a single scan of each fact."""
-    selected = star.for_year(year)
+    selected = in_year(star, year)
     grains = {
         "transactions": transaction_totals(selected, "branch_sk", "year", "month"),
         "loans": loan_totals(selected, "product_sk"),
@@ -102,7 +102,7 @@ def summary_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def year_slice(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Give the four headline figures of one year."""
-    star = LiveStar.from_parquet(spark, source_dir).for_year(year)
+    star = in_year(LiveStar.from_parquet(spark, source_dir), year)
     return cards(transaction_totals(star), loan_totals(star))
 
 

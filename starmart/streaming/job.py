@@ -24,14 +24,12 @@ from starmart.sources.parquet import read_source, source_path, write_parquet
 BACKFILL_BATCHES = 3
 
 
-def read_inbox(
-    spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, columns: Columns, **options) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with a declared schema.
+
+    The options are those of Spark's file source, such as ``maxFilesPerTrigger``.
+    """
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(folder)
 
 
 def transactions_with(*columns: str) -> Mapping[str, Columns]:
@@ -100,7 +98,7 @@ class StreamJob(ABC):
                 self.spark,
                 source_path(source_dir, name),
                 columns,
-                files_per_batch=math.ceil(file_counts[name] / batches),
+                maxFilesPerTrigger=math.ceil(file_counts[name] / batches),
             )
             for name, columns in self.SOURCES.items()
         ]
@@ -113,7 +111,10 @@ class StreamJob(ABC):
             _write_parts(spark, tables, self.ARRIVAL, parts, outbox)
         for name in tables:
             files.make_folder(spark, files.join(inbox, name))
-        streams = [read_inbox(spark, files.join(inbox, n, "*"), self.SOURCES[n]) for n in tables]
+        streams = [
+            read_inbox(spark, files.join(inbox, name), columns, recursiveFileLookup=True)
+            for name, columns in self.SOURCES.items()
+        ]
         for part in range(parts):
             for delivery in (f"{name}/part={part}" for name in tables):
                 if files.exists(spark, files.join(outbox, delivery)):

@@ -12,6 +12,7 @@ from starmart.operators.tables import count_as, side_by_side, union_labelled
 from starmart.schemas import POSTED_AT
 from starmart.scratch import materialize, scratch_path
 from starmart.session import run_each
+from starmart.sources import files
 from starmart.sources.parquet import source_path, write_parquet
 from starmart.sources.raw import RawSources
 
@@ -97,8 +98,10 @@ def inject_defects(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
     """Write damaged copies of the customers and transactions, and count each kind of defect."""
-    damaged = damage(RawSources.from_parquet(spark, source_dir), seed=seed)
     target_dir = target_dir or scratch_path(spark, "damaged")
+    if files.qualified(spark, target_dir) == files.qualified(spark, source_dir):
+        raise ValueError("The damaged copies would replace their sources")
+    damaged = damage(RawSources.from_parquet(spark, source_dir), seed=seed)
 
     def write(name: str) -> None:
         write_parquet(damaged.sources.table(name), source_path(target_dir, name))

@@ -2,7 +2,7 @@
 
 One customer and one account each hold a third of the rows. Ids are empty, padded or outside the
 basic plane; anything that may be null sometimes is; amounts reach their type's limits; and times
-fall on load boundaries and into a daylight-saving gap. The corrupted CSV lines are deliberate.
+fall on load boundaries and into a daylight-saving gap. The corrupted CSV lines are made up too.
 """
 
 import random
@@ -84,7 +84,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             customer_id,
             recorded,
             name=pick([*NAMES, None]),
-            dob=pick(["1980-01-01", "1980-01-01", "1900-01-01", None]),
+            dob=pick(["1980-01-01", "1980-01-01", "0001-01-01", None]),
             segment=pick(SEGMENTS),
             city=pick(["Aby", "Aby", "Unknown", "", None]),
             province=pick(["XA", "XB", None]),
@@ -99,7 +99,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             HOT_CUSTOMER if account_id == HOT_ACCOUNT else foreign(customer_ids, HOT_CUSTOMER),
             branch_id=foreign(branch_ids),
             account_type=pick(["savings", "credit", "SAVINGS", None]),
-            open_date=pick([opened] * 6 + [None]),
+            open_date=pick([opened] * 12 + [None, None, "1582-10-10", "9999-12-31"]),
             status=pick(["active", "closed", "frozen", None]),
             posted_at=posting(opened),
         )

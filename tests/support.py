@@ -112,24 +112,29 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet($${pattern}$$)")
     return connection
 
 
 def exact(folder: str, query: str) -> list[tuple]:
     """The rows of a query that may use the views of the shared rules, such as ``booked``."""
-    return database(folder).sql(f"{shared_views()} SELECT * FROM ({query})").fetchall()
+    with database(folder) as connection:
+        return connection.sql(f"{shared_views()} SELECT * FROM ({query})").fetchall()
 
 
 def stated(job, folder: str) -> list[tuple]:
     """The rows that the job's SQL gives."""
-    return database(folder).sql(sql_of(job)).fetchall()
+    return stated_table(job, folder)[1]
 
 
-def spark_types(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
-    """A DuckDB result's columns, in the form of ``DataFrame.dtypes``."""
-    kinds = (str(kind).lower().replace(" ", "") for kind in relation.types)
-    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
+def stated_table(job, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, in the form of ``DataFrame.dtypes``, and the rows that the job's SQL gives."""
+    with database(folder) as connection:
+        result = connection.sql(sql_of(job))
+        kinds = (str(kind).lower().replace(" ", "") for kind in result.types)
+        types = [_SPARK_TYPES.get(kind, kind) for kind in kinds]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def bag(rows) -> Counter:

@@ -157,6 +157,16 @@ def test_a_failed_check_is_logged_and_stops_nothing(spark, source):
     assert "33.333%" in log[6].detail
 
 
+def test_the_log_catches_lost_rows_and_a_second_current_version(spark, source):
+    raw = RawSources.from_parquet(spark, source(raw_transactions=[transaction()] * 3))
+    built = {
+        "routing": spark.sql("SELECT 1L clean_rows, 1L quarantined_rows, 1L fact_rows"),
+        "dim_customer": spark.sql("SELECT 'C1' customer_id, true is_current FROM range(2)"),
+    }
+    log = audit.audit_log(raw, built.get, numbers=[4, 8])
+    assert texts(log, "passed", "observed") == [(False, 2), (False, 2)]
+
+
 def test_sources_that_break_their_guarantees_are_found(spark, source):
     rows = [transaction("T1"), transaction("T1"), transaction("T1", amount=2), transaction(None)]
     folder = source(raw_transactions=rows, raw_loan_applications=[loan(), loan()])

@@ -120,6 +120,11 @@ def test_damage_ignores_the_order_and_splitting_of_rows(spark, awkward_dir):
     assert bag(first.transactions) == bag(second.transactions)
 
 
+def test_the_sources_themselves_are_never_damaged(spark, empty_dir):
+    with pytest.raises(ValueError, match="replace their sources"):
+        defects.inject_defects(spark, empty_dir, f"{empty_dir}/")
+
+
 def test_nothing_is_damaged_or_drawn_in_an_empty_bank(spark, empty_dir):
     assert {row[1:] for row in defects.inject_defects(spark, empty_dir).collect()} == {(0, 0)}
     assert sample_exact(spark, empty_dir).isEmpty()

@@ -1,19 +1,22 @@
 """What the batch leaves in storage, and what a rerun does to it."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.catalog import jobs, sql_of
+from starmart.catalog import jobs
 from starmart.plans import batch, staging
 from starmart.plans.staging import Staging
+from starmart.plans.star import in_year
 from starmart.plans.warehouse import Warehouse
 from starmart.reports import dashboard, publishing
 from starmart.reports.kpis import KPIS
 from starmart.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 from starmart.sources.raw import RawSources
-from tests.support import Stop, account, bag, database, plan_of, stated, stop, transaction
+from tests import awkward_bank
+from tests.support import Stop, account, bag, stated, stop, transaction
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +56,19 @@ def test_a_branch_lies_together_within_its_month(built):
         assert {f"year_month={day // 100}" for _, day in order} == {month.name}
 
 
-def test_a_year_of_the_stored_warehouse_reads_only_its_months(spark, awkward_dir, warehouse):
-    star = warehouse.star()
-    plan = plan_of(star.for_year(2025).fact_transactions)
-    assert "PartitionFilters: [isnotnull(year_month" in plan
+def test_a_date_range_reads_only_the_months_it_touches(spark, warehouse, tmp_path):
+    star = warehouse.star().export(str(tmp_path))
+    expected = bag(star.fact_transactions.where("date_id BETWEEN 20241215 AND 20250110"))
+    for path in (tmp_path / "fact_transactions").glob("*/*.parquet"):
+        if path.parent.name not in ("year_month=202412", "year_month=202501"):
+            path.write_text("corrupted for the test, so that reading it would fail")
+    selected = star.between(date(2024, 12, 15), date(2025, 1, 10))
+    assert expected and bag(selected.fact_transactions) == expected
+
+
+def test_the_stored_warehouse_gives_the_same_dashboard(spark, awkward_dir, warehouse):
     expected = stated(dashboard.dashboard_year_page, awkward_dir)
-    assert bag(dashboard.page(spark, star, 2025)) == bag(expected)
+    assert bag(dashboard.page(spark, warehouse.star(), 2025)) == bag(expected)
 
 
 def test_published_kpis_have_their_rows_in_order(spark, awkward_dir, warehouse, tmp_path):
@@ -88,7 +98,7 @@ def test_a_reload_clears_months_that_its_catalog_never_knew(spark, warehouse, tm
     Warehouse(spark, str(tmp_path), "first_load").load(warehouse.tables())
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    fewer = Warehouse(session, warehouse.folder).star().for_year(2024)
+    fewer = in_year(Warehouse(session, warehouse.folder).star(), 2024)
     reloaded = Warehouse(session, str(tmp_path), "second_load")
     reloaded.load(fewer.tables())
     assert len(list((tmp_path / "fact_transactions").glob("year_month=*"))) == 12
@@ -111,15 +121,15 @@ def test_staging_that_stopped_is_not_loaded_until_it_has_run_again(
     assert outputs.read()["fact_transactions"].count() == 1
 
 
-def test_a_stale_copy_differs_exactly_where_late_facts_matter(spark, awkward_dir):
-    stale = database(awkward_dir)
-    for table in ("raw_transactions", "raw_loan_applications"):
-        stale.sql(f"CREATE TABLE {table}_then AS FROM {table} WHERE posted_at < '2026-01-01'")
-        stale.sql(f"DROP VIEW {table}; ALTER TABLE {table}_then RENAME TO {table}")
+def test_a_stale_copy_differs_exactly_where_late_facts_matter(spark, awkward_dir, source):
+    tables = awkward_bank.tables()
+    for name in ("raw_transactions", "raw_loan_applications"):
+        tables[name] = [row for row in tables[name] if row["posted_at"].year < 2026]
+    stale_dir = source(**tables)
     expected = []
     for name in KPIS:
         rows = set(stated(jobs()[name], awkward_dir))
-        old = set(stale.sql(sql_of(jobs()[name])).fetchall())
+        old = set(stated(jobs()[name], stale_dir))
         expected += [
             ("full", name, len(rows), len(rows), 0, 0, True),
             ("stale", name, len(rows), len(old), len(rows - old), len(old - rows), rows == old),
