@@ -1,4 +1,4 @@
-"""Finding the package's jobs, and the plain SQL that states their results.
+"""Finding the warehouse's jobs, and the plain SQL that states their results.
 
 A job is a public function whose first two parameters are ``spark`` and ``source_dir``.
 """
@@ -7,31 +7,49 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import starmart
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "analytics",
+    "extracts",
+    "incremental",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+    "synthetic",
+)
+
 
 @cache
 def jobs() -> dict[str, Job]:
     """All jobs by name."""
     found = {}
-    for entry in pkgutil.walk_packages(starmart.__path__, f"{starmart.__name__}."):
-        module = importlib.import_module(entry.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_public = function.__module__ == entry.name and not name.startswith("_")
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
             parameters = list(inspect.signature(function).parameters)
             if is_public and parameters[:2] == ["spark", "source_dir"]:
                 found[name] = function
     return found
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(entry.name)
+
+
 def sql_of(job: Job) -> str | None:
     """DuckDB SQL over the raw tables that gives the job's result; None where SQL can't state it.
 
