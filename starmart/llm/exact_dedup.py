@@ -4,11 +4,11 @@ Sampled splitters cut the normalised texts into even ranges, Spark's external so
 side by side, and each is compared in full with its neighbour. A splitter is a text's leading bytes,
 its digest and its id. That keeps the sample small however long the texts are, and lets a splitter
 fall inside a large group of copies. Runs that a boundary has cut are joined again by comparing one
-whole text from each.
+whole text from each. The corpus is shuffled once.
 """
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import documents
 from starmart.llm.tasks import map_batches, store, type_of
 from starmart.operators.joins import balanced_join
 
 Keep = Literal["smallest", "largest"]
 Normaliser = Callable[[Column], Column]
 
-_SPLITTER_BYTES = 16
+_SPLITTER_BYTES = 32
 _ID_ORDER = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}
 
 
@@ -46,26 +45,14 @@ def duplicate_groups(
     or the largest id. A null id is kept only if the group has no other. Null and empty texts form
     one group. Other columns are not read, and no rows give no rows.
     """
-    groups = _sorted_groups(docs, normalise, keep)
-    digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return groups.select("key.doc_id", "keep_id", "group_size", "kept", digest)
-
-
-def drop_duplicates(
-    docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest"
-) -> DataFrame:
-    """The rows that ``duplicate_groups`` keeps, with all their columns unchanged."""
-    return documents.keep_documents(docs, _sorted_groups(docs, normalise, keep).where("kept"))
-
-
-def _sorted_groups(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
-    ordered = _sort_by_content(docs, normalise, keep)
+    ordered = _sort_by_content(docs.select("doc_id", "text"), normalise, keep)
+    ordered = ordered.select("row.doc_id", "digest", "position", "content")
+    id_type = type_of(docs, "doc_id")
     schema = (
-        f"key {type_of(ordered, 'key')}, digest binary, position long, "
-        f"keep_id {type_of(docs, 'doc_id')}, keep_position long, group_size long, "
-        "at_edge boolean, content binary"
+        f"doc_id {id_type}, digest binary, position long, keep_id {id_type}, keep_position long, "
+        "group_size long, at_edge boolean, content binary"
     )
-    runs = store(map_batches(ordered, _compare_neighbours, schema), "runs")
+    runs = store(map_batches(ordered, _describe_runs, schema), "runs")
 
     cut = runs.where("at_edge")
     joined = (
@@ -78,45 +65,87 @@ def _sorted_groups(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFr
         )
     )
     totals = store(joined.drop("content"), "joined-runs")
-    mended = balanced_join(cut.select("key", "digest", "position"), totals, "digest")
-    rows = mended.unionByName(runs.where(~F.col("at_edge")).select(*mended.columns))
-    return rows.withColumn("kept", F.col("position") == F.col("keep_position"))
+    mended = balanced_join(cut.select("doc_id", "digest", "position"), totals, "digest")
+    return mended.unionByName(runs.where(~F.col("at_edge")).select(*mended.columns)).select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        (F.col("position") == F.col("keep_position")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def drop_duplicates(
+    docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest"
+) -> DataFrame:
+    """The rows that ``duplicate_groups`` keeps, with all their columns unchanged."""
+    ordered = _sort_by_content(docs, normalise, keep).drop("digest")
+    schema = ordered.select("row", "position", F.lit(True).alias("at_edge")).schema
+    leaders = store(map_batches(ordered, _keep_leaders, schema), "leaders")
+    rejoined = (
+        leaders.where("at_edge")
+        .groupBy(_content(normalise))
+        .agg(F.min_by("row", "position").alias("row"))
+    )
+    return leaders.where(~F.col("at_edge")).select("row.*").union(rejoined.select("row.*"))
+
+
+def _content(normalise: Normaliser) -> Column:
+    return normalise(F.coalesce("row.text", F.lit(""))).cast("binary")
 
 
 def _sort_by_content(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
-    """The normalised texts in order, with the one to keep at the head of its equals."""
+    """Each whole ``row`` in order of content, with the one to keep at the head of its equals."""
     if keep not in _ID_ORDER:
         raise ValueError(f"keep must be one of {tuple(_ID_ORDER)}, not {keep!r}")
-    by_id = _ID_ORDER[keep]("key.doc_id")
-    content = normalise(documents.text_bytes().cast("string")).cast("binary")
+    by_id, content = _ID_ORDER[keep]("row.doc_id"), _content(normalise)
+    position = F.monotonically_increasing_id()
     return (
-        docs.select(documents.document_key().alias("key"), content.alias("content"))
-        .withColumn("head", F.substring("content", 1, _SPLITTER_BYTES))
-        .withColumn("digest", F.unhex(F.sha2("content", 256)))
+        docs.select(F.struct("*").alias("row"))
+        .withColumn("head", F.substring(content, 1, _SPLITTER_BYTES))
+        .withColumn("digest", F.unhex(F.sha2(content, 256)))
         .withColumn("origin", F.spark_partition_id())
         .repartitionByRange("head", "digest", by_id, "origin")
-        .sortWithinPartitions("head", "digest", "content", by_id, "key")
-        .select("key", "digest", "content", F.monotonically_increasing_id().alias("position"))
+        .sortWithinPartitions("head", "digest", content, by_id, "row.text", "origin")
+        .select("row", "digest", position.alias("position"), content.alias("content"))
     )
 
 
-def _compare_neighbours(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Describe each row's run. The first and the last run may go on in another batch."""
-    content = batch["content"]
-    leads = np.ones(len(batch), bool)
-    leads[1:] = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
-    run = np.cumsum(leads) - 1
-    leader = np.flatnonzero(leads)[run]
-    at_edge = (run == 0) | (run == run[-1])
+class _Runs(NamedTuple):
+    """The runs of equal texts in a batch. The first and the last may go on in another batch."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    at_edge: np.ndarray
+
+
+def _compare_neighbours(content: pa.Array) -> _Runs:
+    differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.append(True, differs))
+    at_edge = (starts == 0) | (starts == starts[-1])
+    return _Runs(starts, np.diff(starts, append=len(content)), at_edge)
+
+
+def _keep_leaders(batch: pa.RecordBatch) -> pa.RecordBatch:
+    runs = _compare_neighbours(batch["content"])
+    leaders = batch.drop_columns("content").take(runs.starts)
+    return leaders.append_column("at_edge", pa.array(runs.at_edge))
+
+
+def _describe_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each row with its run's leader and size. Only the leader of an edge run keeps its text."""
+    runs = _compare_neighbours(batch["content"])
+    leader, group_size, at_edge = (np.repeat(field, runs.sizes) for field in runs)
+    is_needed = at_edge & (leader == np.arange(len(batch)))
     return pa.record_batch(
         {
-            "key": batch["key"],
+            "doc_id": batch["doc_id"],
             "digest": batch["digest"],
             "position": batch["position"],
-            "keep_id": batch["key"].field("doc_id").take(leader),
+            "keep_id": batch["doc_id"].take(leader),
             "keep_position": batch["position"].take(leader),
-            "group_size": np.bincount(run)[run],
+            "group_size": group_size,
             "at_edge": at_edge,
-            "content": content.take(pa.array(leader, mask=~(at_edge & leads))),
+            "content": batch["content"].take(pa.array(leader, mask=~is_needed)),
         }
     )
