@@ -17,6 +17,7 @@ from starmart.llm.ball_tree import NO_SCORE, Ball, Search
 from starmart.llm.tasks import prepare, store
 
 _WAVE_GROWTH = 8
+_LEAST_SHARD_ROWS = 1000
 _HIT = "query long, query_id long, vec_id long, score long"
 
 
@@ -48,7 +49,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     prepare(vectors.sparkSession)
-    points, shards = _dealt(vectors, shard_rows, "shard")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    points, shards = _dealt(vectors, shard_rows, "shard", wanted=cores)
     asked, blocks = _dealt(queries, block_rows, "block")
     asked = asked.withColumnsRenamed({"row": "query", "vec_id": "query_id"})
     ranking = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
@@ -68,8 +70,11 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, size: int, group: str) -> tuple[DataFrame, int]:
-    """The usable rows, numbered and spread over groups of about ``size``; and how many groups."""
+def _dealt(rows: DataFrame, size: int, group: str, wanted: int = 1) -> tuple[DataFrame, int]:
+    """The usable rows, numbered and spread over groups of about ``size``; and how many groups.
+
+    Groups are made smaller if that gives the ``wanted`` number, but not too small for a tree.
+    """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = rows.where(F.col("vec_id").isNotNull() & (squares < float(2**62))).select(
         F.monotonically_increasing_id().alias("row"),
@@ -77,7 +82,8 @@ def _dealt(rows: DataFrame, size: int, group: str) -> tuple[DataFrame, int]:
         F.col("vector").cast("array<long>"),
     )
     stored = store(usable, "vectors")
-    groups = -(-stored.count() // size)
+    count = stored.count()
+    groups = max(-(-count // size), min(wanted, count // _LEAST_SHARD_ROWS))
     return stored.withColumn(group, F.pmod(F.hash("row"), F.lit(max(groups, 1)))), groups
 
 
