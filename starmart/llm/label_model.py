@@ -20,6 +20,8 @@ UNLABELLED_WEIGHT = 10
 SILENT_BELIEF = 0.01
 # Two voters are joined only from this correlation within a class.
 MIN_CORRELATION = 0.25
+# No voter is counted on to fire more often. Silence proves little, as a text may just be short.
+MAX_FIRING = 0.85
 
 _ECHO_CORRELATION = 0.8
 _ITERATIONS = 40
@@ -89,8 +91,8 @@ class LabelModel:
             (mass @ (votes & given) + _SMOOTHING * rates) / (mass @ given + _SMOOTHING)
             for given in (~follows, follows)
         ]
-        prior = float(totals[1, 0] / totals.sum())
-        return cls(prior, fired[1] / fired.sum(axis=0), correlations, parents, np.stack(firing, 1))
+        prior, precisions = float(totals[1, 0] / totals.sum()), fired[1] / fired.sum(axis=0)
+        return cls(prior, precisions, correlations, parents, np.stack(firing, 1).clip(0, MAX_FIRING))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of votes."""

@@ -2,30 +2,43 @@
 
 A term is a word in lower case, or a stem such as ``idiot*``, which stands for every longer word
 that begins so. Stems carry a lexicon over to inflections that no example showed.
+
+Some terms are telling wherever they stand. Others turn up in any long text, and are telling only
+where they are *dense*: repeated, and a fair share of the words.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.dtypes import StringDType
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import flat_bytes, lists_of, starts_run, strings_of
 from starmart.llm.tasks import map_batches, per_batch
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+DENSE_HITS, DENSE_SHARE = 2, 1 / 400
 MIN_PRECISION = 0.8
-# A term's positive examples must be this unlikely by chance, in nats.
-MIN_EVIDENCE = 10.0
+# Each example brings about so many terms to test, and none of them should pass by chance.
+TERMS_PER_EXAMPLE = 300
 MAX_CANDIDATES = 20_000
 MAX_LEXICON_TERMS = 200
 
 _FOLDING = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
 
+class Lexicon(NamedTuple):
+    """Terms that mark a text where any of them stands or, if ``dense``, where together they are."""
+
+    terms: tuple[str, ...]
+    dense: bool = False
+
+
 class Words:
     """The words of a batch of texts: each ``text`` number has the ``word`` at the same place."""
 
@@ -35,6 +48,7 @@ class Words:
         words = split.flatten().dictionary_encode()
         self.text = split.value_parent_indices().to_numpy()
         self.word = words.indices.to_numpy()
+        self._sizes = np.bincount(self.text, minlength=len(texts))
         self._distinct = pc.utf8_lower(words.dictionary)
 
     def forms(self) -> Iterator[pa.Array]:
@@ -47,11 +61,16 @@ class Words:
             yield pc.if_else(pc.greater(lengths, length), starred, None)
 
     def find(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a text's number and the number of a term that it holds, repeats included."""
+        """Pairs of a word's place and the number of a term that stands for it."""
         found = np.stack([pc.index_in(form, terms).fill_null(-1) for form in self.forms()])
-        hits = np.flatnonzero((found >= 0).any(axis=0)[self.word])
-        numbers = found[:, self.word[hits]]
-        return self.text[hits][np.nonzero(numbers >= 0)[1]], numbers[numbers >= 0]
+        places = np.flatnonzero((found >= 0).any(axis=0)[self.word])
+        numbers = found[:, self.word[places]]
+        return places[np.nonzero(numbers >= 0)[1]], numbers[numbers >= 0]
+
+    def tally(self, places: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each text and kind that the words at these places make, and whether it is dense there."""
+        texts, kinds, hits = count_pairs(self.text[places], kinds)
+        return texts, kinds, hits >= np.maximum(DENSE_HITS, DENSE_SHARE * self._sizes[texts])
 
 
 def _without_punctuation(data: np.ndarray) -> np.ndarray:
@@ -64,42 +83,48 @@ def _without_punctuation(data: np.ndarray) -> np.ndarray:
     return folded
 
 
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of two arrays of small natural numbers, in order."""
+def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different pairs of two arrays of small natural numbers, in order, and their counts."""
     pairs = np.sort(first.astype(np.int64) << 32 | second)
-    pairs = pairs[starts_run(pairs)]
-    return pairs >> 32, pairs.astype(np.int32)
+    starts = np.flatnonzero(starts_run(pairs))
+    return pairs[starts] >> 32, pairs[starts].astype(np.int32), np.diff(starts, append=len(pairs))
 
 
 def sets_by_text(count: int, texts: np.ndarray, members: np.ndarray) -> pa.ListArray:
     """For each of ``count`` texts, the sorted, distinct members that it is paired with."""
-    texts, members = distinct_pairs(texts, members)
+    texts, members, _ = count_pairs(texts, members)
     return lists_of(members, np.searchsorted(texts, np.arange(count + 1)))
 
 
-def learn_lexicons(examples: DataFrame, count: int) -> list[list[str]]:
-    """Up to ``count`` disjoint lexicons that each explain the positive rows of ``text``, ``label``.
+def learn_lexicons(examples: DataFrame, count: int) -> list[Lexicon]:
+    """Up to ``count`` lexicons of either kind, from a bounded table of ``text``, ``label``.
 
-    Each is a greedy cover: a term joins only for what it adds to the terms before it. That keeps
-    out the many rare words that merely stand in the same positive documents.
+    Each is a greedy cover of the positive rows: a term joins only for what it adds to the terms
+    before it. That keeps out the many rare words that merely stand in the same documents. No word
+    falls under two lexicons of a kind.
     """
-    rate = examples.agg(F.avg("label")).first()[0]
-    if rate is None or not 0 < rate < 1:
+    size, rate = examples.agg(F.count("*"), F.avg("label")).first()
+    if not size or not 0 < rate < 1:
         return []
-    candidates = _candidates(examples, rate)
-    if not len(candidates):
+    bar = float(np.log(size * TERMS_PER_EXAMPLE))
+    candidates = _candidates(examples, rate, bar)
+    if not candidates:
         return []
-    holding = per_batch(examples.sparkSession, partial(_terms_held, candidates), "array<int>")
-    table = examples.select(holding("text").alias("terms"), "label").toArrow()
-    held = table["terms"].combine_chunks()
-    example, term = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+    holding = per_batch(examples.sparkSession, partial(_candidates_held, candidates), "array<int>")
+    table = examples.select(holding("text").alias("held"), "label").toArrow()
+    held = table["held"].combine_chunks()
+    example, candidate = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
     positive = table["label"].to_numpy()[example] == 1
 
-    lexicons = []
-    while len(lexicons) < count and (chosen := _greedy_cover(example, term, positive, rate)):
-        lexicons.append(candidates.take(chosen).to_pylist())
-        free = ~np.isin(term, chosen)
-        example, term, positive = example[free], term[free], positive[free]
+    lexicons, roots = [], np.array([row.term.rstrip("*") for row in candidates], StringDType())
+    for dense in (False, True):
+        unused = np.array([row.dense == dense for row in candidates])
+        for _ in range(count):
+            free = unused[candidate]
+            if chosen := _greedy_cover(example[free], candidate[free], positive[free], rate, bar):
+                lexicons.append(Lexicon(tuple(candidates[at].term for at in chosen), dense))
+            for root in roots[chosen]:
+                unused &= ~np.strings.startswith(roots, root) & ~np.strings.startswith(root, roots)
     return lexicons
 
 
@@ -110,48 +135,64 @@ def _evidence(positives, negatives, rate: float):
     return positives * float(for_it) + negatives * float(against)
 
 
-def _candidates(examples: DataFrame, rate: float) -> pa.Array:
-    """The precise terms with enough evidence, the strongest first."""
-    counted = map_batches(examples, _count_terms, "term string, positives long, negatives long")
+def _candidates(examples: DataFrame, rate: float, bar: float) -> list[Row]:
+    """Each ``term`` that is precise and well attested, as such or if ``dense``; strongest first."""
+    schema = "term string, dense boolean, positives long, negatives long"
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    strongest = (
-        counted.groupBy("term")
+    return (
+        map_batches(examples, _count_terms, schema)
+        .groupBy("term", "dense")
         .agg(
             _evidence(positives, negatives, rate).alias("evidence"),
             (positives / (positives + negatives)).alias("precision"),
         )
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") >= MIN_PRECISION))
-        .orderBy(F.desc("evidence"), F.length("term").desc(), "term")
-        .limit(MAX_CANDIDATES)
+        .where((F.col("evidence") >= bar) & (F.col("precision") >= MIN_PRECISION))
+        .orderBy(F.desc("evidence"), F.desc("term"), "dense")
+        .take(MAX_CANDIDATES)
     )
-    return pa.array([row.term for row in strongest.collect()], pa.string())
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     words, labels = Words(batch["text"]), batch["label"].to_numpy()
-    text, word = distinct_pairs(words.text, words.word)
     counts = []
     for form in words.forms():
         form = form.dictionary_encode()
-        numbers = form.indices.fill_null(-1).to_numpy()[word]
-        holders, terms = distinct_pairs(text[numbers >= 0], numbers[numbers >= 0])
-        table = np.bincount(2 * terms + labels[holders], minlength=2 * len(form.dictionary))
-        columns = {"term": form.dictionary, "positives": table[1::2], "negatives": table[::2]}
-        counts.append(pa.record_batch(columns))
+        numbers = form.indices.fill_null(-1).to_numpy()[words.word]
+        places = np.flatnonzero(numbers >= 0)
+        texts, terms, is_dense = words.tally(places, numbers[places])
+        for dense, counted in ((False, slice(None)), (True, is_dense)):
+            holders = np.bincount(terms[counted])
+            seen = np.flatnonzero(holders)
+            positives = np.bincount(terms[counted], labels[texts[counted]])[seen].astype(np.int64)
+            columns = {
+                "term": form.dictionary.take(seen),
+                "dense": np.full(len(seen), dense),
+                "positives": positives,
+                "negatives": holders[seen] - positives,
+            }
+            counts.append(pa.record_batch(columns))
     return pa.concat_batches(counts)
 
 
-def _terms_held(terms: pa.Array, texts: pa.Array) -> pa.ListArray:
-    return sets_by_text(len(texts), *Words(texts).find(terms))
+def _candidates_held(candidates: list[Row], texts: pa.Array) -> pa.ListArray:
+    terms = pa.array([row.term for row in candidates]).dictionary_encode()
+    numbers = np.full((2, len(terms.dictionary)), -1)
+    numbers[[int(row.dense) for row in candidates], terms.indices] = np.arange(len(candidates))
+
+    words = Words(texts)
+    holders, held, is_dense = words.tally(*words.find(terms.dictionary))
+    holders = np.concatenate([holders, holders[is_dense]])
+    held = np.concatenate([numbers[0, held], numbers[1, held[is_dense]]])
+    return sets_by_text(len(texts), holders[held >= 0], held[held >= 0])
 
 
 def _greedy_cover(
-    example: np.ndarray, term: np.ndarray, positive: np.ndarray, rate: float
+    example: np.ndarray, term: np.ndarray, positive: np.ndarray, rate: float, bar: float
 ) -> list[int]:
     chosen = []
     while len(term) and len(chosen) < MAX_LEXICON_TERMS:
         gains = _evidence(np.bincount(term, positive), np.bincount(term, ~positive), rate)
-        if gains.max() < MIN_EVIDENCE:
+        if gains.max() < bar:
             break
         chosen.append(int(gains.argmax()))
         left = ~(positive & np.isin(example, example[term == chosen[-1]]))

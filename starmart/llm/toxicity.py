@@ -17,19 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import documents
 from starmart.llm.label_model import SILENT_BELIEF, LabelModel, sigmoid
 from starmart.llm.tasks import per_batch, store
-from starmart.llm.terms import learn_lexicons
+from starmart.llm.terms import Lexicon, learn_lexicons
 from starmart.llm.toxicity_voters import VOTERS, Panel, Voter
 
 THRESHOLD = 0.5
-LEARNED_LEXICONS = 6
+LEARNED_LEXICONS = 3
 
 _LEARNED_BELIEF = 0.9
+_SENTENCE_CHARS = 40
 _PENALTY = 0.1
 _STEPS = 500
 
@@ -78,9 +79,7 @@ def train_toxicity(
     With no labels the built-in voters decide alone. With no documents, nothing scores as toxic.
     """
     examples = _labelled_texts(docs, labels, max_labelled)
-    lexicons = learn_lexicons(examples, LEARNED_LEXICONS)
-    learned = [Voter(f"learned_{n}", _LEARNED_BELIEF, terms) for n, terms in enumerate(lexicons, 1)]
-    panel = Panel([*learned, *voters])
+    panel = Panel([*_learned_voters(examples), *voters])
 
     read = per_batch(docs.sparkSession, panel.features, "array<int>")
     texts = docs.select(documents.text().alias("text"))
@@ -99,7 +98,10 @@ def train_toxicity(
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame | None, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows of ``text_hash``, ``text`` and ``label``."""
+    """At most ``limit`` rows of ``label``, ``text`` and ``text_hash``.
+
+    One text stands for its copies and near copies, or its rare words would seem well attested.
+    """
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     chosen = (
@@ -115,8 +117,23 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame | None, limit: int) -> Da
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
-    distinct = one_per_id.groupBy("text").agg(F.max("label").alias("label"))
-    return store(distinct.withColumn("text_hash", F.xxhash64("text")), "labelled")
+    families = one_per_id.groupBy(_least_sentence_hash())
+    picked = families.agg(F.max(F.struct("label", "text")).alias("example")).select("example.*")
+    return store(picked.withColumn("text_hash", F.xxhash64("text")), "labelled")
+
+
+def _least_sentence_hash() -> Column:
+    sentences = F.filter(F.split("text", r"\."), lambda part: F.length(part) >= _SENTENCE_CHARS)
+    hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+    return F.coalesce(F.array_min(hashes), F.xxhash64("text"))
+
+
+def _learned_voters(examples: DataFrame) -> list[Voter]:
+    """A voter for each learned lexicon, and one that adds up the hits of them all."""
+    lexicons = learn_lexicons(examples, LEARNED_LEXICONS)
+    if pooled := sorted({term for lexicon in lexicons for term in lexicon.terms}):
+        lexicons.append(Lexicon(tuple(pooled), dense=True))
+    return [Voter(f"learned_{n}", _LEARNED_BELIEF, *own) for n, own in enumerate(lexicons, 1)]
 
 
 def _fit_label_model(readings: DataFrame, panel: Panel) -> tuple[LabelModel, int]:

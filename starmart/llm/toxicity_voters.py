@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.terms import Words, sets_by_text
+from starmart.llm.terms import Words, count_pairs, sets_by_text
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on any of its ``terms``, or on a match of its RE2 ``pattern``.
+    """Fires on a match of its RE2 ``pattern``, or on its ``terms``: any, or a ``dense`` share.
 
     ``belief`` is a first guess at the share of toxic texts among those it fires on. Below one half
     it votes for clean. The label model replaces the guess by what the corpus shows.
@@ -21,6 +21,7 @@ class Voter:
     name: str
     belief: float
     terms: Sequence[str] = ()
+    dense: bool = False
     pattern: str | None = None
 
 
@@ -65,15 +66,20 @@ class Panel:
         terms = sorted({term for voter in voters for term in voter.terms})
         self.names = [*(voter.name for voter in voters), *terms]
         self._terms = pa.array(terms, pa.string())
+        self._needs_density = np.array([voter.dense for voter in voters], bool)
         self._lists_term = np.zeros((len(terms), len(voters)), bool)
         for number, voter in enumerate(voters):
             self._lists_term[[terms.index(term) for term in voter.terms], number] = True
 
     def features(self, texts: pa.Array) -> pa.ListArray:
         """The sorted features of each text."""
-        holders, terms = Words(texts).find(self._terms)
+        words = Words(texts)
+        places, terms = words.find(self._terms)
         hit, voters = np.nonzero(self._lists_term[terms])
-        rows, features = [holders, holders[hit]], [len(self.voters) + terms, voters]
+        readers, voters, is_dense = words.tally(*count_pairs(places[hit], voters)[:2])
+        fires = is_dense | ~self._needs_density[voters]
+        rows = [words.text[places], readers[fires]]
+        features = [len(self.voters) + terms, voters[fires]]
         for number, voter in enumerate(self.voters):
             if voter.pattern:
                 rows.append(np.flatnonzero(pc.match_substring_regex(texts, voter.pattern)))
