@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup, packing, queries, secret_scan, simhash, toxicity
 from starmart.llm.tasks import store
-from starmart.llm.word_cache import vocabulary_path
+from starmart.llm.vocabularies import BYTE_BPE, vocabulary_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    tokenizer = vocabulary_path(queries.BYTE_BPE)
+    tokenizer = vocabulary_path(BYTE_BPE)
     return packing.pieces_of(packing.pack_documents(docs, tokenizer, queries.END_OF_DOCUMENT))
 
 

@@ -19,11 +19,9 @@ from starmart.llm import (
     toxicity,
     vector_search,
 )
-from starmart.llm.word_cache import vocabulary_path
+from starmart.llm.vocabularies import BYTE_BPE, PIECE_BPE, vocabulary_path
 from starmart.sources.parquet import source_path
 
-BYTE_BPE = "byte_bpe_50k.json"
-PIECE_BPE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 0
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -111,9 +109,8 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, end id included, and the text that they decode to."""
-    model = vocabulary_path(PIECE_BPE)
-    encoded = sentence_pieces.encode(read_table(spark, source_dir, "documents"), model)
-    return sentence_pieces.decode(encoded, model).select(
+    docs = read_table(spark, source_dir, "documents")
+    return sentence_pieces.round_trip(docs, vocabulary_path(PIECE_BPE)).select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

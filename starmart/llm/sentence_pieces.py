@@ -19,6 +19,7 @@ from starmart.llm.word_cache import WordCache
 _SPACE_MARK = "▁"
 # Shows up a model that normalises text, drops spaces or doesn't segment by merges.
 _PROBE = "  Ｗide ﬁgures,\tunsurprisingly  12 ½ \U0001f9ec antidisestablishment "
+_ROUND_TRIP = "struct<ids: array<int>, decoded: string>"
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -47,6 +48,23 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", to_text("ids"))
 
 
+def round_trip(
+    docs: DataFrame, model_path: str, add_start: bool = False, add_end: bool = True
+) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, in a single pass.
+
+    If the two are chained and both columns are used, Spark encodes every text twice.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = model.value.encode(texts, add_start, add_end)
+        return pa.StructArray.from_arrays([ids, model.value.decode(ids)], ["ids", "decoded"])
+
+    both = per_batch(docs.sparkSession, there_and_back, _ROUND_TRIP)(documents.text())
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
 class PieceModel:
     """A BPE model with byte fallback that leaves text as it is, but for a leading space."""
 

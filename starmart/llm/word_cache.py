@@ -1,6 +1,5 @@
 """Tokenising texts one distinct word at a time."""
 
-import os
 from collections.abc import Callable
 
 import numpy as np
@@ -10,11 +9,6 @@ import pyarrow.compute as pc
 from starmart.llm.arrays import flat_bytes, list_offsets, lists_of, strings_of
 
 
-def vocabulary_path(name: str) -> str:
-    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 class WordCache:
     """Remembers the ids of a bounded number of words, so that only new words are tokenised.
 

@@ -3,8 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.llm.queries import BYTE_BPE, PIECE_BPE
-from starmart.llm.word_cache import vocabulary_path
+from starmart.llm.vocabularies import BYTE_BPE, PIECE_BPE, vocabulary_path
 from tests.llm.corpora import awkward_rows, documents_of
 
 

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from starmart.llm import packing, queries
 from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.packing import Piece
-from starmart.llm.word_cache import WordCache, vocabulary_path
+from starmart.llm.vocabularies import vocabulary_path
+from starmart.llm.word_cache import WordCache
 from tests.llm.corpora import awkward_rows
 from tests.llm.packed import assert_packs
 from tests.support import bag
