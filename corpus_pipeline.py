@@ -5,7 +5,6 @@ Parquet to the shared folder, so a lost executor never costs more than part of o
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup, packing, queries, secret_scan, simhash, toxicity
 from starmart.llm.tasks import store

@@ -92,7 +92,8 @@ class LabelModel:
             for given in (~follows, follows)
         ]
         prior, precisions = float(totals[1, 0] / totals.sum()), fired[1] / fired.sum(axis=0)
-        return cls(prior, precisions, correlations, parents, np.stack(firing, 1).clip(0, MAX_FIRING))
+        firing = np.minimum(np.stack(firing, 1), MAX_FIRING)
+        return cls(prior, precisions, correlations, parents, firing)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of votes."""

@@ -29,12 +29,13 @@ from starmart.llm import documents
 from starmart.llm.arrays import list_offsets, lists_of, offsets_of, owners, strings_of
 from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.tasks import map_partitions, type_of
+from starmart.operators.joins import estimated_bytes
 
 TIERS = (128, 256, 512, 1024)
 POOL_TOKENS = 3_000_000
 
-# A task gets enough text to pack well, and no more than it can sort in memory.
-_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 4 << 20, 256 << 20
+# A task gets at least enough text to pack well.
+_LEAST_TASK_BYTES = 2 << 20
 
 
 class Piece(NamedTuple):
@@ -114,9 +115,8 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 def _mixed(docs: DataFrame) -> DataFrame:
     """The documents in even tasks, each in an order that looks random and is repeatable."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(usual, size // _LEAST_TASK_BYTES), size // _MOST_TASK_BYTES + 1)
+    tasks = min(usual, estimated_bytes(docs) // _LEAST_TASK_BYTES + 1)
     rows = docs.select("doc_id", documents.text().alias("text")).repartition(tasks)
     return rows.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
 

@@ -91,7 +91,8 @@ def test_awkward_rows_without_any_labels(small_batches):
     model = toxicity.train_toxicity(docs)
     scored, kept = model.score(docs), model.drop_toxic(docs)
     expected = [(doc_id, doc_id == 50, True) for doc_id, _ in awkward_rows() + abusive]
-    assert bag(scored.selectExpr("doc_id", "score >= 0.5", "score BETWEEN 0 AND 1")) == bag(expected)
+    verdicts = scored.selectExpr("doc_id", "score >= 0.5", "score BETWEEN 0 AND 1")
+    assert bag(verdicts) == bag(expected)
     assert bag(kept.select("doc_id", "text")) == bag(awkward_rows())
     assert passes_through(scored, "score") and passes_through(kept)
 
