@@ -9,11 +9,12 @@ from starmart.functions.dates import month_index, month_start, start_of
 from starmart.operators.calendar import running_levels
 from starmart.operators.dedup import last_per_key
 from starmart.operators.history import join_as_of, keep_changes
-from starmart.operators.joins import balanced_join
+from starmart.operators.joins import balanced_join, sample_of
 from starmart.operators.ordering import previous
 from starmart.plans import entities
 from starmart.plans.entities import RECORD_ORDER
 from starmart.schemas import POSTED_AT
+from starmart.scratch import materialize
 from starmart.sources.raw import RawSources
 
 PREVIOUS_REFRESH = date(2025, 1, 1)
@@ -23,20 +24,18 @@ FEED_ATTRIBUTES = ("segment", "city", "province")
 def transactions_with_history(raw: RawSources) -> DataFrame:
     """Each booked transaction, once, with its customer's segment and province on its date."""
     rows = raw.transactions.select("transaction_id", "account_id", "txn_date")
-    owned = balanced_join(rows, entities.account_owners(raw), "account_id")
+    owners, drawn = materialize(entities.account_owners(raw), "owners"), sample_of(rows)
+    owned = balanced_join(rows.distinct(), owners, "account_id", sample=drawn)
+    sample = materialize(balanced_join(drawn, owners, "account_id", sample=drawn), "sample")
     records = raw.customers.select("customer_id", *RECORD_ORDER, "segment", "province")
-    return (
-        join_as_of(owned, records, "customer_id", "txn_date", RECORD_ORDER)
-        .select(
-            "transaction_id",
-            "txn_date",
-            "customer_id",
-            F.col("then.record_date").alias("effective_date"),
-            F.col("then.segment").alias("segment_then"),
-            F.col("then.province").alias("province_then"),
-            F.col("now.segment").alias("segment_now"),
-        )
-        .distinct()
+    return join_as_of(owned, records, "customer_id", "txn_date", RECORD_ORDER, sample).select(
+        "transaction_id",
+        "txn_date",
+        "customer_id",
+        F.col("then.record_date").alias("effective_date"),
+        F.col("then.segment").alias("segment_then"),
+        F.col("then.province").alias("province_then"),
+        F.col("now.segment").alias("segment_now"),
     )
 
 

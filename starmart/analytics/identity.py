@@ -56,7 +56,9 @@ def duplicate_pairs(records: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     return (
         near.union(shared)
         .join(tiles.toDF("b", "tile_b"), "b")
-        .join(members.toDF("a", "tile_a", "id_a", "dob"), "a")
+        .join(tiles.toDF("a", "tile_a"), "a")
+        .repartition(tasks, "a", "tile_a")
+        .join(members.toDF("a", "tile_a", "id_a", "dob"), ["a", "tile_a"])
         .repartition(tasks, "b", "tile_b")
         .join(members.drop("dob").toDF("b", "tile_b", "id_b"), ["b", "tile_b"])
         .where((F.col("edits") == 1) | (first < second))

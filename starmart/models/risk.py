@@ -11,7 +11,8 @@ from starmart.models.logistic import Features, indicators, magnitude
 from starmart.operators.history import join_as_of
 from starmart.operators.joins import balanced_join
 from starmart.plans import entities
-from starmart.schemas import CHANNELS, SEGMENTS, TRANSACTION_TYPES
+from starmart.schemas import CHANNELS, POSTED_AT, SEGMENTS, TRANSACTION_TYPES
+from starmart.scratch import materialize
 from starmart.sources.raw import RawSources
 
 SCORE_FROM = date(2025, 1, 1)
@@ -63,7 +64,9 @@ def default_scores(raw: RawSources, score_from: date = SCORE_FROM) -> DataFrame:
     """Learn from the approved loans applied for before ``score_from``, and score each later one."""
     order = entities.RECORD_ORDER
     records = raw.customers.select("customer_id", *order, "dob", "segment")
-    loans = join_as_of(raw.loans.where("approved"), records, "customer_id", "app_date", order)
+    approved = raw.loans.where("approved").drop("branch_id", "product_id", POSTED_AT)
+    loans = join_as_of(approved, records, "customer_id", "app_date", order).drop("now")
+    loans = materialize(loans, "applicants")
     is_past = F.col("app_date") < score_from
     features = default_features()
     scorecard = logistic.fit(loans.where(is_past), features, F.col("defaulted"))

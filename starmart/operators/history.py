@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
 from starmart.operators.dedup import last_per_key
-from starmart.operators.joins import balanced_join
+from starmart.operators.joins import balanced_join, sample_of
 from starmart.operators.ordering import SortedRows, following, place_in_key, previous
 from starmart.scratch import materialize
 
@@ -40,7 +40,12 @@ def to_versions(records: SortedRows, date_column: str, number_as: str) -> DataFr
 
 
 def join_as_of(
-    events: DataFrame, records: DataFrame, key: str, event_date: str, order: Sequence[str]
+    events: DataFrame,
+    records: DataFrame,
+    key: str,
+    event_date: str,
+    order: Sequence[str],
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event its key's record ``then``, on the event's date, and ``now``, as structs.
 
@@ -49,6 +54,7 @@ def join_as_of(
 
     A range join would compare each event with every version of its key. Here an event picks from
     a short list: the key's whole history or, if that is long, the records in force in its month.
+    Hot keys are found in one ``sample`` of the events, as for ``balanced_join``.
     """
     record_date = order[0]
     lists = materialize(_record_lists(records, key, order), "record-lists")
@@ -56,11 +62,12 @@ def join_as_of(
     monthly = materialize(lists.where(is_monthly).toDF(key, "_month", "_monthly"), "monthly-lists")
     general = lists.where(~is_monthly).drop("month").toDF(key, "_general")
 
-    dated = events.withColumn("_month", month_index(event_date))
-    joined = balanced_join(dated, monthly, [key, "_month"], "left")
+    sample = sample_of(events.select(key, event_date)) if sample is None else sample
+    dated, sample = (df.withColumn("_month", month_index(event_date)) for df in (events, sample))
+    joined = balanced_join(dated, monthly, [key, "_month"], "left", sample)
     candidates = F.coalesce("_monthly", "_general")
     started = F.filter(candidates, lambda record: record[record_date] <= F.col(event_date))
-    return balanced_join(joined, general, key, "left").select(
+    return balanced_join(joined, general, key, "left", sample).select(
         *events.columns,
         F.try_element_at(started, F.lit(-1)).alias("then"),
         F.try_element_at("_general", F.lit(-1)).alias("now"),

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.scratch import materialize
+
 SAMPLE_FRACTION = 0.01
 # A hot key is cut until each piece is at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
@@ -19,7 +21,11 @@ _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join a table that may have hot keys, null included, to one that has none.
 
@@ -27,14 +33,15 @@ def balanced_join(
     are found in a sample of ``left``, their rows are spread over several tasks, and only their
     partners are copied. The sample decides where rows go, never which rows come out.
 
-    Spark doesn't push filters below the salt, so filter ``left`` before joining.
+    Drawing the sample runs ``left``. Where that is costly, give a ``sample`` that was drawn further
+    upstream. Spark doesn't push filters below the salt, so filter ``left`` before joining.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(right) or is_small(left):
         return left.join(right, keys, how)
-    pieces = _pieces_per_key(left, keys)
+    pieces = _pieces_per_key(sample_of(left.select(*keys)) if sample is None else sample, keys)
     if pieces is None:
         return left.join(right, keys, how)
     # The input partition separates even identical rows, and is the same when a task is retried.
@@ -54,15 +61,18 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
-def _pieces_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def sample_of(df: DataFrame) -> DataFrame:
+    """Enough of a table's rows to show its hot keys."""
+    return df.sample(SAMPLE_FRACTION, seed=0)
+
+
+def _pieces_per_key(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces a row's key must be cut, as a power of two; None without hot keys."""
-    slots = PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = PIECES_PER_PARTITION * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     # Fewer than `slots` keys can each hold more than one slot's share, so the limit loses none.
     counts = dict(
-        df.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .select(key_hash.alias("key_hash"))
+        sample.select(key_hash.alias("key_hash"))
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))
@@ -91,6 +101,19 @@ def keep_known(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     return known.select(*rows.columns)
 
 
+def drop_orphans(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """``keep_known`` for a large table in which unknown keys are rare.
+
+    Only the distinct keys are checked against a large ``master``. The unknown ones are stored, and
+    as long as they are few enough to broadcast, the rows themselves are never shuffled.
+    """
+    if is_small(master.select(key)):
+        return keep_known(rows, master, key)
+    named = rows.where(F.col(key).isNotNull())
+    unknown = materialize(named.select(key).distinct().join(master, key, "left_anti"), "orphans")
+    return balanced_join(named, unknown, key, "left_anti").select(*rows.columns)
+
+
 def keep_unknown(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or not in ``master``."""
     unknown = balanced_join(rows, master.select(key).distinct(), key, "left_anti")

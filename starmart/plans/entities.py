@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import fill_missing, strip, title_case
 from starmart.operators.calendar import date_span
 from starmart.operators.dedup import first_per_key, last_per_key
-from starmart.operators.joins import balanced_join, keep_known, mark_known
+from starmart.operators.joins import balanced_join, drop_orphans, keep_known, sample_of
 from starmart.operators.ordering import SortedRows
 from starmart.schemas import POSTED_AT
 from starmart.sources.raw import RawSources
@@ -66,22 +66,26 @@ def customer_ids(raw: RawSources) -> DataFrame:
 
 def account_owners(raw: RawSources) -> DataFrame:
     """Every ``account_id`` with its owner's ``customer_id``, or null if the owner is unknown."""
-    owned = accounts(raw).select("account_id", "customer_id")
-    return mark_known(owned, raw.customers, "customer_id", "known").select(
-        "account_id", F.when(F.col("known"), F.col("customer_id")).alias("customer_id")
-    )
+    known = customer_ids(raw).withColumn("known_id", F.col("customer_id"))
+    owners = _join_owners(raw, known, "left")
+    return owners.select("account_id", F.col("known_id").alias("customer_id"))
 
 
 def customer_accounts(raw: RawSources) -> DataFrame:
     """``account_id``, ``customer_id`` and current ``segment`` of accounts with a known owner."""
+    return _join_owners(raw, current_segments(raw), "inner")
+
+
+def _join_owners(raw: RawSources, customers: DataFrame, how: str) -> DataFrame:
     owned = accounts(raw).select("account_id", "customer_id")
-    return balanced_join(owned, current_segments(raw), "customer_id")
+    sample = sample_of(raw.accounts.select("customer_id"))
+    return balanced_join(owned, customers, "customer_id", how, sample)
 
 
 def booked(raw: RawSources, only: Column | None = None) -> DataFrame:
     """The transactions of known accounts, repeats included; optionally ``only`` some."""
     rows = raw.transactions if only is None else raw.transactions.where(only)
-    return keep_known(rows, raw.accounts, "account_id")
+    return drop_orphans(rows, raw.accounts, "account_id")
 
 
 def customer_transactions(raw: RawSources, only: Column | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from starmart.analytics import accounts, branches, customers, history, identity, loans, retention
+from starmart.operators import joins
 from starmart.plans import dimensions, facts
 from starmart.reports import dashboard, kpis
+from starmart.sources.raw import RawSources
 from tests.support import plan_of
 
 
@@ -57,3 +59,27 @@ def test_the_year_filter_reaches_both_scans(cluster_like, awkward_dir):
 def test_top_customers_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(customers.top_customers_per_branch(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_few_orphans_are_dropped_without_shuffling_the_transactions(spark, bank_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    account_ids = RawSources.from_parquet(session, bank_dir).accounts.select("account_id")
+    assert not joins.is_small(account_ids)
+    plan = plan_of(kpis.kpi_fraud_rate(session, bank_dir))
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan)
+    assert "hashpartitioning(account_id" not in plan
+
+
+def test_hot_keys_of_the_as_of_join_are_found_without_running_it(
+    cluster_like, awkward_dir, monkeypatch
+):
+    searched, search = [], joins._pieces_per_key
+
+    def watched(sample, keys):
+        searched.append(plan_of(sample))
+        return search(sample, keys)
+
+    monkeypatch.setattr(joins, "_pieces_per_key", watched)
+    assert "_salt" in plan_of(history.fact_customer_as_of(cluster_like, awkward_dir))
+    assert searched and not re.search("Join|Exchange", "".join(searched))
