@@ -1,5 +1,6 @@
 """Grouping customers by the channels that they really use."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,7 +18,9 @@ from starmart.sources.raw import RawSources
 CLUSTERS = 4
 # k-means can settle in a poor optimum, so it starts from several seeds and the best run wins.
 SEEDS = (1, 2, 3)
-GRID_STEPS = 50
+CELLS_PER_DEVIATION, GRID_REACH = 10, 25
+# At most this share of the customers ends up nearer to the mean of another cluster.
+SETTLED_SHARE = 0.005
 SHARES = [f"{channel}_share" for channel in CHANNELS]
 
 
@@ -35,21 +38,40 @@ def channel_shares(raw: RawSources) -> DataFrame:
 
 
 def find_centres(points: DataFrame, axes: Sequence[str], clusters: int) -> list[list[float]]:
-    """The k-means centres of points in the unit cube, in a fixed order.
+    """k-means centres, by Lloyd's steps over all points until next to none would change cluster.
 
-    The points in each cell of a fine grid are replaced by their weighted mean, which bounds what
-    k-means iterates over however many there are.
+    A step is one aggregation, which gives the new means and counts the points that the last moved.
     """
+    before, centres = None, _starting_centres(points, axes, clusters)
+    while True:
+        cluster = nearest(centres, axes)
+        has_moved = F.lit(True) if before is None else cluster != nearest(before, axes)
+        figures = F.count("*"), F.count_if(has_moved), F.array(*map(F.avg, axes))
+        groups = points.groupBy(cluster).agg(*figures).toDF("no", "size", "moved", "mean").collect()
+        if sum(row.moved for row in groups) <= SETTLED_SHARE * sum(row.size for row in groups):
+            return before or centres
+        means = {row.no: row.mean for row in groups}
+        before, centres = centres, [means.get(no, centre) for no, centre in enumerate(centres)]
+
+
+def _starting_centres(points: DataFrame, axes: Sequence[str], clusters: int) -> list[list[float]]:
+    """The best of several k-means runs on the cells of a grid, which is scaled to the points."""
+    middle, variance = points.agg(F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))).first()
+    if not variance:
+        return [[at or 0.0 for at in middle]]
+    step = math.sqrt(variance) / CELLS_PER_DEVIATION
+
+    def cell(axis: str, at: float) -> Column:
+        number = F.floor((F.col(axis) - at) / step)
+        return F.least(F.greatest(number, F.lit(-GRID_REACH)), F.lit(GRID_REACH))
+
     cells = (
-        points.groupBy(*(F.floor(F.col(axis) * GRID_STEPS) for axis in axes))
+        points.groupBy(*map(cell, axes, middle))
         .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
         .sortWithinPartitions("mean")
         .select(array_to_vector("mean").alias("features"), "weight")
     )
     cells = materialize(cells, "cells")
-    few = cells.take(clusters + 1)
-    if len(few) <= clusters:
-        return sorted(cell.features.toArray().tolist() for cell in few) or [[0.0] * len(axes)]
     runs = {
         str(seed): partial(KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=50).fit, cells)
         for seed in SEEDS

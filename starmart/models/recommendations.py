@@ -6,36 +6,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.products import baskets, common_users, transacted_products
-from starmart.functions.measures import or_zero
 from starmart.operators.joins import balanced_join
+from starmart.operators.ordering import number_rows
+from starmart.operators.tables import union_all
 from starmart.scratch import materialize
 from starmart.sources.raw import RawSources
 
 LEARN_BEFORE = date(2025, 1, 1)
 PLACES = 3
-# Every task gets the model, which has an entry for each two products with a common user.
-MAX_CATALOGUE = 2_000
-
-
-def catalogue_model(basket_counts: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product with its ``users``, and a map of its cosine ``similarity`` to the others."""
-    half = common_users(basket_counts).toDF("product_id", "other", "both")
-    is_self = F.col("product_id") == F.col("other")
-    overlap = half.union(half.where(~is_self).select("other", "product_id", "both"))
-
-    def users_of(column: str):
-        return F.max(F.when(is_self, F.col("both"))).over(Window.partitionBy(column))
-
-    cosine = F.col("both") / F.sqrt(users_of("product_id").cast("double") * users_of("other"))
-    similar = (
-        overlap.withColumn("cosine", cosine)
-        .groupBy("product_id")
-        .agg(
-            F.max("both").alias("users"),
-            F.map_from_entries(F.collect_list(F.struct("other", "cosine"))).alias("similarity"),
-        )
-    )
-    return products.select("product_id").distinct().join(similar, "product_id", "left")
+
+_PRODUCT = ("product_id", "popularity")
+
+
+def catalogue(overlap: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with its ``users``, and its ``popularity`` rank from 1."""
+    own = overlap.where(F.col("product_a") == F.col("product_b")).select("product_a", "users")
+    known = products.select("product_id").distinct()
+    counted = known.join(own.toDF("product_id", "users"), "product_id", "left")
+    return number_rows(counted, [F.desc_nulls_last("users"), "product_id"], "popularity")
+
+
+def similarities(overlap: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The ``cosine`` of a ``used`` product to each that shares a user with it, itself included."""
+    half = overlap.toDF("used", "product_id", "both")
+    mirrored = half.where(F.col("used") != F.col("product_id")).select("product_id", "used", "both")
+    own = ranked.select("product_id", "users").toDF("used", "own_users")
+    pairs = half.union(mirrored).join(own, "used").join(ranked, "product_id")
+    cosine = F.col("both") / F.sqrt(F.col("own_users").cast("double") * F.col("users"))
+    # Decimals add up the same in any order, so ties don't depend on the partitioning.
+    return pairs.select("used", *_PRODUCT, cosine.cast("decimal(13,12)").alias("cosine"))
 
 
 def recommend(
@@ -43,30 +42,34 @@ def recommend(
 ) -> DataFrame:
     """For each customer, the unused products most similar to those used; ties go to the popular.
 
-    The model has the size of the catalogue, and each distinct basket is scored only once.
+    Each distinct basket is scored once. It meets only the products that share a user with one of
+    its own, and just enough of the most popular to fill its places, so no catalogue is too large.
     """
-    if raw.products.select("product_id").distinct().count() > MAX_CATALOGUE:
-        raise ValueError(f"The model is made for a catalogue of at most {MAX_CATALOGUE} products")
     uses = transacted_products(raw, only=F.col("txn_date") < learn_before)
-    customers = materialize(baskets(uses, raw), "baskets")
-    basket_counts = customers.groupBy("basket").count()
-    catalogue = catalogue_model(basket_counts, raw.products)
-    model = catalogue.agg(F.collect_list(F.struct(*catalogue.columns))).scalar()
-
-    def demerit(product):
-        closeness = F.aggregate(
-            "basket", F.lit(0.0), lambda total, used: total + or_zero(product["similarity"][used])
-        )
-        return F.struct(-closeness, -or_zero(product["users"]), product["product_id"].alias("id"))
-
-    unused = F.filter("model", lambda product: ~F.array_contains("basket", product["product_id"]))
-    best = F.slice(F.sort_array(F.transform(unused, demerit)), 1, places)["id"]
-    picks = basket_counts.withColumn("model", model).select("basket", best.alias("picks"))
-    return (
-        balanced_join(customers, materialize(picks, "picks"), "basket")
-        .select("customer_id", F.posexplode("picks").alias("at", "product_id"))
-        .select("customer_id", (F.col("at") + 1).alias("place"), "product_id")
+    basket_id = F.unhex(F.sha2(F.to_json("basket"), 256))
+    customers = materialize(baskets(uses, raw).withColumn("basket_id", basket_id), "baskets")
+    distinct = materialize(customers.groupBy("basket_id", "basket").count(), "distinct-baskets")
+    overlap = materialize(common_users(distinct), "overlap")
+    ranked = catalogue(overlap, raw.products)
+
+    items = distinct.select("basket_id", F.explode("basket").alias("used"))
+    related = balanced_join(items, materialize(similarities(overlap, ranked), "similar"), "used")
+    top_ranks = F.explode(F.sequence(F.lit(1).cast("long"), F.size("basket") + places))
+    wanted = distinct.select("basket_id", top_ranks.alias("popularity"))
+    popular = balanced_join(wanted, ranked.select(*_PRODUCT), "popularity")
+
+    best_first = Window.partitionBy("basket_id").orderBy(F.desc_nulls_last("score"), "popularity")
+    is_used = F.bool_or(F.col("used").eqNullSafe(F.col("product_id")))
+    picks = (
+        union_all([related, popular], fill_columns=True)
+        .groupBy("basket_id", *_PRODUCT)
+        .agg(F.sum("cosine").alias("score"), is_used.alias("is_used"))
+        .where(~F.col("is_used"))
+        .select("basket_id", F.row_number().over(best_first).alias("place"), "product_id")
+        .where(F.col("place") <= places)
     )
+    chosen = balanced_join(customers, materialize(picks, "picks"), "basket_id")
+    return chosen.select("customer_id", "place", "product_id")
 
 
 def next_product_recommendation(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.models import churn, clusters, forecast, recommendations, risk
 from starmart.plans.entities import latest_booked_date
+from starmart.scratch import materialize
 from starmart.sources.raw import RawSources
-from tests.support import account, bag, customer, exact, transaction
+from tests.support import account, bag, customer, exact, product, transaction
 
 SCORED_ROWS = {
     risk.fraud_score_model: """
@@ -112,6 +113,32 @@ def test_customers_lie_nearest_to_their_own_cluster(spark, request, bank, most_u
     assert ((shares - means[labels]) ** 2).sum() <= most_unexplained * spread
 
 
+def test_clusters_settle_for_long_histories_with_one_channel_mix(spark):
+    shares = np.random.default_rng(0).multinomial(2000, [0.1, 0.2, 0.3, 0.4], 1500) / 2000
+    points = materialize(spark.createDataFrame(shares.tolist(), clusters.SHARES))
+    centres = np.array(clusters.find_centres(points, clusters.SHARES, 4))
+    labels = ((shares[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    means = pd.DataFrame(shares).groupby(labels).mean().to_numpy()
+    assert len(means) == 4
+    assert (((shares[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.98
+
+
+def test_a_large_catalogue_is_ranked_by_similarity_and_then_popularity(spark, source):
+    baskets = {1: [4000], 2: [4000, 4999], 3: [7], 4: [7], 5: [7]}
+    uses = [(n, f"P{used:04}") for n in baskets for used in baskets[n]]
+    folder = source(
+        raw_products=[product(f"P{n:04}") for n in range(5000)],
+        raw_customers=[customer(f"C{n}") for n in baskets],
+        raw_accounts=[account(f"A{n}", f"C{n}") for n in baskets],
+        raw_transactions=[transaction(f"{n}{used}", f"A{n}", product_id=used) for n, used in uses],
+    )
+    picks = defaultdict(list)
+    for row in sorted(recommendations.next_product_recommendation(spark, folder).collect()):
+        picks[row.customer_id].append(int(row.product_id[1:]))
+    unrelated = dict.fromkeys(["C3", "C4", "C5"], [4000, 4999, 0])
+    assert picks == {"C1": [4999, 7, 0], "C2": [7, 0, 1], **unrelated}
+
+
 def test_a_single_customer_is_a_cluster(spark, source):
     folder = source(
         raw_customers=[customer()], raw_accounts=[account()], raw_transactions=[transaction()]
