@@ -68,19 +68,23 @@ def test_the_seed_alone_decides_the_rows(spark, monkeypatch):
     assert bag(SyntheticBank(spark, seed=2).sources().customers) != customers
 
 
-def test_a_twin_has_the_size_of_its_model_and_survives_csv(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("scale, seed", [(1, 42), (3, 7)])
+def test_a_twin_has_its_size_and_seed_and_survives_csv(spark, awkward_dir, tmp_path, scale, seed):
     raw = RawSources.from_parquet(spark, awkward_dir)
-    counts = dict(generator.generate_raw_sources(spark, awkward_dir, str(tmp_path)).collect())
-    assert counts["raw_transactions"] == raw.transactions.count()
-    assert counts["raw_accounts"] == raw.accounts.select("account_id").distinct().count()
+    report = generator.generate_raw_sources(spark, awkward_dir, str(tmp_path), scale, seed)
+    counts = dict(report.collect())
+    assert counts["raw_transactions"] == scale * raw.transactions.count()
+    assert counts["raw_accounts"] == scale * raw.accounts.select("account_id").distinct().count()
     written = RawSources.from_csv(spark, str(tmp_path))
-    for job, table in [
-        (generator.synthetic_customers, written.customers),
-        (generator.synthetic_accounts, written.accounts),
-        (generator.synthetic_transactions, written.transactions),
-        (generator.synthetic_loan_applications, written.loans),
-    ]:
-        assert bag(job(spark, awkward_dir)) == bag(table)
+    twin = SyntheticBank(spark, Sizes.like(spark, raw).scaled(scale), seed).sources()
+    for name in RAW_TABLES:
+        assert bag(written.table(name)) == bag(twin.table(name))
+
+
+def test_a_catalogue_of_any_size_has_distinct_names(spark):
+    products = SyntheticBank(spark, Sizes(products=3000)).sources().products.collect()
+    assert len({row.product_id for row in products}) == len({row[1] for row in products}) == 3000
+    assert products[4] == ("PRD005", "Card Product 5", "card")
 
 
 def test_defects_have_their_rates_and_change_nothing_else(spark, bank_dir, tmp_path):
