@@ -1,5 +1,6 @@
 """Keeping stored facts pointed at their customers' current versions."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.dimensions import CustomerDimension
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
-from starmart.operators.joins import balanced_join, lookup
+from starmart.operators.joins import balanced_join, estimated_bytes, lookup
 from starmart.operators.tables import union_labelled
 from starmart.plans import entities
 from starmart.schemas import LOAN_APPLICATION, TRANSACTION, Columns
@@ -15,16 +16,26 @@ from starmart.scratch import materialize, scratch_path
 from starmart.session import run_each
 from starmart.sources import files
 from starmart.sources.raw import RawSources
-from starmart.sources.stored import StoredTable, by_month
+from starmart.sources.stored import Partitioning, StoredTable, by_month
 
 _FACTS = {
     "fact_transactions": (TRANSACTION, "txn_date"),
     "fact_loan_applications": (LOAN_APPLICATION, "app_date"),
 }
 
+# Pending moves are folded into the fact once they exceed this share of its size.
+FOLD_SHARE = 0.1
+
+_PENDING, _FOLDED = "pending", "folded"
+_STATES = Partitioning("layer", "state", mixed=False)
+
 
 class CustomerFact:
-    """A stored fact with a ``customer_sk``, and a journal of the changes made to that key."""
+    """A stored fact with a ``customer_sk``, and a journal of the changes made to that key.
+
+    The customers of any load have rows in nearly every file, so changing the key in place would
+    rewrite the whole fact. A load only journals its moves, and reads apply those still pending.
+    """
 
     JOURNAL = {
         "load_no": "int",
@@ -33,40 +44,58 @@ class CustomerFact:
         "old_sk": "bigint",
         "new_sk": "bigint",
         "rows": "bigint",
+        "state": "string",
     }
 
     def __init__(self, spark: SparkSession, folder: str, columns: Columns, date_column: str):
         keyed = {**columns, "customer_id": "string", "customer_sk": "bigint"}
         self.table = StoredTable(spark, files.join(folder, "rows"), keyed, by_month(date_column))
-        self.journal = StoredTable(spark, files.join(folder, "journal"), self.JOURNAL)
+        self.journal = StoredTable(spark, files.join(folder, "journal"), self.JOURNAL, _STATES)
 
     def append(self, rows: DataFrame, current: DataFrame, load_no: int) -> None:
         """Store rows under the ``current`` version of their ``customer_id``, if there is one."""
         self.table.append(lookup(rows, current, "customer_id", "customer_sk"), load_no)
 
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The fact, or some months of it, with every row under its customer's current version."""
+        rows = self.table.read(months)
+        moved = lookup(rows, self._pending_moves(), "customer_id", "moved_to")
+        current = F.coalesce("moved_to", "customer_sk")
+        return moved.withColumn("customer_sk", current).select(*rows.columns)
+
     def repoint(self, new_versions: DataFrame, load_no: int) -> None:
         """Point the rows of these customers at their new current versions.
 
-        The changes are journalled first, from a scan of three columns. Only the months that the
-        journal names are then rewritten, and nothing in them changes but the key.
+        Three columns of the fact are scanned, and one row is written per customer and month.
         """
-        if self.table.has_load(load_no):
+        if self.journal.has_load(load_no):
             return
         targets = new_versions.select("customer_id", F.col("customer_sk").alias("new_sk"))
         month = self.table.partitioning.value.alias("month")
-        outdated = (
+        moves = (
             balanced_join(self.table.read(), targets, "customer_id")
-            .where(~F.col("customer_sk").eqNullSafe(F.col("new_sk")))
-            .groupBy(month, "customer_id", F.col("customer_sk").alias("old_sk"), "new_sk")
-            .agg(F.count("*").alias("rows"), F.lit(load_no).alias("load_no"))
+            .groupBy(month, "customer_id", "customer_sk", "new_sk")
+            .agg(F.count("*").alias("rows"))
+            .join(self._pending_moves(), "customer_id", "left")
+            .withColumn("old_sk", F.coalesce("moved_to", "customer_sk"))
+            .where(~F.col("old_sk").eqNullSafe(F.col("new_sk")))
+            .withColumns({"load_no": F.lit(load_no), "state": F.lit(_PENDING)})
         )
-        self.journal.append(outdated, load_no)
-
-        entries = self.journal.read().where(F.col("load_no") == load_no)
-        months = [entry.month for entry in entries.select("month").distinct().collect()]
-        rows = lookup(self.table.read(months), targets, "customer_id", "new_sk")
-        repointed = rows.withColumn("customer_sk", F.coalesce("new_sk", "customer_sk"))
-        self.table.replace(repointed, load_no, months)
+        self.journal.append(moves, load_no)
+        pending = self.journal.read([_PENDING])
+        if estimated_bytes(pending) > FOLD_SHARE * estimated_bytes(self.table.read()):
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the pending moves into their months. Applying one twice does no harm."""
+        pending = self.journal.read([_PENDING])
+        if months := [entry.month for entry in pending.select("month").distinct().collect()]:
+            self.table.replace(self.read(months), None, months)
+            self.journal.replace(pending.withColumn("state", F.lit(_FOLDED)), None, [_PENDING])
+
+    def _pending_moves(self) -> DataFrame:
+        moves = self.journal.read([_PENDING]).groupBy("customer_id")
+        return moves.agg(F.max_by("new_sk", "load_no").alias("moved_to"))
 
     def changes(self, dim_customer: DataFrame) -> DataFrame:
         """The journal per customer and move, with the dates of the two versions."""

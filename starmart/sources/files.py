@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """The bytes in each file that a path or pattern names, or that lies in a folder it names."""
+    system, location = _resolve(spark, pattern)
+    for match in system.globStatus(location) or ():
+        yield from (status.getLen() for status in system.listStatus(match.getPath()))
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to write a table over anything but the part files of an earlier run."""
     foreign = [name for name in list_names(spark, folder) if not _TABLE_PART.match(name)]

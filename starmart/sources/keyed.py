@@ -62,7 +62,6 @@ class KeyedTable:
         changes, base = (estimated_bytes(self.layers.read([name])) for name in (_CHANGES, _BASE))
         if changes > FOLD_SHARE * base:
             self.fold()
-        self.layers.compact()
 
     def fold(self) -> None:
         """Merge the changes into the base, which is then the whole table as plain Parquet."""

@@ -3,7 +3,7 @@
 Plain Parquet can't replace files that a job is reading, nor make a write visible all at once. So
 each change goes to a new folder, and then a small commit file lists the folders that now make up
 each partition. A job that stops before the commit has changed nothing, and one that repeats a
-committed load does nothing. No file is ever altered or removed. A table has one writer at a time.
+committed load does nothing. No file is ever altered. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import keep_new
-from starmart.operators.ordering import cluster_by
 from starmart.schemas import Columns, conform, ddl
-from starmart.scratch import materialize
 from starmart.sources import files
 
+# A partition that appends have scattered over more folders than this is compacted.
+MAX_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -30,7 +32,7 @@ class Partitioning:
 
     name: str
     expression: str
-    # Whether one write can hold rows of several partitions, which are then sorted apart first.
+    # Whether one write can hold rows of several partitions, which are then dealt apart first.
     mixed: bool = True
 
     @property
@@ -80,6 +82,7 @@ class StoredTable:
         self.partitioning = partitioning
         self._commits = files.join(path, "commits")
         self._known: _Commit | None = None
+        self._written: set[str] = set()
 
     def last_load(self) -> int | None:
         """The number of the latest committed load, if there is one."""
@@ -91,7 +94,7 @@ class StoredTable:
         return load_no is not None and last_load is not None and load_no <= last_load
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders in use for each partition. Any other under ``data`` is obsolete."""
+        """The folders in use for each partition."""
         return {
             partition: [files.join(self.path, folder) for folder in folders]
             for partition, folders in self._latest().folders.items()
@@ -112,7 +115,7 @@ class StoredTable:
         return self._open(self._latest().last_load_folders)
 
     def append(self, rows: DataFrame, load_no: int) -> None:
-        """Add rows, leaving all stored files as they are."""
+        """Add rows."""
         self.replace(rows, load_no, partitions=())
 
     def insert_new(self, rows: DataFrame, key: str, load_no: int) -> None:
@@ -120,58 +123,80 @@ class StoredTable:
         if not self.has_load(load_no):
             self.append(keep_new(rows, self.read_near(rows), key), load_no)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        load_no: int | None,
-        remove: DataFrame | None = None,
-    ) -> None:
-        """Store rows in place of all with their keys, and take out the stored rows ``remove``.
-
-        Only the partitions that these rows belong in are rewritten.
+    def revise(self, old: DataFrame, new: DataFrame, key: str, load_no: int) -> None:
+        """Put the rows ``new`` in place of the stored rows ``old``, in a table with a unique key.
+
+        Only the partitions that really lose a row are rewritten. The others are appended to.
         """
         if self.has_load(load_no):
             return
-        if not self.folders():
-            self.replace(rows, load_no, partitions=())
-            return
-        rows = materialize(conform(rows, self.columns), "upsert")
-        outdated = rows if remove is None else rows.unionByName(remove)
+        old, new = conform(old, self.columns), conform(new, self.columns)
+        outdated = old.subtract(new)
         touched = self.partitioning.of(outdated)
-        kept = self.read(touched).join(outdated, list(keys), "left_anti")
-        self.replace(kept.unionByName(rows), load_no, touched)
+        kept = self.read(touched).join(outdated, key, "left_anti")
+        self.replace(kept.unionByName(new.subtract(old)), load_no, touched)
 
     def replace(self, rows: DataFrame, load_no: int | None, partitions: Collection[str]) -> None:
         """In one step, empty the given partitions and add the rows."""
-        if self.has_load(load_no):
-            return
-        before = self._latest()
-        name = self.partitioning.name
+        if not self.has_load(load_no):
+            live = self._latest().folders
+            self._commit(rows, load_no, {used for key in partitions for used in live.get(key, [])})
+            self.compact()
+
+    def compact(self, max_folders: int | None = None) -> None:
+        """Merge the small folders of scattered partitions. Every change ends with this."""
+        limit = max_folders or MAX_FOLDERS
+        scattered = [used for used in self._latest().folders.values() if len(used) > limit]
+        if small := [folder for used in scattered for folder in self._worth_merging(used)]:
+            self._commit(self._open(small), None, set(small))
+
+    def superseded(self) -> list[str]:
+        """The folders that only readers of an earlier state can need. List them between loads."""
+        latest, data = self._latest(), files.join(self.path, "data")
+        in_use = set(latest.last_load_folders).union(*latest.folders.values())
+        return [
+            files.join(data, change, partition)
+            for change in files.list_names(self.spark, data)
+            for partition in files.list_names(self.spark, files.join(data, change))
+            if f"data/{change}/{partition}" not in in_use
+        ]
+
+    def clear_superseded(self) -> None:
+        """Remove the superseded folders that this object wrote. Those of other runs are left."""
+        for folder in self._written.intersection(self.superseded()):
+            files.remove_tree(self.spark, folder)
+            self._written.remove(folder)
+
+    def _worth_merging(self, folders: Sequence[str]) -> list[str]:
+        """All but the folders that outweigh the smaller ones, so that old rows are rarely moved."""
+        sizes = {name: files.size(self.spark, files.join(self.path, name)) for name in folders}
+        small = sorted(sizes, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return small
+
+    def _commit(self, rows: DataFrame, load_no: int | None, retired: Collection[str]) -> None:
+        """Write rows to new folders, and publish those in place of the ``retired`` ones."""
+        before, name = self._latest(), self.partitioning.name
         change = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         target = files.join(self.path, change)
         placed = conform(rows, self.columns).withColumn(name, self.partitioning.value)
         if self.partitioning.mixed:
-            placed = cluster_by(placed, [name])
+            placed = placed.hint("rebalance", name)
         placed.write.partitionBy(name).parquet(target)
-
-        folders = {key: used for key, used in before.folders.items() if key not in partitions}
         added = [f"{change}/{folder}" for folder in files.list_names(self.spark, target)]
-        for folder in added:
-            partition = folder.rpartition("=")[2]
-            folders[partition] = [*folders.get(partition, []), folder]
+        self._written.update(files.join(self.path, folder) for folder in added)
+
+        folders: dict[str, list[str]] = {}
+        for folder in chain(*before.folders.values(), added):
+            if folder not in retired:
+                folders.setdefault(folder.rpartition("=")[2], []).append(folder)
         after = dataclasses.replace(before, number=before.number + 1, folders=folders)
         if load_no is not None:
             after = dataclasses.replace(after, last_load=load_no, last_load_folders=added)
         text = json.dumps(dataclasses.asdict(after))
         files.publish_text(self.spark, self._commits, _commit_name(after.number), text)
 
-    def compact(self, max_folders: int = 16) -> None:
-        """Rewrite the partitions that appends have scattered over too many folders."""
-        scattered = [key for key, used in self.folders().items() if len(used) > max_folders]
-        if scattered:
-            self.replace(self.read(scattered), None, scattered)
-
     def _open(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             paths = [files.join(self.path, folder) for folder in folders]

@@ -11,25 +11,26 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.tables import union_all
 from starmart.schemas import POSTED_AT, RAW_TABLES, Columns, ddl, subset
 from starmart.scratch import scratch_scope
-from starmart.session import run_each
 from starmart.sources import files
-from starmart.sources.parquet import read_source, source_path, write_parquet
+from starmart.sources.parquet import read_source, source_path
 
 BACKFILL_BATCHES = 3
 
+# By default Spark skips a new file whose modification time is a week behind the newest.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_inbox(spark: SparkSession, folder: str, columns: Columns, **options) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema.
 
     The options are those of Spark's file source, such as ``maxFilesPerTrigger``.
     """
-    return spark.readStream.schema(ddl(columns)).options(**options).parquet(folder)
+    return spark.readStream.schema(ddl(columns)).options(**_ANY_AGE | options).parquet(folder)
 
 
 def transactions_with(*columns: str) -> Mapping[str, Columns]:
@@ -42,8 +43,6 @@ class StreamJob(ABC):
 
     # The tables that the job takes as streams, in order, with the columns that it needs of each.
     SOURCES: Mapping[str, Columns]
-    # A SQL expression for a whole number that rises as rows arrive.
-    ARRIVAL = f"unix_date(date({POSTED_AT}))"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -80,62 +79,20 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def backfill(self, source_dir: str, batches: int = BACKFILL_BATCHES) -> None:
-        """Stream the stored raw tables through the job, in about so many batches.
+        """Stream the raw tables where they lie, in about so many batches of whole files.
 
-        Tables of many files are streamed where they lie. A stream can't cut up a file, so the
-        others are first split in order of arrival, and delivered part by part.
+        A rerun takes just the files that have come since. A file must not change once it is there.
         """
-        tables = {
-            name: read_source(self.spark, source_dir, name, columns)
-            for name, columns in self.SOURCES.items()
-        }
-        file_counts = {name: len(table.inputFiles()) for name, table in tables.items()}
-        if min(file_counts.values()) < batches:
-            self._deliver_in_parts(tables, batches)
-            return
-        streams = [
-            read_inbox(
-                self.spark,
-                source_path(source_dir, name),
-                columns,
-                maxFilesPerTrigger=math.ceil(file_counts[name] / batches),
-            )
-            for name, columns in self.SOURCES.items()
-        ]
-        self.catch_up(*streams)
-
-    def _deliver_in_parts(self, tables: Mapping[str, DataFrame], parts: int) -> None:
-        """Move parts from an outbox to an inbox, which a rerun picks up wherever this stopped."""
-        spark, outbox, inbox = self.spark, self.path("outbox"), self.path("inbox")
-        if not files.exists(spark, inbox):
-            _write_parts(spark, tables, self.ARRIVAL, parts, outbox)
-        for name in tables:
-            files.make_folder(spark, files.join(inbox, name))
-        streams = [
-            read_inbox(spark, files.join(inbox, name), columns, recursiveFileLookup=True)
-            for name, columns in self.SOURCES.items()
-        ]
-        for part in range(parts):
-            for delivery in (f"{name}/part={part}" for name in tables):
-                if files.exists(spark, files.join(outbox, delivery)):
-                    files.move(spark, files.join(outbox, delivery), files.join(inbox, delivery))
-            self.catch_up(*streams)
+
+        def stream(name: str, columns: Columns) -> DataFrame:
+            count = len(read_source(self.spark, source_dir, name, columns).inputFiles())
+            # Spark streams a lone file as it does a folder, if it is named by a pattern.
+            pattern = source_path(source_dir, f"{{{name}}}")
+            per_batch = max(math.ceil(count / batches), 1)
+            return read_inbox(self.spark, pattern, columns, maxFilesPerTrigger=per_batch)
+
+        self.catch_up(*(stream(name, columns) for name, columns in self.SOURCES.items()))
 
     def path(self, name: str) -> str:
         """A path in the job's folder."""
         return files.join(self.folder, name)
-
-
-def _write_parts(
-    spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, parts: int, folder: str
-) -> None:
-    """Write each table split into the same equal spans of arrival."""
-    arrivals = union_all(table.selectExpr(f"{arrival} AS arrival") for table in tables.values())
-    first, last = (end or 0 for end in arrivals.agg(F.min("arrival"), F.max("arrival")).first())
-    share = (F.expr(arrival).cast("double") - first) / float(last - first + 1)
-    part = F.least(F.floor(share * parts), F.lit(parts - 1))
-
-    def write(name: str) -> None:
-        write_parquet(tables[name].withColumn("part", part), files.join(folder, name), "part")
-
-    run_each(spark, write, tables)

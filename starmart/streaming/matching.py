@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import is_small, keep_known, lookup, mark_known
 from starmart.schemas import POSTED_AT, RAW_TABLES, subset
-from starmart.scratch import scratch_path
-from starmart.sources.stored import Partitioning, StoredTable
+from starmart.scratch import materialize, scratch_path
+from starmart.sources.stored import Partitioning, StoredTable, by_month
 from starmart.streaming.job import StreamJob
 
 PATIENCE = timedelta(hours=168)
@@ -17,6 +17,7 @@ WAITING, MATCHED, EXPIRED = "waiting", "matched", "expired"
 
 _ID = "transaction_id"
 _TRANSACTION = RAW_TABLES["raw_transactions"]
+_POSTING_MONTH = by_month(POSTED_AT)
 _VERDICT = {"outcome": "string", "customer_id": "string", "wait_seconds": "bigint"}
 _ARRIVAL = subset(RAW_TABLES["raw_accounts"], "account_id", "customer_id", POSTED_AT)
 
@@ -29,7 +30,8 @@ class LateAccountMatch(StreamJob):
     outcome has its own folders in one table, so a transaction moves between them atomically.
 
     The streams need not keep pace with each other: whenever a row of an account arrives, that
-    account's early transactions are judged again.
+    account's early transactions are judged again. A batch reads only the months that it can affect,
+    appends what it settles, and rewrites a settled month only if a verdict in it has changed.
     """
 
     SOURCES = {"raw_transactions": _TRANSACTION, "raw_accounts": _ARRIVAL}
@@ -42,20 +44,42 @@ class LateAccountMatch(StreamJob):
             spark,
             self.path("early_transactions"),
             {**_TRANSACTION, **_VERDICT},
-            Partitioning("shelf", f"concat(outcome, '-', year({POSTED_AT}))"),
+            Partitioning("shelf", f"concat(outcome, '-', {_POSTING_MONTH.expression})"),
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         is_account = F.col(_ID).isNull()
         self.arrivals.append(_first_rows(batch.where(is_account).select(*_ARRIVAL)), batch_no)
+        if self.early.has_load(batch_no):
+            return
 
-        stored = mark_known(self.early.read(), self.arrivals.read_last_load(), "account_id", "news")
+        nearby = self.early.read(self._within_reach(batch))
+        stored = mark_known(nearby, self.arrivals.read_last_load(), "account_id", "news")
         is_open = F.col("news") | (F.col("outcome") == WAITING)
         reopened, settled = stored.where(is_open).drop("news"), stored.where(~is_open)
         transactions = batch.where(~is_account).select(*_TRANSACTION)
         pending = transactions.union(reopened.select(*_TRANSACTION))
         judged = self._judge(pending, now=batch.agg(F.max(POSTED_AT)).scalar())
-        self.early.upsert(judged.join(settled, _ID, "left_anti"), [_ID], batch_no, remove=reopened)
+        verdicts = materialize(judged.join(settled, _ID, "left_anti"), "verdicts")
+        self.early.revise(reopened, verdicts, _ID, batch_no)
+
+    def _within_reach(self, batch: DataFrame) -> list[str]:
+        """The shelves of the waiting, of possible re-sends, and of rows that an account may claim.
+
+        An account row changes nothing for transactions whose patience ran out before it was posted.
+        """
+        if not self.early.folders():
+            return []
+        is_account, posted = F.col(_ID).isNull(), F.col(POSTED_AT)
+        reach = F.when(is_account, posted - self.patience).otherwise(posted)
+        months = batch.withColumn(POSTED_AT, reach).groupBy(_POSTING_MONTH.value)
+        reached = months.agg(F.bool_or(is_account)).collect()
+
+        def is_reached(shelf: str) -> bool:
+            month = int(shelf.partition("-")[2])
+            return any(month == own or (and_later and month > own) for own, and_later in reached)
+
+        return [*self._shelves(WAITING), *filter(is_reached, self.early.folders())]
 
     def _judge(self, transactions: DataFrame, now: Column) -> DataFrame:
         """The transactions that were early, each once and with its outcome."""
@@ -85,8 +109,9 @@ class LateAccountMatch(StreamJob):
 
     def expire_waiting(self) -> None:
         """Give up on the transactions that still wait, once the streams have ended."""
-        expired = self.with_outcome(WAITING).withColumn("outcome", F.lit(EXPIRED))
-        self.early.replace(expired, None, self._shelves(WAITING))
+        if shelves := self._shelves(WAITING):
+            expired = self.early.read(shelves).withColumn("outcome", F.lit(EXPIRED))
+            self.early.replace(expired, None, shelves)
 
     def with_outcome(self, outcome: str) -> DataFrame:
         """The whole rows of the waiting, the matched or the expired transactions."""

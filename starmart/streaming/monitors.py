@@ -71,7 +71,6 @@ class FileRegister(StreamJob):
     """Keeps a register of delivered files: whether the header is right, and which lines are not."""
 
     SOURCES = {"landing_lines": LANDING_LINE}
-    ARRIVAL = "line_id"
     LINE_COUNTS = ("data_lines", "blank_lines", "ragged_lines")
     COUNTS = ("good_headers", *LINE_COUNTS)
 
