@@ -15,15 +15,27 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields without their quoting; null if it has a stray or unclosed quote."""
+def toggles_quoting(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, and so opens or closes a value of many lines."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def quoted_fields(line: Column) -> Column:
+    """The line's fields as they are written; null if it has a stray or unclosed quote."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted, _unquote)
+        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), quoted
     )
 
 
-def _unquote(field: Column) -> Column:
+def split_fields(line: Column) -> Column:
+    """The line's fields without their quoting; null if it has a stray or unclosed quote."""
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.otherwise(F.transform(quoted_fields(line), unquote))
+
+
+def unquote(field: Column) -> Column:
+    """The text that one of the ``quoted_fields`` stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -28,13 +28,18 @@ def tracked_customer_history(raw: RawSources) -> DataFrame:
 
 
 def branch_dimension(raw: RawSources) -> DataFrame:
-    """The distinct branches, keyed in order of their ids."""
-    return number_rows(raw.branches.distinct(), raw.branches.columns, "branch_sk")
+    """The distinct branches, keyed in file order if that counts, and else in order of their ids."""
+    return _keyed_members(raw.branches, "branch_sk")
 
 
 def product_dimension(raw: RawSources) -> DataFrame:
-    """The distinct products, keyed in order of their ids."""
-    return number_rows(raw.products.distinct(), raw.products.columns, "product_sk")
+    """The distinct products, keyed in the same way as the branches."""
+    return _keyed_members(raw.products, "product_sk")
+
+
+def _keyed_members(rows: DataFrame, key: str) -> DataFrame:
+    order = [POSTED_AT] if POSTED_AT in rows.columns else rows.columns
+    return number_rows(rows.distinct(), order, key).drop(POSTED_AT)
 
 
 def account_dimension(raw: RawSources) -> DataFrame:

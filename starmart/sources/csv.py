@@ -4,6 +4,7 @@ Fields are separated by commas, inner quotes are doubled, nothing is trimmed, nu
 field, and a quoted value may span lines.
 """
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import is_small
 from starmart.schemas import Columns, ddl
 from starmart.sources import files
+from starmart.sources.csv_records import PLACE, has_broken_lines, place_in_files, read_stitched
 
-# A file whose records may span lines is read by one task. So no file may grow without bound, and
-# a small table is cut finer still, for several cores to share it.
+# A larger file is shared among tasks.
+SMALL_FILE_BYTES = 16 << 20
+# A small table is cut finer than a large one, for several cores to share it.
 RECORDS_PER_FILE = 1_000_000
 RECORDS_PER_FILE_IF_SMALL = 80_000
 
@@ -27,18 +30,22 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads a quoted empty field as null unless null is given some other spelling. This one is a
-# code point that Unicode keeps out of text.
-_UNUSED_NULL = chr(0xFFFF)
+# Spark reads a quoted empty field as null unless null has another spelling, which no text may have.
+_UNUSED_NULL = uuid.uuid4().hex
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write the table as a folder of CSV files, in place of what an earlier run wrote there."""
+def write_csv(df: DataFrame, path: str, records_per_file: int | None = None) -> None:
+    """Write the table as a folder of CSV files, in place of what an earlier run wrote there.
+
+    With ``records_per_file`` at 0, each partition becomes one file of any size.
+    """
+    if records_per_file is None:
+        records_per_file = RECORDS_PER_FILE_IF_SMALL if is_small(df) else RECORDS_PER_FILE
     files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=RECORDS_PER_FILE_IF_SMALL if is_small(df) else RECORDS_PER_FILE,
+        maxRecordsPerFile=records_per_file,
     ).csv(path)
 
 
@@ -49,6 +56,7 @@ def read_csv(
     keep_empty: Collection[str] = (),
     multiline: bool = True,
     null_words: Collection[str] = (),
+    placed: bool = False,
 ) -> DataFrame:
     """Read CSV files with a declared schema.
 
@@ -56,14 +64,10 @@ def read_csv(
     of turning into null. Empty fields and the ``null_words``, such as 'NA', are null; in the
     ``keep_empty`` columns only an unquoted empty field is.
 
-    If no value holds a line break, ``multiline=False`` lets many tasks share one large file.
+    Many tasks share a large file, and no record is cut. ``multiline=False`` promises that no value
+    holds a line break, which saves looking for one. ``placed`` adds each record's ``PLACE``.
     """
-    text = (
-        spark.read.schema(ddl(dict.fromkeys(columns, "string")))
-        .options(**_DIALECT, multiLine=multiline, nullValue=_UNUSED_NULL)
-        .options(mode="FAILFAST", enforceSchema=False)
-        .csv(path)
-    )
+    text = _read_fields(spark, path, list(columns), multiline)
 
     def typed(name: str) -> Column:
         field, kind = F.col(name), columns[name]
@@ -73,7 +77,24 @@ def read_csv(
             value = F.coalesce(field.try_cast(kind), F.raise_error(complaint))
         return F.when(~field.isin("", *null_words), value).alias(name)
 
-    return text.select(*(name if name in keep_empty else typed(name) for name in columns))
+    values = [name if name in keep_empty else typed(name) for name in columns]
+    if placed:
+        values.append(PLACE if PLACE in text.columns else place_in_files().alias(PLACE))
+    return text.select(*values)
+
+
+def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bool) -> DataFrame:
+    """Spark's own reader can either cut a file anywhere or allow line breaks, but not do both."""
+    if multiline and any(size > SMALL_FILE_BYTES for size in files.file_sizes(spark, path)):
+        if has_broken_lines(spark, path):
+            return read_stitched(spark, path, names)
+        multiline = False
+    return (
+        spark.read.schema(ddl(dict.fromkeys(names, "string")))
+        .options(**_DIALECT, multiLine=multiline, nullValue=_UNUSED_NULL)
+        .options(mode="FAILFAST", enforceSchema=False)
+        .csv(path)
+    )
 
 
 def read_table_csv(spark: SparkSession, path: str, columns: Columns, **options) -> DataFrame:

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.schemas import POSTED_AT, RAW_TABLES
-from starmart.scratch import scratch_path
+from starmart.scratch import materialize, scratch_path
 from starmart.session import run_each
 from starmart.sources import files
 from starmart.sources.csv import read_csv, read_header, read_table_csv, write_csv
+from starmart.sources.csv_records import PLACE
 from starmart.sources.parquet import read_source
 
+_EPOCH = datetime(1970, 1, 1)
+# The tables in which order picks a row or a key. No fact depends on the order of its rows.
+_ORDER_MATTERS = ("raw_branches", "raw_products", "raw_customers", "raw_accounts")
+
 
 class RawSources:
     """The raw tables, each opened on first use so that a job needs only those it reads."""
@@ -37,8 +44,8 @@ class RawSources:
     def from_csv(cls, spark: SparkSession, folder: str, **options) -> RawSources:
         """Sources stored as ``raw_accounts``, ``raw_accounts.csv`` or ``accounts.csv``.
 
-        Each is a headed file or a folder of them. Without a ``posted_at`` column, rows count as
-        posted in file order. The options are those of ``read_csv``.
+        Each is a headed file or a folder of them. Without a ``posted_at`` column, the rows of the
+        master tables count as posted in file order. The options are those of ``read_csv``.
         """
         return cls(partial(_open_csv, spark, folder, **options))
 
@@ -83,37 +90,39 @@ class RawSources:
         return self.table("raw_loan_applications")
 
 
-def _open_csv(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+def ticks_after(start: datetime, ticks: str) -> Column:
+    """A posting time so many microseconds after ``start``, for rows that only have an order."""
+    return F.expr(f"timestamp_ntz '{start}' + {ticks} * INTERVAL 1 MICROSECOND")
+
+
+def _find_csv(spark: SparkSession, folder: str, name: str) -> str:
     spellings = (name, f"{name}.csv", f"{name.removeprefix('raw_')}.csv")
-    paths = (files.join(folder, spelling) for spelling in spellings)
-    path = next((path for path in paths if files.exists(spark, path)), None)
-    if path is None:
-        raise FileNotFoundError(f"{folder} holds none of {', '.join(spellings)}")
-    columns = RAW_TABLES[name]
-    if POSTED_AT not in columns or POSTED_AT in map(str.lower, read_header(spark, path)):
+    for spelling in spellings:
+        if files.exists(spark, files.join(folder, spelling)):
+            return files.join(folder, spelling)
+    raise FileNotFoundError(f"{folder} holds none of {', '.join(spellings)}")
+
+
+def _open_csv(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """Branches and products never have a posting time, so they go the way of the accounts."""
+    path, columns = _find_csv(spark, folder, name), RAW_TABLES[name]
+    model = path if POSTED_AT in columns else _find_csv(spark, folder, "raw_accounts")
+    if POSTED_AT in map(str.lower, read_header(spark, model)):
         return read_table_csv(spark, path, columns, **options)
     delivered = {column: kind for column, kind in columns.items() if column != POSTED_AT}
-    return _posted_in_file_order(read_table_csv(spark, path, delivered, **options))
+    if name in _ORDER_MATTERS:
+        return _posted_in_file_order(read_table_csv(spark, path, delivered, placed=True, **options))
+    rows = read_table_csv(spark, path, delivered, **options)
+    return rows.withColumn(POSTED_AT, ticks_after(_EPOCH, "0"))
 
 
 def _posted_in_file_order(rows: DataFrame) -> DataFrame:
-    """Post rows a microsecond apart by file name and line; a repeat keeps its first time."""
-    place = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    distinct = (
-        rows.withColumn("place", place)
-        .groupBy(*rows.columns)
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-    )
-    posted_at = F.expr("timestamp_ntz '1970-01-01' + tick * INTERVAL 1 MICROSECOND")
-    return (
-        number_rows(distinct, ["place"], "tick")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(*rows.columns, posted_at.alias(POSTED_AT))
-    )
+    """Post rows a microsecond apart by their ``PLACE``; a repeat keeps its first time."""
+    records = rows.select(F.struct(*rows.drop(PLACE).columns).alias("record"), PLACE)
+    records = materialize(records, "records")
+    firsts = number_rows(records.groupBy("record").agg(F.min(PLACE).alias(PLACE)), [PLACE], "tick")
+    timed = lookup(records.select("record"), firsts, "record", "tick")
+    return timed.select("record.*", ticks_after(_EPOCH, "tick").alias(POSTED_AT))
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from starmart import scratch
 from starmart.plans.dimensions import account_dimension
 from starmart.session import run_together
-from starmart.sources import csv, files
+from starmart.sources import csv, files, stored
+from starmart.sources.csv_records import PLACE
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
@@ -30,14 +31,49 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), PAIR, BY_TENS)
 
 
-def test_csv_carries_any_text_and_tells_empty_from_null(spark, rows, tmp_path):
+@pytest.fixture
+def cutting(spark, monkeypatch):
+    """A session that takes every CSV file for a large one, and cuts it into blocks of 2 kB."""
+    monkeypatch.setattr(csv, "SMALL_FILE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    return session
+
+
+@pytest.mark.parametrize("session", ["spark", "cutting"])
+def test_csv_carries_any_text_and_tells_empty_from_null(request, session, rows, tmp_path):
     values = [None, "", " a ", "a\r\nb", "\r", "#", '"', '""', "\\", 'a\\"b', "NA", "é" * 9000]
     values += ["".join(marks) for marks in itertools.product('\0",\\\n\r a#', repeat=3)]
+    values += ["\uffff", "\ufeff"]
     csv.write_csv(rows(*enumerate(values)), str(tmp_path))
-    read = csv.read_csv(spark, str(tmp_path), PAIR, keep_empty=["v"])
+    read = csv.read_csv(request.getfixturevalue(session), str(tmp_path), PAIR, keep_empty=["v"])
     assert bag(read) == bag(enumerate(values))
 
 
+@pytest.mark.parametrize("filler", ['a, "b" ', 'a\n7,"b"\r\n\n'], ids=["one line", "line breaks"])
+def test_many_tasks_share_a_large_file_and_keep_its_records_in_order(cutting, tmp_path, filler):
+    records = [(n * 7 % 300, filler * (400 if n == 100 else n % 4 + 1)) for n in range(300)]
+    lines = (f'{k},"{v}"' for k, v in ((k, v.replace('"', '""')) for k, v in records))
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["k,v", *lines]).encode())
+    read = csv.read_csv(cutting, str(tmp_path / "a.csv"), PAIR, placed=True).collect()
+    assert [row[:2] for row in sorted(read, key=lambda row: row[PLACE])] == records
+    assert len({row[PLACE].block for row in read}) > 5
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ('v,k\n1,"\n"\n', "header"),
+        ('k,v\n1,"a\n2,b\n', "MALFORMED"),
+        ('k,v\n1,a"\n2,b"', "MALFORMED"),
+    ],
+)
+def test_a_large_file_with_broken_quoting_or_header_fails(cutting, tmp_path, text, complaint):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        csv.read_csv(cutting, str(tmp_path), PAIR).collect()
+
+
 def test_csv_with_every_field_quoted_is_read_typed(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"day","flag"\r\n"2024-02-29","True"\r\n"",""\r\n')
     read = csv.read_csv(spark, str(tmp_path), {"day": "date", "flag": "boolean"})
@@ -87,16 +123,33 @@ def test_file_order_stands_in_for_a_missing_posting_time(spark, tmp_path):
         raw.table("raw_branches")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
+def test_a_revision_rewrites_only_the_partitions_that_lose_a_row(table, rows):
     table.append(rows((1, "a"), (2, "b"), (11, "c"), (21, "d")), load_no=1)
     before, snapshot = table.folders(), table.read()
-    table.upsert(rows((2, None), (3, "e")), ["k"], load_no=2, remove=rows((21, "d")))
+    table.revise(snapshot.where("k > 1"), rows((2, None), (3, "e"), (11, "c")), "k", load_no=2)
     assert sorted(table.read().collect()) == [(1, "a"), (2, None), (3, "e"), (11, "c")]
     assert table.folders().keys() == {"0", "1"}
     assert table.folders()["1"] == before["1"]
     assert sorted(snapshot.collect()) == [(1, "a"), (2, "b"), (11, "c"), (21, "d")]
 
 
+def test_small_appends_are_merged_and_their_folders_can_be_cleared(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    history = [(0, str(n**5)) for n in range(2000)]
+    table.append(rows(*history), load_no=0)
+    (large,) = table.folders()["0"]
+    StoredTable(spark, table.path, PAIR, BY_TENS).append(rows((1, "of another run")), load_no=1)
+    of_another_run = table.folders()["0"][-1]
+    for load_no in (2, 3):
+        table.append(rows((load_no, "a")), load_no)
+    assert len(table.folders()["0"]) == 2 and large in table.folders()["0"]
+
+    assert len(table.superseded()) == 3
+    table.clear_superseded()
+    assert table.superseded() == [of_another_run]
+    assert bag(table.read()) == bag([*history, (1, "of another run"), (2, "a"), (3, "a")])
+
+
 def test_a_keyed_table_leaves_its_base_alone_until_changes_pile_up(spark, rows, tmp_path):
     def load(keys, load_no):
         per_key = range(3 - load_no % 3)
@@ -142,8 +195,8 @@ def test_a_table_cannot_be_opened_with_another_layout(spark, table, rows):
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
-    stored = scratch.materialize(rows((1, "a")))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    written = scratch.materialize(rows((1, "a")))
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
