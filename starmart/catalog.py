@@ -56,8 +56,9 @@ def sql_of(job: Job) -> str | None:
     It lies in ``sql/<job>.sql`` beside the job's module. It may use the ``shared_views``, and a
     neighbouring statement as ``${name}``.
     """
-    folder = resources.files(job.__module__.rpartition(".")[0]) / "sql"
-    if not (folder / f"{job.__name__}.sql").is_file():
+    package = job.__module__.rpartition(".")[0]
+    folder = resources.files(package) / "sql" if package else None
+    if folder is None or not (folder / f"{job.__name__}.sql").is_file():
         return None
 
     def statement(name: str) -> str:

@@ -15,11 +15,12 @@ from starmart.plans.star import Star
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.constraints import check_star
 from starmart.reports import dashboard, publishing
+from starmart.reports.kpis import KPIS
 from starmart.scratch import scratch_scope
 from starmart.session import build_session
 from starmart.sources.raw import RawSources
 from starmart.synthetic.defects import damage
-from starmart.synthetic.generator import Sizes, SyntheticBank
+from starmart.synthetic.generator import SEED, Sizes, SyntheticBank
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -34,7 +35,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage raw CSV sources and load the warehouse."""
     return batch.refresh_warehouse(
-        spark, args.csv_dir, args.target_dir, args.database, **_csv_options(args)
+        spark, args.csv_dir, args.target_dir, args.database, args.kpis, **_csv_options(args)
     )
 
 
@@ -47,7 +48,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Only replace the warehouse from finished staging outputs."""
     warehouse = Warehouse(spark, args.warehouse_dir, args.database)
-    return batch.load(Staging(spark, args.staging_dir), warehouse)
+    return batch.load(Staging(spark, args.staging_dir), warehouse, args.kpis)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,7 +74,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL query over a stored warehouse."""
-    return Warehouse(spark, args.warehouse_dir, args.database).sql(args.query)
+    return Warehouse(spark, args.warehouse_dir, args.database).sql(args.query, args.between)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     generate = command(_generate, "csv_dir")
     generate.add_argument("--scale", type=float, default=1.0, help="1 is 60,000 transactions")
-    generate.add_argument("--seed", type=int, default=42)
+    generate.add_argument("--seed", type=int, default=SEED)
     generate.add_argument("--clean", action="store_true", help="inject no defects")
     build = command(_build, "csv_dir", "target_dir")
     stage = command(_stage, "csv_dir", "staging_dir")
@@ -143,6 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_verify, "warehouse_dir", "copy_dir")
     command(_check, "warehouse_dir")
     sql = command(_sql, "warehouse_dir", "query")
+    days = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+    sql.add_argument("--between", help="read only the facts of these days", **days)
     run = command(_run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
     run.add_argument("source_dir")
@@ -150,6 +153,8 @@ def build_parser() -> argparse.ArgumentParser:
     for reader in (build, stage):
         reader.add_argument("--single-line", action="store_true", help="no value has a line break")
         reader.add_argument("--null-word", action="append", default=[], help="text that means null")
+    for loader in (build, load):
+        loader.add_argument("--kpis", action="store_const", const=KPIS, help="store the KPIs too")
     for catalog_user in (build, load, sql):
         catalog_user.add_argument("--database", help="the warehouse's name in the catalog")
     return parser

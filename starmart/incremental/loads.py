@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import start_of
 from starmart.schemas import POSTED_AT
+from starmart.sources.raw import RawSources
 
 QUARTER_STARTS = (date(2025, 7, 1), date(2025, 10, 1))
 
@@ -29,6 +30,15 @@ class Load:
             rows = rows.where(F.col(POSTED_AT) < start_of(self.end))
         return rows
 
+    def sources(self, raw: RawSources) -> RawSources:
+        """This load's share of all sources. Tables without a posting time come with the first."""
+
+        def share(name: str) -> DataFrame:
+            rows = raw.table(name)
+            return self.of(rows) if POSTED_AT in rows.columns else rows.where(F.lit(not self.start))
+
+        return RawSources(share)
+
 
 def loads_between(cutoffs: Sequence[date], overlap_days: int = 0) -> list[Load]:
     """Loads from 1 that meet at the cut-offs; each may reach back into the one before."""

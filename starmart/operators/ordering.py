@@ -25,19 +25,6 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return SortedRows.of(df, order).numbered(name)
 
 
-def cluster_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort a table for writing, into even tasks that each hold few values of the columns.
-
-    The input partition, as a last sort key, lets even identical rows be split among tasks.
-    """
-    return (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*columns, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*columns)
-    )
-
-
 @dataclass(frozen=True)
 class Scan:
     """A window function over the rows of a key, in a form that can be computed slice by slice."""

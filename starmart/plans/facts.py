@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.operators.joins import balanced_join, lookup
 from starmart.plans.dimensions import DIMENSION_BUILDERS
-from starmart.schemas import FACTS
+from starmart.schemas import DIMENSIONS, FACTS, TRANSACTION
 from starmart.session import run_each
 from starmart.sources.raw import RawSources
 
@@ -47,7 +47,7 @@ def account_keys(dimensions: Dimensions) -> DataFrame:
 
 def resolve_transactions(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """All transactions with their keys added; ``account_sk`` is null on those to quarantine."""
-    rows = _with_branch_product_and_date(transactions, dimensions, "txn_date")
+    rows = with_branch_product_and_date(transactions, dimensions, "txn_date")
     return balanced_join(rows, account_keys(dimensions), "account_id", "left")
 
 
@@ -56,20 +56,38 @@ def transaction_fact(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("account_sk").isNotNull()).select(*FACTS["fact_transactions"])
 
 
+def transaction_quarantine(resolved: DataFrame) -> DataFrame:
+    """The other rows of ``resolve_transactions``, as they came."""
+    return resolved.where(F.col("account_sk").isNull()).select(*TRANSACTION)
+
+
 def loan_fact(loans: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every application, approved or not, with its keys."""
-    rows = _with_branch_product_and_date(loans, dimensions, "app_date")
+    rows = with_branch_product_and_date(loans, dimensions, "app_date")
     applicants = current_customer_keys(dimensions["dim_customer"])
     resolved = lookup(rows, applicants, "customer_id", "customer_sk")
     return resolved.select(*FACTS["fact_loan_applications"])
 
 
-def _with_branch_product_and_date(rows: DataFrame, dimensions: Dimensions, day: str) -> DataFrame:
+def with_branch_product_and_date(rows: DataFrame, dimensions: Dimensions, day: str) -> DataFrame:
+    """Add the keys that both facts have in common, but for the customer's."""
     rows = lookup(rows, dimensions["dim_branch"], "branch_id", "branch_sk")
     rows = lookup(rows, dimensions["dim_product"], "product_id", "product_sk")
     return rows.withColumn("date_id", date_key(day))
 
 
+def build_tables(spark: SparkSession, raw: RawSources) -> dict[str, DataFrame]:
+    """The seven warehouse tables and the quarantine. The facts are joined when they are read."""
+    dimensions = build_dimensions(spark, raw, DIMENSIONS)
+    resolved = resolve_transactions(raw.transactions, dimensions)
+    return {
+        **dimensions,
+        "fact_transactions": transaction_fact(resolved),
+        "fact_loan_applications": loan_fact(raw.loans, dimensions),
+        "quarantine_transactions": transaction_quarantine(resolved),
+    }
+
+
 def fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the transaction fact, reaching the customer through the account."""
     raw = RawSources.from_parquet(spark, source_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, fields, replace
 from datetime import date
 from functools import cached_property
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, key_year_month
 from starmart.functions.measures import total
-from starmart.operators.ordering import cluster_by
+from starmart.operators.joins import estimated_bytes
 from starmart.operators.tables import union_labelled
 from starmart.plans import entities, facts
-from starmart.schemas import DIMENSIONS, FACTS, WAREHOUSE_TABLES, Columns, ddl
+from starmart.schemas import FACTS, WAREHOUSE_TABLES, Columns, ddl
 from starmart.scratch import scratch_path
 from starmart.session import run_each
-from starmart.sources import files
+from starmart.sources import files, status
 from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 
@@ -26,6 +26,8 @@ from starmart.sources.raw import RawSources
 MONTH = "year_month"
 AMOUNT_COLUMNS = {"fact_transactions": "amount", "fact_loan_applications": "loan_amount"}
 
+_BYTES_PER_LANE, _MAX_LANES = 1 << 30, 1 << 20
+
 
 @dataclass(frozen=True)
 class Star:
@@ -42,18 +44,13 @@ class Star:
     @classmethod
     def build(cls, spark: SparkSession, raw: RawSources) -> Star:
         """Derive the tables from the raw sources."""
-        dimensions = facts.build_dimensions(spark, raw, DIMENSIONS)
-        resolved = facts.resolve_transactions(raw.transactions, dimensions)
-        return cls(
-            **dimensions,
-            fact_transactions=facts.transaction_fact(resolved),
-            fact_loan_applications=facts.loan_fact(raw.loans, dimensions),
-        )
+        built = facts.build_tables(spark, raw)
+        return cls(**{name: built[name] for name in WAREHOUSE_TABLES})
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Star:
-        """Open stored tables. Their files are listed now, so all reports see the same state."""
-        return cls(**{name: read_table(spark, folder, name) for name in WAREHOUSE_TABLES})
+        """Open the tables of a finished run. Their files are listed now, so all show one state."""
+        return cls(**read_tables(spark, folder, WAREHOUSE_TABLES))
 
     def store(self, folder: str) -> Star:
         """Write the tables as Parquet, in place of an earlier run's, and return them as stored."""
@@ -80,15 +77,8 @@ class Star:
 
     def between(self, first: date, last: date) -> Star:
         """Both facts cut down to a range of days. Of stored facts, only its months are read."""
-        low, high = date_key(F.lit(first)), date_key(F.lit(last))
-        months = [day.year * 100 + day.month for day in (first, last)]
-
-        def within(fact: DataFrame) -> DataFrame:
-            if MONTH in fact.columns:
-                fact = fact.where(F.col(MONTH).between(*months))
-            return fact.where(F.col("date_id").between(low, high))
-
-        return replace(self, **{name: within(getattr(self, name)) for name in FACTS})
+        narrowed = {name: fact_between(getattr(self, name), first, last) for name in FACTS}
+        return replace(self, **narrowed)
 
 
 class LiveStar:
@@ -157,6 +147,7 @@ class LiveStar:
 
 
 AnyStar = Star | LiveStar
+Reports = Mapping[str, Callable[[Star], DataFrame]]
 
 
 def in_year(star: AnyStar, year: int) -> AnyStar:
@@ -186,34 +177,74 @@ def arrange(name: str, table: DataFrame) -> DataFrame:
     """A table as it is stored. Facts lie in order of month, branch and day.
 
     The month folders let a date range skip other months, and the files' statistics let a branch
-    skip the rest of a month.
+    skip the rest of a month. A large fact's branches are dealt into lanes, and Spark cuts any lane
+    that outgrows a task, so unlike a range sort this needs no pass to sample the table.
     """
     table = table.select(*WAREHOUSE_TABLES[name])
     if name not in FACTS:
         return table
-    by_month = table.withColumn(MONTH, key_year_month("date_id"))
-    return cluster_by(by_month, [MONTH, "branch_sk", "date_id"])
+    lanes = min(estimated_bytes(table) // _BYTES_PER_LANE + 1, _MAX_LANES)
+    return (
+        table.withColumns({MONTH: key_year_month("date_id"), "lane": F.col("branch_sk") % lanes})
+        .hint("rebalance", MONTH, *(["lane"] if lanes > 1 else []))
+        .drop("lane")
+        .sortWithinPartitions(MONTH, "branch_sk", "date_id")
+    )
 
 
 def write_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    reports: Reports | None = None,
 ) -> dict[str, DataFrame]:
-    """Write some arranged warehouse tables side by side, and return them as stored."""
+    """Write arranged tables, then any reports on them, as one run. Gives the tables as stored."""
+    reports = reports or {}
 
     def store(name: str) -> DataFrame:
         partition_by = MONTH if name in FACTS else None
         return write_parquet(tables[name], files.join(folder, name), partition_by)
 
-    return run_each(spark, store, tables)
+    def publish(name: str) -> None:
+        write_parquet(reports[name](Star(**stored)), files.join(folder, name))
+
+    with status.rewriting(spark, folder, [*tables, *reports]):
+        stored = run_each(spark, store, tables)
+        run_each(spark, publish, reports)
+    return stored
+
+
+def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Open some of the tables that one finished run has stored."""
+    with status.reading(spark, folder):
+        return {
+            name: spark.read.schema(ddl(stored_columns(name))).parquet(files.join(folder, name))
+            for name in names
+        }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open one stored warehouse table."""
-    return spark.read.schema(ddl(stored_columns(name))).parquet(files.join(folder, name))
+def read_fact(spark: SparkSession, folder: str, name: str, first: date, last: date) -> DataFrame:
+    """A stored fact's rows from the first to the last day. No other month's files are opened."""
+    return fact_between(read_tables(spark, folder, [name])[name], first, last).drop(MONTH)
+
+
+def fact_between(fact: DataFrame, first: date, last: date) -> DataFrame:
+    """A fact's rows from the first to the last day."""
+    return fact.where(in_range(first, last, by_month=MONTH in fact.columns))
+
+
+def in_range(first: date, last: date, by_month: bool = True) -> str:
+    """SQL that selects a range of days. Spark can't infer the months, so they are spelt out."""
+    low, high = (day.year * 10_000 + day.month * 100 + day.day for day in (first, last))
+    days = f"date_id BETWEEN {low} AND {high}"
+    return f"{days} AND {MONTH} BETWEEN {low // 100} AND {high // 100}" if by_month else days
 
 
 def fact_layout(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store both facts for fast access by date and branch, and list what lies where."""
+    """Store both facts for fast access by date and branch, and list what lies where.
+
+    ``read_fact`` answers a request for a range of days from ``target_dir``.
+    """
     star = Star.build(spark, RawSources.from_parquet(spark, source_dir))
     both = {name: arrange(name, star.tables()[name]) for name in FACTS}
     stored = write_tables(spark, both, target_dir or scratch_path(spark, "facts"))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import percent
-from starmart.operators.history import to_versions
 from starmart.operators.tables import count_as, side_by_side, union_all, union_labelled
-from starmart.plans import entities
-from starmart.plans.dimensions import date_dimension
+from starmart.plans import entities, facts
+from starmart.plans.dimensions import DIMENSION_BUILDERS
 from starmart.quality import checks
 from starmart.quality.checks import Check, log_rows
 from starmart.schemas import QUALITY_LOG
@@ -22,14 +21,23 @@ from starmart.sources.raw import RawSources
 ALL_CHECKS = range(1, 12)
 DEFAULT_TOLERANCE = Decimal("0.01")
 
+_FACT_CHECKS = {7, 8, 9, 11}
+_MADE_INTO = {
+    "raw_branches": "dim_branch",
+    "raw_products": "dim_product",
+    "raw_customers": "dim_customer",
+    "raw_accounts": "dim_account",
+    "raw_transactions": "fact_transactions",
+    "raw_loan_applications": "fact_loan_applications",
+}
+
 
 def audit_log(
     raw: RawSources, built: Callable[[str], DataFrame], numbers: Collection[int] = ALL_CHECKS
 ) -> DataFrame:
     """The eleven checks in order, or those with the given numbers.
 
-    ``built`` gives a warehouse table by its name. Under 'routing' it gives one row with the
-    transactions' ``clean_rows``, ``quarantined_rows`` and ``fact_rows``.
+    ``built`` gives a warehouse table, or the quarantine, by its name.
     """
 
     def owners(number: int, subject: str, table: str, rows: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def audit_log(
         (3, 4): lambda: _history_checks(built("dim_customer")),
         (5,): lambda: owners(5, "account", "dim_account", built("dim_account")),
         (6,): lambda: _calendar_check(built("dim_date")),
-        (7, 8, 9): lambda: _routing_checks(raw.transactions, built("routing")),
+        (7, 8, 9): lambda: _routing_checks(raw.transactions, built),
         (10,): lambda: owners(10, "loan", "fact_loan_applications", raw.loans),
         (11,): lambda: _loan_fact_check(built("fact_loan_applications")),
     }
@@ -50,26 +58,11 @@ def audit_log(
 
 
 def audit_sources(raw: RawSources, numbers: Collection[int] = ALL_CHECKS) -> DataFrame:
-    """The log that a build would write. No check reads a surrogate key, so none is looked up."""
-
-    def history() -> DataFrame:
-        records = raw.customers.select("customer_id", *entities.RECORD_ORDER)
-        return to_versions(entities.sorted_records(records), "record_date", "customer_sk")
-
-    def routing() -> DataFrame:
-        clean = F.col("checked_rows") - F.col("orphan_rows")
-        return checks.measure_orphans(raw.transactions, raw.accounts, "account_id").withColumns(
-            {"clean_rows": clean, "quarantined_rows": F.col("orphan_rows"), "fact_rows": clean}
-        )
-
-    builders = {
-        "dim_customer": history,
-        "dim_account": lambda: entities.accounts(raw),
-        "dim_date": lambda: date_dimension(raw),
-        "routing": routing,
-        "fact_loan_applications": lambda: raw.loans,
-    }
-    return audit_log(raw, cache(lambda name: builders[name]()), numbers)
+    """The log that a build would write, measured on what the build's own steps give."""
+    if set(numbers) & _FACT_CHECKS:
+        built = facts.build_tables(raw.transactions.sparkSession, raw)
+        return audit_log(raw, built.__getitem__, numbers)
+    return audit_log(raw, cache(lambda name: DIMENSION_BUILDERS[name](raw)), numbers)
 
 
 def _cleaning_checks(records: DataFrame) -> DataFrame:
@@ -116,14 +109,19 @@ def _calendar_check(dim_date: DataFrame) -> DataFrame:
     )
 
 
-def _routing_checks(transactions: DataFrame, routing: DataFrame) -> DataFrame:
-    received, clean, held = F.col("raw_rows"), F.col("clean_rows"), F.col("quarantined_rows")
+def _routing_checks(transactions: DataFrame, built: Callable[[str], DataFrame]) -> DataFrame:
+    received, clean, held = F.col("raw_rows"), F.col("fact_rows"), F.col("quarantined_rows")
     share = percent(held, F.greatest(received, F.lit(1)), places=3).cast("string")
     orphans = F.format_string("Quarantined %d transactions (%s%%) for their account", held, share)
     balance = F.format_string("%d clean and %d quarantined of %d raw rows", clean, held, received)
     table, routed_rows = "fact_transactions", clean + held
+    counts = side_by_side(
+        count_as(transactions, "raw_rows"),
+        count_as(built(table), "fact_rows"),
+        count_as(built("quarantine_transactions"), "quarantined_rows"),
+    )
     return log_rows(
-        side_by_side(count_as(transactions, "raw_rows"), routing),
+        counts,
         Check(7, "fk_integrity_txn_account", table, held, orphans),
         Check(8, "row_count_reconciliation", table, routed_rows, balance, routed_rows == received),
         _size_check(9, "fact_transactions_build", table),
@@ -201,12 +199,5 @@ def dq_reconcile_tolerance(
 ) -> DataFrame:
     """Check that cleaning leaves each table within a tolerance of its raw row count."""
     raw = RawSources.from_parquet(spark, source_dir)
-    cleaned = {
-        "raw_branches": raw.branches.distinct(),
-        "raw_products": raw.products.distinct(),
-        "raw_customers": raw.customers.distinct(),
-        "raw_accounts": entities.accounts(raw),
-        "raw_transactions": entities.booked(raw),
-        "raw_loan_applications": raw.loans,
-    }
-    return reconcile(raw, cleaned, tolerance)
+    built = facts.build_tables(spark, raw)
+    return reconcile(raw, {source: built[name] for source, name in _MADE_INTO.items()}, tolerance)

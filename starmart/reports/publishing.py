@@ -1,6 +1,6 @@
 """Publishing the KPIs from a stored warehouse, and verifying copies of that warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import start_of
+from starmart.incremental.loads import QUARTER_STARTS, Load
 from starmart.operators.joins import keep_unknown
 from starmart.operators.tables import compare_copies, union_labelled
-from starmart.plans.star import Star
+from starmart.plans.star import AMOUNT_COLUMNS, Star
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.dashboard import FIGURE
 from starmart.reports.kpis import KPIS
-from starmart.schemas import POSTED_AT
-from starmart.scratch import materialize, scratch_path
+from starmart.schemas import POSTED_AT, WAREHOUSE_TABLES
+from starmart.scratch import materialize, scratch_home, scratch_path
 from starmart.session import run_each
 from starmart.sources import files
 from starmart.sources.parquet import write_parquet
@@ -39,12 +40,25 @@ def publish_kpis(spark: SparkSession, star: Star, folder: str) -> DataFrame:
 
     def publish(name: str) -> DataFrame:
         written = write_parquet(KPIS[name](star), files.join(folder, name))
-        control_total = F.sum(CONTROL_COLUMNS[name]).cast(FIGURE).alias("control_total")
-        return written.agg(F.count("*").alias("row_count"), control_total)
+        return written.selectExpr(*_control_figures(name))
 
     return union_labelled(run_each(spark, publish, KPIS), "kpi")
 
 
+def describe_objects(warehouse: Warehouse, names: Iterable[str], label: str) -> DataFrame:
+    """The ``row_count`` and ``control_total`` of tables and KPIs, as SQL finds them by name."""
+    queries = (
+        f"SELECT '{name}' AS {label}, {', '.join(_control_figures(name))} FROM {name}"
+        for name in names
+    )
+    return warehouse.sql(" UNION ALL ".join(queries))
+
+
+def _control_figures(name: str) -> tuple[str, str]:
+    column = (CONTROL_COLUMNS | AMOUNT_COLUMNS).get(name, "NULL")
+    return "count(*) AS row_count", f"CAST(sum({column}) AS {FIGURE}) AS control_total"
+
+
 def compare_kpis(spark: SparkSession, source: Star, copies: Mapping[str, Star]) -> DataFrame:
     """Tell, for each copy and KPI, whether its result rows are those of the source."""
 
@@ -71,13 +85,30 @@ def as_posted_before(star: Star, raw: RawSources, day: date) -> Star:
 
 
 def publish_kpi_report(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, database: str = "bank"
 ) -> DataFrame:
-    """Store the warehouse as catalog tables, and publish the seven KPIs from them."""
-    target_dir = target_dir or scratch_path(spark, "report")
-    warehouse = Warehouse(spark, files.join(target_dir, "warehouse"))
-    warehouse.load(Star.build(spark, RawSources.from_parquet(spark, source_dir)).tables())
-    return publish_kpis(spark, warehouse.star(), files.join(target_dir, "kpis"))
+    """Store the warehouse and its seven KPIs, all under their own names in one SQL database."""
+    warehouse = Warehouse(spark, target_dir or scratch_home(spark, database), database)
+    warehouse.load(Star.build(spark, RawSources.from_parquet(spark, source_dir)).tables(), KPIS)
+    return materialize(describe_objects(warehouse, KPIS, "kpi"), "report")
+
+
+def kpi_sql_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    database: str = "bank_kpis",
+    cutoff: date = QUARTER_STARTS[-1],
+) -> DataFrame:
+    """Load a named database as of a cut-off and then in full, and show what SQL sees each time."""
+    raw = RawSources.from_parquet(spark, source_dir)
+    warehouse = Warehouse(spark, target_dir or scratch_home(spark, database), database)
+    seen = {}
+    for load in (Load(1, None, cutoff), Load(2, None, None)):
+        warehouse.load(Star.build(spark, load.sources(raw)).tables(), KPIS)
+        objects = describe_objects(warehouse, [*WAREHOUSE_TABLES, *KPIS], "object_name")
+        seen[load.number] = materialize(objects, "objects")
+    return union_labelled(seen, "load_no")
 
 
 def verify_warehouse_copy(

@@ -38,9 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def scratch_home(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that is the same whenever this run asks for that name."""
+    return files.join(shared_folder(spark), _run_folder.get(), name)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return files.join(shared_folder(spark), _run_folder.get(), f"{label}-{uuid.uuid4().hex[:12]}")
+    return scratch_home(spark, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def output_path(spark: SparkSession, target_dir: str | None, table: str) -> str:
