@@ -1,11 +1,16 @@
 """Delivered CSV files that have been landed line by line, but not yet trusted."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import matches, split_fields
 from starmart.functions.measures import or_zero
-from starmart.schemas import LANDING_LINE, TRANSACTION
+from starmart.operators.joins import balanced_join
+from starmart.schemas import FEEDS, LANDING_LINE, TRANSACTION
 from starmart.scratch import materialize, output_path
 from starmart.sources.parquet import read_source, write_parquet
 
@@ -14,6 +19,7 @@ HEADER_LINE = 1
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _AMOUNT = r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"
 _FLAG = r"(?i:true|false)"
+_FORMS = {"date": _DATE, "decimal": _AMOUNT, "boolean": _FLAG}
 # From narrowest to widest; a column that fits none is text.
 _INFERRED_TYPES = {
     "boolean": _FLAG,
@@ -41,11 +47,10 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     """
     data = lines.where((F.col("feed") == "transactions") & (F.col("line_no") > HEADER_LINE))
     text = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(TRANSACTION)}
-    day = F.when(matches(text["txn_date"], _DATE), text["txn_date"].try_cast("date"))
     problem = (
         F.when(~F.array_size("fields").eqNullSafe(len(TRANSACTION)), "shape")
         .when(text["transaction_id"].isNull(), "id")
-        .when(day.isNull(), "date")
+        .when(_strictly(text["txn_date"], "date").isNull(), "date")
         .when(~matches(text["amount"], _AMOUNT), "amount")
         .when(~matches(text["is_fraud_flag"], _FLAG), "flag")
     )
@@ -57,6 +62,44 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, *typed, "problem")
 
 
+def parse_by_header(lines: DataFrame, feed: str, required: Collection[str]) -> DataFrame:
+    """Add a feed's typed columns, wherever its file's header puts them, to each of its data lines.
+
+    ``problem`` is 'header' unless the header names each column once, 'malformed' if the line does
+    not fit or leaves a ``required`` column empty, and otherwise null. A problem voids all values.
+    """
+    columns = FEEDS[feed]
+    headers = _with_fields(lines.where(F.col("line_no") == HEADER_LINE))
+    is_complete = F.forall(
+        F.lit(list(columns)),
+        lambda name: F.size("fields") - F.size(F.array_remove("fields", name)) == 1,
+    )
+    places = F.array(*(F.array_position("fields", name).cast("int") for name in columns))
+    layouts = headers.where(is_complete).select("file_name", places, F.size("fields"))
+    data = lines.where((F.col("feed") == feed) & (F.col("line_no") > HEADER_LINE))
+    rows = balanced_join(data, layouts.toDF("file_name", "places", "width"), "file_name", "left")
+
+    cells = F.transform("places", lambda at: F.nullif(F.get("fields", at - 1), F.lit("")))
+    text = {name: F.col("cells")[at] for at, name in enumerate(columns)}
+    gaps = [F.isnull(name) & (text[name].isNotNull() | (name in required)) for name in columns]
+    is_malformed = reduce(or_, gaps, ~F.array_size("fields").eqNullSafe(F.col("width")))
+    problem = F.when(F.isnull("places"), "header").when(is_malformed, "malformed")
+    values = [F.when(F.isnull("problem"), F.col(name)).alias(name) for name in columns]
+    return (
+        _with_fields(rows)
+        .withColumn("cells", cells)
+        .withColumns({name: _strictly(text[name], kind) for name, kind in columns.items()})
+        .withColumn("problem", problem)
+        .select(*lines.columns, *values, "problem")
+    )
+
+
+def _strictly(text: Column, kind: str) -> Column:
+    """The text as a value of that type, or null unless it is written in the one accepted form."""
+    form = _FORMS.get(kind.partition("(")[0])
+    return F.when(matches(text, form), text.try_cast(kind)) if form else text
+
+
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Name and type each column of each file, from its header and all lines of the same width.
 

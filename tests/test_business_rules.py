@@ -8,7 +8,7 @@ import pytest
 from starmart.analytics import identity, loans, outliers, retention
 from starmart.plans import dimensions, facts
 from starmart.plans.star import Star
-from starmart.quality import audit, constraints, quarantine
+from starmart.quality import audit, constraints, lineage, quarantine
 from starmart.quality.checks import ReconciliationError, require_balance
 from starmart.reports import kpis
 from starmart.sources import landing
@@ -160,13 +160,33 @@ def test_a_failed_check_is_logged_and_stops_nothing(spark, source):
 def test_the_log_catches_lost_rows_and_a_second_current_version(spark, source):
     raw = RawSources.from_parquet(spark, source(raw_transactions=[transaction()] * 3))
     built = {
-        "routing": spark.sql("SELECT 1L clean_rows, 1L quarantined_rows, 1L fact_rows"),
+        "fact_transactions": raw.transactions.limit(1),
+        "quarantine_transactions": raw.transactions.limit(1),
         "dim_customer": spark.sql("SELECT 'C1' customer_id, true is_current FROM range(2)"),
     }
     log = audit.audit_log(raw, built.get, numbers=[4, 8])
     assert texts(log, "passed", "observed") == [(False, 2), (False, 2)]
 
 
+@pytest.mark.parametrize(
+    "fault, fact_rows",
+    [(lambda fact: fact.where("transaction_id <> 'T1'"), 1), (lambda fact: fact.union(fact), 4)],
+    ids=["loses", "doubles"],
+)
+def test_every_reconciliation_fails_if_the_build_does(spark, source, monkeypatch, fault, fact_rows):
+    rows = [transaction("T1"), transaction("T2"), transaction("T3", "unknown")]
+    folder, build = source(raw_accounts=[account()], raw_transactions=rows), facts.transaction_fact
+    monkeypatch.setattr(facts, "transaction_fact", lambda resolved: fault(build(resolved)))
+
+    for job in (audit.dq_reconcile, audit.dq_audit_log):
+        check = job(spark, folder).where("check_no = 8")
+        assert texts(check, "passed", "observed") == [(False, fact_rows + 1)]
+    sizes = audit.dq_reconcile_tolerance(spark, folder).where("NOT passed")
+    assert texts(sizes, "source_name", "staged_rows") == [("raw_transactions", fact_rows)]
+    traced = lineage.kpi_source_reconciliation(spark, folder).where("outcome = 'unexplained'")
+    assert texts(traced, "row_count") == [(2 - fact_rows,)] * 5
+
+
 def test_sources_that_break_their_guarantees_are_found(spark, source):
     rows = [transaction("T1"), transaction("T1"), transaction("T1", amount=2), transaction(None)]
     folder = source(raw_transactions=rows, raw_loan_applications=[loan(), loan()])

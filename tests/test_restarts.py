@@ -1,24 +1,29 @@
 """Incremental and streaming jobs that are stopped half-way, and fed out of order."""
 
+import os
 import threading
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.incremental import dimensions, repointing, transactions
+from starmart.incremental import dimensions, repointing, transactions, warehouse
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.plans import entities
 from starmart.sources import files
 from starmart.sources.raw import RawSources
+from starmart.sources.status import UnfinishedError
 from starmart.streaming import ingest, matching, metrics, monitors
 from starmart.streaming.job import read_inbox
 from tests.support import (
     Stop,
     account,
     bag,
+    branch,
     customer,
     exact,
+    product,
     stated,
     stop,
     texts,
@@ -34,11 +39,15 @@ from tests.support import (
         repointing.fact_customer_repoint,
         transactions.fact_incremental_merge,
         transactions.quarantine_replay,
+        warehouse.refresh_warehouse,
         ingest.stream_ingest_transactions,
+        ingest.stream_current_customers,
         matching.stream_late_account_match,
+        metrics.stream_monthly_revenue,
         metrics.stream_fraud_windows,
         metrics.stream_activity_spells,
         monitors.stream_quality_alerts,
+        monitors.stream_landing_files,
     ],
 )
 def test_a_job_stopped_after_each_tables_second_commit_resumes(
@@ -73,6 +82,53 @@ def test_a_backfill_from_a_single_file_resumes_too(spark, data_dir, tmp_path, mo
         assert bag(job(spark, folder, str(tmp_path))) == bag(stated(job, folder))
 
 
+def test_a_rerun_takes_in_the_files_that_a_source_has_gained(spark, source, tmp_path):
+    masters = {"raw_branches": [branch()], "raw_products": [product()], "raw_accounts": [account()]}
+    folder = source(**masters, raw_transactions=[transaction("T0")])
+    for count in (1, 2, 3):
+        totals = metrics.stream_monthly_revenue(spark, folder, str(tmp_path))
+        assert texts(totals, "txn_count") == [(count,)]
+        arrival = Path(folder, "raw_transactions.parquet", f"part-{count}.parquet")
+        write_file(arrival, "raw_transactions", [transaction(f"T{count}")])
+        # A copied file may keep a modification time from long ago.
+        os.utime(arrival, (1e9, 1e9))
+
+
+def test_repointing_writes_one_row_per_customer_and_month(spark, tmp_path, monkeypatch):
+    def versions(*rows):
+        return spark.createDataFrame(list(rows), "customer_id string, customer_sk long")
+
+    def keys():
+        return set(fact.read().where("customer_id < '3'").select("customer_sk").collect())
+
+    fact = repointing.CustomerFact(spark, str(tmp_path), {"id": "bigint", "day": "date"}, "day")
+    columns = "id", "make_date(2024, int(id % 3 + 1), 1) AS day", "string(id % 10) AS customer_id"
+    fact.append(spark.range(30_000).selectExpr(*columns), versions(("0", 1), ("1", 2)), load_no=1)
+    stored = fact.table.folders()
+    fact.repoint(versions(("1", 3), ("2", 4)), load_no=2)
+    assert (fact.table.folders(), fact.journal.read().count()) == (stored, 6)
+    assert keys() == {(1,), (3,), (4,)}
+
+    monkeypatch.setattr(repointing, "FOLD_SHARE", 0)
+    fact.repoint(versions(("1", 5), ("2", 4)), load_no=3)
+    assert texts(fact.journal.read_last_load(), "old_sk", "new_sk", "rows") == [(3, 5, 1000)] * 3
+    assert keys() == {(1,), (5,), (4,)} and fact.journal.folders().keys() == {"folded"}
+
+
+def test_half_an_incremental_load_is_never_read(spark, source, tmp_path, monkeypatch):
+    raw = RawSources.from_parquet(spark, source(raw_transactions=[transaction()] * 2))
+    stored = warehouse.IncrementalWarehouse(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(stored.quarantine, "replace", stop)
+        stored.load(raw, 1)
+    with pytest.raises(UnfinishedError):
+        stored.read()
+    for _ in range(2):
+        stored.load(raw, 1)
+    star, held = stored.read()
+    assert (star.dim_date.count(), star.fact_transactions.count(), held.count()) == (1, 0, 2)
+
+
 def test_merged_history_equals_a_rebuild_and_keeps_its_keys(cluster_like, awkward_dir, tmp_path):
     records = RawSources.from_parquet(cluster_like, awkward_dir).customers
     dimension = dimensions.CustomerDimension(cluster_like, str(tmp_path))
@@ -167,3 +223,17 @@ def test_early_transactions_wait_expire_and_are_corrected(spark, tmp_path, deliv
     assert outcomes(raw_transactions=early) == [after_a_week, expired]
     delayed = [account("A1", "C0", posted_at="2024-06-02"), account("A2", posted_at="2024-06-01")]
     assert outcomes(raw_accounts=delayed) == [after_a_day]
+
+
+def test_a_batch_of_early_transactions_leaves_settled_months_alone(spark, tmp_path, deliver):
+    job = matching.LateAccountMatch(spark, str(tmp_path))
+    days = [f"2024-{month:02}-01" for month in range(1, 7)] + ["2024-06-20"]
+    deliver(job, raw_transactions=[transaction(day, day, day) for day in days])
+    before, read, opened = job.early.folders(), job.early.read, set()
+    job.early.read = lambda shelves=None: opened.update(shelves or ()) or read(shelves)
+
+    deliver(job, raw_accounts=[account(day, posted_at="2024-06-30") for day in days[::5]])
+    assert opened == {"expired-202406", "waiting-202406"}
+    assert texts(job.early.read_last_load(), "transaction_id", "outcome") == [(days[-1], "expired")]
+    del before["waiting-202406"]
+    assert {shelf: folders[:1] for shelf, folders in job.early.folders().items()} == before

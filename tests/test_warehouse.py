@@ -5,18 +5,37 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from starmart.catalog import jobs
-from starmart.plans import batch, staging
+from starmart.plans import batch, deliveries, staging
 from starmart.plans.staging import Staging
-from starmart.plans.star import in_year
+from starmart.plans.star import Star, fact_layout, in_year, read_fact
 from starmart.plans.warehouse import Warehouse
+from starmart.quality.keys import key_usage
 from starmart.reports import dashboard, publishing
 from starmart.reports.kpis import KPIS
-from starmart.schemas import STAGING_TABLES, WAREHOUSE_TABLES
+from starmart.schemas import FEEDS, POSTED_AT, RAW_TABLES, STAGING_TABLES, WAREHOUSE_TABLES
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
+from starmart.sources.status import UnfinishedError
 from tests import awkward_bank
-from tests.support import Stop, account, bag, stated, stop, transaction
+from tests.support import (
+    Stop,
+    account,
+    bag,
+    branch,
+    customer,
+    delivered_file,
+    exact,
+    product,
+    stated,
+    stop,
+    texts,
+    transaction,
+)
+
+TURN_OF_YEAR = date(2024, 12, 15), date(2025, 1, 10)
 
 
 @pytest.fixture(scope="module")
@@ -56,14 +75,131 @@ def test_a_branch_lies_together_within_its_month(built):
         assert {f"year_month={day // 100}" for _, day in order} == {month.name}
 
 
-def test_a_date_range_reads_only_the_months_it_touches(spark, warehouse, tmp_path):
-    star = warehouse.star().export(str(tmp_path))
-    expected = bag(star.fact_transactions.where("date_id BETWEEN 20241215 AND 20250110"))
-    for path in (tmp_path / "fact_transactions").glob("*/*.parquet"):
+def corrupt_other_months(folder: Path) -> None:
+    for path in folder.glob("fact_*/*/*.parquet"):
         if path.parent.name not in ("year_month=202412", "year_month=202501"):
             path.write_text("corrupted for the test, so that reading it would fail")
-    selected = star.between(date(2024, 12, 15), date(2025, 1, 10))
-    assert expected and bag(selected.fact_transactions) == expected
+
+
+def test_a_date_range_reads_only_the_months_it_touches(spark, warehouse, tmp_path):
+    star = warehouse.star().export(str(tmp_path))
+    wanted = star.fact_transactions.where("date_id BETWEEN 20241215 AND 20250110").collect()
+    corrupt_other_months(tmp_path)
+    assert wanted and bag(star.between(*TURN_OF_YEAR).fact_transactions) == bag(wanted)
+
+    copy, expected = Warehouse(spark, str(tmp_path)), bag(row[:-1] for row in wanted)
+    assert bag(copy.tables(TURN_OF_YEAR)["fact_transactions"]) == expected
+    query = "WITH t AS (SELECT * FROM fact_transactions) SELECT * FROM t ORDER BY date_id;"
+    assert bag(copy.sql(query, TURN_OF_YEAR)) == expected
+
+
+def test_facts_stored_alone_answer_a_date_range(spark, awkward_dir, tmp_path):
+    fact_layout(spark, awkward_dir, str(tmp_path))
+    corrupt_other_months(tmp_path)
+    rows = read_fact(spark, str(tmp_path), "fact_transactions", *TURN_OF_YEAR)
+    query = "SELECT transaction_id FROM booked WHERE txn_date BETWEEN '2024-12-15' AND '2025-01-10'"
+    assert bag(rows.select("transaction_id")) == bag(exact(awkward_dir, query))
+
+
+def test_a_load_stopped_after_keys_shifted_answers_nothing(spark, source, tmp_path, monkeypatch):
+    def tables(*branches):
+        rows = {"raw_accounts": [account()], "raw_transactions": [transaction()]}
+        folder = source(**rows, raw_products=[product()], raw_branches=branches)
+        return Star.build(spark, RawSources.from_parquet(spark, folder)).tables()
+
+    def write_only_dimensions(table, path, partition_by):
+        return stop() if partition_by else write_parquet(table, path)
+
+    stored = Warehouse(spark, str(tmp_path), "stopped")
+    stored.load(tables(branch()))
+    shifted = tables(branch(), branch("B0", branch_name="Wrong"))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("starmart.plans.star.write_parquet", write_only_dimensions)
+        stored.load(shifted)
+    for read in (stored.star, stored.tables, stored.create, lambda: stored.sql("TABLE dim_branch")):
+        with pytest.raises(UnfinishedError):
+            read()
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        spark.sql("TABLE stopped.fact_transactions")
+    stored.load(shifted)
+    assert texts(KPIS["kpi_monthly_revenue"](stored.star()), "branch_name") == [("Quay",)]
+
+
+def test_sql_names_follow_a_reload_and_are_found_again(spark, awkward_dir, source, tmp_path):
+    def is_early(row):
+        return POSTED_AT not in row or str(row[POSTED_AT]) < "2025-10-01"
+
+    tables = awkward_bank.tables()
+    early_dir = source(**{name: list(filter(is_early, tables[name])) for name in RAW_TABLES})
+    seen = publishing.kpi_sql_catalog(spark, awkward_dir, str(tmp_path), "analysts")
+    assert bag(seen.drop("control_total")) == bag(
+        (load_no, name, len(stated(jobs()[name], folder)))
+        for load_no, folder in ((1, early_dir), (2, awkward_dir))
+        for name in [*WAREHOUSE_TABLES, *KPIS]
+    )
+    first_report = seen.where("load_no = 1 AND object_name LIKE 'kpi%'").drop("load_no")
+    assert bag(first_report) == bag(stated(publishing.publish_kpi_report, early_dir))
+
+    Warehouse(spark, str(tmp_path), "analysts_elsewhere").register()
+    for name in ("fact_loan_applications", "kpi_fraud_rate"):
+        for database in ("analysts", "analysts_elsewhere"):
+            assert bag(spark.table(f"{database}.{name}")) == bag(stated(jobs()[name], awkward_dir))
+
+
+def test_file_order_decides_first_rows_and_keys(spark, tmp_path):
+    records = {
+        "raw_branches": ["B2,Hill,,", "B1,Quay,,", "B2,Hill,,"],
+        "raw_products": ["P1,Saver,deposit"],
+        "raw_customers": [f'C1,"Ann\nRoy",,,{city},,,2024-01-01' for city in ("Zed", "Aby", "Zed")],
+        "raw_accounts": ["A2,C1,,,,dormant", "A1,C9,,,,active", "A2,C9,,,,closed"],
+        "raw_transactions": ["T1,A2,B1,P1,2024-06-01,1.00,,,"] * 2,
+        "raw_loan_applications": ["L1,C1,B2,,2024-06-01,,,,"],
+    }
+    for name, lines in records.items():
+        header = ",".join(column for column in RAW_TABLES[name] if column != POSTED_AT)
+        (tmp_path / f"{name.removeprefix('raw_')}.csv").write_text("\n".join([header, *lines]))
+    batch.rebuild_warehouse(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(texts(key_usage(Star.read(spark, str(tmp_path / "out" / "warehouse"))))) == [
+        ("dim_account", 1, "A2", "dormant", 2, 0),
+        ("dim_account", 2, "A1", "active", 0, 0),
+        ("dim_branch", 1, "B2", "Hill", 0, 1),
+        ("dim_branch", 2, "B1", "Quay", 2, 0),
+        ("dim_customer", 1, "C1", "Zed", 0, 0),
+        ("dim_customer", 2, "C1", "Aby", 2, 1),
+        ("dim_product", 1, "P1", "Saver", 2, 0),
+    ]
+
+
+def test_delivered_lines_are_loaded_once_or_refused(spark, source, tmp_path):
+    # The corrupted lines are made up for the test.
+    outcomes = {
+        "x,T2,A1,,,2024-13-01,1,,,": "malformed",
+        "x,T2,A1,,,2026-02-01,2,,,": "loaded",
+        "x,T2,A1,,,2026-02-02,4,,,": "repeat",
+        "x,T1,A1,,,2026-02-01,8,,,": "repeat",
+        "x,T3,A9,,,2026-02-01,16,,,": "quarantined",
+    }
+    moves = [f"C1,,,,{city},,,2024-01-01" for city in ("Zed", "Moor", "Zed")]
+    lines = [
+        *delivered_file(",".join(["extra", *FEEDS["transactions"]]), *outcomes, ""),
+        *delivered_file("amount", "1", file_name="g.csv", first_id=10),
+        *delivered_file(
+            ",".join(FEEDS["customers"]), *moves, feed="customers", file_name="h.csv", first_id=20
+        ),
+    ]
+    stored = {"raw_accounts": [account()], "raw_transactions": [transaction("T1")]}
+    folder = source(**stored, raw_customers=[customer()], landing_lines=lines)
+    deliveries.load_delivered_files(spark, folder, str(tmp_path), "delivered")
+
+    def rows(columns, table):
+        return sorted(texts(spark.sql(f"SELECT {columns} FROM delivered.{table}")))
+
+    assert rows("transaction_id, customer_sk", "fact_transactions") == [("T1", 3), ("T2", 3)]
+    assert rows("customer_sk, city", "dim_customer") == [(1, "Aby"), (2, "Zed"), (3, "Moor")]
+    assert rows("max(date_id)", "dim_date") == [(20260201,)]
+    assert rows("transaction_id", "quarantine_transactions") == [("T3",)]
+    refused = [(2, "malformed"), (4, "repeat"), (5, "repeat"), (11, "header"), (23, "repeat")]
+    assert rows("line_id, outcome", "refused_lines") == refused
 
 
 def test_the_stored_warehouse_gives_the_same_dashboard(spark, awkward_dir, warehouse):
