@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from starmart.llm import documents
 from starmart.llm.tasks import per_row
 
-CHARACTERS_PER_EDIT = 12
+# A notice may have as many edits as leave its seeds this long, and no more than the maximum.
+SEED_CHARACTERS = 6
 MAX_EDITS = 3
 
 # The wording by which each licence, or the lack of one, is commonly announced.
@@ -40,7 +41,7 @@ WORDINGS = {
     "gfdl": ["free documentation license"],
     "gpl": ["general public license", "gnu gpl"],
     "lgpl": ["lesser general public license", "gnu lgpl"],
-    "mit": ["mit license", "under the mit license", "permission is hereby granted free of charge"],
+    "mit": ["mit license", "mit licence", "permission is hereby granted free of charge"],
     "mpl": ["mozilla public license"],
     "proprietary": ["proprietary and confidential", "unauthorized copying of this file"],
     "public-domain": ["released into the public domain", "dedicated to the public domain"],
@@ -80,7 +81,7 @@ class Finding(NamedTuple):
 
 
 NOTICES = tuple(
-    Notice(label, phrase, min(len(phrase) // CHARACTERS_PER_EDIT, MAX_EDITS))
+    Notice(label, phrase, min(max(len(phrase) // SEED_CHARACTERS - 1, 0), MAX_EDITS))
     for label, phrases in WORDINGS.items()
     for phrase in phrases
 )

@@ -48,7 +48,8 @@ def test_every_exact_place_counts_and_only_whole_words_do():
 
 def test_damaged_notices_are_found_within_their_allowance():
     # The misspellings are made up for the test.
-    assert found("the Genera1 Pub1ic License") == []
+    assert found("the Genera1 Pub1ic Licen5e, a bit license") == []
+    assert found("the Genera1 Pub1ic License") == [("gpl", 1, "Genera1 Pub1ic License", 2)]
     assert found("the General Public Licence.") == [("gpl", 1, "General Public Licence", 1)]
     assert found("x allrights reserved") == [("reserved", 1, "allrights reserved", 1)]
     damaged = "Permision is herby granted, free of chargé"
