@@ -26,8 +26,8 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r"""
-      (?: \( \s*+ )? [bBfFrRuU@]{0,2} (?P<quote> \"{3} | '{3} | ["'`] )
-      (?P<quoted> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
+      (?: \( \s*+ )? [bBfFrRuU@]{0,2} (?P<quote> (?P<long> \"{3} | '{3} ) | ["'`] )
+      (?P<quoted> (?: \\. | (?!(?P=quote)) (?(long) [\s\S] | [^\\\n] ) )*+ ) (?P=quote)
     | (?P<call> [\w.$]++ [(\[] )
     | (?P<bare> (?: \$\{\w++\} | [^\s"'`,;&<>(){}\[\]] )++ )
     """,

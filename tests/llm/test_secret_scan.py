@@ -79,6 +79,11 @@ def test_constants_are_followed_through_names_sums_and_templates():
     assert literals(appended) == [("pwd", "Zq7!mK"), ("pwd", "2#vX9p")]
 
 
+def test_a_literal_in_triple_quotes_may_span_lines():
+    key = "\nZq7mK2vX9p\nHh8nB3wY0q\n"
+    assert literals(f"private_key = '''{key}'''") == [("private_key", key)]
+
+
 def test_a_name_stands_for_its_latest_value():
     code = 'x = "Hh8$nB3@wY0q"\nx = "Zq7!mK2#vX9p"\nsecret = x\nx = "Ll5%cD1^tU4r"'
     assert literals(code) == [("secret", "Zq7!mK2#vX9p")]
@@ -102,7 +107,7 @@ def test_harmless_assignments_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", "s = s + s\n", 'a="b=" + ', "a", '"', "x: '", "--a ", "pwd=1"]
+    "unit", ["a=", "s = s + s\n", 'a="b=" + ', "a", '"', "x: '", "--a ", "pwd=1", "a='''"]
 )
 def test_very_long_repetitive_texts_are_read_to_the_end(unit):
     text = unit * 20_000 + "\n;\npassword = 'Zq7!mK2#vX9p'"
