@@ -34,7 +34,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage raw CSV sources and load the warehouse."""
-    return batch.refresh_warehouse(
+    return batch.rebuild_warehouse(
         spark, args.csv_dir, args.target_dir, args.database, args.kpis, **_csv_options(args)
     )
 
