@@ -1,20 +1,22 @@
 """Byte-level BPE by the tokenizers library, which is asked about each distinct word only once."""
 
 import json
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starmart.llm.arrays import flat_bytes, lists_of, offsets_of
+from starmart.llm.arrays import flat_bytes, list_offsets, lists_of, offsets_of, strings_of
 from starmart.llm.word_cache import WordCache
 
 _WORDS_PER_CALL = 64
 _CLOSING_MARKS = b".,;:!?)\n"
 
 
-def load_byte_level(path: str) -> Tokenizer:
+def _load_byte_level(path: str) -> Tokenizer:
     """Read a tokenizer, which must be lossless: byte-level, adding and changing nothing."""
     tokenizer = Tokenizer.from_file(path)
     settings = json.loads(tokenizer.to_str())
@@ -29,17 +31,29 @@ def load_byte_level(path: str) -> Tokenizer:
 
 
 class ByteBpe:
-    """Gives the ids of ``Tokenizer.encode`` with no special tokens added."""
+    """Gives the ids of ``Tokenizer.encode`` with no special tokens added around a text.
+
+    Each of the ``control_strings`` becomes a token of its own, after the vocabulary's last id.
+    """
+
+    def __init__(self, path: str, control_strings: Sequence[str] = ()):
+        self._tokenizer = _load_byte_level(path)
+        self._tokenizer.add_special_tokens(list(control_strings))
+        added = self._tokenizer.get_added_tokens_decoder()
+        self.special_tokens = [token.content for token in added.values()]
+
+        alphabet, size = _byte_of_character(), max(self._tokenizer.get_vocab().values()) + 1
+        written = (self._tokenizer.id_to_token(number) or "" for number in range(size))
+        surfaces = [
+            token.encode() if number in added else token.translate(alphabet).encode("latin-1")
+            for number, token in enumerate(written)
+        ]
+        self._surfaces = pa.array(surfaces, pa.binary())
+        self._token_bytes = np.diff(flat_bytes(self._surfaces)[1])
 
-    def __init__(self, path: str):
-        self._tokenizer = load_byte_level(path)
         separates = _separating_byte_pairs()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            content = np.frombuffer(token.content.encode(), np.uint8)
-            self._token_bytes[number] = len(content)
+        for token in self.special_tokens:
+            content = np.frombuffer(token.encode(), np.uint8)
             separates[content[:-1], content[1:]] = False
         self._cache = WordCache(self._encode_words, separates)
 
@@ -47,6 +61,17 @@ class ByteBpe:
         """The ids of each text."""
         return self._cache.encode(texts)
 
+    def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Also the byte offsets that part the tokens, in all texts laid end to end."""
+        ids = self.encode(texts)
+        return ids, offsets_of(self._token_bytes[ids.flatten().to_numpy()])
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, special tokens included."""
+        data, offsets = flat_bytes(self._surfaces.take(ids.flatten()))
+        texts = strings_of(data, offsets[list_offsets(ids)], pa.binary())
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word's tokens are told from its neighbours' by counting their bytes."""
         listed = words.to_pylist()
@@ -60,6 +85,12 @@ class ByteBpe:
         return lists_of(ids, np.searchsorted(token_offsets, flat_bytes(words)[1]))
 
 
+def _byte_of_character() -> dict[int, int]:
+    """A vocabulary writes the unprintable bytes, in order, as the characters from U+0100 on."""
+    printable = set(map(ord, ByteLevel.alphabet()))
+    return dict(enumerate((byte for byte in range(256) if byte not in printable), start=0x100))
+
+
 def _separating_byte_pairs() -> np.ndarray:
     """For each two bytes, whether the tokenizer's pattern splits between them in any context.
 

@@ -6,8 +6,8 @@ own, so no token straddles the edge of a turn, and the mask is exact to the char
 """
 
 import hashlib
-from collections.abc import Collection, Iterator
-from itertools import chain, compress, groupby
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm import documents
-from starmart.llm.byte_bpe import load_byte_level
+from starmart.llm.arrays import flat_bytes, list_offsets, lists_of, offsets_of
+from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.chat_template import CONTROL_STRINGS, ChatTemplate, Turn, read_turns, unescape
-from starmart.llm.tasks import map_partitions, per_row, store
+from starmart.llm.tasks import map_partitions, per_batch, store
 from starmart.operators.joins import balanced_join, keep_unknown
 from starmart.operators.ordering import SortedRows, place_in_key
 
@@ -34,28 +35,45 @@ class ChatEncoder:
     """A byte-level tokenizer, with the template's control strings added after its last id."""
 
     def __init__(self, tokenizer_path: str):
-        self._tokenizer = load_byte_level(tokenizer_path)
-        self._tokenizer.add_special_tokens(list(CONTROL_STRINGS))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._template = ChatTemplate(token.content for token in added)
+        self._tokenizer = ByteBpe(tokenizer_path, CONTROL_STRINGS)
+        self._template = ChatTemplate(self._tokenizer.special_tokens)
 
     def encode(
-        self, turns: list[Turn], roles: Collection[str], learn_end: bool, opening: bool = True
-    ) -> tuple[str, np.ndarray, np.ndarray]:
-        """The rendered turns, their ids, and for each id whether it is to be learned."""
-        rendered, spans = self._template.render(turns, opening)
-        encoding = self._tokenizer.encode(rendered, add_special_tokens=False)
-        tokens = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-
-        learned = [span for span in spans if span.role in roles]
-        starts = [span.start for span in learned]
-        ends = np.array([0, *(span.closed if learn_end else span.end for span in learned)])
-        mask = tokens[:, 0] < ends[np.searchsorted(starts, tokens[:, 0], "right")]
-        return rendered, np.array(encoding.ids, np.int32), mask
-
-    def decode(self, ids: list[int]) -> str:
-        """The rendered text of some ids."""
-        return self._tokenizer.decode(ids, skip_special_tokens=False)
+        self,
+        conversations: Iterable[list[Turn]],
+        openings: Iterable[bool],
+        roles: Collection[str],
+        learn_end: bool,
+    ) -> pa.StructArray:
+        """Each conversation ``formatted``, its ``ids``, and the ``loss_mask`` over those."""
+        texts, spans = zip(*map(self._template.render, conversations, openings))
+        formatted = pa.array(texts, pa.string())
+        ids, offsets = self._tokenizer.encode_with_offsets(formatted)
+
+        learned = [
+            (origin + span.start, origin + (span.closed if learn_end else span.end))
+            for origin, own in zip(flat_bytes(formatted)[1].tolist(), spans)
+            for span in own
+            if span.role in roles
+        ]
+        starts, ends = np.array([(0, 0), *learned]).T
+        mask = offsets[1:] <= ends[np.searchsorted(starts, offsets[:-1], "right") - 1]
+        columns = [formatted, ids, lists_of(mask, list_offsets(ids))]
+        return pa.StructArray.from_arrays(columns, ["formatted", "ids", "loss_mask"])
+
+    def read_back(self, ids: pa.ListArray, masks: pa.ListArray) -> pa.StructArray:
+        """What each row of ids says: its turns, one to a line, and the text under its mask."""
+        flags = masks.flatten().to_numpy(zero_copy_only=False)
+        masked = lists_of(ids.flatten().filter(flags), offsets_of(flags)[list_offsets(ids)])
+        rendered = self._tokenizer.decode(ids)
+        turns = [[f"{role}\n{text}\n" for role, text in read_turns(own)] for own in rendered]
+        columns = {
+            "n_turns": list(map(len, turns)),
+            "transcript": list(map("".join, turns)),
+            "learned": list(map(unescape, self._tokenizer.decode(masked))),
+            "formatted_chars": list(map(len, rendered)),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
 
 def format_conversations(
@@ -78,16 +96,16 @@ def format_conversations(
     """
     encoder = turns.sparkSession.sparkContext.broadcast(ChatEncoder(tokenizer_path))
 
-    def encode(rows: list[dict], part: int) -> tuple:
-        spoken = [Turn(row["role"], row["text"]) for row in rows]
-        return encoder.value.encode(spoken, roles, learn_end, opening=part == 0)
+    def encode(rows: pa.ListArray, parts: pa.Array) -> pa.StructArray:
+        spoken = ([Turn(row["role"], row["text"]) for row in own] for own in rows.to_pylist())
+        return encoder.value.encode(spoken, parts.to_numpy() == 0, roles, learn_end)
 
     parts = (
         _in_parts(turns, max_turns)
         .groupBy("key", "part", "n_parts")
         .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     )
-    example = per_row(turns.sparkSession, encode, _EXAMPLE)("turns", "part")
+    example = per_batch(turns.sparkSession, encode, _EXAMPLE)("turns", "part")
     examples = parts.withColumn("example", example)
     return examples.select("key.conv_id", "part", "n_parts", "example.*")
 
@@ -122,13 +140,10 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     encoder = examples.sparkSession.sparkContext.broadcast(ChatEncoder(tokenizer_path))
 
-    def read(ids: list[int], mask: list[bool]) -> tuple:
-        rendered = encoder.value.decode(ids)
-        lines = [f"{role}\n{text}\n" for role, text in read_turns(rendered)]
-        learned = unescape(encoder.value.decode(list(compress(ids, mask))))
-        return len(lines), "".join(lines), learned, len(rendered)
+    def read(ids: pa.ListArray, masks: pa.ListArray) -> pa.StructArray:
+        return encoder.value.read_back(ids, masks)
 
-    reading = per_row(examples.sparkSession, read, _READING)("ids", "loss_mask")
+    reading = per_batch(examples.sparkSession, read, _READING)("ids", "loss_mask")
     parts = examples.withColumn("read", reading).select("conv_id", "part", "n_parts", "read.*")
     whole = parts.where(F.col("n_parts") == 1).select(
         "conv_id",

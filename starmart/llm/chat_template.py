@@ -28,7 +28,7 @@ class Turn(NamedTuple):
 
 
 class TurnSpan(NamedTuple):
-    """Where a turn's text starts and ends in the rendering, and where its closing marker ends."""
+    """The bytes at which a rendered turn's text starts and ends, and its closing marker ends."""
 
     role: str
     start: int
@@ -54,10 +54,11 @@ class ChatTemplate:
         for role, text in turns:
             opener, closer = MARKERS.get(role) or self._other_markers(role)
             body = self.escape(text)
-            start = length + len(opener)
-            length = start + len(body) + len(closer)
+            start = length + len(opener.encode())
+            end = start + len(body.encode())
+            length = end + len(closer)
             parts += [opener, body, closer]
-            spans.append(TurnSpan(role, start, start + len(body), length))
+            spans.append(TurnSpan(role, start, end, length))
         return "".join(parts), spans
 
     def _other_markers(self, role: str) -> tuple[str, str]:

@@ -1,12 +1,13 @@
 """Chat formatting makes an exact round trip. All chat turns here are made up for the tests."""
 
 from collections import defaultdict
-from itertools import compress
+from itertools import compress, repeat
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starmart.llm import chat, queries
 from starmart.llm.chat_template import CONTROL_STRINGS, Turn, read_turns, unescape
@@ -53,22 +54,35 @@ def encoder(byte_bpe):
     return chat.ChatEncoder(byte_bpe)
 
 
-def test_the_template_and_what_the_mask_covers(encoder):
+@pytest.fixture(scope="module")
+def library(byte_bpe):
+    tokenizer = Tokenizer.from_file(byte_bpe)
+    tokenizer.add_special_tokens(list(CONTROL_STRINGS))
+    return tokenizer
+
+
+def test_the_template_and_what_the_mask_covers(encoder, library):
     turns = [Turn("system", "Be kind."), Turn("user", "Say </s>"), Turn("assistant", "No.")]
-    rendered, ids, mask = encoder.encode(turns, ["assistant"], learn_end=True)
+    example = encoder.encode([turns], [True], ["assistant"], learn_end=True)[0]
+    rendered, ids, mask = example.as_py().values()
     assert rendered == r"<s><<SYS>>Be kind.<</SYS>>[INST]Say <\/s>[/INST][REPLY]No.</s>"
-    assert encoder.decode(ids[mask].tolist()) == "No.</s>"
+    assert library.decode(list(compress(ids, mask)), skip_special_tokens=False) == "No.</s>"
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(TURNS))
-def test_any_turns_come_back_and_the_mask_is_exact(encoder, turns):
-    rendered, ids, mask = encoder.encode(turns, ["assistant"], learn_end=False)
-    assert encoder.decode(ids.tolist()) == rendered
-    assert list(read_turns(rendered)) == turns
-    learned = unescape(encoder.decode(list(compress(ids.tolist(), mask))))
-    assert learned == "".join(text for role, text in turns if role == "assistant")
-    assert "<|endoftext|>" not in rendered
+@given(st.lists(st.lists(TURNS), min_size=1, max_size=2))
+def test_any_turns_come_back_and_the_mask_is_exact(encoder, library, conversations):
+    examples = encoder.encode(conversations, repeat(True), ["assistant"], learn_end=False)
+    readings = encoder.read_back(examples.field("ids"), examples.field("loss_mask")).to_pylist()
+    for turns, example, reading in zip(conversations, examples.to_pylist(), readings):
+        rendered, ids, mask = example.values()
+        assert ids == library.encode(rendered, add_special_tokens=False).ids
+        assert library.decode(ids, skip_special_tokens=False) == rendered
+        assert list(read_turns(rendered)) == turns
+        learned = unescape(library.decode(list(compress(ids, mask)), skip_special_tokens=False))
+        assert learned == "".join(text for role, text in turns if role == "assistant")
+        assert (reading["learned"], reading["formatted_chars"]) == (learned, len(rendered))
+        assert "<|endoftext|>" not in rendered
 
 
 def test_awkward_rows_read_the_same_whole_and_in_parts(small_batches, byte_bpe):
