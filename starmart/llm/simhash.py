@@ -84,7 +84,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
 
 def fingerprint_components(rows: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Each ``fingerprint`` that is close to another, with the least one of its ``component``."""
-    buckets = _shared_buckets(rows.select("fingerprint").distinct(), max_distance)
+    # An explicit number of tasks, or Spark would merge these narrow rows before they fan out.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = rows.select("fingerprint").distinct().repartition(tasks, F.hash("fingerprint"))
+    buckets = _shared_buckets(distinct, max_distance)
     crowded = F.col("size") > max_bucket
     links = _verified_links(buckets.where(~crowded), max_distance).union(
         _probed_links(buckets.where(crowded).select("fingerprint").distinct(), max_distance)
