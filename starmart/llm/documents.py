@@ -6,6 +6,8 @@ Either may be null and neither need be unique. A null text is read as an empty o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import balanced_join
+
 
 def text() -> Column:
     """The text, with any malformed UTF-8 replaced so that Python can read it."""
@@ -19,7 +21,9 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and tells apart different texts that share an id."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Nullable, as in a stored copy of the key. Else a join would cast it, and shuffle once more.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -27,7 +31,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row for each ``key``. Repeated rows are merged before they are shuffled."""
-    distinct = keyed(docs).dropDuplicates(["key"])
-    return distinct.join(keys.select("key"), "key", "left_semi").select("row.*")
+def thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the documents of each listed ``key``, but for one row of each that is ``kept``.
+
+    The corpus is shuffled once, or not at all if the list is within the broadcast threshold.
+    """
+    rows, repeated = keyed(docs), verdicts.where("kept")
+    left = rows.join(verdicts, "key", "left_anti")
+    if not repeated.isEmpty():
+        left = left.union(balanced_join(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return left.select("row.*")

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from starmart.llm import documents, golay
 from starmart.llm.tasks import map_batches, map_partitions, per_row, store
 from starmart.operators.components import connected_components
-from starmart.operators.joins import lookup
+from starmart.operators.joins import balanced_join, lookup
 
 SEED = 42
 LINKS_PER_TASK = 500_000
@@ -64,8 +64,17 @@ def drop_near_duplicates(
     """One whole row of each of the ``near_duplicate_groups``: the one with the least id."""
     members = _members(docs, shingle_words, max_distance, max_bucket)
     nulls_last = F.struct(F.col("key.doc_id").isNull(), "key")
-    leaders = members.groupBy("component").agg(F.min_by("key", nulls_last).alias("key"))
-    return documents.keep_documents(docs, leaders)
+    groups = members.groupBy("component").agg(
+        F.min_by("key", nulls_last).alias("leader"), F.count("*").alias("size")
+    )
+    shared = store(groups.where(F.col("size") > 1), "groups")
+    verdicts = (
+        balanced_join(members, shared, "component")
+        .groupBy("key", (F.col("key") == F.col("leader")).alias("kept"))
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
+    return documents.thin_out(docs, store(verdicts, "verdicts"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
