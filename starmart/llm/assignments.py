@@ -15,7 +15,7 @@ _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
       (?:\#define|\bENV|\bsetenv) [ \t]++ (?P<directive>{_NAME}) [ \t]++
-    | (?<![\w-]) -- (?P<flag>{_NAME}) (?: = | [ ]++ (?!-) )
+    | (?<![\w.-]) -- (?P<flag>{_NAME}) (?: = | [ ]++ (?!-) )
     | < (?P<element>{_NAME}) >
     | \b (?:key|name)=["'] (?P<attribute>{_NAME}) ["'] \s++ value=
     | (?<![\w.-]) (?P<name>{_NAME}) ["']? \]? [ \t]*+

@@ -9,7 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -42,7 +42,7 @@ NAME_WEIGHTS = {
 }
 # Values that only show where a secret would go.
 PLACEHOLDER = re.compile(
-    r"(?i)none|null|nil|true|false|undefined|required|optional|string|(.)\1*|<.*>|\{\{.*\}\}"
+    r"(?is)none|null|nil|true|false|undefined|required|optional|string|(.)\1*|<.*>|\{\{.*\}\}"
     r"|.*(example|changeme|placeholder|redacted|your[_ -]|dummy).*"
 )
 
@@ -136,6 +136,7 @@ def _assigned_literals(text: str) -> Iterator[Secret]:
         yield from (Secret("literal", *span, assignments[target].name, score) for span in spans)
 
 
+@lru_cache(maxsize=4096)
 def name_weight(name: str) -> float:
     """How sensitive a name is by its last words: ``dbPassword`` is, ``password_file`` is not."""
     words = " ".join(_NAME_PART.findall(name)).lower()

@@ -1,6 +1,7 @@
 """Secret patterns, assignments and redaction. Every credential here is made up for the tests."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,13 @@ def test_very_long_repetitive_texts_are_read_to_the_end(unit):
     assert literals(text)[-1] == ("password", "Zq7!mK2#vX9p")
 
 
+@pytest.mark.parametrize("frame, unit", [("{}", ".--a"), ("password = '''{}\n.'''", "example ")])
+def test_near_matches_do_not_make_the_scan_quadratic(frame, unit):
+    started = time.process_time()
+    assert literals(frame.format(unit * 100_000)) == []
+    assert time.process_time() - started < 10
+
+
 def test_redaction_merges_overlaps_and_follows_the_length(spark):
     rows = [(1, f'é token="{"ab12" * 5}" and {"f" * 16}'), (2, "clean"), (3, None)]
     docs = documents_of(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
