@@ -1,23 +1,29 @@
 """Reading assignments out of source code and configuration files, whatever surrounds them.
 
 Understood are ``name = value``, also with ``:=``, ``=>``, ``+=`` or a type; keys of JSON, YAML, INI
-and environment files; subscripts; ``#define`` and ``ENV``; command-line flags; and XML elements and
-key-value attributes. A value is a sum of literals and other names.
+and environment files; HTTP headers; subscripts; ``#define`` and ``ENV``; command-line flags; XML
+elements; entries with a name and a value; calls that set a named value or give it a default; and
+the password of a URL. A value is a sum of literals and other names, or an indented YAML block.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 Span = tuple[int, int]
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_IS = r"""["']? [ \t]*+ [=:] [ \t]*+"""
 _TARGET = re.compile(
     rf"""
       (?:\#define|\bENV|\bsetenv) [ \t]++ (?P<directive>{_NAME}) [ \t]++
     | (?<![\w.-]) -- (?P<flag>{_NAME}) (?: = | [ ]++ (?!-) )
     | < (?P<element>{_NAME}) >
-    | \b (?:key|name)=["'] (?P<attribute>{_NAME}) ["'] \s++ value=
+    | \b (?:key|name) {_IS} ["']? (?P<entry>{_NAME}) ["']? ,? \s*+ ["']? value {_IS}
+    | \b (?:define|[Ss]et|[Gg]et|[Aa]dd|put|fetch|env) \w*+
+      \( \s*+ ["'] (?P<argument>{_NAME}) ["'] \s*+ , \s*+
+    | \b (?:[Ss]et|[Ww]ith) (?: _ | (?=[A-Z]) ) (?P<setter>\w++) \( \s*+
     | (?<![\w.-]) (?P<name>{_NAME}) ["']? \]? [ \t]*+
       (?: : [ \t]*+ &?(?i:str|string|bytes|final) [ \t]*+ = | := | => | \+?=(?!=) | :(?![:/]) )
       [ \t]*+
@@ -29,10 +35,12 @@ _OPERAND = re.compile(
       (?: \( \s*+ )? [bBfFrRuU@]{0,2} (?P<quote> (?P<long> \"{3} | '{3} ) | ["'`] )
       (?P<quoted> (?: \\. | (?!(?P=quote)) (?(long) [\s\S] | [^\\\n] ) )*+ ) (?P=quote)
     | (?P<call> [\w.$]++ [(\[] )
-    | (?P<bare> (?: \$\{\w++\} | [^\s"'`,;&<>(){}\[\]] )++ )
+    | (?: (?:Bearer|Basic) [ ]++ )? (?P<bare> (?: \$\{\w++\} | [^\s"'`,;&<>(){}\[\]] )++ )
     """,
     re.VERBOSE,
 )
+_BLOCK = re.compile(r"[|>][+-]? *+\r?\n(?P<indent> ++)(?P<quoted>.*+(?:\n(?P=indent).*+)*+)")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:(?P<quoted>[^\s/@"']++)@""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ \t]*+["'$]))\s*+|[ \t]++(?=["'])""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 
@@ -47,44 +55,60 @@ class Assignment:
     sources: list[int] = field(default_factory=list)
 
 
+class _Statement(NamedTuple):
+    """An assignment as it is written. Each operand's last group tells its kind and its text."""
+
+    name: str
+    operands: list[re.Match]
+    appends: bool = False
+    in_call: bool = False
+
+
 def read_assignments(text: str) -> list[Assignment]:
-    """All assignments in order. ``sources`` are places in that list.
+    """All assignments in order, and then the passwords of URLs. ``sources`` are places in the list.
 
     A name refers to its latest assignment so far or, as in configuration files, to a later one.
-    A bare word that names nothing is a literal.
+    A bare word that names nothing is a literal, unless it is the argument of a call.
     """
-    statements = list(_statements(text))
-    bindings = {name: at for at, (name, _, _) in reversed(list(enumerate(statements)))}
+    logins = (_Statement("url.password", [password]) for password in _URL_PASSWORD.finditer(text))
+    statements = [*_statements(text), *logins]
+    bindings = {statement.name: at for at, statement in reversed(list(enumerate(statements)))}
     assignments = []
-    for at, (name, appends, operands) in enumerate(statements):
+    for at, (name, operands, appends, in_call) in enumerate(statements):
         assignment = Assignment(name, sources=[bindings[name]] if appends else [])
         for operand in operands:
-            if operand["bare"] in bindings:
-                assignment.sources.append(bindings[operand["bare"]])
-            elif not operand["call"]:
-                assignment.quoted |= operand.lastgroup == "quoted"
-                _interpolate(assignment, text, operand.span(operand.lastgroup), bindings)
+            kind = operand.lastgroup
+            if kind == "bare" and operand[kind] in bindings:
+                assignment.sources.append(bindings[operand[kind]])
+            elif kind == "quoted" or (kind == "bare" and not in_call):
+                assignment.quoted |= kind == "quoted"
+                _interpolate(assignment, text, operand.span(kind), bindings)
         assignments.append(assignment)
         bindings[name] = at
     return assignments
 
 
-def _statements(text: str) -> Iterator[tuple[str, bool, list[re.Match]]]:
-    """Each target's name, whether it is appended to, and its operands.
+def _statements(text: str) -> Iterator[_Statement]:
+    """Each target that is followed by a value.
 
     The search goes on inside quoted values, where connection strings have targets of their own.
     """
     position = consumed = 0
     while target := _TARGET.search(text, position):
-        position = target.end()
+        position, syntax = target.end(), target.lastgroup
         operands = list(_operands(text, position, nested=position < consumed))
         if operands:
             consumed = max(consumed, operands[-1].end())
-            position = operands[0].end() if operands[0]["bare"] else position
-            yield target[target.lastgroup], "+=" in target[0], operands
+            position = operands[0].end() if operands[0].lastgroup == "bare" else position
+            in_call = syntax in ("argument", "setter")
+            yield _Statement(target[syntax], operands, "+=" in target[0], in_call)
 
 
 def _operands(text: str, position: int, nested: bool) -> Iterator[re.Match]:
+    """A value's parts. Inside another value only one is read, so that no text is read often."""
+    if not nested and (block := _BLOCK.match(text, position)):
+        yield block
+        return
     while operand := _OPERAND.match(text, position):
         yield operand
         joiner = None if nested or operand["call"] else _JOINER.match(text, operand.end())

@@ -50,7 +50,7 @@ PLACEHOLDER = re.compile(
 _FULL_CREDIT_BITS = 40
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLAIN_WORDS = re.compile(r"[^\W\d]++(?:[ .-][^\W\d]++)*+[.!?:]?")
-_HOLDS_SYNTAX = ("=", ":", ">", "--", "#define", "ENV", "setenv")
+_HOLDS_SYNTAX = ("=", ":", ">", "(", "--", "#define", "ENV", "setenv")
 _SECRETS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
 
 
@@ -67,8 +67,8 @@ class Secret(NamedTuple):
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``secrets``: each ``Secret`` of the whole text, by start and then in order of ``KINDS``.
 
-    Spans of different kinds may overlap. A null or empty text has none. A column of that name is
-    replaced, all others pass through, repeated rows stay, and no rows give no rows.
+    Spans may overlap. A null or empty text has none. A column of that name is replaced, all others
+    pass through, repeated rows stay, and no rows give no rows.
     """
     find = per_row(docs.sparkSession, partial(find_secrets, min_score=min_score), _SECRETS)
     return docs.withColumn("secrets", find(documents.text()))

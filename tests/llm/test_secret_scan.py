@@ -66,6 +66,15 @@ def test_fixed_patterns_at_their_limits(text):
         ("<password>Zq7!mK2#vX9p</password>", "password"),
         ('<add key="DbPassword" value="Zq7!mK2#vX9p"/>', "DbPassword"),
         ('link = "Server=db;Pwd=Zq7!mK2#vX9p;Pooling=true"', "Pwd"),
+        ("env:\n  - name: DB_PASSWORD\n    value: Zq7!mK2#vX9p\n", "DB_PASSWORD"),
+        ('{"name": "API_KEY", "value": "Zq7!mK2#vX9p"}', "API_KEY"),
+        ("define( 'DB_PASSWORD', 'Zq7!mK2#vX9p' );", "DB_PASSWORD"),
+        ('x = os.getenv("SECRET_KEY", "Zq7!mK2#vX9p")', "SECRET_KEY"),
+        ('source.setPassword("Zq7!mK2#vX9p");', "Password"),
+        ('p = "Zq7!mK2#vX9p"; client.set_api_key(p)', "api_key"),
+        ('curl -H "Authorization: Bearer Zq7!mK2#vX9p"', "Authorization"),
+        ("LINK=postgres://ann:Zq7!mK2#vX9p@db:5432/main", "url.password"),
+        ('p = "Zq7!mK2#vX9p"\nlink = f"redis://:{p}@cache"', "url.password"),
     ],
 )
 def test_each_syntax_gives_its_name_and_literal(text, name):
@@ -85,6 +94,12 @@ def test_a_literal_in_triple_quotes_may_span_lines():
     assert literals(f"private_key = '''{key}'''") == [("private_key", key)]
 
 
+def test_a_yaml_block_ends_with_its_indentation():
+    key = "Zq7mK2vX9p\n    Hh8nB3wY0q"
+    assert literals(f"tls:\n  private_key: |-\n    {key}\n  port: 8443") == [("private_key", key)]
+    assert literals("script: |\n  cd /srv\n  PASS=Zq7mK2vX9pLw\n") == [("PASS", "Zq7mK2vX9pLw")]
+
+
 def test_a_name_stands_for_its_latest_value():
     code = 'x = "Hh8$nB3@wY0q"\nx = "Zq7!mK2#vX9p"\nsecret = x\nx = "Ll5%cD1^tU4r"'
     assert literals(code) == [("secret", "Zq7!mK2#vX9p")]
@@ -101,6 +116,9 @@ def test_a_name_stands_for_its_latest_value():
         'tokenizer = "byte-level-50k"',
         "The secret: perseverance.",
         "token = other\nother = token",
+        "user.setPassword(hashed_value_2)",
+        'fields = ("password", "confirmation")',
+        "https://host:8080/ann@home and postgres://ann:${FROM_VAULT_42}@db",
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
@@ -108,7 +126,8 @@ def test_harmless_assignments_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", "s = s + s\n", 'a="b=" + ', "a", '"', "x: '", "--a ", "pwd=1", "a='''"]
+    "unit",
+    ["a=", "s = s + s\n", 'a="b=" + ', "a", '"', "x: '", "--a ", "pwd=1", "a='''", " a: |\n"],
 )
 def test_very_long_repetitive_texts_are_read_to_the_end(unit):
     text = unit * 20_000 + "\n;\npassword = 'Zq7!mK2#vX9p'"
