@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 
@@ -71,25 +72,33 @@ class Merges:
             stays[at + 1] = False
             live, rules, lengths = live[stays], rules[stays], lengths[busy] - 1
 
+    @cached_property
+    def _rule_of_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and the result of each pair that merges, for looking up one pair at a time."""
+        pairs = (divmod(pair, 1 << 32) for pair in self._pairs[:-1].tolist())
+        return dict(zip(pairs, zip(self._ranks.tolist(), self._merged.tolist())))
+
     def _merge_by_heap(self, word: np.ndarray) -> None:
         """The same merges in the same order for one very long word, in n log n steps."""
-        size = len(word)
-        previous, following = list(range(-1, size)), list(range(1, size + 1))
-        rules = [*self._rules(word[:-1], word[1:]).tolist(), _NO_RULE]
-        queue = list(zip(self._ranks[rules].tolist(), range(size), rules))
-        heapq.heapify(queue)
+        # The symbols form a ring, which one that merges with nothing closes.
+        symbols, rules, queue = [*word.tolist(), _GONE], self._rule_of_pair, []
+        previous, following = list(range(-1, len(word))), [*range(1, len(symbols)), 0]
+
+        def offer(at: int) -> None:
+            pair = symbols[at], symbols[following[at]]
+            if pair in rules:
+                rank, merged = rules[pair]
+                heapq.heappush(queue, (rank, at, pair, merged))
+
+        for at in range(len(word)):
+            offer(at)
         while queue:
-            _, at, rule = heapq.heappop(queue)
-            if rule == _NO_RULE:
-                return
-            if rule != rules[at]:
-                continue
+            _, at, pair, merged = heapq.heappop(queue)
             partner = following[at]
-            word[at], word[partner] = self._merged[rule], _GONE
-            rules[at] = rules[partner] = _NO_RULE
-            following[at] = following[partner]
-            previous[following[at]] = at
-            for left, right in ((previous[at], at), (at, following[at])):
-                if left >= 0 and right < size:
-                    rules[left] = int(self._rules(word[left], word[right]))
-                    heapq.heappush(queue, (int(self._ranks[rules[left]]), left, rules[left]))
+            if pair == (symbols[at], symbols[partner]):
+                symbols[at], symbols[partner] = merged, _GONE
+                following[at] = following[partner]
+                previous[following[at]] = at
+                offer(previous[at])
+                offer(at)
+        word[:] = symbols[:-1]
