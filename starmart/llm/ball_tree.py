@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+MAX_SCORE = np.iinfo(np.int64).max
 NO_SCORE = np.iinfo(np.int64).min
 
 # Widens every bound by far more than floating point can be wrong.
@@ -74,7 +75,9 @@ class Search:
         return np.nonzero(found)[0], self._ids[found], self._scores[found]
 
     def _bounds(self, ball: Ball, rows: np.ndarray) -> np.ndarray:
-        return np.floor(self._floats[rows] @ ball.centre + self._norms[rows] * ball.radius)
+        """Never so low that a double couldn't tell them from ``NO_SCORE``."""
+        bounds = self._floats[rows] @ ball.centre + self._norms[rows] * ball.radius
+        return np.maximum(np.floor(bounds), NO_SCORE / 2)
 
     def _visit(self, ball: Ball, rows: np.ndarray, bounds: np.ndarray) -> None:
         rows = rows[_beats(bounds, ball.least_id, self._scores[rows, -1], self._ids[rows, -1])]
@@ -90,11 +93,18 @@ class Search:
         self._visit(right, rows, right_bounds)
         self._visit(left, rows[~left_first], left_bounds[~left_first])
 
-    def _score_leaf(self, leaf: Ball, rows: np.ndarray) -> None:
-        # Doubles multiply much faster than integers, and are exact below 2^53.
+    def _products(self, leaf: Ball, rows: np.ndarray) -> np.ndarray:
+        """Exact inner products, in the fastest type that can hold them."""
         largest = self._norms[rows].max() * (np.linalg.norm(leaf.centre) + leaf.radius)
-        queries = self._floats if largest < 2**53 else self._queries
-        scores = (queries[rows] @ leaf.points.T.astype(queries.dtype)).astype(np.int64)
+        if largest < 2**53:
+            return (self._floats[rows] @ leaf.points.T.astype(float)).astype(np.int64)
+        if largest < 2**62:
+            return self._queries[rows] @ leaf.points.T
+        products = self._queries[rows].astype(object) @ leaf.points.T.astype(object)
+        return products.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+
+    def _score_leaf(self, leaf: Ball, rows: np.ndarray) -> None:
+        scores = self._products(leaf, rows)
         self.compared += scores.size
 
         enters = _beats(scores, leaf.ids, self._scores[rows, -1:], self._ids[rows, -1:])

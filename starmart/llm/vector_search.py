@@ -43,8 +43,8 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are not read. Ties go to
     the smaller id, and a query never meets a vector with its own id. A repeated vector takes a rank
     for each row, and a repeated query is answered for each row. A shorter vector counts as filled
-    with zeros. Rows take no part if their id, vector or a component is null, or if the vector's
-    norm reaches 2^31, so that a score might overflow. An empty table gives no rows.
+    with zeros. Rows take no part if their id, vector or a component is null. A score too large for
+    a long counts as 2^63 - 1, with its sign. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -75,8 +75,7 @@ def _dealt(rows: DataFrame, size: int, group: str, wanted: int = 1) -> tuple[Dat
 
     Groups are made smaller if that gives the ``wanted`` number, but not too small for a tree.
     """
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.col("vec_id").isNotNull() & (squares < float(2**62))).select(
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)).select(
         F.monotonically_increasing_id().alias("row"),
         F.col("vec_id").cast("long"),
         F.col("vector").cast("array<long>"),

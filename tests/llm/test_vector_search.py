@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.ball_tree import NO_SCORE, Ball, Search
+from starmart.llm.ball_tree import MAX_SCORE, NO_SCORE, Ball, Search
 from starmart.llm.vector_search import quantize, top_inner_products
 from tests.support import bag
 
@@ -14,9 +14,13 @@ def vectors_of(spark, rows):
     return vectors.withColumns({name: F.lit(name) for name in ("row", "shard", "score", "query")})
 
 
+def plain_score(query, vector):
+    return max(min(sum(map(int.__mul__, query, vector)), MAX_SCORE), -MAX_SCORE)
+
+
 def plain_top(rows, queries, k):
     for query_id, query in queries:
-        others = [(-sum(map(int.__mul__, query, v)), at) for at, v in rows if at != query_id]
+        others = [(-plain_score(query, vector), at) for at, vector in rows if at != query_id]
         for rank, (negated, vec_id) in enumerate(sorted(others)[:k], 1):
             yield query_id, rank, vec_id, -negated
 
@@ -58,9 +62,21 @@ def test_a_shard_of_copies_is_pruned_by_id():
     assert search.compared == 16
 
 
+@pytest.mark.parametrize("k", [3, 59])
+def test_vectors_of_any_magnitude_are_ranked_exactly(k):
+    draw = np.random.default_rng(2)
+    ids = np.arange(60)
+    points = draw.integers(-MAX_SCORE, MAX_SCORE, (60, 2)) >> draw.integers(0, 63, (60, 1))
+    rows, found, scores = fresh_search(ids, points, k).run(Ball.around(ids, points, leaf_size=2))
+    listed = list(enumerate(points.tolist()))
+    expected = [(query, *hit) for query, _, *hit in plain_top(listed, listed, k)]
+    assert list(zip(rows, found, scores)) == expected
+
+
 def test_awkward_rows(small_batches):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, 0, 7]), (4, [-1, 0, 7]), (-5, [0, 0])]
-    unusable = [(None, [9, 9]), (6, None), (7, [9, None]), (8, [2**40, 1])]
+    usable += [(8, [2**40, 1]), (9, [-(2**62), 2**62])]
+    unusable = [(None, [9, 9]), (6, None), (7, [9, None])]
     vectors = vectors_of(small_batches, usable + unusable)
     result = top_inner_products(vectors, vectors, k=9, shard_rows=2)
     assert bag(result) == bag(plain_top(usable, usable, 9))
