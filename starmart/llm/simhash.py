@@ -5,7 +5,8 @@ are joined on their Golay keys, and each candidate is verified by its exact bit
 too crowded to join is resolved by exact probes instead, which lose no connection.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -23,6 +24,8 @@ from starmart.operators.joins import balanced_join, lookup
 SEED = 42
 LINKS_PER_TASK = 500_000
 
+# So many bytes, and the rest of a word. A long text is split into words a block at a time.
+_BLOCK = re.compile(rb"(?s).{1,65536}\S*")
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _BYTE_LANES = 256 * np.arange(8)
 
@@ -33,13 +36,26 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are parted by ASCII white space, and A-Z are lower-cased. A text with fewer words than a
     shingle is one shingle, and a text without words has the fingerprint zero.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    lanes = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_LANES
-    ones = np.bincount(lanes.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS_OF_BYTE
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
+    total, byte_counts = 0, np.zeros(8 * 256, np.int64)
+    for shingles in _shingles_by_block(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        lanes = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_LANES
+        byte_counts += np.bincount(lanes.ravel(), minlength=len(byte_counts))
+        total += len(hashes)
+    ones = byte_counts.reshape(8, 256) @ _BITS_OF_BYTE
+    return int(np.packbits(2 * ones > total, bitorder="little").view("<i8")[0])
+
+
+def _shingles_by_block(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """Every shingle of a text. The last words of a block open the first shingles of the next."""
+    words, is_short = [], True
+    for block in _BLOCK.finditer(text):
+        words += block[0].lower().split()
+        if len(words) >= size:
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+            words, is_short = words[len(words) - size + 1 :], False
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def near_duplicate_groups(

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -55,5 +56,15 @@ def passes_through(result, *replaced: str) -> bool:
     return [list(row) for row in result.select(*names).distinct().collect()] == [names]
 
 
+def peak_bytes(function, *arguments) -> int:
+    """The most memory that Python and numpy hold at once during a call."""
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()

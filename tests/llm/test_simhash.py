@@ -9,16 +9,16 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from starmart.llm import golay, queries, simhash
-from tests.llm.corpora import awkward_rows, passes_through
+from tests.llm.corpora import awkward_rows, passes_through, peak_bytes, prose
 from tests.support import bag
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def plain_fingerprint(text):
+def plain_fingerprint(text, size=3):
     words = re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
-    starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = [xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts]
+    starts = range(max(len(words) - size + 1, 1) if words else 0)
+    hashes = [xxh64_intdigest(" ".join(words[at : at + size]).encode(), 42) for at in starts]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
@@ -42,6 +42,20 @@ def signed(values):
     return np.array(values, np.uint64).view(np.int64)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_shingles_span_the_blocks_of_a_text(monkeypatch, size):
+    monkeypatch.setattr(simhash, "_BLOCK", re.compile(rb"(?s).{1,3}\S*"))
+    draw = random.Random(size)
+    for length in range(200):
+        text = "".join(draw.choices("aBé\x1c\u00a0  \t\n\v", k=length // 4))
+        assert simhash.fingerprint(text.encode(), size) % 2**64 == plain_fingerprint(text, size)
+
+
+def test_a_very_long_text_needs_less_memory_than_its_own_size():
+    text = f"{prose(1000, seed=0)} ".encode() * 600
+    assert peak_bytes(simhash.fingerprint, text) < len(text)
+
+
 def test_the_code_is_perfect():
     assert set(np.bincount(golay.codeword_index(np.arange(1 << 23)))) == {2048}
 
