@@ -5,17 +5,19 @@ One Aho-Corasick pass finds all seeds in a text, and bounded-error matching veri
 characters around each. No rows are shuffled.
 """
 
-import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
 from starmart.llm import documents
+from starmart.llm.arrays import starts_run, true_runs
 from starmart.llm.tasks import per_row
 
 # A notice may have as many edits as leave its seeds this long, and no more than the maximum.
@@ -53,8 +55,10 @@ WORDINGS = {
     ],
 }
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_FOLDING = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+_SPACE = ord(" ")
+# Words consist of ASCII letters and digits, and of all characters beyond ASCII.
+_FOLDING = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).lower()
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SCAN = (
     "struct<n_words: long, notices: array<struct<"
     "word: long, start: long, end: long, label: string, phrase: string, edits: int>>>"
@@ -101,7 +105,14 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
 def fold(text: str) -> str:
     """The text's words, with A-Z in lower case and one space between them."""
-    return b" ".join(text.encode().translate(_FOLDING).split()).decode()
+    data = np.frombuffer(text.encode().translate(_FOLDING), np.uint8)
+    return data[(data != _SPACE) | starts_run(data)].tobytes().strip().decode()
+
+
+def _word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points at which the text's words start, and those at which they end."""
+    first_bytes = text.encode().translate(_FOLDING, delete=_CONTINUATION_BYTES)
+    return true_runs(np.frombuffer(first_bytes, np.uint8) != _SPACE)
 
 
 class NoticeFinder:
@@ -124,12 +135,12 @@ class NoticeFinder:
         words = fold(text)
         folded = f" {words} "
         matches = sorted(self._matches(folded))
-        spans = [word.span() for word in _WORD.finditer(text)] if matches else []
+        starts, ends = _word_spans(text) if matches else ((), ())
         findings, first, counted = [], -1, 0
         for start, end, notice, edits in matches:
             first, counted = first + folded.count(" ", counted, start), start
             last = first + folded.count(" ", start, end)
-            span = spans[first][0], spans[last][1]
+            span = int(starts[first]), int(ends[last])
             findings.append(Finding(first, *span, notice.label, notice.phrase, edits))
         return words.count(" ") + bool(words), findings
 
@@ -144,11 +155,10 @@ class NoticeFinder:
                 edits, start, end = match
                 verified.add((edits, low + start, low + end, notice))
 
-        taken = set()
+        taken = defaultdict(lambda: np.zeros(len(folded), bool))
         for edits, start, end, notice in sorted(verified):
-            covered = {(notice, at) for at in range(start, end)}
-            if not edits or taken.isdisjoint(covered):
-                taken |= covered
+            if not edits or not taken[notice][start:end].any():
+                taken[notice][start:end] = True
                 yield start, end, notice, edits
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from starmart.llm import licenses, queries
 from starmart.llm.licenses import Notice, NoticeFinder
-from tests.llm.corpora import awkward_rows, passes_through, prose
+from tests.llm.corpora import awkward_rows, passes_through, peak_bytes, prose
 from tests.support import bag, plan_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -84,6 +84,11 @@ def test_a_notice_at_the_end_of_a_very_long_text():
     assert found(prose(100_000, seed=0) + " MIT License") == [("mit", 100_000, "MIT License", 0)]
 
 
+def test_a_very_long_text_is_never_held_word_by_word():
+    text = f"{prose(1000, seed=0)} MIT License. " * 200
+    assert peak_bytes(found, text) < 10 * len(text.encode())
+
+
 def test_the_corpus_is_scanned_once_without_a_shuffle(spark, corpus_dir, corpus):
     result = queries.license_report(spark, corpus_dir)
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
