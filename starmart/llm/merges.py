@@ -1,6 +1,7 @@
 """Byte-pair merges over many words at once."""
 
 import heapq
+from array import array
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -81,22 +82,24 @@ class Merges:
     def _merge_by_heap(self, word: np.ndarray) -> None:
         """The same merges in the same order for one very long word, in n log n steps."""
         # The symbols form a ring, which one that merges with nothing closes.
-        symbols, rules, queue = [*word.tolist(), _GONE], self._rule_of_pair, []
-        previous, following = list(range(-1, len(word))), [*range(1, len(symbols)), 0]
+        symbols, rules = array("i", [*word.tolist(), _GONE]), self._rule_of_pair
+        previous, following = array("i", range(-1, len(word))), array("i", range(1, len(symbols)))
+        following.append(0)
+        # An entry is a rank and a place in one integer. It is stale once that place's rank differs.
+        queue = []
 
         def offer(at: int) -> None:
-            pair = symbols[at], symbols[following[at]]
-            if pair in rules:
-                rank, merged = rules[pair]
-                heapq.heappush(queue, (rank, at, pair, merged))
+            if rule := rules.get((symbols[at], symbols[following[at]])):
+                heapq.heappush(queue, rule[0] << 32 | at)
 
         for at in range(len(word)):
             offer(at)
         while queue:
-            _, at, pair, merged = heapq.heappop(queue)
+            rank, at = divmod(heapq.heappop(queue), 1 << 32)
             partner = following[at]
-            if pair == (symbols[at], symbols[partner]):
-                symbols[at], symbols[partner] = merged, _GONE
+            rule = rules.get((symbols[at], symbols[partner]))
+            if rule and rule[0] == rank:
+                symbols[at], symbols[partner] = rule[1], _GONE
                 following[at] = following[partner]
                 previous[following[at]] = at
                 offer(previous[at])
