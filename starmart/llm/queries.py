@@ -86,8 +86,12 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's secret spans, with counts and a digest of those that fixed patterns find."""
+    """Every document's secret spans, with counts and a digest of those that fixed patterns find.
+
+    The span of a pattern is its whole match, so that of an assignment starts at the keyword.
+    """
     scanned = secret_scan.scan_secrets(read_table(spark, source_dir, "documents"))
+    scanned = scanned.withColumn("secrets", _whole_matches(F.col("secrets")))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -146,6 +150,16 @@ def _listed(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
+def _whole_matches(secrets: Column) -> Column:
+    def widened(secret: Column) -> Column:
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), secret.kind)
+        start = secret.start - secret.lead
+        fields = {"start": start, "rank": rank, "end": secret.end, "kind": secret.kind}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return F.sort_array(F.transform(secrets, widened))
+
+
 def _spans(findings: Column, tag: str) -> Column:
     texts = F.transform(findings, lambda span: F.concat_ws(":", span[tag], span.start, span.end))
     return F.array_join(texts, ",")

@@ -51,17 +51,23 @@ _FULL_CREDIT_BITS = 40
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLAIN_WORDS = re.compile(r"[^\W\d]++(?:[ .-][^\W\d]++)*+[.!?:]?")
 _HOLDS_SYNTAX = ("=", ":", ">", "(", "--", "#define", "ENV", "setenv")
-_SECRETS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
+_SECRETS = (
+    "array<struct<kind: string, start: long, end: long, name: string, score: double, lead: long>>"
+)
 
 
 class Secret(NamedTuple):
-    """A span in code points, its end exclusive. A literal has the name that it is assigned to."""
+    """A span in code points, its end exclusive. A literal has the name that it is assigned to.
+
+    A pattern's match begins ``lead`` code points before the secret itself, as with ``token = "``.
+    """
 
     kind: str
     start: int
     end: int
     name: str | None = None
     score: float = 1.0
+    lead: int = 0
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -101,7 +107,7 @@ def redact_secrets(
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
     """The secrets in one text."""
     found = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(1), lead=match.start(1) - match.start())
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest

@@ -23,9 +23,9 @@ PLAIN_PATTERNS = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in PLAIN_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -163,7 +163,7 @@ def test_the_corpus(spark, corpus_dir, corpus):
     report = {row.doc_id: row for row in queries.secret_report(spark, corpus_dir).collect()}
     assert len(report) == len(corpus)
     for doc_id, text in corpus:
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole=True)
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert report[doc_id][1:5] == (*counts, sha256(",".join(listed)))
@@ -171,6 +171,16 @@ def test_the_corpus(spark, corpus_dir, corpus):
     assert any("literal" in row.spans for row in report.values())
 
 
+def test_the_report_gives_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    rows = [(1, f'🙂 Token = "{"a" * 16}"'), (2, f"{'0' * 16}apikey={'x' * 12}"), (3, None)]
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_report(spark, str(tmp_path))
+    expected = {1: "assign:2:27,hex:11:27", 2: "hex:0:17,assign:16:35", 3: ""}
+    assert bag(report.select("doc_id", "base_sha256", "spans")) == bag(
+        (doc_id, sha256(spans), spans) for doc_id, spans in expected.items()
+    )
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert secret_scan.scan_secrets(no_documents).collect() == []
     assert secret_scan.redact_secrets(no_documents).collect() == []
