@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.incremental.dimensions import CustomerDimension
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
-from starmart.operators.joins import balanced_join, estimated_bytes, lookup
+from starmart.operators.joins import balanced_join, estimated_bytes, is_small, lookup
 from starmart.operators.tables import union_labelled
 from starmart.plans import entities
 from starmart.schemas import LOAN_APPLICATION, TRANSACTION, Columns
@@ -56,6 +56,17 @@ class CustomerFact:
         """Store rows under the ``current`` version of their ``customer_id``, if there is one."""
         self.table.append(lookup(rows, current, "customer_id", "customer_sk"), load_no)
 
+    def append_booked(
+        self, rows: DataFrame, accounts: DataFrame, current: DataFrame, load_no: int
+    ) -> None:
+        """``append`` the rows of known ``accounts``, which give them their ``customer_id``.
+
+        The versions are joined to the accounts, so that the rows themselves are shuffled only once.
+        """
+        owned = lookup(accounts, current, "customer_id", "customer_sk")
+        shuffled = not (is_small(rows) or is_small(owned))
+        self.table.append(balanced_join(rows, owned, "account_id"), load_no, shuffled)
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The fact, or some months of it, with every row under its customer's current version."""
         rows = self.table.read(months)

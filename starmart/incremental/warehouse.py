@@ -13,7 +13,7 @@ from starmart.incremental.dimensions import CustomerDimension
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.incremental.repointing import CustomerFact
 from starmart.operators.calendar import calendar, date_span
-from starmart.operators.joins import keep_new, lookup
+from starmart.operators.joins import keep_new, keep_orphans
 from starmart.operators.ordering import number_rows
 from starmart.operators.tables import count_as, union_labelled
 from starmart.plans import entities, facts
@@ -21,7 +21,7 @@ from starmart.plans.star import AMOUNT_COLUMNS, Star
 from starmart.quality.checks import require_balance
 from starmart.schemas import DIMENSIONS, FACTS, MONEY_TOTAL, TRANSACTION, conform
 from starmart.scratch import materialize, scratch_path
-from starmart.session import run_together
+from starmart.session import run_each, run_together
 from starmart.sources import files, status
 from starmart.sources.raw import RawSources
 from starmart.sources.stored import StoredTable
@@ -108,23 +108,25 @@ class IncrementalWarehouse:
             return
         dimensions = {name: table.read() for name, table in self.dimensions.items()}
         pending = new.transactions.select(*TRANSACTION).union(self.quarantine.read())
-        keyed = facts.with_branch_product_and_date(pending, dimensions, "txn_date")
-        keyed = lookup(keyed, dimensions["dim_account"], "account_id", "account_sk", "customer_id")
-        keyed = materialize(keyed, "transactions")
+        accounts = dimensions["dim_account"].select("account_id", "account_sk", "customer_id")
         current = self.customers.read().where("is_current")
         current = materialize(current.select("customer_id", "customer_sk", "load_no"), "current")
-
-        def add(fact: CustomerFact, rows: DataFrame) -> None:
-            fact.repoint(current.where(F.col("load_no") == load_no), load_no)
-            fact.append(rows, current, load_no)
-
-        is_orphan = F.col("account_sk").isNull()
-        rows = {
-            _TRANSACTIONS: keyed.where(~is_orphan),
-            _LOANS: facts.with_branch_product_and_date(new.loans, dimensions, "app_date"),
-        }
-        run_together(self.spark, {key: partial(add, self.facts[key], rows[key]) for key in rows})
-        self.quarantine.replace(keyed.where(is_orphan), load_no, self.quarantine.folders())
+        # Stored apart, the new versions show their true size, and can usually be broadcast.
+        arrived = materialize(current.where(F.col("load_no") == load_no), "new-versions")
+        rows = {_TRANSACTIONS: pending, _LOANS: new.loans}
+
+        def add(name: str) -> None:
+            fact = self.facts[name]
+            fact.repoint(arrived, load_no)
+            keyed = facts.with_branch_product_and_date(rows[name], dimensions, _FACT_DATES[name])
+            if name == _TRANSACTIONS:
+                fact.append_booked(keyed, accounts, current, load_no)
+            else:
+                fact.append(keyed, current, load_no)
+
+        run_each(self.spark, add, rows)
+        orphans = keep_orphans(pending, accounts, "account_id")
+        self.quarantine.replace(orphans, load_no, self.quarantine.folders())
 
     def _reconcile(self) -> None:
         counts = {

@@ -17,6 +17,7 @@ SAMPLE_FRACTION = 0.01
 PIECES_PER_PARTITION = 4
 
 _SALT = "_salt"
+_ORPHAN = "_orphan"
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -110,10 +111,23 @@ def drop_orphans(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     if is_small(master.select(key)):
         return keep_known(rows, master, key)
     named = rows.where(F.col(key).isNotNull())
-    unknown = materialize(named.select(key).distinct().join(master, key, "left_anti"), "orphans")
+    unknown = _unknown_keys(named, master, key)
     return balanced_join(named, unknown, key, "left_anti").select(*rows.columns)
 
 
+def keep_orphans(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """The rows that ``drop_orphans`` drops, found in the same way."""
+    if is_small(master.select(key)) or is_small(rows):
+        return keep_unknown(rows, master, key)
+    unknown = _unknown_keys(rows, master, key).withColumn(_ORPHAN, F.lit(True))
+    marked = lookup(rows, unknown, key, _ORPHAN)
+    return marked.where(F.col(_ORPHAN) | F.col(key).isNull()).select(*rows.columns)
+
+
+def _unknown_keys(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.select(key).distinct().join(master, key, "left_anti"), "orphans")
+
+
 def keep_unknown(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or not in ``master``."""
     unknown = balanced_join(rows, master.select(key).distinct(), key, "left_anti")

@@ -114,9 +114,9 @@ class StoredTable:
         """The rows that the latest load wrote."""
         return self._open(self._latest().last_load_folders)
 
-    def append(self, rows: DataFrame, load_no: int) -> None:
-        """Add rows."""
-        self.replace(rows, load_no, partitions=())
+    def append(self, rows: DataFrame, load_no: int, shuffled: bool = False) -> None:
+        """Add rows. ``shuffled`` is as for ``replace``."""
+        self.replace(rows, load_no, partitions=(), shuffled=shuffled)
 
     def insert_new(self, rows: DataFrame, key: str, load_no: int) -> None:
         """Add the rows whose key is not stored yet. Rows with one key must be copies."""
@@ -136,11 +136,22 @@ class StoredTable:
         kept = self.read(touched).join(outdated, key, "left_anti")
         self.replace(kept.unionByName(new.subtract(old)), load_no, touched)
 
-    def replace(self, rows: DataFrame, load_no: int | None, partitions: Collection[str]) -> None:
-        """In one step, empty the given partitions and add the rows."""
+    def replace(
+        self,
+        rows: DataFrame,
+        load_no: int | None,
+        partitions: Collection[str],
+        shuffled: bool = False,
+    ) -> None:
+        """In one step, empty the given partitions and add the rows.
+
+        Rows that have just been ``shuffled`` into even tasks are written where they lie. That saves
+        moving them again, and costs a file per task in each partition.
+        """
         if not self.has_load(load_no):
             live = self._latest().folders
-            self._commit(rows, load_no, {used for key in partitions for used in live.get(key, [])})
+            retired = {used for key in partitions for used in live.get(key, [])}
+            self._commit(rows, load_no, retired, shuffled)
             self.compact()
 
     def compact(self, max_folders: int | None = None) -> None:
@@ -175,13 +186,15 @@ class StoredTable:
             small.pop()
         return small
 
-    def _commit(self, rows: DataFrame, load_no: int | None, retired: Collection[str]) -> None:
+    def _commit(
+        self, rows: DataFrame, load_no: int | None, retired: Collection[str], shuffled: bool = False
+    ) -> None:
         """Write rows to new folders, and publish those in place of the ``retired`` ones."""
         before, name = self._latest(), self.partitioning.name
         change = f"data/{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         target = files.join(self.path, change)
         placed = conform(rows, self.columns).withColumn(name, self.partitioning.value)
-        if self.partitioning.mixed:
+        if self.partitioning.mixed and not shuffled:
             placed = placed.hint("rebalance", name)
         placed.write.partitionBy(name).parquet(target)
         added = [f"{change}/{folder}" for folder in files.list_names(self.spark, target)]

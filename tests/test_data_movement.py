@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.plans.staging import Staging
 from starmart.sources import csv
 from starmart.sources.raw import RawSources
@@ -59,3 +60,24 @@ def test_gzipped_csv_carries_awkward_text(spark, tmp_path):
     csv.write_csv(spark.createDataFrame(rows, "k int, v string"), str(tmp_path), compressed=True)
     read = csv.read_csv(spark, str(tmp_path), {"k": "int", "v": "string"}, keep_empty=["v"])
     assert bag(read) == bag(rows)
+
+
+@pytest.fixture
+def many_accounts(spark, source):
+    """A session and a bank in which branches and products can be broadcast, but accounts can't."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    numbers = range(10_000)
+    booked = [transaction(f"T{n}", f"A{n}") for n in numbers]
+    return session, source(
+        raw_customers=[customer(f"C{n}") for n in numbers],
+        raw_accounts=[account(f"A{n}", f"C{n}") for n in numbers],
+        raw_transactions=[*booked, transaction("U", "unknown"), transaction("V", None)],
+    )
+
+
+def test_an_incremental_load_shuffles_its_transactions_once(many_accounts, tmp_path, written):
+    stored = IncrementalWarehouse(many_accounts[0], str(tmp_path))
+    stored.load(RawSources.from_parquet(*many_accounts), 1)
+    assert shuffles(written, "channel") == 1
+    assert sorted(texts(stored.read()[1], "transaction_id")) == [("U",), ("V",)]
