@@ -10,7 +10,7 @@ from starmart.functions.dates import start_of
 from starmart.functions.measures import total
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.operators.dedup import first_per_key
-from starmart.operators.joins import keep_new, lookup
+from starmart.operators.joins import keep_new, lookup, lookup_distinct
 from starmart.operators.tables import count_as
 from starmart.plans import entities
 from starmart.quality.checks import require_balance
@@ -59,18 +59,16 @@ class TransactionStore:
         if self.table.has_load(load_no):
             return
         known = owners.withColumn("known", F.lit(True))
-
-        def route(rows: DataFrame) -> DataFrame:
-            return lookup(rows, known, "account_id", "customer_id", "known")
-
+        route = "account_id", "customer_id", "known"
         arrived = extract.withColumn("load_no", F.lit(load_no))
-        rows = keep_new(route(arrived), self.received_near(extract), _ID)
+        received = self.received_near(extract)
+        rows = lookup_distinct(arrived, known, *route, identity=_ID, stored=received)
         if retry:
-            rows = rows.unionByName(route(self.held().select(*arrived.columns)))
+            rows = rows.unionByName(lookup(self.held().select(*arrived.columns), known, *route))
         is_booked = F.col("known").isNotNull()
         released_load = F.when(is_booked & (F.col("load_no") < load_no), load_no)
         rows = rows.withColumns({"booked": is_booked, "released_load": released_load})
-        self.table.replace(rows, load_no, [_QUARANTINE] if retry else [])
+        self.table.replace(rows, load_no, [_QUARANTINE] if retry else [], shuffled=True)
 
     def received_near(self, extract: DataFrame) -> DataFrame:
         """The stored transactions that an extract could hold again, by month and posting time."""

@@ -7,7 +7,7 @@ are salted here instead. Nothing is ever forced into a broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.scratch import materialize
@@ -15,9 +15,13 @@ from starmart.scratch import materialize
 SAMPLE_FRACTION = 0.01
 # A hot key is cut until each piece is at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# So many rows take a few hundred MB to sort or to aggregate.
+ROWS_PER_TASK = 1_000_000
 
 _SALT = "_salt"
 _ORPHAN = "_orphan"
+_STORED = "_stored"
+_KEPT = "_kept"
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -40,15 +44,32 @@ def balanced_join(
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
+    # The input partition separates even identical rows, and is the same when a task is retried.
+    left, right, keys = _salted(left, right, keys, F.spark_partition_id(), sample)
+    return left.join(right, keys, how).drop(_SALT)
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, keys: list[str], lot: Column, sample: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on. A hot key's rows are cut up by their ``lot``."""
     if is_small(right) or is_small(left):
-        return left.join(right, keys, how)
+        return left, right, keys
     pieces = _pieces_per_key(sample_of(left.select(*keys)) if sample is None else sample, keys)
     if pieces is None:
-        return left.join(right, keys, how)
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    spread = left.withColumn(_SALT, F.spark_partition_id() % pieces)
+        return left, right, keys
+    spread = left.withColumn(_SALT, F.pmod(lot, pieces))
     copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return spread, copied, [*keys, _SALT]
+
+
+def tasks_for(df: DataFrame) -> int | None:
+    """How many tasks it takes for each to get ``ROWS_PER_TASK`` or fewer; None if one will do.
+
+    Spark itself sizes tasks by compressed bytes, which say little about the memory that rows need.
+    """
+    needed = 1 if is_small(df) else -(-df.count() // ROWS_PER_TASK)
+    return max(needed, df.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -96,6 +117,44 @@ def lookup(rows: DataFrame, master: DataFrame, key: str, *columns: str) -> DataF
     return balanced_join(rows, master.select(key, *columns), key, "left")
 
 
+def lookup_distinct(
+    rows: DataFrame,
+    master: DataFrame,
+    key: str,
+    *columns: str,
+    identity: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for the distinct rows whose ``identity`` is not ``stored``, in a single shuffle.
+
+    Rows of one identity must have one ``key``. The join then brings them together, as a hot key is
+    cut up by identity, and its tasks can drop the repeats.
+    """
+    both, master = rows.withColumn(_STORED, F.lit(False)), master.select(key, *columns)
+    if stored is not None:
+        marks = stored.select(identity, key, F.lit(True).alias(_STORED)).dropna(subset=identity)
+        both = both.unionByName(marks, allowMissingColumns=True)
+    tasks, is_broadcast = tasks_for(both), is_small(master)
+    both, master, keys = _salted(both, master, [key], F.hash(identity))
+    if tasks and is_broadcast:
+        both = both.repartition(tasks, key, identity)
+    elif tasks:
+        both, master = (side.repartition(tasks, *keys) for side in (both, master))
+
+    copies = (
+        Window.partitionBy(*keys, identity)
+        .orderBy(F.desc(_STORED), *rows.drop(key, identity).columns)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    is_first = F.rank().over(copies) == F.row_number().over(copies)
+    return (
+        both.join(master, keys, "left")
+        .withColumn(_KEPT, is_first & ~F.first(_STORED).over(copies))
+        .where(F.col(_KEPT))
+        .select(*rows.columns, *columns)
+    )
+
+
 def keep_known(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in ``master``. Repeats in ``master`` multiply nothing."""
     known = balanced_join(rows, master.select(key).distinct(), key, "left_semi")

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.incremental.warehouse import IncrementalWarehouse
+from starmart.operators import joins
 from starmart.plans.staging import Staging
 from starmart.sources import csv
 from starmart.sources.raw import RawSources
-from tests.support import account, bag, customer, texts, transaction
+from starmart.streaming import ingest
+from tests.support import account, bag, customer, stated, texts, transaction
 
 
 @pytest.fixture
@@ -81,3 +83,23 @@ def test_an_incremental_load_shuffles_its_transactions_once(many_accounts, tmp_p
     stored.load(RawSources.from_parquet(*many_accounts), 1)
     assert shuffles(written, "channel") == 1
     assert sorted(texts(stored.read()[1], "transaction_id")) == [("U",), ("V",)]
+
+
+def test_ingestion_shuffles_a_batch_once(cluster_like, bank, written):
+    job = ingest.stream_ingest_transactions
+    assert bag(job(cluster_like, bank)) == bag(stated(job, bank))
+    assert shuffles(written, "channel") == 1
+
+
+@pytest.mark.parametrize("rows_per_task", [50, 10_000])
+def test_copies_under_a_hot_key_still_meet(cluster_like, monkeypatch, rows_per_task):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
+    ids = cluster_like.range(0, 300, numPartitions=7).selectExpr("id % 100 AS n")
+    rows = ids.selectExpr("n", "CASE WHEN n < 80 THEN 0 WHEN n < 90 THEN n END AS k", "-n AS v")
+    master = cluster_like.range(85).selectExpr("id AS k", "id + 1 AS found")
+    stored = rows.where("n < 9")
+    new = joins.lookup_distinct(rows, master, "k", "found", identity="n", stored=stored)
+    assert shuffles([new], "v") == 1
+    assert bag(new.drop("k")) == bag(
+        (n, -n, 1 if n < 80 else n + 1 if n < 85 else None) for n in range(9, 100)
+    )
