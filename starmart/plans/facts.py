@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.joins import balanced_join, lookup
+from starmart.operators.joins import balanced_join, lookup, sample_of
 from starmart.plans.dimensions import DIMENSION_BUILDERS
 from starmart.schemas import DIMENSIONS, FACTS, TRANSACTION
 from starmart.session import run_each
@@ -46,9 +46,13 @@ def account_keys(dimensions: Dimensions) -> DataFrame:
 
 
 def resolve_transactions(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """All transactions with their keys added; ``account_sk`` is null on those to quarantine."""
-    rows = with_branch_product_and_date(transactions, dimensions, "txn_date")
-    return balanced_join(rows, account_keys(dimensions), "account_id", "left")
+    """All transactions with their keys added; ``account_sk`` is null on those to quarantine.
+
+    The accounts come first, so that their shuffle doesn't carry the other keys beside their ids.
+    """
+    sample = sample_of(transactions.select("account_id", "branch_id", "product_id"))
+    rows = balanced_join(transactions, account_keys(dimensions), "account_id", "left", sample)
+    return with_branch_product_and_date(rows, dimensions, "txn_date", sample)
 
 
 def transaction_fact(resolved: DataFrame) -> DataFrame:
@@ -69,10 +73,16 @@ def loan_fact(loans: DataFrame, dimensions: Dimensions) -> DataFrame:
     return resolved.select(*FACTS["fact_loan_applications"])
 
 
-def with_branch_product_and_date(rows: DataFrame, dimensions: Dimensions, day: str) -> DataFrame:
-    """Add the keys that both facts have in common, but for the customer's."""
-    rows = lookup(rows, dimensions["dim_branch"], "branch_id", "branch_sk")
-    rows = lookup(rows, dimensions["dim_product"], "product_id", "product_sk")
+def with_branch_product_and_date(
+    rows: DataFrame, dimensions: Dimensions, day: str, sample: DataFrame | None = None
+) -> DataFrame:
+    """Add the keys that both facts have in common, but for the customer's.
+
+    ``sample`` is as for ``balanced_join``.
+    """
+    for subject in ("branch", "product"):
+        keys = dimensions[f"dim_{subject}"].select(f"{subject}_id", f"{subject}_sk")
+        rows = balanced_join(rows, keys, f"{subject}_id", "left", sample)
     return rows.withColumn("date_id", date_key(day))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.operators import joins
+from starmart.plans import facts
 from starmart.plans.staging import Staging
 from starmart.sources import csv
 from starmart.sources.raw import RawSources
@@ -103,3 +104,10 @@ def test_copies_under_a_hot_key_still_meet(cluster_like, monkeypatch, rows_per_t
     assert bag(new.drop("k")) == bag(
         (n, -n, 1 if n < 80 else n + 1 if n < 85 else None) for n in range(9, 100)
     )
+
+
+def test_transactions_are_shuffled_without_the_keys_that_they_can_get_later(many_accounts):
+    raw = RawSources.from_parquet(*many_accounts)
+    dimensions = facts.build_dimensions(many_accounts[0], raw, facts.TRANSACTION_DIMENSIONS)
+    resolved = [facts.resolve_transactions(raw.transactions, dimensions)]
+    assert [shuffles(resolved, name) for name in ("channel", "branch_sk", "date_id")] == [1, 0, 0]
