@@ -77,6 +77,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(df: DataFrame) -> int:
+    """The size of all that the table is made from. Spark's estimate of a join is a product."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, fields, replace
 from datetime import date
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, key_year_month
 from starmart.functions.measures import total
-from starmart.operators.joins import estimated_bytes
+from starmart.operators.joins import source_bytes
 from starmart.operators.tables import union_labelled
 from starmart.plans import entities, facts
 from starmart.schemas import FACTS, WAREHOUSE_TABLES, Columns, ddl
-from starmart.scratch import scratch_path
+from starmart.scratch import materialize, scratch_path
 from starmart.session import run_each
 from starmart.sources import files, status
 from starmart.sources.parquet import write_parquet
@@ -81,6 +82,22 @@ class Star:
         return replace(self, **narrowed)
 
 
+class SummarisedStar(Star):
+    """A star for several reports, which share one stored ``customer_activity``."""
+
+    def __init__(self, **tables: DataFrame):
+        super().__init__(**tables)
+        self._storing = threading.Lock()
+        self._activity: DataFrame | None = None
+
+    @property
+    def customer_activity(self) -> DataFrame:
+        with self._storing:
+            if self._activity is None:
+                self._activity = materialize(super().customer_activity, "activity")
+            return self._activity
+
+
 class LiveStar:
     """The raw sources in the shape of a ``Star``, for reports without a warehouse build.
 
@@ -183,7 +200,7 @@ def arrange(name: str, table: DataFrame) -> DataFrame:
     table = table.select(*WAREHOUSE_TABLES[name])
     if name not in FACTS:
         return table
-    lanes = min(estimated_bytes(table) // _BYTES_PER_LANE + 1, _MAX_LANES)
+    lanes = min(source_bytes(table) // _BYTES_PER_LANE + 1, _MAX_LANES)
     return (
         table.withColumns({MONTH: key_year_month("date_id"), "lane": F.col("branch_sk") % lanes})
         .hint("rebalance", MONTH, *(["lane"] if lanes > 1 else []))
@@ -206,11 +223,13 @@ def write_tables(
         return write_parquet(tables[name], files.join(folder, name), partition_by)
 
     def publish(name: str) -> None:
-        write_parquet(reports[name](Star(**stored)), files.join(folder, name))
+        write_parquet(reports[name](star), files.join(folder, name))
 
     with status.rewriting(spark, folder, [*tables, *reports]):
         stored = run_each(spark, store, tables)
-        run_each(spark, publish, reports)
+        if reports:
+            star = SummarisedStar(**stored)
+            run_each(spark, publish, reports)
     return stored
 
 

@@ -9,10 +9,13 @@ from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.operators import joins
 from starmart.plans import facts
 from starmart.plans.staging import Staging
+from starmart.plans.star import Star, arrange, write_tables
+from starmart.reports.kpis import KPIS
+from starmart.schemas import WAREHOUSE_TABLES, ddl
 from starmart.sources import csv
 from starmart.sources.raw import RawSources
 from starmart.streaming import ingest
-from tests.support import account, bag, customer, stated, texts, transaction
+from tests.support import account, bag, customer, plan_of, stated, texts, transaction
 
 
 @pytest.fixture
@@ -111,3 +114,22 @@ def test_transactions_are_shuffled_without_the_keys_that_they_can_get_later(many
     dimensions = facts.build_dimensions(many_accounts[0], raw, facts.TRANSACTION_DIMENSIONS)
     resolved = [facts.resolve_transactions(raw.transactions, dimensions)]
     assert [shuffles(resolved, name) for name in ("channel", "branch_sk", "date_id")] == [1, 0, 0]
+
+
+@pytest.fixture
+def empty_star(spark, tmp_path) -> Star:
+    tables = {
+        name: spark.createDataFrame([], ddl(columns)).limit(0)
+        for name, columns in WAREHOUSE_TABLES.items()
+    }
+    return Star(**tables).store(str(tmp_path / "a"))
+
+
+def test_stored_reports_share_one_summary_of_the_customers(spark, empty_star, tmp_path, written):
+    write_tables(spark, empty_star.tables(), str(tmp_path / "b"), KPIS)
+    assert sum("HashAggregate(keys=[customer_sk" in plan_of(table) for table in written) == 1
+
+
+def test_a_fact_is_not_taken_for_huge_because_it_is_joined(many_accounts):
+    star = Star.build(many_accounts[0], RawSources.from_parquet(*many_accounts))
+    assert shuffles([arrange("fact_transactions", star.fact_transactions)], "lane") == 0
