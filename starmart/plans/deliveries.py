@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import total
-from starmart.operators.joins import lookup, mark_known
+from starmart.operators.joins import keep_orphans, lookup, mark_known
 from starmart.operators.ordering import number_rows
 from starmart.operators.tables import union_all
 from starmart.plans import facts
 from starmart.plans.warehouse import Warehouse
-from starmart.schemas import FEEDS, LANDING_LINE, POSTED_AT
+from starmart.schemas import FEEDS, LANDING_LINE, POSTED_AT, TRANSACTION
 from starmart.scratch import materialize, scratch_path
 from starmart.session import run_each
 from starmart.sources.landing import parse_by_header, read_landing_lines
@@ -83,7 +83,10 @@ def load_deliveries(raw: RawSources, lines: DataFrame, warehouse: Warehouse) ->
     The quarantine, the refused lines and the receipt are stored in the same load.
     """
     judged = run_each(warehouse.spark, lambda feed: judge_lines(lines, raw, feed), FEEDS)
-    built = facts.build_tables(warehouse.spark, with_deliveries(raw, judged))
+    sources = with_deliveries(raw, judged)
+    built = facts.build_tables(warehouse.spark, sources)
+    received = sources.transactions.select(*TRANSACTION)
+    quarantine = keep_orphans(received, built["dim_account"], "account_id")
     everything = union_all(judged.values(), fill_columns=True)
     refused = everything.where(~F.col("outcome").isin(*ACCEPTED)).select(*LANDING_LINE, "outcome")
     receipt = everything.groupBy("feed", "file_name", "outcome").agg(
@@ -91,7 +94,7 @@ def load_deliveries(raw: RawSources, lines: DataFrame, warehouse: Warehouse) ->
         total(F.coalesce("amount", "loan_amount")).alias("total_amount"),
     )
     side_tables = {
-        "quarantine_transactions": lambda _: built["quarantine_transactions"],
+        "quarantine_transactions": lambda _: quarantine,
         "refused_lines": lambda _: refused,
         "delivery_receipt": lambda _: receipt,
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.operators import joins
-from starmart.plans import facts
+from starmart.plans import deliveries, facts
 from starmart.plans.staging import Staging
 from starmart.plans.star import Star, arrange, write_tables
 from starmart.reports.kpis import KPIS
@@ -133,3 +133,11 @@ def test_stored_reports_share_one_summary_of_the_customers(spark, empty_star, tm
 def test_a_fact_is_not_taken_for_huge_because_it_is_joined(many_accounts):
     star = Star.build(many_accounts[0], RawSources.from_parquet(*many_accounts))
     assert shuffles([arrange("fact_transactions", star.fact_transactions)], "lane") == 0
+
+
+def test_the_quarantine_of_a_delivery_does_not_repeat_the_join(many_accounts, tmp_path, written):
+    deliveries.load_delivered_files(*many_accounts, str(tmp_path))
+    held = many_accounts[0].read.parquet(str(tmp_path / "quarantine_transactions"))
+    assert sorted(texts(held, "transaction_id")) == [("U",), ("V",)]
+    (quarantine,) = (table for table in written if table.columns == held.columns)
+    assert shuffles([quarantine], "channel") == 0
