@@ -1,7 +1,9 @@
 """How often rows are shuffled, how they are stored, and how many of them one task must hold."""
 
 import gzip
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -13,6 +15,7 @@ from starmart.plans.star import Star, arrange, write_tables
 from starmart.reports.kpis import KPIS
 from starmart.schemas import WAREHOUSE_TABLES, ddl
 from starmart.sources import csv
+from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 from starmart.streaming import ingest
 from tests.support import account, bag, customer, plan_of, stated, texts, transaction
@@ -141,3 +144,13 @@ def test_the_quarantine_of_a_delivery_does_not_repeat_the_join(many_accounts, tm
     assert sorted(texts(held, "transaction_id")) == [("U",), ("V",)]
     (quarantine,) = (table for table in written if table.columns == held.columns)
     assert shuffles([quarantine], "channel") == 0
+
+
+def codecs(folder: Path) -> set[str]:
+    footers = (pq.read_metadata(path) for path in folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_warehouse_tables_are_compressed_tightly(spark, tmp_path):
+    write_parquet(spark.range(10), str(tmp_path))
+    assert codecs(tmp_path) == {"ZSTD"}
