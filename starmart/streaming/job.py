@@ -8,7 +8,7 @@ a failure harmless.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +43,9 @@ class StreamJob(ABC):
 
     # The tables that the job takes as streams, in order, with the columns that it needs of each.
     SOURCES: Mapping[str, Columns]
+    # The sources that others wait for. A backfill's first batch takes all the files that they have,
+    # so that no row is stored as waiting for one that is already there.
+    READ_AHEAD: Collection[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -88,7 +91,7 @@ class StreamJob(ABC):
             count = len(read_source(self.spark, source_dir, name, columns).inputFiles())
             # Spark streams a lone file as it does a folder, if it is named by a pattern.
             pattern = source_path(source_dir, f"{{{name}}}")
-            per_batch = max(math.ceil(count / batches), 1)
+            per_batch = max(count if name in self.READ_AHEAD else math.ceil(count / batches), 1)
             return read_inbox(self.spark, pattern, columns, maxFilesPerTrigger=per_batch)
 
         self.catch_up(*(stream(name, columns) for name, columns in self.SOURCES.items()))

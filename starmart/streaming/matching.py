@@ -35,6 +35,7 @@ class LateAccountMatch(StreamJob):
     """
 
     SOURCES = {"raw_transactions": _TRANSACTION, "raw_accounts": _ARRIVAL}
+    READ_AHEAD = ("raw_accounts",)
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE):
         super().__init__(spark, folder)
@@ -82,12 +83,20 @@ class LateAccountMatch(StreamJob):
         return [*self._shelves(WAITING), *filter(is_reached, self.early.folders())]
 
     def _judge(self, transactions: DataFrame, now: Column) -> DataFrame:
-        """The transactions that were early, each once and with its outcome."""
+        """The transactions that were early, each once and with its outcome.
+
+        The accounts that came after their first transaction are found first. As long as they are
+        few enough to broadcast, only the early transactions are shuffled.
+        """
         arrivals = self.arrivals.read()
         if is_small(transactions):
             arrivals = keep_known(arrivals, transactions, "account_id")
         arrivals = _first_rows(arrivals).withColumnRenamed(POSTED_AT, "arrived")
         posted, arrived = F.col(POSTED_AT), F.col("arrived")
+        is_early = arrived.isNull() | (arrived > posted)
+        first_uses = transactions.groupBy("account_id").agg(F.min(posted).alias(POSTED_AT))
+        late = first_uses.join(arrivals, "account_id", "left").where(is_early).drop(POSTED_AT)
+        late = materialize(late, "late-accounts").withColumn("late", F.lit(True))
         deadline = posted + self.patience
         is_matched = arrived <= deadline
         outcome = (
@@ -96,8 +105,8 @@ class LateAccountMatch(StreamJob):
             .otherwise(EXPIRED)
         )
         return (
-            lookup(transactions, arrivals, "account_id", "customer_id", "arrived")
-            .where(arrived.isNull() | (arrived > posted))
+            lookup(transactions, late, "account_id", "customer_id", "arrived", "late")
+            .where((F.col("late") | F.col("account_id").isNull()) & is_early)
             .distinct()
             .select(
                 *_TRANSACTION,

@@ -17,7 +17,7 @@ from starmart.schemas import WAREHOUSE_TABLES, ddl
 from starmart.sources import csv
 from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
-from starmart.streaming import ingest
+from starmart.streaming import ingest, matching
 from tests.support import account, bag, customer, plan_of, stated, texts, transaction
 
 
@@ -154,3 +154,16 @@ def codecs(folder: Path) -> set[str]:
 def test_warehouse_tables_are_compressed_tightly(spark, tmp_path):
     write_parquet(spark.range(10), str(tmp_path))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_only_early_transactions_are_shuffled_to_be_matched(many_accounts, written):
+    job = matching.stream_late_account_match
+    assert bag(job(*many_accounts)) == bag(stated(job, many_accounts[1]))
+    verdicts = next(table for table in written if "outcome" in table.columns)
+    assert shuffles([verdicts], "channel") == 1
+
+
+def test_accounts_that_lag_behind_in_a_backfill_match_alike(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(matching.LateAccountMatch, "READ_AHEAD", ())
+    job = matching.stream_late_account_match
+    assert bag(job(spark, awkward_dir)) == bag(stated(job, awkward_dir))
