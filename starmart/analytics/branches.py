@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_name, is_weekend
 from starmart.functions.measures import money_or_zero, or_zero, total_or_zero
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, tasks_for
 from starmart.plans import entities
 from starmart.schemas import CHANNELS, MONEY_TOTAL, POSTED_AT
 from starmart.sources.raw import RawSources
@@ -60,9 +60,13 @@ def revenue_cube(raw: RawSources) -> DataFrame:
         rows.withColumns({"year": F.year("txn_date"), "txns": F.lit(1)})
         .groupBy("account_id", *axes)
         .agg(*totals)
-        .repartition("account_id")
-        .join(entities.account_ids(raw), "account_id")
     )
+    known = entities.account_ids(raw)
+    if tasks := tasks_for(raw.transactions):
+        cells, known = (side.repartition(tasks, "account_id") for side in (cells, known))
+    else:
+        cells = cells.repartition("account_id")
+    cells = cells.join(known, "account_id")
     # A cube with a distinct count would shuffle every cell eight times. With an account's few
     # cells side by side, its subtotals need no shuffle, and each then counts it once.
     rolled_up = F.col("rolled_up")

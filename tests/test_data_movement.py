@@ -1,12 +1,14 @@
 """How often rows are shuffled, how they are stored, and how many of them one task must hold."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmart.analytics import branches
 from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.operators import joins
 from starmart.plans import deliveries, facts
@@ -167,3 +169,13 @@ def test_accounts_that_lag_behind_in_a_backfill_match_alike(spark, awkward_dir,
     monkeypatch.setattr(matching.LateAccountMatch, "READ_AHEAD", ())
     job = matching.stream_late_account_match
     assert bag(job(spark, awkward_dir)) == bag(stated(job, awkward_dir))
+
+
+def test_the_cube_takes_more_tasks_for_more_rows(cluster_like, source, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    tasks = cluster_like.sparkContext.defaultParallelism + 5
+    rows = [transaction(f"T{n}", f"A{n % 3}") for n in range(tasks)]
+    folder = source(raw_accounts=[account("A1"), account("A2")], raw_transactions=rows)
+    cube = branches.revenue_rollup(cluster_like, folder)
+    assert re.search(rf"hashpartitioning\(account_id#\d+, {tasks}\), REPARTITION", plan_of(cube))
+    assert bag(cube) == bag(stated(branches.revenue_rollup, folder))
