@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import keep_new
 from starmart.schemas import Columns, conform, ddl
 from starmart.sources import files
+from starmart.sources.parquet import COMPRESSION
 
 # A partition that appends have scattered over more folders than this is compacted.
 MAX_FOLDERS = 16
@@ -196,7 +197,7 @@ class StoredTable:
         placed = conform(rows, self.columns).withColumn(name, self.partitioning.value)
         if self.partitioning.mixed and not shuffled:
             placed = placed.hint("rebalance", name)
-        placed.write.partitionBy(name).parquet(target)
+        placed.write.partitionBy(name).parquet(target, compression=COMPRESSION)
         added = [f"{change}/{folder}" for folder in files.list_names(self.spark, target)]
         self._written.update(files.join(self.path, folder) for folder in added)
 

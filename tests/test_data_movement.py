@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.analytics import branches
+from starmart.incremental import transactions
 from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.operators import joins
 from starmart.plans import deliveries, facts
@@ -179,3 +180,12 @@ def test_the_cube_takes_more_tasks_for_more_rows(cluster_like, source, monkeypat
     cube = branches.revenue_rollup(cluster_like, folder)
     assert re.search(rf"hashpartitioning\(account_id#\d+, {tasks}\), REPARTITION", plan_of(cube))
     assert bag(cube) == bag(stated(branches.revenue_rollup, folder))
+
+
+def test_a_merge_shuffles_each_extract_once_and_stores_it_tightly(
+    cluster_like, bank, tmp_path, written
+):
+    job = transactions.fact_incremental_merge
+    assert bag(job(cluster_like, bank, str(tmp_path))) == bag(stated(job, bank))
+    assert max(shuffles([table], "channel") for table in written) == 1
+    assert codecs(tmp_path) == {"ZSTD"}
