@@ -189,3 +189,11 @@ def test_a_merge_shuffles_each_extract_once_and_stores_it_tightly(
     assert bag(job(cluster_like, bank, str(tmp_path))) == bag(stated(job, bank))
     assert max(shuffles([table], "channel") for table in written) == 1
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_a_replay_shuffles_new_transactions_once(cluster_like, bank, tmp_path, written):
+    raw = RawSources.from_parquet(cluster_like, bank)
+    replay = transactions.QuarantineReplay(cluster_like, str(tmp_path))
+    replay.load(raw.accounts, raw.transactions, 1)
+    assert shuffles(written, "channel") == 1
+    assert sorted(texts(replay.history(), "transaction_id")) == [("T2",), ("T3",)]
