@@ -11,7 +11,7 @@ from starmart.functions.dates import start_of
 from starmart.incremental.loads import QUARTER_STARTS, Load
 from starmart.operators.joins import keep_unknown
 from starmart.operators.tables import compare_copies, union_labelled
-from starmart.plans.star import AMOUNT_COLUMNS, Star
+from starmart.plans.star import AMOUNT_COLUMNS, Star, SummarisedStar
 from starmart.plans.warehouse import Warehouse
 from starmart.reports.dashboard import FIGURE
 from starmart.reports.kpis import KPIS
@@ -61,6 +61,8 @@ def _control_figures(name: str) -> tuple[str, str]:
 
 def compare_kpis(spark: SparkSession, source: Star, copies: Mapping[str, Star]) -> DataFrame:
     """Tell, for each copy and KPI, whether its result rows are those of the source."""
+    source = SummarisedStar(**source.tables())
+    copies = {name: SummarisedStar(**copy.tables()) for name, copy in copies.items()}
 
     def compare(name: str) -> DataFrame:
         kpi = KPIS[name]

@@ -15,6 +15,7 @@ from starmart.operators import joins
 from starmart.plans import deliveries, facts
 from starmart.plans.staging import Staging
 from starmart.plans.star import Star, arrange, write_tables
+from starmart.reports import publishing
 from starmart.reports.kpis import KPIS
 from starmart.schemas import WAREHOUSE_TABLES, ddl
 from starmart.sources import csv
@@ -197,3 +198,9 @@ def test_a_replay_shuffles_new_transactions_once(cluster_like, bank, tmp_path, w
     replay.load(raw.accounts, raw.transactions, 1)
     assert shuffles(written, "channel") == 1
     assert sorted(texts(replay.history(), "transaction_id")) == [("T2",), ("T3",)]
+
+
+def test_a_comparison_sums_up_the_customers_of_each_copy_once(spark, empty_star, written):
+    verdicts = publishing.compare_kpis(spark, empty_star, {"same": empty_star})
+    assert texts(verdicts, "identical") == [(True,)] * len(KPIS)
+    assert sum("HashAggregate(keys=[customer_sk" in plan_of(table) for table in written) == 2
