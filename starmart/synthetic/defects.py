@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import draws
-from starmart.operators.joins import mark_known
+from starmart.operators.joins import lookup_distinct
 from starmart.operators.sampling import exact_sample
 from starmart.operators.tables import count_as, side_by_side, union_labelled
 from starmart.schemas import POSTED_AT
 from starmart.scratch import materialize, scratch_path
 from starmart.session import run_each
 from starmart.sources import files
-from starmart.sources.parquet import source_path, write_parquet
+from starmart.sources.parquet import COMPRESSION, source_path, write_parquet
 from starmart.sources.raw import RawSources
 
 _RECORD_KEY = ["customer_id", POSTED_AT]
@@ -40,8 +40,7 @@ class Damage:
 def damage(raw: RawSources, rates: DefectRates = DefectRates(), seed: int = 42) -> Damage:
     """Damage the distinct customer and transaction rows. A row's key alone decides its fate."""
     marked_customers = materialize(_damage_customers(raw.customers.distinct(), rates, seed))
-    transactions = _damage_transactions(raw, rates, seed)
-    fates = transactions.select("transaction_id", "orphan_account").distinct()
+    transactions = materialize(_damage_transactions(raw, rates, seed), compression=COMPRESSION)
     customers = marked_customers.select(*raw.customers.columns)
     resent = exact_sample(customers, _RECORD_KEY, rates.resent_row, seed)
 
@@ -52,14 +51,14 @@ def damage(raw: RawSources, rates: DefectRates = DefectRates(), seed: int = 42)
     tallies = {
         "name_case": tally(marked_customers, "name_case"),
         "missing_city": tally(marked_customers, "missing_city"),
-        "orphan_account": tally(fates, "orphan_account"),
+        "orphan_account": tally(transactions, "orphan_account"),
         "resent_row": side_by_side(
             count_as(customers, "eligible_rows"), count_as(resent, "changed_rows")
         ),
     }
     damaged = raw.replacing(
         raw_customers=customers.unionByName(resent),
-        raw_transactions=transactions.select(*raw.transactions.columns).distinct(),
+        raw_transactions=transactions.select(*raw.transactions.columns),
     )
     return Damage(damaged, union_labelled(tallies, "defect"))
 
@@ -84,7 +83,8 @@ def _damage_customers(records: DataFrame, rates: DefectRates, seed: int) -> Data
 
 
 def _damage_transactions(raw: RawSources, rates: DefectRates, seed: int) -> DataFrame:
-    rows = mark_known(raw.transactions, raw.accounts, "account_id", "known")
+    ids = raw.accounts.select("account_id").distinct().withColumn("known", F.lit(True))
+    rows = lookup_distinct(raw.transactions, ids, "account_id", "known", identity="transaction_id")
     chosen = draws.uniform(seed, "orphan_account", "transaction_id") < rates.orphan_account
     # An id that sorts after every real one can't be known.
     greatest = raw.accounts.agg(F.max("account_id")).scalar()

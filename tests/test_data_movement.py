@@ -22,6 +22,7 @@ from starmart.sources import csv
 from starmart.sources.parquet import write_parquet
 from starmart.sources.raw import RawSources
 from starmart.streaming import ingest, matching
+from starmart.synthetic import defects
 from tests.support import account, bag, customer, plan_of, stated, texts, transaction
 
 
@@ -204,3 +205,11 @@ def test_a_comparison_sums_up_the_customers_of_each_copy_once(spark, empty_star,
     verdicts = publishing.compare_kpis(spark, empty_star, {"same": empty_star})
     assert texts(verdicts, "identical") == [(True,)] * len(KPIS)
     assert sum("HashAggregate(keys=[customer_sk" in plan_of(table) for table in written) == 2
+
+
+def test_damaged_transactions_are_never_held_in_a_hash_table(cluster_like, bank, written):
+    damaged = defects.damage(RawSources.from_parquet(cluster_like, bank)).sources.transactions
+    steps = [*written, damaged]
+    assert not re.search(r"Aggregate\(keys=\[[^]]*channel", "".join(map(plan_of, steps)))
+    assert shuffles(steps, "channel") == 1
+    assert sorted(texts(damaged, "transaction_id")) == [("T1",), ("T2",), ("T3",)]
