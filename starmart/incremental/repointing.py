@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,10 +132,6 @@ def fact_customer_repoint(
     raw = RawSources.from_parquet(spark, source_dir)
     target_dir = target_dir or scratch_path(spark, "repointed")
     owners = entities.accounts(raw).select("account_id", "customer_id")
-    rows = {
-        "fact_transactions": balanced_join(raw.transactions, owners, "account_id"),
-        "fact_loan_applications": raw.loans,
-    }
     facts = {
         name: CustomerFact(spark, files.join(target_dir, name), columns, date_column)
         for name, (columns, date_column) in _FACTS.items()
@@ -144,7 +141,11 @@ def fact_customer_repoint(
 
     dimension.merge(initial.of(raw.customers), initial.number)
     current = dimension.read().where("is_current")
-    run_each(spark, lambda name: facts[name].append(rows[name], current, initial.number), facts)
+    appends = {
+        "transactions": partial(facts["fact_transactions"].append_booked, raw.transactions, owners),
+        "loans": partial(facts["fact_loan_applications"].append, raw.loans),
+    }
+    run_each(spark, lambda name: appends[name](current, initial.number), appends)
 
     dimension.merge(update.of(raw.customers), update.number)
     arrived = dimension.read().where(F.col("is_current") & (F.col("load_no") == update.number))

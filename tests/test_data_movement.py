@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.analytics import branches
-from starmart.incremental import transactions
+from starmart.incremental import repointing, transactions
 from starmart.incremental.warehouse import IncrementalWarehouse
 from starmart.operators import joins
 from starmart.plans import deliveries, facts
@@ -213,3 +213,8 @@ def test_damaged_transactions_are_never_held_in_a_hash_table(cluster_like, bank,
     assert not re.search(r"Aggregate\(keys=\[[^]]*channel", "".join(map(plan_of, steps)))
     assert shuffles(steps, "channel") == 1
     assert sorted(texts(damaged, "transaction_id")) == [("T1",), ("T2",), ("T3",)]
+
+
+def test_a_fact_is_stored_for_repointing_with_one_shuffle(cluster_like, bank, written):
+    repointing.fact_customer_repoint(cluster_like, bank)
+    assert shuffles(written, "channel") == 1
