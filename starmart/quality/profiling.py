@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.measures import or_zero
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, tasks_for
 from starmart.operators.ordering import following, least_after, previous
 from starmart.operators.tables import union_all, union_labelled
 from starmart.plans import entities
@@ -16,17 +16,26 @@ from starmart.plans.dimensions import TRACKED_ATTRIBUTES
 from starmart.schemas import POSTED_AT
 from starmart.sources.raw import RawSources
 
+# A column is nearly unique if it has more different values than this share of its rows.
+UNIQUE_SHARE = 0.8
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: its rows, nulls, exact distinct values, and range as text.
 
     Parquet is read column by column anyway, so giving each its own scan reads nothing twice, and
-    lets a column of few values shrink to almost nothing before the shuffle.
+    lets a column of few values shrink to almost nothing before the shuffle. A nearly unique
+    column would only fill each reader's memory, so it is dealt out to tasks of bounded size first.
     """
+    tasks = tasks_for(df)
+    unique = _nearly_unique(df) if tasks else ()
 
     def profile(name: str) -> DataFrame:
         value, rows = F.col("value"), F.col("count")
-        values = df.groupBy(F.col(name).alias("value")).count()
+        column = df.select(F.col(name).alias("value"))
+        if name in unique:
+            column = column.repartition(tasks, value)
+        values = column.groupBy(value).count()
         return values.agg(
             or_zero(F.sum(rows)).alias("row_count"),
             or_zero(F.sum(F.when(value.isNull(), rows))).alias("null_count"),
@@ -38,6 +47,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return union_labelled({name: profile(name) for name in df.columns}, "column_name")
 
 
+def _nearly_unique(df: DataFrame) -> list[str]:
+    """The columns that hardly repeat a value. The estimate never enters a result."""
+    rows, *values = df.agg(F.count("*"), *map(F.approx_count_distinct, df.columns)).first()
+    return [name for name, count in zip(df.columns, values) if count > UNIQUE_SHARE * rows]
+
+
 class Rule(NamedTuple):
     """Which rows a rule ``applies`` to, and what ``holds`` for the good ones among them."""
 

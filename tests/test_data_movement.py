@@ -15,6 +15,7 @@ from starmart.operators import joins
 from starmart.plans import deliveries, facts
 from starmart.plans.staging import Staging
 from starmart.plans.star import Star, arrange, write_tables
+from starmart.quality.profiling import profile_columns
 from starmart.reports import publishing
 from starmart.reports.kpis import KPIS
 from starmart.schemas import WAREHOUSE_TABLES, ddl
@@ -218,3 +219,10 @@ def test_damaged_transactions_are_never_held_in_a_hash_table(cluster_like, bank,
 def test_a_fact_is_stored_for_repointing_with_one_shuffle(cluster_like, bank, written):
     repointing.fact_customer_repoint(cluster_like, bank)
     assert shuffles(written, "channel") == 1
+
+
+def test_only_a_nearly_unique_column_is_dealt_out_to_be_profiled(cluster_like, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    profile = profile_columns(cluster_like.range(1000).selectExpr("nullif(id, 5) a", "id % 2 b"))
+    assert plan_of(profile).count("REPARTITION_BY_NUM") == 1
+    assert bag(profile) == bag([("a", 1000, 1, 999, "0", "999"), ("b", 1000, 0, 2, "0", "1")])
