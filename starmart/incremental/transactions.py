@@ -10,7 +10,7 @@ from starmart.functions.dates import start_of
 from starmart.functions.measures import total
 from starmart.incremental.loads import QUARTER_STARTS, loads_between
 from starmart.operators.dedup import first_per_key
-from starmart.operators.joins import keep_new, lookup, lookup_distinct
+from starmart.operators.joins import keep_new, lookup, lookup_distinct, tasks_for
 from starmart.operators.tables import count_as
 from starmart.plans import entities
 from starmart.quality.checks import require_balance
@@ -50,11 +50,17 @@ class TransactionStore:
         self.table = StoredTable(spark, path, self.COLUMNS, Partitioning("shelf", shelf))
 
     def merge(
-        self, extract: DataFrame, owners: DataFrame, load_no: int, retry: bool = False
+        self,
+        extract: DataFrame,
+        owners: DataFrame,
+        load_no: int,
+        retry: bool = False,
+        untried: DataFrame | None = None,
     ) -> None:
         """Book or quarantine an extract's new transactions; with ``retry``, the held ones too.
 
-        ``owners`` has one row for each known ``account_id``, with its ``customer_id``.
+        ``owners`` has one row for each known ``account_id``, with its ``customer_id``. A retry
+        needs only the ``untried`` among them, if the held transactions are known to match no other.
         """
         if self.table.has_load(load_no):
             return
@@ -64,7 +70,8 @@ class TransactionStore:
         received = self.received_near(extract)
         rows = lookup_distinct(arrived, known, *route, identity=_ID, stored=received)
         if retry:
-            rows = rows.unionByName(lookup(self.held().select(*arrived.columns), known, *route))
+            fresh = known if untried is None else untried.withColumn("known", F.lit(True))
+            rows = rows.unionByName(lookup(self.held().select(*arrived.columns), fresh, *route))
         is_booked = F.col("known").isNotNull()
         released_load = F.when(is_booked & (F.col("load_no") < load_no), load_no)
         rows = rows.withColumns({"booked": is_booked, "released_load": released_load})
@@ -104,13 +111,32 @@ class QuarantineReplay:
         self.store = TransactionStore(spark, folder)
 
     def load(self, account_rows: DataFrame, extract: DataFrame, load_no: int) -> None:
-        """Take in the accounts, then book the new and the held transactions that now have one."""
+        """Take in the accounts, then book the new and the held transactions that now have one.
+
+        Only a new account can release a transaction. So the quarantine is tried against all
+        accounts only after a load that stopped between storing them and using them.
+        """
+        in_step = self.accounts.last_load() == self.store.table.last_load()
         owners = first_per_key(account_rows, ["account_id"], [POSTED_AT])
         self.accounts.insert_new(owners.select(*self.accounts.columns), "account_id", load_no)
-        new_ids = keep_new(extract.select(_ID), self.store.received_near(extract), _ID)
+        self._store_receipt(extract, load_no)
+        untried = self.accounts.read_last_load() if in_step else None
+        self.store.merge(extract, self.accounts.read(), load_no, retry=True, untried=untried)
+
+    def _store_receipt(self, extract: DataFrame, load_no: int) -> None:
+        """Count the new transactions apart from the merge, which ``reconcile`` holds to it.
+
+        Ids hardly repeat and compress well, so they are dealt out by their number first. Tasks that
+        Spark sizes by bytes would each hold many millions of them, and spill.
+        """
+        if self.receipts.has_load(load_no):
+            return
+        ids = extract.select(_ID)
+        if tasks := tasks_for(ids):
+            ids = ids.repartition(tasks, _ID)
+        new_ids = keep_new(ids, self.store.received_near(extract), _ID)
         receipt = count_as(new_ids, "rows").withColumn("load_no", F.lit(load_no))
         self.receipts.append(receipt, load_no)
-        self.store.merge(extract, self.accounts.read(), load_no, retry=True)
 
     def reconcile(self) -> None:
         """Fail unless the booked and the held transactions add up to what their loads brought."""

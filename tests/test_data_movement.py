@@ -202,6 +202,40 @@ def test_a_replay_shuffles_new_transactions_once(cluster_like, bank, tmp_path, w
     assert sorted(texts(replay.history(), "transaction_id")) == [("T2",), ("T3",)]
 
 
+def test_a_receipt_takes_more_tasks_for_more_ids(
+    cluster_like, source, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    tasks = cluster_like.sparkContext.defaultParallelism + 5
+    folder = source(raw_transactions=[transaction(f"T{n}") for n in range(tasks)] * 2)
+    raw = RawSources.from_parquet(cluster_like, folder)
+    replay = transactions.QuarantineReplay(cluster_like, str(tmp_path))
+    replay.load(raw.accounts, raw.transactions, 1)
+    (receipt,) = (table for table in written if "rows" in table.columns)
+    dealt = rf"hashpartitioning\(transaction_id#\d+, {tasks}\), REPARTITION"
+    assert re.search(dealt, plan_of(receipt))
+    assert shuffles([receipt], "transaction_id") == 1
+    replay.load(raw.accounts, raw.transactions, 2)
+    assert sorted(texts(replay.receipts.read())) == [(1, tasks), (2, 0)]
+    replay.reconcile()
+
+
+def test_a_retry_joins_only_the_accounts_that_are_new(cluster_like, source, monkeypatch):
+    tried = []
+
+    def watched(rows, master, *columns):
+        tried.append(texts(master, "account_id"))
+        return joins.lookup(rows, master, *columns)
+
+    monkeypatch.setattr(transactions, "lookup", watched)
+    later = [account(name, posted_at="2025-08-01") for name in ("A1", "A2")]
+    rows = [transaction(), transaction("T2", "A2"), transaction("T3", "A9")]
+    folder = source(raw_accounts=[account(), *later], raw_transactions=rows)
+    history = transactions.quarantine_replay(cluster_like, folder)
+    assert sorted(texts(history, "transaction_id", "released_load")) == [("T2", 2), ("T3", None)]
+    assert tried == [[("A1",)], [("A2",)], []]
+
+
 def test_a_comparison_sums_up_the_customers_of_each_copy_once(spark, empty_star, written):
     verdicts = publishing.compare_kpis(spark, empty_star, {"same": empty_star})
     assert texts(verdicts, "identical") == [(True,)] * len(KPIS)

@@ -170,6 +170,25 @@ def test_a_late_row_lands_in_its_own_month_and_leaves_the_others(spark, source,
     assert sorted(booked) == [("T1", 1), ("T2", 1), ("T3", 2)]
 
 
+@pytest.mark.parametrize("next_load", [2, 3])
+def test_the_accounts_of_a_stopped_load_still_release_their_transactions(
+    spark, source, tmp_path, monkeypatch, next_load
+):
+    folder = source(raw_accounts=[account()], raw_transactions=[transaction()])
+    raw = RawSources.from_parquet(spark, folder)
+    no_accounts, no_transactions = raw.accounts.limit(0), raw.transactions.limit(0)
+    stopped = transactions.QuarantineReplay(spark, str(tmp_path))
+    stopped.load(no_accounts, raw.transactions, 1)
+    monkeypatch.setattr(stopped.receipts, "append", stop)
+    with pytest.raises(Stop):
+        stopped.load(raw.accounts, no_transactions, 2)
+    replay = transactions.QuarantineReplay(spark, str(tmp_path))
+    replay.load(raw.accounts, no_transactions, next_load)
+    replay.reconcile()
+    booked = texts(replay.store.booked(), "transaction_id", "customer_id", "released_load")
+    assert booked == [("T1", "C1", next_load)]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Puts rows into a job's inboxes, and lets the job catch up from its checkpoint."""
